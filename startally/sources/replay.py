@@ -1,0 +1,67 @@
+"""Deliver archived tables again as files, to backfill the jobs that read files and watch folders.
+
+Rows are written exactly as they are stored, in parallel, to the shared scratch folder.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from startally.sources.filesystem import FileSystem
+from startally.sources.scratch import scratch_path
+
+BATCHES = 3
+
+
+def restore_text(lines: DataFrame) -> str:
+    """Write an archived delivery as a folder of text files and return that folder."""
+    folder = scratch_path(lines.sparkSession, "delivery")
+    lines.select("line").write.text(folder)
+    return folder
+
+
+def batch_number(rows: DataFrame, order: Column, n_batches: int) -> Column:
+    """Cut rows into consecutive batches of about equal size along a numeric order, numbered from 0."""
+    cuts = rows.select(F.percentile_approx(order, [(index + 1) / n_batches for index in range(n_batches)], 100)).first()[0]
+    return sum(((order > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
+
+
+class Replay:
+    """A ``folder`` in which archived rows land batch by batch: one batch for each step of iterating."""
+
+    def __init__(self, rows: DataFrame, order: Column, n_batches: int = BATCHES, as_text: bool = False):
+        spark = rows.sparkSession
+        self.folder = scratch_path(spark, "landing")
+        self._waiting = scratch_path(spark, "waiting")
+        self._n_batches = n_batches
+        self._files = FileSystem(spark)
+        self._files.make_folder(self.folder)
+        writer = rows.withColumn("batch", batch_number(rows, order, n_batches)).write
+        if as_text:
+            writer.partitionBy("batch", "file_id").text(self._waiting)
+        else:
+            writer.partitionBy("batch").parquet(self._waiting)
+
+    @classmethod
+    def of_feed(cls, feed: DataFrame, n_batches: int = BATCHES) -> "Replay":
+        """The review feed as Parquet files, in the order in which it was received."""
+        return cls(feed, F.unix_seconds("received_at"), n_batches)
+
+    @classmethod
+    def of_changes(cls, changes: DataFrame, n_batches: int = BATCHES) -> "Replay":
+        """The change log as Parquet files, in the order of its ids."""
+        return cls(changes, F.col("change_id"), n_batches)
+
+    @classmethod
+    def of_delivery(cls, lines: DataFrame, n_batches: int = BATCHES) -> "Replay":
+        """A raw delivery as text, file by file. Each is a folder ``file_id=7`` of one or more parts."""
+        return cls(lines, F.col("file_id"), n_batches, as_text=True)
+
+    def __iter__(self) -> Iterator[bool]:
+        """Land each batch in turn, and tell whether it was the last."""
+        for number in range(self._n_batches):
+            batch = f"{self._waiting}/batch={number}"
+            if self._files.exists(batch):
+                self._files.move(batch, f"{self.folder}/batch-{number}")
+            yield number == self._n_batches - 1

@@ -1,0 +1,85 @@
+"""Parquet tables that a job updates together, all or nothing.
+
+An update writes a new folder and then an empty marker file. Readers follow the markers, so a stop at
+any point leaves the old tables or the new ones, and nothing is ever rewritten in place. One job writes
+to a store at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
+
+SNAPSHOT_EVERY = 32
+
+
+@dataclass(frozen=True)
+class Table:
+    """One table of a store.
+
+    With ``merge``, an update holds only changed rows, and ``merge`` folds the rows of any number of
+    updates, in any order, into one row per key. Without it, an update replaces the table.
+    """
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+
+class Store:
+    """The tables under one folder. Every ``snapshot_every`` updates, the merged tables are written whole."""
+
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
+        self.spark = spark
+        self.path = path
+        self._snapshot_every = snapshot_every
+        self._files = FileSystem(spark)
+
+    def _updates(self) -> list[str]:
+        return [name for name in self._files.names_in(f"{self.path}/_committed") if not is_hidden(name)]
+
+    def _since_snapshot(self) -> list[str]:
+        updates = self._updates()
+        start = max((index for index, name in enumerate(updates) if "-snapshot-" in name), default=0)
+        return updates[start:]
+
+    def _scan(self, table: Table, updates: list[str]) -> DataFrame:
+        folders = [escape_glob(f"{self.path}/{update}/{table.name}") for update in updates]
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    @property
+    def n_updates(self) -> int:
+        """Number of updates committed so far."""
+        return len(self._updates())
+
+    def unmerged(self, table: Table) -> DataFrame:
+        """The rows that ``read`` merges. Filter these by key first to merge only a few keys."""
+        return self._scan(table, self._since_snapshot())
+
+    def read(self, table: Table) -> DataFrame:
+        """The current table; empty before the first update."""
+        updates = self._since_snapshot()
+        if table.merge is None or len(updates) < 2:
+            return self._scan(table, updates[-1:])
+        rows = self._scan(table, updates)
+        return table.merge(rows).select(*rows.columns)
+
+    def read_log(self, table: Table) -> DataFrame:
+        """The rows of all updates of a table without ``merge``, such as a quarantine."""
+        return self._scan(table, self._updates())
+
+    def commit(self, updates: Mapping[Table, DataFrame]) -> None:
+        """Apply one update to all tables of the store."""
+        number = self.n_updates
+        is_snapshot = number % self._snapshot_every == 0
+        name = f"{number:012d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
+        for table, rows in updates.items():
+            if table.merge is not None:
+                rows = table.merge(self.unmerged(table).unionByName(rows) if is_snapshot and number else rows)
+            rows.write.parquet(f"{self.path}/{name}/{table.name}")
+        if self.n_updates != number:
+            raise RuntimeError(f"another job has updated {self.path} in the meantime")
+        self._files.create_marker(f"{self.path}/_committed/{name}")
