@@ -12,7 +12,7 @@ from startally.operators.ranking import ranked_top_k
 from startally.operators.scans import with_position
 from startally.operators.tagging import TAG, union_tagged
 from startally.plans.rankings import best_first, top_rated
-from startally.sources.replay import Replay, batch_number, restore_text
+from startally.sources.replay import Replay, cut_into_batches, restore_text
 from startally.sources.scratch import scratch_path
 from startally.sources.sinks import Output
 from startally.sources.store import Store
@@ -134,7 +134,7 @@ def business_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     businesses, changes = load_tables(spark, data_dir, "businesses", "business_changes")
     store = Store(spark, _new_output(spark))
     directory_table.create(store, businesses)
-    batch = batch_number(changes, F.col("change_id"), _LOG_BATCHES)
+    batch, _ = cut_into_batches(changes, F.col("change_id"), _LOG_BATCHES)
     for number in range(_LOG_BATCHES):
         directory_table.merge_changes(store, changes.where(batch == number))
     return directory_table.read_directory(store)

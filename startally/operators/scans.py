@@ -7,15 +7,15 @@ reach beyond it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from startally.operators.ranking import Order
-from startally.sources.scratch import materialize
+from startally.sources.scratch import materialize_measured
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -42,59 +42,72 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number the slices of rows sorted by non-null ``keys`` and then by an ``order`` without ties."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def _earlier(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def scan(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    before: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
-) -> DataFrame:
-    """Add aggregates over the rows ``before`` each row of its group, and over the group ``overall``.
-
-    ``sliced`` comes from ``sorted_slices`` with the same columns in the same order. Rows may have
-    been filtered since, and leading columns of that order may serve as further keys here.
-    """
-    folds = {**before, **(overall or {})}
-    in_slice, across_slices = Window.partitionBy(SLICE, *keys), Window.partitionBy(*keys)
-    carried, results = [], {}
-    for name, fold in folds.items():
-        own_part = F.col(f"_part_{name}")
-        if name in before:
-            elsewhere = fold.aggregate(own_part).over(_earlier(across_slices, [SLICE]))
-            local = fold.aggregate(fold.value).over(_earlier(in_slice, order))
-            results[name] = fold.combine(F.col(f"_carried_{name}"), F.col(name))
-        else:
-            elsewhere = fold.aggregate(own_part).over(across_slices)
-            local = fold.aggregate(fold.value).over(in_slice)
-            results[name] = F.coalesce(f"_carried_{name}", name)
-        carried.append((name, local, elsewhere.alias(f"_carried_{name}")))
-
-    parts = sliced.groupBy(SLICE, *keys).agg(
-        *(fold.aggregate(fold.value).alias(f"_part_{name}") for name, fold in folds.items())
-    )
-    n_slices = F.count("*").over(across_slices).alias("_n_slices")
-    split_groups = parts.select(SLICE, *keys, n_slices, *(column for _, _, column in carried)).where("_n_slices > 1")
-    return (
-        sliced.withColumns({name: local for name, local, _ in carried})
-        .join(F.broadcast(split_groups), [SLICE, *keys], "left")
-        .withColumns(results)
-        .select(*sliced.columns, *folds)
-    )
+@dataclass(frozen=True)
+class SortedGroups:
+    """Rows grouped by non-null ``keys`` and sorted by an ``order`` without ties, held in slices."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Order
+    has_several_slices: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SortedGroups":
+        """Slice the rows. The slices are materialized, so every later step sees the same ones."""
+        ranges = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        sliced, found = materialize_measured(ranges, several=F.min(_SLICE) < F.max(_SLICE))
+        return cls(sliced, keys, order, bool(found["several"]))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with everything that scans have added."""
+        return self.sliced.drop(_SLICE)
+
+    def where(self, condition: Column) -> "SortedGroups":
+        """Keep some rows for the scans that follow."""
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def subgroups(self, key: str) -> "SortedGroups":
+        """Group the same slices by the first column of the order as well, which ``key`` must name."""
+        return replace(self, keys=[*self.keys, key], order=self.order[1:])
+
+    def scan(self, before: Mapping[str, Fold], overall: Mapping[str, Fold] | None = None) -> "SortedGroups":
+        """Add aggregates over the rows ``before`` each row in its group, and over the group ``overall``."""
+        folds = {**before, **(overall or {})}
+
+        def over(group: WindowSpec, order: Order, values: Mapping[str, Column]) -> dict[str, Column]:
+            frames = {name: _earlier(group, order) if name in before else group for name in folds}
+            return {name: fold.aggregate(values[name]).over(frames[name]) for name, fold in folds.items()}
+
+        values = {name: fold.value for name, fold in folds.items()}
+        local = self.sliced.withColumns(over(Window.partitionBy(_SLICE, *self.keys), self.order, values))
+        if not self.has_several_slices:
+            return replace(self, sliced=local)
+
+        across_slices = Window.partitionBy(*self.keys)
+        carried = (
+            self.sliced.groupBy(_SLICE, *self.keys)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+            .withColumn("_n_slices", F.count("*").over(across_slices))
+            .where(F.col("_n_slices") > 1)
+            .withColumns(over(across_slices, [_SLICE], {name: F.col(name) for name in folds}))
+            .select(_SLICE, *self.keys, F.struct(*folds).alias("_carried"))
+        )
+        completed = {
+            name: (fold.combine if name in before else F.coalesce)(F.col("_carried")[name], F.col(name))
+            for name, fold in folds.items()
+        }
+        joined = local.join(F.broadcast(carried), [_SLICE, *self.keys], "left")
+        return replace(self, sliced=joined.withColumns(completed).select(*local.columns))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1; without keys, number all rows."""
-    counted = scan(sorted_slices(rows, keys, order), keys, order, {name: row_count()})
-    return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
+    return SortedGroups.of(rows, keys, order).scan({name: row_count()}).rows.withColumn(name, F.col(name) + 1)
 
 
 def with_standing(rows: DataFrame, keys: Sequence[str], score: str, tiebreak: str) -> DataFrame:
@@ -103,17 +116,14 @@ def with_standing(rows: DataFrame, keys: Sequence[str], score: str, tiebreak: st
     Adds its ``position`` from 1, the numbers of rows with a strictly higher and lower score
     (``n_higher``, ``n_lower``), and the group's ``group_size`` and sum of scores ``group_total``.
     """
-    order = [F.desc(score), tiebreak]
-    in_group = scan(
-        sorted_slices(rows, keys, order),
-        keys,
-        order,
-        before={"_ahead": row_count()},
-        overall={"group_size": row_count(), "group_total": sum_of(F.col(score))},
+    counted = (
+        SortedGroups.of(rows, keys, [F.desc(score), tiebreak])
+        .scan(before={"_ahead": row_count()}, overall={"group_size": row_count(), "group_total": sum_of(F.col(score))})
+        .subgroups(score)
+        .scan(before={"_tied_ahead": row_count()}, overall={"_tied": row_count()})
     )
-    in_tie = scan(in_group, [*keys, score], [tiebreak], {"_tied_ahead": row_count()}, {"_tied": row_count()})
     n_higher = F.col("_ahead") - F.col("_tied_ahead")
-    return in_tie.select(
+    return counted.rows.select(
         *rows.columns,
         (F.col("_ahead") + 1).alias("position"),
         n_higher.alias("n_higher"),

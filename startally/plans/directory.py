@@ -36,9 +36,9 @@ def listings(businesses: DataFrame) -> DataFrame:
     return greatest_per_key(identified(businesses), ["business_id"], LISTING)
 
 
-def with_listing(rows: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add the listing to rows that hold each business once; what is missing becomes empty text."""
-    return rows.join(listings(businesses), "business_id", "left").fillna("", LISTING)
+def with_listing(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``listings`` to rows that hold each business once; what is missing becomes empty text."""
+    return rows.join(listed, "business_id", "left").fillna("", LISTING)
 
 
 def dump_diff(stored: DataFrame, dump: DataFrame) -> DataFrame:

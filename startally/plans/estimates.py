@@ -81,12 +81,12 @@ def most_reviewed(reviews: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(business_id, {tracked})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where an ungrouped merge would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_reviews")
     )
     return (
-        merged.where(F.col("total_reviews") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_reviews")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_reviews")
         .toDF("business_id", "n_reviews", "total_reviews")
         .where(F.col("n_reviews") >= 0.75 * share * F.col("total_reviews"))
     )

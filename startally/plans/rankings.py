@@ -27,14 +27,19 @@ def top_rated(reviews: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     return top_k(mean_ratings(reviews).drop("n_reviews"), best_first(), k)
 
 
-def _rows_of(top: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The business rows of a top list, which ``top_k`` has bounded, found without a shuffle."""
-    return businesses.join(F.broadcast(top.select("business_id")), "business_id", "left_semi")
+def _with_top_listings(top: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Add listings to a top list without shuffling the directory.
+
+    The kept side of an outer join cannot be broadcast, so the directory is first cut down to the ids
+    of the list. Both broadcasts hold at most the k rows that ``top_k`` allows.
+    """
+    own_rows = businesses.join(F.broadcast(top.select("business_id")), "business_id", "left_semi")
+    return with_listing(top, F.broadcast(listings(own_rows)))
 
 
 def with_details(top: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add address and categories to a ``top_rated`` list, sorted by id. Unlisted businesses stay."""
-    detailed = with_listing(top, _rows_of(top, businesses))
+    detailed = _with_top_listings(top, businesses)
     return detailed.select("business_id", *LISTING, "avg_rating").orderBy("business_id")
 
 
@@ -83,7 +88,7 @@ def top_rated_weighted(
     )
     score = (F.col("votes") + prior_votes * F.lit(overall["mean_vote"])) / (F.col("n_voters") + prior_votes)
     top = ranked_top_k(tallies.withColumn("score", score), [F.round("score", 9).desc(), "business_id"], k)
-    return with_listing(top, _rows_of(top, businesses)).select("business_id", "rank", "score", "n_voters", "full_address")
+    return _with_top_listings(top, businesses).select("business_id", "rank", "score", "n_voters", "full_address")
 
 
 def business_standing(reviews: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startally.functions.ratings import is_finite, on_scale
-from startally.operators.scans import scan, sorted_slices, sum_of
+from startally.operators.scans import SortedGroups, sum_of
 from startally.operators.tagging import union_tagged
 from startally.plans.categories import business_categories
-from startally.plans.directory import LISTING, business_places, identified, with_listing
+from startally.plans.directory import LISTING, business_places, identified, listings, with_listing
 from startally.plans.reviews import is_counted
 from startally.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def mean_ratings(reviews: DataFrame) -> DataFrame:
 
 def rated_directory(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every rated business, listed or not, with its listing and mean rating."""
-    return with_listing(mean_ratings(reviews), businesses).select("business_id", *LISTING, "avg_rating")
+    return with_listing(mean_ratings(reviews), listings(businesses)).select("business_id", *LISTING, "avg_rating")
 
 
 def tagged_records(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -49,12 +49,8 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Each business's histogram of whole stars, exact median and population standard deviation."""
     stars, n = F.col("stars"), F.col("n")
     frequencies = reviews.where(is_counted()).groupBy("business_id", "stars").agg(F.count("*").alias("n"))
-    cumulative = scan(
-        sorted_slices(frequencies, ["business_id"], ["stars"]),
-        ["business_id"],
-        ["stars"],
-        before={"n_lower": sum_of(n)},
-        overall={"n_all": sum_of(n), "total": sum_of(stars * n)},
+    cumulative = SortedGroups.of(frequencies, ["business_id"], ["stars"]).scan(
+        before={"n_lower": sum_of(n)}, overall={"n_all": sum_of(n), "total": sum_of(stars * n)}
     )
 
     def count_where(condition: Column) -> Column:
@@ -66,7 +62,7 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     n_all = F.col("n_all")
     deviation = stars - F.col("total") / n_all
     spread = F.sqrt(F.sum(n * deviation * deviation) / F.sum(n))
-    return cumulative.groupBy("business_id").agg(
+    return cumulative.rows.groupBy("business_id").agg(
         F.sum(n).alias("n_reviews"),
         *(
             count_where(on_scale("stars") & (stars >= star - 0.5) & (stars < star + 0.5)).alias(f"n_{star}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from startally.functions.times import utc_month
 from startally.operators.ranking import greatest_per_key
-from startally.operators.scans import max_of, scan, sorted_slices, sum_of
+from startally.operators.scans import SortedGroups, max_of, sum_of
 from startally.plans.directory import LISTING, identified
 from startally.plans.reviews import merge_versions, usable_versions
 
@@ -50,18 +50,18 @@ def listing_history(businesses: DataFrame, changes: DataFrame) -> DataFrame:
 
     The stored listing is version 1 and has no start. A change that alters nothing opens no version.
     """
-    keys, order = ["business_id"], ["changed_at"]
-    events = sorted_slices(_one_event_per_instant(businesses, changes), keys, order)
-
     listing = F.when(F.col("is_open"), F.struct(*LISTING))
-    compared = scan(events, keys, order, {"previous": max_of(F.struct("changed_at", listing.alias("listing")))})
-    effective = compared.where(~listing.eqNullSafe(F.col("previous.listing"))).drop("previous")
-    numbered = scan(effective, keys, order, {"n_opened": sum_of(F.col("is_open").cast("int"))})
+    effective = (
+        SortedGroups.of(_one_event_per_instant(businesses, changes), ["business_id"], ["changed_at"])
+        .scan(before={"previous": max_of(F.struct("changed_at", listing.alias("listing")))})
+        .where(~listing.eqNullSafe(F.col("previous.listing")))
+        .scan(before={"n_opened": sum_of(F.col("is_open").cast("int"))})
+    )
 
     # An event ends the latest version, unless a delete has already done so, and an upsert opens the next.
     opens, changed_at = F.col("step") == 1, F.col("changed_at")
     return (
-        numbered.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("is_open").cast("int"))))
+        effective.rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("is_open").cast("int"))))
         .groupBy("business_id", (F.col("n_opened") + F.col("step")).cast("int").alias("version"))
         .agg(
             *(F.max(F.when(opens, F.col(name))).alias(name) for name in LISTING),
@@ -84,11 +84,10 @@ def reviews_address_as_of(feed: DataFrame, businesses: DataFrame, changes: DataF
     deliveries = identified(feed).select("business_id", F.col("reviewed_at").alias("time"), "delivery_id")
     timeline = events.unionByName(deliveries.where(F.col("time").isNotNull()), allowMissingColumns=True)
 
-    keys, order = ["business_id"], ["time", "delivery_id"]
     event = F.when(F.col("is_open").isNotNull(), F.struct("time", "is_open", "full_address"))
-    resolved = scan(sorted_slices(timeline, keys, order), keys, order, {"in_force": max_of(event)})
+    resolved = SortedGroups.of(timeline, ["business_id"], ["time", "delivery_id"]).scan({"in_force": max_of(event)})
     status = F.when(F.col("in_force").isNull(), "unknown").when(F.col("in_force.is_open"), "open").otherwise("closed")
-    return resolved.where(F.col("is_open").isNull()).select(
+    return resolved.rows.where(F.col("is_open").isNull()).select(
         "delivery_id", "business_id", status.alias("status"), "in_force.full_address"
     )
 

@@ -21,10 +21,11 @@ def restore_text(lines: DataFrame) -> str:
     return folder
 
 
-def batch_number(rows: DataFrame, order: Column, n_batches: int) -> Column:
-    """Cut rows into consecutive batches of about equal size along a numeric order, numbered from 0."""
-    cuts = rows.select(F.percentile_approx(order, [(index + 1) / n_batches for index in range(n_batches)], 100)).first()[0]
-    return sum(((order > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
+def cut_into_batches(rows: DataFrame, order: Column, n_batches: int) -> tuple[Column, int]:
+    """Cut the range of a numeric order into equal parts. Returns each row's part, from 0, and the row count."""
+    low, high, n_rows = rows.select(F.min(order), F.max(order), F.count("*")).first()
+    cuts = [low + (high - low) * part // n_batches for part in range(1, n_batches)] if n_rows else []
+    return sum(((order > cut).cast("int") for cut in cuts), F.lit(0)), n_rows
 
 
 class Replay:
@@ -37,7 +38,8 @@ class Replay:
         self._n_batches = n_batches
         self._files = FileSystem(spark)
         self._files.make_folder(self.folder)
-        writer = rows.withColumn("batch", batch_number(rows, order, n_batches)).write
+        batch, self.n_rows = cut_into_batches(rows, order, n_batches)
+        writer = rows.withColumn("batch", batch).write
         if as_text:
             writer.partitionBy("batch", "file_id").text(self._waiting)
         else:

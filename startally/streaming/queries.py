@@ -7,12 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from startally.session import shuffle_partitions
 from startally.sources.replay import Replay
 from startally.sources.scratch import scratch_path
 from startally.sources.tables import load_table, load_tables
 from startally.streaming import routing, tables, windows
 from startally.streaming.runtime import StreamJob
 
+_ROWS_PER_STATE_PARTITION = 25_000
+
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.of_feed(load_table(spark, data_dir, "review_feed"))
@@ -22,8 +25,14 @@ def _changes(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.of_changes(load_table(spark, data_dir, "business_changes"))
 
 
+def _new_job(spark: SparkSession, replay: Replay) -> StreamJob:
+    """A job with no more state partitions than the archive fills, since each costs files in every batch."""
+    filled = 2 + replay.n_rows // _ROWS_PER_STATE_PARTITION
+    return StreamJob(spark, scratch_path(spark, "stream"), state_partitions=min(filled, shuffle_partitions(spark)))
+
+
 def _backfill(spark: SparkSession, declare: Callable[..., None], replays: list[Replay], *static: DataFrame) -> StreamJob:
-    job = StreamJob(spark, scratch_path(spark, "stream"))
+    job = _new_job(spark, replays[0])
     declare(job, *(replay.folder for replay in replays), *static)
     for _ in zip(*replays, strict=True):
         job.run()
@@ -31,12 +40,12 @@ def _backfill(spark: SparkSession, declare: Callable[..., None], replays: list[R
 
 
 def _backfill_windows(spark: SparkSession, declare: Callable[[StreamJob, str], None], feed: Replay) -> StreamJob:
-    job = StreamJob(spark, scratch_path(spark, "stream"))
+    job = _new_job(spark, feed)
     declare(job, feed.folder)
     for is_last in feed:
         if is_last:
             windows.end_feed(job, feed.folder)
-        job.run()
+        job.run(more_follows=not is_last)
     return job
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: file sources, exactly-once sinks and the layout of a job's folder."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from startally.sources.delimited import VISIBLE_FILES, with_file
+from startally.sources.filesystem import FileSystem
 from startally.sources.sinks import check_apart
 from startally.sources.store import Store, Table
 
@@ -15,7 +17,7 @@ SET_ASIDE = "set_aside"
 
 _POLL_SECONDS = 1
 
-# State goes to disk instead of the heap. Applied only where the session sets no value of its own.
+# State goes to disk instead of the heap, and sessions are merged before they are shuffled.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,32 +27,50 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A mounted file system renames atomically and Hadoop already keeps checksums on it. Spark's own way to
+# both starts several shell commands per checkpoint file there, which doubles the time of a small batch.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_starting = threading.Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Hold the defaults while a query starts; it takes its own copy of the settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _settings_held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings while queries start, each of which takes its own copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob:
     """The streaming queries that write to one folder, which also holds their checkpoints.
 
     Declare sources and sinks, then ``run``. Running again, in this process or another, resumes from the
-    checkpoints without losing or repeating a row.
+    checkpoints without losing or repeating a row. ``state_partitions`` defaults to the session's shuffle
+    partitions and is fixed by the first run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, max_files_per_batch: int | None = None, state_partitions: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.store = Store(spark, f"{path}/tables")
         self._max_files_per_batch = max_files_per_batch
+        self._state_partitions = state_partitions
         self._writers: dict[str, DataStreamWriter] = {}
         self._appended: dict[str, DataFrame] = {}
 
@@ -91,15 +111,24 @@ class StreamJob:
         """All rows that have been committed to an ``append_to`` table."""
         return self.spark.read.schema(self._appended[name].schema).parquet(f"{self.path}/{name}")
 
-    def run(self, interval: str | None = None) -> None:
+    def _settings(self, more_follows: bool) -> dict[str, str]:
+        is_mounted = FileSystem(self.spark).segments(self.path)[0] == "file://"
+        defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})
+        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        return settings | {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_follows).lower()}
+
+    def run(self, interval: str | None = None, more_follows: bool = False) -> None:
         """Process everything that has landed and return, or with an interval keep watching for more.
 
+        ``more_follows`` saves a batch by leaving the windows that have just closed to the next run.
         If one query fails, the others are stopped and its error is raised.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with _state_defaults(self.spark):
+            with _starting, _settings_held(self.spark, self._settings(more_follows)):
                 for name, writer in self._writers.items():
                     running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
             while running:

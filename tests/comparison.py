@@ -23,6 +23,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a text output, file after file, read without Spark."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
 def _run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -57,8 +62,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The DataFrame has the columns, types and rows of a self-contained DuckDB statement."""
-    actual, expected = frame.toArrow(), _run_sql(statement, data_dir)
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
+    """A result has the columns, types and rows of a self-contained DuckDB statement."""
+    expected = _run_sql(statement, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_rows(_tuples(actual), _tuples(expected))
