@@ -48,7 +48,7 @@ def postal_code(address: Column) -> Column:
 
 def fold_spelling(name: Column) -> Column:
     """Lower-case a name and reduce every run of blanks or no-break spaces to one inner space."""
-    return F.trim(F.regexp_replace(F.lower(name), r"[\x00-\x20 ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(name), r"[\x00-\x20\xa0]+", " "))
 
 
 def address_form(address: Column) -> Column:

@@ -19,6 +19,9 @@ FIELD_SEPARATOR = "::"
 # Read subfolders as plain folders, and pass over names that start with "_" or ".".
 VISIBLE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*"}
 
+# The first digits before any dot in a file name. Spark reports names with escapes such as "%20".
+_NUMBER_IN_NAME = r"^(?:%..|[^%.0-9])*+([0-9]+)"
+
 OnMalformed = Literal["fail", "skip"]
 
 
@@ -69,7 +72,7 @@ def with_file(text: DataFrame) -> DataFrame:
     """
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     from_folder = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
-    number = F.when(path.contains("/file_id="), from_folder).otherwise(F.regexp_extract(name, "[0-9]+", 0))
+    number = F.when(path.contains("/file_id="), from_folder).otherwise(F.regexp_extract(name, _NUMBER_IN_NAME, 1))
     return text.select(path.alias("file"), number.try_cast("long").alias("file_id"), F.col("value").alias("line"))
 
 

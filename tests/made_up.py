@@ -18,9 +18,9 @@ START = datetime(2025, 1, 30, tzinfo=UTC)
 _ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
 PLACES = ["Palo Alto", "East Palo Alto", "Stanford", "stanford", "St. Ives", "A/B", "100%", "Peñón", "東京", "Oz", "7", "", "Nowhere"]
-_TOWNS = [*PLACES[:-1], "Stanford", "Palo Alto", "Stanford Mall Palo Alto", "palo alto", "Palo Alto", "Stx Ives", '"Oz"\t']
+_TOWNS = [*PLACES[:-1], "Stanford", "Palo Alto", "Stanford Mall Palo Alto", "palo alto", "Palo\xa0Alto", "Stx Ives", '"Oz"\t']
 _POSTAL_CODES = [" 94301", " 94301", " 94301-1234  ", " 94305", "94301", " 9430", " 94301 USA", ""]
-_CATEGORIES = ["Food", "Food", "food", " Food\t", "Bars", "Bars", "Wine  Bars", "wine bars", "Thai (New)", "Ｋａｒａｏｋｅ", "🍜", "É", "é", "", " "]
+_CATEGORIES = ["Food", "Food", "food", " Food\t", "Bars", "Bars", "Wine  Bars", "wine\xa0bars", "Thai (New)", "Ｋａｒａｏｋｅ", "🍜", "É", "é", "", " "]
 _STARS = [1.0, 1.0, 2.0, 2.5, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0, 5.0] * 3 + [0.0, -1.0, 0.5, 5.25, 10.0, None, math.nan, math.inf, -math.inf]
 _SPELLED_STARS = ["5.0", "5", "4.", " 4.5 ", "3.0f", "2e0", "+1", "\t.5", "-1D", "10"] * 3 + ["five", "4,5", "NaN", "1e999", "", ":4", "٤"]
 _BROKEN_LINES = ["", " \t", "::", "::::::", ":::::::", "b1", "b1::x::", "b1::x::::", "b1::x::::y", "b1|x|y", "a::b::c::::5"]

@@ -25,7 +25,7 @@ def test_category_lists_are_cut_by_position_and_split_at_every_comma(spark):
         "List(A, , B (C),) ": ["A", "B (C)"],
         "\t List(\x00A\t, A)  ": ["A", "A"],
         "List(Beer, Wine & Spirits)": ["Beer", "Wine & Spirits"],
-        "List( A)": [" A"],
+        "List(\xa0A)": ["\xa0A"],
         "Cafes, Bars": ["Bar"],
         "List()": [],
         "abc": [],
@@ -53,12 +53,12 @@ def test_postal_code_must_end_the_address(spark):
 
 
 def test_folding_ignores_case_and_spacing_but_not_accents(spark):
-    cases = {"Wine \t Bars": "wine bars", " CRÊPES ": "crêpes", "Crêpes": "crêpes"}
+    cases = {"Wine \t\xa0Bars": "wine bars", "\xa0CRÊPES ": "crêpes", "E\N{COMBINING TILDE}": "e\N{COMBINING TILDE}"}
     check(spark, "string", fold_spelling(F.col("value")), cases)
 
 
 def test_address_form_keeps_ascii_letters_and_digits_only(spark):
-    check(spark, "string", address_form(F.col("value")), {"12-B Peñón St.": "12bpenst", "K²": ""})
+    check(spark, "string", address_form(F.col("value")), {"12-B Peñón St.": "12bpenst", "\N{KELVIN SIGN}²": ""})
 
 
 def test_null_fields_keep_their_position(spark):
