@@ -45,10 +45,10 @@ def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, popularity: Lookup
         .agg(F.count("rank").cast("int").alias("n_chosen"), F.count("*").alias("n_seen"))
         .where(F.col("n_chosen") < k)
     )
-    taken = popularity.join_to(short.join_to(seen, ["user_id"]), ["business_id"])
+    taken = popularity.join_to(short.join_to(seen, ["user_id"]), ["business_id"], costly=True)
     free = first_free_positions(short.table, taken.where(F.col("position") <= F.col("n_seen") + k), ["user_id", "n_chosen"], k)
     missing = free.withColumn("rank", F.col("rank") + F.col("n_chosen")).where(F.col("rank") <= k)
-    return popularity.join_to(missing, ["position"]).select(*chosen.columns)
+    return popularity.join_to(missing, ["position"], costly=True).select(*chosen.columns)
 
 
 def recommend_businesses(reviews: DataFrame, k: int = defaults.TOP_K, n_neighbors: int = NEIGHBORS) -> DataFrame:

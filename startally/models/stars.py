@@ -37,6 +37,7 @@ class StarsModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_stars`` to rows with a user and a business. Anyone unseen counts as average."""
-        known = self.user_offsets.join_to(self.business_offsets.join_to(pairs, [BUSINESS], "left"), [USER], "left")
+        known = self.business_offsets.join_to(pairs, [BUSINESS], "left", costly=True)
+        known = self.user_offsets.join_to(known, [USER], "left", costly=True)
         offsets = F.zeroifnull("business_offset") + F.zeroifnull("user_offset")
         return known.select(*pairs.columns, clip_to_scale(self.mean + offsets).alias("predicted_stars"))

@@ -88,9 +88,14 @@ def fake_review_scores(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     current, feed_span = materialize_measured(_current_reviews(reviews, feed), n_days=F.approx_count_distinct("day"))
     totals = current.groupBy("business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
-    timed = lookup_join(current, _hasty_hours(current), ["user_id", "hour"], "left")
-    timed = lookup_join(timed, _burst_days(current, feed_span["n_days"]), ["business_id", "leaning", "day"], "left")
-    signals = lookup_join(lookup_join(timed, totals, ["business_id"]), _author_signals(current), ["user_id"], "left")
+    signals = current
+    for table, keys in [
+        (_hasty_hours(current), ["user_id", "hour"]),
+        (_burst_days(current, feed_span["n_days"]), ["business_id", "leaning", "day"]),
+        (totals, ["business_id"]),
+        (_author_signals(current), ["user_id"]),
+    ]:
+        signals = lookup_join(signals, table, keys, "left", costly=signals is not current)
 
     rating, n_others, scale = F.col("rating"), F.col("n") - 1, HIGHEST_STARS - LOWEST_STARS
     outlier = F.abs(rating * n_others - (F.col("total") - rating)) / (n_others + SHRINKAGE) / scale

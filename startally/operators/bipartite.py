@@ -1,11 +1,10 @@
 """A two-sided graph laid out for algorithms that pass values back and forth many times."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from startally.operators.joins import SALT, hot_keys, salt_facts, salt_lookup
 from startally.session import shuffle_partitions
-from startally.sources.scratch import materialize, materialize_measured
+from startally.sources.scratch import materialize
 
 
 class _Layout:
@@ -14,8 +13,7 @@ class _Layout:
     def __init__(self, edges: DataFrame, side: str):
         self._side = side
         self._n_tasks = shuffle_partitions(edges.sparkSession)
-        hot, found = materialize_measured(hot_keys(edges, [side]), n_keys=F.count("*"))
-        self._hot = hot if found["n_keys"] else None
+        self._hot = hot_keys(edges, [side])
         self._keys = [side] if self._hot is None else [side, SALT]
         spread = edges if self._hot is None else salt_facts(edges, self._hot, [side])
         self.edges = spread.repartition(self._n_tasks, *self._keys).sortWithinPartitions(*self._keys).persist()

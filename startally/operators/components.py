@@ -23,7 +23,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
 
 def _contract(edges: DataFrame, targets: Lookup) -> DataFrame:
     for end in ("first", "second"):
-        edges = targets.renamed(end, f"new_{end}").join_to(edges, [end]).drop(end)
+        edges = targets.renamed(end, f"new_{end}").join_to(edges, [end], costly=end == "second").drop(end)
     return (
         edges.where(F.col("new_first") != F.col("new_second"))
         .select(F.least("new_first", "new_second").alias("first"), F.greatest("new_first", "new_second").alias("second"))

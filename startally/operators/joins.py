@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from startally.session import broadcast_limit, hot_key_rows, shuffle_partitions
-from startally.sources.scratch import materialize_measured
+from startally.sources.scratch import materialize, materialize_measured
 
 SALT = "_salt"
 _SALTS = "_salts"
@@ -34,13 +34,15 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of tasks to spread it over."""
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, each with the number of tasks it needs, if there are any."""
     spark = facts.sparkSession
     task_rows = hot_key_rows(spark)
     sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows)
     salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(4 * shuffle_partitions(spark))).cast("int")
-    return sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys, salts.alias(_SALTS))
+    hottest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys, salts.alias(_SALTS))
+    hot, found = materialize_measured(hottest, n_keys=F.count("*"))
+    return hot if found["n_keys"] else None
 
 
 def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,21 +87,27 @@ class Lookup:
         """The same rows under other column names."""
         return replace(self, table=self.table.toDF(*columns))
 
-    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False) -> DataFrame:
         """Join the facts with this table; ``how`` is inner, left, left_semi or left_anti.
 
         A small table is broadcast and the facts stay where they are. Otherwise both sides are
-        shuffled, with the hot keys of the facts salted.
+        shuffled, with the hot keys of the facts salted. Finding those takes a pass of its own, before
+        which ``costly`` facts are materialized.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.table), list(keys), how)
+        facts = materialize(facts) if costly else facts
         hot = hot_keys(facts, keys)
+        if hot is None:
+            return facts.join(self.table, list(keys), how)
         salted = salt_facts(facts, hot, keys).join(salt_lookup(self.table, hot, keys), [*keys, SALT], how)
         return salted.drop(SALT)
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join facts whose keys may be skewed with a table that has few rows per key."""
-    return Lookup.of(table).join_to(facts, keys, how)
+    return Lookup.of(table).join_to(facts, keys, how, costly)

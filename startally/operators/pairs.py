@@ -98,7 +98,7 @@ def _pairs_within_giants(masks: DataFrame, best_per_item: int | None) -> DataFra
         return rows if best_per_item is None else top_k_per_group(rows, [key], order, best_per_item + 1).drop("rank")
 
     contenders = best(items.toDF("partner", "partner_mask"), "partner_mask", ["partner"])
-    partners = best(lookup_join(matched, contenders, ["partner_mask"]), "mask", [F.desc("n_shared"), "partner"])
+    partners = best(lookup_join(matched, contenders, ["partner_mask"], costly=True), "mask", [F.desc("n_shared"), "partner"])
     return (
         lookup_join(items, partners.select("mask", "partner"), ["mask"])
         .where(F.col("item") != F.col("partner"))
@@ -122,7 +122,7 @@ def _repeated_pairs(memberships: DataFrame, best_per_item: int | None, tile_side
     counted = _tiled_counts(members.join(giants, "group", "left_anti"), long_groups, tile_side)
     candidates = counted.union(_pairs_within_giants(masks.table, best_per_item).withColumn("n_shared", F.lit(0)))
     for side in ("first", "second"):
-        candidates = masks.renamed(side, f"{side}_mask").join_to(candidates, [side], "left")
+        candidates = masks.renamed(side, f"{side}_mask").join_to(candidates, [side], "left", costly=True)
     in_giants = F.coalesce(F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask"))), F.lit(0))
     return (
         candidates.withColumn("n_shared", F.col("n_shared") + in_giants)

@@ -86,7 +86,8 @@ class SortedGroups:
         values = {name: fold.value for name, fold in folds.items()}
         local = self.sliced.withColumns(over(Window.partitionBy(_SLICE, *self.keys), self.order, values))
         if not self.has_several_slices:
-            return replace(self, sliced=local)
+            alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in before.items()}
+            return replace(self, sliced=local.withColumns(alone))
 
         across_slices = Window.partitionBy(*self.keys)
         carried = (

@@ -88,7 +88,7 @@ def place_reviewer_overlap(reviews: DataFrame, businesses: DataFrame, places: Da
     sizes = Lookup.of(audiences.groupBy("place").count())
     pairs = pair_counts(audiences).toDF("place_a", "place_b", "n_both")
     for side in "ab":
-        pairs = sizes.renamed(f"place_{side}", f"n_{side}").join_to(pairs, [f"place_{side}"])
+        pairs = sizes.renamed(f"place_{side}", f"n_{side}").join_to(pairs, [f"place_{side}"], costly=True)
     n_a, n_b, n_both = F.col("n_a"), F.col("n_b"), F.col("n_both")
     return pairs.select(
         "place_a",
@@ -123,11 +123,12 @@ def home_place_suggestions(
     ranking = Lookup.of(with_position(candidates.drop("n_reviews"), ["place"], best_first(), "position"))
 
     positions = located.join(ranking.table.drop("avg_rating"), ["business_id", "place"], "left")
-    visited = materialize(lookup_join(links(reviews), positions, ["business_id"]).drop("business_id"))
+    visited = materialize(lookup_join(links(reviews), positions, ["business_id"], costly=True).drop("business_id"))
     tallies = visited.groupBy("user_id", "place").agg(F.count("*").alias("n_visited"))
     homes = Lookup.of(top_k_per_group(tallies, ["user_id"], [F.desc("n_visited"), "place"], 1).drop("rank"))
 
     ranked_visits = visited.where(F.col("position").isNotNull())
     taken = homes.join_to(ranked_visits, ["user_id", "place"]).where(F.col("position") <= F.col("n_visited") + k)
     free = first_free_positions(homes.table, taken, ["user_id", "place"], k)
-    return ranking.join_to(free, ["place", "position"]).select("user_id", "rank", "place", "business_id", "avg_rating")
+    suggested = ranking.join_to(free, ["place", "position"], costly=True)
+    return suggested.select("user_id", "rank", "place", "business_id", "avg_rating")

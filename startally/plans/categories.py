@@ -46,7 +46,7 @@ def category_pairs(businesses: DataFrame) -> DataFrame:
     sizes = Lookup.of(offered.groupBy("category").count())
     pairs = repeated_pairs(offered).toDF("category_a", "category_b", "n_both")
     for side in "ab":
-        pairs = sizes.renamed(f"category_{side}", f"n_{side}").join_to(pairs, [f"category_{side}"])
+        pairs = sizes.renamed(f"category_{side}", f"n_{side}").join_to(pairs, [f"category_{side}"], costly=True)
     lift = F.col("n_both").cast("double") * n_businesses / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("category_a", "category_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 

@@ -46,7 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_own_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # A checkpoint remembers the filters behind it, and Spark 4.1 can trip over them when it plans a union
+    # of a checkpoint that is used twice. Rows that come out of a generator carry no such knowledge.
+    return rows.selectExpr("inline(array(struct(*)))").checkpoint()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

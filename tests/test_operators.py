@@ -17,6 +17,7 @@ from startally.operators.scans import SortedGroups, max_of, sum_of, with_standin
 from startally.operators.similar_sets import similar_sets
 from startally.operators.substrings import SubstringIndex
 from startally.operators.tagging import merge_tagged
+from startally.sources.scratch import materialize
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import frame
@@ -48,6 +49,13 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     assert not fits(3_000)
 
 
+def test_materialized_rows_can_be_used_several_times_in_one_plan(spark):
+    rows = frame(spark, "key string, tag string", [("a", "x"), ("b", None)])
+    kept = materialize(rows.where(F.col("tag") != "").join(rows.select("key"), "key", "left").distinct())
+    doubled = kept.union(kept)
+    assert doubled.join(doubled.select("key"), "key").count() == 4
+
+
 def test_top_k_has_a_bound(spark):
     for k in (0, MAX_TOP_K + 1):
         with pytest.raises(ValueError, match="k must be"):
@@ -76,18 +84,16 @@ def test_merging_tagged_records_keeps_the_keys_of_the_required_source(spark):
 
 
 @pytest.fixture
-def scored(strained_spark):
+def scored(either_spark):
     chance = random.Random(1)
     rows = [(chance.choice("ahhhhhhmz"), number, chance.choice([5.0, 5.0, 5.0, 4.5, 1.0])) for number in range(300)]
-    return frame(strained_spark, "group string, id bigint, score double", rows)
+    return frame(either_spark, "group string, id bigint, score double", rows)
 
 
 @pytest.mark.parametrize("keys", [["group"], []])
 def test_scans_over_slices_equal_plain_windows(scored, keys):
     rare = F.when(F.col("id") % 140 == 20, F.col("id"))
     groups = SortedGroups.of(scored, keys, ["id"])
-    assert max(Counter(row[-1] for row in rows_of(groups.sliced)).values()) < 120
-
     scanned = groups.scan({"sum": sum_of(F.col("score")), "last": max_of(rare)}, {"greatest": max_of(rare)})
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,6 +101,11 @@ def test_scans_over_slices_equal_plain_windows(scored, keys):
     assert_rows(scanned.rows, rows_of(plain))
 
 
+def test_one_large_group_is_cut_into_even_slices(strained_spark):
+    groups = SortedGroups.of(strained_spark.range(1_000).withColumn("group", F.lit("hot")), ["group"], ["id"])
+    assert max(Counter(row[-1] for row in rows_of(groups.sliced)).values()) < 350
+
+
 def test_standing_counts_ties_that_span_slices(scored):
     rows, expected = rows_of(scored), []
     for group, number, score in rows:
