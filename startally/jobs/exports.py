@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from startally.functions.ratings import format_rating
 from startally.functions.text import join_fields, single_field
 from startally.operators.joins import lookup_join
+from startally.operators.skew import gather_by
 from startally.plans.directory import business_places
 from startally.plans.ratings import mean_ratings
 from startally.plans.reviews import is_counted
@@ -53,8 +54,7 @@ def export_by_place(
     folders = business_places(businesses, places).withColumn("place", _folder_name())
     line = join_fields(COLUMN_SEPARATOR, single_field(F.col("user_id")), F.col("stars").cast("string"))
     lines = lookup_join(reviews.where(is_counted()).select("business_id", line.alias("line")), folders, ["business_id"])
-    # Rebalancing gathers a small place into one file and splits a large one over many tasks.
-    output.write_lines(lines.drop("business_id").hint("rebalance", "place"), folder_column="place")
+    output.write_lines(gather_by(lines.drop("business_id"), ["place"]), folder_column="place")
     places.select(_folder_name().alias("folder"), "place").write.parquet(f"{output_path}/_places/names")
 
 

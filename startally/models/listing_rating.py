@@ -1,10 +1,10 @@
 """Predict a business's rating from the text of its listing, so that unreviewed ones can be ranked."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from startally.plans.ratings import mean_ratings
 from startally.sources.scratch import materialize
 
 FOLDS = 5
-FEATURES = 1 << 16
-MAX_ITERATIONS = 20
+
+# The model knows this many of the most common terms, which lets one pass over the data solve it exactly.
+VOCABULARY = 1_000
+MIN_LISTINGS_PER_TERM = 3
 
 # A term's effect is pulled towards 0 as if this many well-reviewed businesses had shown none.
 RIDGE = 15
@@ -25,6 +27,9 @@ RIDGE = 15
 # A mean of this many ratings counts half as much as a certain one.
 HALF_WEIGHT_REVIEWS = 3
 
+# Ratings that vary less than this leave nothing to explain.
+_MIN_SPREAD = 1e-6
+
 
 def _terms() -> Column:
     """The words of the address and the categories, which are marked to keep the two apart."""
@@ -33,18 +38,16 @@ def _terms() -> Column:
     return F.concat(words, F.transform(categories, lambda category: F.concat(F.lit("category:"), category)))
 
 
-def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
+def _predict_fold(examples: DataFrame, n_terms: int, fold: int) -> DataFrame:
     """Predict the listings of one fold from the rated listings of the others."""
     training = examples.where((F.col("fold") != fold) & F.col("label").isNotNull())
     held_out = examples.where(F.col("fold") == fold)
     total_weight, mean, spread = training.agg(F.sum("weight"), F.avg("label"), F.stddev_pop("label")).first()
-    if not spread or spread < 1e-6:
+    if not n_terms or (spread or 0) < _MIN_SPREAD:
         return held_out.withColumn("prediction", F.lit(mean or MIDDLE_STARS))
     # MLlib averages the loss over the weights and divides the penalty by the spread of the labels.
     penalty = RIDGE * spread / total_weight
-    regression = LinearRegression(
-        weightCol="weight", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS, tol=1e-4
-    )
+    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, solver="normal")
     return regression.fit(training).transform(held_out)
 
 
@@ -54,18 +57,24 @@ def expected_listing_ratings(businesses: DataFrame, reviews: DataFrame, folds: i
     Businesses are dealt into folds by id, and each fold is predicted by a model of the others, so no
     business's own reviews have a say in its prediction.
     """
-    described = listings(businesses).fillna("").select("business_id", _terms().alias("terms"))
-    labelled = described.join(mean_ratings(reviews.where(on_scale("stars"))), "business_id", "left").select(
-        "business_id",
-        "terms",
-        F.col("avg_rating").alias("label"),
-        (F.col("n_reviews") / (F.col("n_reviews") + HALF_WEIGHT_REVIEWS)).alias("weight"),
-        F.pmod(F.xxhash64("business_id"), folds).alias("fold"),
+    labelled = materialize(
+        listings(businesses)
+        .fillna("")
+        .join(mean_ratings(reviews.where(on_scale("stars"))), "business_id", "left")
+        .select(
+            "business_id",
+            _terms().alias("terms"),
+            F.col("avg_rating").alias("label"),
+            (F.col("n_reviews") / (F.col("n_reviews") + HALF_WEIGHT_REVIEWS)).alias("weight"),
+            F.pmod(F.xxhash64("business_id"), folds).alias("fold"),
+        )
     )
-    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=FEATURES, binary=True)
-    examples = materialize(hashing.transform(labelled).select(*labelled.drop("terms"), F.col("hashed").alias("features")))
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY, minDF=MIN_LISTINGS_PER_TERM, binary=True
+    ).fit(labelled)
 
-    predict = inheritable_thread_target(examples.sparkSession)(lambda fold: _predict_fold(examples, fold))
+    predict_fold = partial(_predict_fold, vectorizer.transform(labelled), len(vectorizer.vocabulary))
+    predict = inheritable_thread_target(labelled.sparkSession)(predict_fold)
     with ThreadPoolExecutor(folds) as pool:
         predictions = reduce(DataFrame.unionByName, pool.map(predict, range(folds)))
     return predictions.select("business_id", clip_to_scale(F.col("prediction")).alias("expected_rating"))

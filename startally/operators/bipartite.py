@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from startally.operators.joins import SALT, hot_keys, salt_facts, salt_lookup
+from startally.operators.skew import SALT, hot_keys, salt_facts, salt_lookup
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 

@@ -7,15 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startally.session import broadcast_limit, hot_key_rows, shuffle_partitions
+from startally.operators.skew import SALT, hot_keys, salt_facts, salt_lookup
+from startally.session import broadcast_limit
 from startally.sources.scratch import materialize, materialize_measured
 
-SALT = "_salt"
-_SALTS = "_salts"
-
-# Bounds the broadcast list of hot keys. A key left off the list holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
-
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 
@@ -34,40 +29,6 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the number of tasks it needs, if there are any."""
-    spark = facts.sparkSession
-    task_rows = hot_key_rows(spark)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows)
-    salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(4 * shuffle_partitions(spark))).cast("int")
-    hottest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys, salts.alias(_SALTS))
-    hot, found = materialize_measured(hottest, n_keys=F.count("*"))
-    return hot if found["n_keys"] else None
-
-
-def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    listed = hot.select(F.struct(*keys).alias("_hot"), _SALTS)
-    same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-    return rows.join(F.broadcast(listed), same_key, "left").drop("_hot").fillna({_SALTS: 1})
-
-
-def salt_facts(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row one salt of its key.
-
-    The input partition goes into the salt so that copies of one row spread out too. Unlike a random
-    number or a row position, it is the same when a lost task is run again.
-    """
-    spread = F.hash(*facts.columns, "_origin")
-    salted = _with_salt_count(facts.withColumn("_origin", F.spark_partition_id()), hot, keys)
-    return salted.select(*facts.columns, F.pmod(spread, F.col(_SALTS)).alias(SALT))
-
-
-def salt_lookup(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row once for every salt of its key."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    return _with_salt_count(lookup, hot, keys).select(*lookup.columns, every_salt.alias(SALT))
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table that has been computed once and measured, ready to be joined any number of times."""

@@ -18,8 +18,8 @@ TILE_SIDE = 1_000
 MAX_GIANTS = 63
 
 
-def _long_groups(members: DataFrame, tile_side: int) -> DataFrame:
-    return members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > tile_side)
+def _groups_larger_than(members: DataFrame, size: int) -> Lookup:
+    return Lookup.of(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > size))
 
 
 def _tiled_counts(members: DataFrame, long_groups: Lookup, tile_side: int) -> DataFrame:
@@ -60,7 +60,17 @@ def pair_counts(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
     The input is read twice; materialize it if it is costly.
     """
     members = memberships.toDF("group", "item")
-    return _tiled_counts(members, Lookup.of(_long_groups(members, tile_side)), tile_side)
+    return _tiled_counts(members, _groups_larger_than(members, tile_side), tile_side)
+
+
+def bucket_mates(buckets: DataFrame) -> DataFrame:
+    """For distinct (bucket, item) rows, the items ``first`` < ``second`` that meet in some bucket.
+
+    In a similarity search nearly every bucket holds one item, so those are dropped before any is gathered.
+    """
+    members = buckets.toDF("group", "item")
+    accompanied = _groups_larger_than(members, 1).join_to(members, ["group"], "left_semi")
+    return pair_counts(materialize(accompanied)).drop("n_shared")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -108,7 +118,7 @@ def _pairs_within_giants(masks: DataFrame, best_per_item: int | None) -> DataFra
 
 def _repeated_pairs(memberships: DataFrame, best_per_item: int | None, tile_side: int) -> DataFrame:
     members = memberships.toDF("group", "item")
-    long_groups = Lookup.of(_long_groups(members, tile_side))
+    long_groups = _groups_larger_than(members, tile_side)
     if not long_groups.n_rows:
         return _tiled_counts(members, long_groups, tile_side).where(F.col("n_shared") >= 2)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startally.operators.joins import Lookup
-from startally.operators.pairs import pair_counts
+from startally.operators.pairs import bucket_mates
 from startally.sources.scratch import materialize
 
 MISS_RATE = 0.002
@@ -69,7 +69,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     buckets = materialize(_buckets(members, min_size, bands_needed(threshold)))
     comparable = F.least("first.size", "second.size") / F.greatest("first.size", "second.size") >= threshold
     candidates = Lookup.of(
-        pair_counts(buckets)
+        bucket_mates(buckets)
         .where(comparable)
         .select(
             F.col("first.owner").alias("first"),

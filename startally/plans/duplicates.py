@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from startally.functions.text import address_form
 from startally.operators.components import connected_components
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.pairs import pair_counts
+from startally.operators.pairs import bucket_mates
 from startally.plans.directory import identified
+from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -67,6 +68,8 @@ def _split_crowds(buckets: DataFrame, limit: int, finer_buckets: Column) -> Data
     moved = (
         crowded.join_to(buckets, ["bucket"], "left_semi")
         .select("form")
+        # An explicit task count, since these few rows are about to multiply.
+        .repartition(shuffle_partitions(buckets.sparkSession), "form")
         .distinct()
         .withColumns({"digits": _digits("form"), "letters": F.regexp_replace("form", "[0-9]+", "")})
         .select(F.explode(finer_buckets).alias("bucket"), "form")
@@ -83,7 +86,7 @@ def matching_forms(forms: DataFrame, crowd_limits: tuple[int, int] = CROWD_LIMIT
             break
         buckets = split
     near = F.levenshtein("first", "second", MAX_EDITS) > 0
-    return pair_counts(buckets).select("first", "second").where(near & (_digits("first") == _digits("second")))
+    return bucket_mates(buckets).where(near & (_digits("first") == _digits("second")))
 
 
 def duplicate_listing_clusters(businesses: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from startally.functions.times import utc_month
-from startally.operators.joins import lookup_join
 from startally.operators.similar_sets import similar_sets
 from startally.plans.audience import with_place
 from startally.plans.categories import business_categories
@@ -30,9 +29,10 @@ _MERGE_GROUPS = 512
 
 
 def reviewers_by_category(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Estimate how many different users reviewed each category."""
-    audience = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_BITS)).alias("n_reviewers")
-    return lookup_join(visits(reviews), business_categories(businesses), ["business_id"]).groupBy("category").agg(audience)
+    """Estimate how many different users reviewed each category, from one sketch per business."""
+    sketches = visits(reviews).groupBy("business_id").agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("sketch"))
+    audience = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_reviewers")
+    return business_categories(businesses).join(sketches, "business_id").groupBy("category").agg(audience)
 
 
 def reach_sketches(feed: DataFrame, businesses: DataFrame, places: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.startally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Spark's own default of 10 MB allows for wrong estimates. The sizes that the operators check are measured.
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -16,7 +20,6 @@ _STARTUP_SETTINGS = {
 # Applied only where neither the caller nor spark-submit sets a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -45,7 +48,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Largest table in bytes that may be broadcast; negative where broadcasting is switched off."""
-    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    size = spark.conf.get(BROADCAST_LIMIT, DEFAULT_BROADCAST_LIMIT).strip().lower().removesuffix("b")
     if size[-1].isdigit():
         return int(size)
     return int(size[:-1]) * 1024 ** ("kmgtp".index(size[-1]) + 1)

@@ -20,14 +20,24 @@ class FileSystem:
     """The file systems that a session is configured for; each path picks its own by its scheme."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._jvm = spark._jvm
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _locate(self, path: str):
         located = self._path(path)
         return located.getFileSystem(self._conf), located
 
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece instead of entry by entry."""
+        if not statuses:
+            return []
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0")
+
     def exists(self, path: str) -> bool:
         """True if there is a file or folder at the path."""
         system, located = self._locate(path)
@@ -38,19 +48,19 @@ class FileSystem:
         system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(located))
+        return sorted(path.rsplit("/", 1)[-1] for path in self._paths_of(system.listStatus(located)))
 
     def glob(self, pattern: str) -> list[str]:
         """Qualified paths of everything that a path or pattern names."""
         system, located = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(located) or []]
+        return self._paths_of(system.globStatus(located))
 
     def name_matches(self, pattern: str, name: str) -> bool:
         """True if one segment of a glob pattern names one segment of a path."""
         if pattern == name:
             return True
         is_pattern = escape_glob(pattern) != pattern and pattern.count("{") == pattern.count("}")
-        return is_pattern and self._hadoop.GlobPattern(pattern).matches(name)
+        return is_pattern and self._java_class("org.apache.hadoop.fs.GlobPattern")(pattern).matches(name)
 
     def segments(self, path: str) -> list[str]:
         """The file system of a path followed by its folder names, with local links resolved."""

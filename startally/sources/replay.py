@@ -39,11 +39,11 @@ class Replay:
         self._files = FileSystem(spark)
         self._files.make_folder(self.folder)
         batch, self.n_rows = cut_into_batches(rows, order, n_batches)
-        writer = rows.withColumn("batch", batch).write
+        batches = rows.withColumn("batch", batch)
         if as_text:
-            writer.partitionBy("batch", "file_id").text(self._waiting)
+            gather_by(batches, ["file_id"]).write.partitionBy("batch", "file_id").text(self._waiting)
         else:
-            writer.partitionBy("batch").parquet(self._waiting)
+            batches.write.partitionBy("batch").parquet(self._waiting)
 
     @classmethod
     def of_feed(cls, feed: DataFrame, n_batches: int = BATCHES) -> "Replay":
@@ -57,7 +57,7 @@ class Replay:
 
     @classmethod
     def of_delivery(cls, lines: DataFrame, n_batches: int = BATCHES) -> "Replay":
-        """A raw delivery as text, file by file. Each is a folder ``file_id=7`` of one or more parts."""
+        """A raw delivery as one text file per id in a folder like ``file_id=7``; a large one comes in parts."""
         return cls(lines, F.col("file_id"), n_batches, as_text=True)
 
     def __iter__(self) -> Iterator[bool]:

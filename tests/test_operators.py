@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from startally.operators import pairs
 from startally.operators.components import connected_components
 from startally.operators.gaps import first_free_positions
-from startally.operators.joins import SALT, Lookup, hot_keys, lookup_join, salt_facts
+from startally.operators.joins import Lookup, lookup_join
 from startally.operators.ranking import MAX_TOP_K, greatest_per_key, top_k, top_k_per_group
 from startally.operators.scans import SortedGroups, max_of, sum_of, with_standing
 from startally.operators.similar_sets import similar_sets
+from startally.operators.skew import SALT, gather_by, hot_keys, salt_facts
 from startally.operators.substrings import SubstringIndex
 from startally.operators.tagging import merge_tagged
 from startally.sources.scratch import materialize
@@ -38,6 +39,12 @@ def test_even_copies_of_one_row_are_spread_by_the_salt(strained_spark):
     assert {salt for key, salt, _ in sizes if key is not None} == {0}
 
 
+def test_gathering_splits_only_the_hot_key(strained_spark):
+    facts = strained_spark.range(300).select("id", F.least(F.col("id") % 60, F.lit(40)).alias("key"))
+    tasks = brute_force.sets_by_key(rows_of(gather_by(facts, ["key"]).select("key", F.spark_partition_id())))
+    assert [key for key, found in tasks.items() if len(found) > 1] == [40]
+
+
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
