@@ -1,4 +1,8 @@
-"""Recommend the businesses that each user is likely to review next."""
+"""Recommend the businesses that each user is likely to review next.
+
+Businesses go by their ``position`` in the order of popularity until the very end. Numbers are cheaper to
+count and sort than ids, and ties then fall to the more popular business.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from startally.operators.joins import Lookup, lookup_join
 from startally.operators.pairs import best_partners
 from startally.operators.ranking import top_k_per_group
 from startally.operators.scans import with_position
+from startally.operators.skew import gather_by
 from startally.plans.reviews import links
 from startally.sources.scratch import materialize
 
@@ -20,24 +25,26 @@ SHRINKAGE = 10
 
 def _from_neighbors(linked: DataFrame, popularity: DataFrame, k: int, n_neighbors: int) -> DataFrame:
     """Up to k unreviewed businesses per user, by how often users of their businesses also go there."""
+    weight = F.col("n_shared") / (F.col("n_users") + SHRINKAGE)
     neighbors = (
         best_partners(linked, n_neighbors)
-        .withColumnRenamed("item", "business_id")
-        .join(popularity, "business_id")
-        .select("business_id", "partner", (F.col("n_shared") / (F.col("n_users") + SHRINKAGE)).alias("weight"))
+        .withColumnRenamed("item", "position")
+        .join(popularity, "position")
+        .groupBy("position")
+        .agg(F.collect_list(F.struct(F.col("partner").alias("position"), weight.alias("weight"))).alias("votes"))
     )
-    votes = lookup_join(linked, neighbors, ["business_id"]).select("user_id", F.col("partner").alias("business_id"), "weight")
-    # A link joins the votes as a row without a weight, which rules its business out for that user.
+    ballots = gather_by(lookup_join(linked, neighbors, ["position"], "left"), ["user_id"])
+    veto = F.struct("position", F.lit(float("-inf")).alias("weight"))
     scores = (
-        votes.unionByName(linked, allowMissingColumns=True)
-        .groupBy("user_id", "business_id")
-        .agg(F.sum("weight").cast("float").alias("score"), F.bool_or(F.col("weight").isNull()).alias("reviewed"))
-        .where(~F.col("reviewed"))
+        ballots.select("user_id", F.inline(F.array_append(F.coalesce("votes", F.array()), veto)))
+        .groupBy("user_id", "position")
+        .agg(F.sum("weight").cast("float").alias("score"))
+        .where(F.col("score") > 0)
     )
-    return top_k_per_group(scores, ["user_id"], [F.desc("score"), "business_id"], k).select("user_id", "rank", "business_id")
+    return top_k_per_group(scores, ["user_id"], [F.desc("score"), "position"], k).drop("score")
 
 
-def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, popularity: Lookup, k: int) -> DataFrame:
+def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, k: int) -> DataFrame:
     """The rows that complete short lists with the most reviewed businesses that are new to the user."""
     seen = chosen.unionByName(linked, allowMissingColumns=True)
     short = Lookup.of(
@@ -45,21 +52,24 @@ def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, popularity: Lookup
         .agg(F.count("rank").cast("int").alias("n_chosen"), F.count("*").alias("n_seen"))
         .where(F.col("n_chosen") < k)
     )
-    taken = popularity.join_to(short.join_to(seen, ["user_id"]), ["business_id"], costly=True)
-    free = first_free_positions(short.table, taken.where(F.col("position") <= F.col("n_seen") + k), ["user_id", "n_chosen"], k)
-    missing = free.withColumn("rank", F.col("rank") + F.col("n_chosen")).where(F.col("rank") <= k)
-    return popularity.join_to(missing, ["position"], costly=True).select(*chosen.columns)
+    taken = short.join_to(seen, ["user_id"]).where(F.col("position") <= F.col("n_seen") + k)
+    free = first_free_positions(short.table, taken, ["user_id", "n_chosen"], k)
+    rank = F.col("rank") + F.col("n_chosen")
+    return free.where(rank <= k).select("user_id", "position", rank.alias("rank"))
 
 
 def recommend_businesses(reviews: DataFrame, k: int = defaults.TOP_K, n_neighbors: int = NEIGHBORS) -> DataFrame:
     """For every user, k businesses that they have not reviewed, likeliest first.
 
-    This is item-based nearest-neighbor filtering: each business that a user reviewed votes for the
-    businesses that share most users with it. Whatever the votes leave open is filled by popularity,
-    so a list is short only if the user has reviewed nearly everything.
+    This is item-based nearest-neighbor filtering: each business that a user reviewed vetoes itself and
+    votes for the ``n_neighbors`` businesses that share most users with it. Whatever the votes leave open
+    is filled by popularity, so a list is short only if the user has reviewed nearly everything.
     """
-    linked = materialize(links(reviews))
-    audiences = linked.groupBy("business_id").agg(F.count("*").alias("n_users"))
+    by_id = materialize(links(reviews))
+    audiences = by_id.groupBy("business_id").agg(F.count("*").alias("n_users"))
     popularity = Lookup.of(with_position(audiences, [], [F.desc("n_users"), "business_id"], "position"))
+    linked = materialize(popularity.join_to(by_id, ["business_id"]).select("user_id", "position"))
+
     chosen = materialize(_from_neighbors(linked, popularity.table, k, n_neighbors))
-    return chosen.union(_fill_by_popularity(chosen, linked, popularity, k))
+    lists = chosen.unionByName(_fill_by_popularity(chosen, linked, k))
+    return popularity.join_to(lists, ["position"], costly=True).select("user_id", "rank", "business_id")

@@ -101,9 +101,17 @@ def place_reviewer_overlap(reviews: DataFrame, businesses: DataFrame, places: Da
 
 
 def also_reviewed(reviews: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
-    """For every business, the k others that most of its users also reviewed, if two or more did."""
-    partners = best_partners(materialize(links(reviews)), k)
-    return partners.select(F.col("item").alias("business_id"), "rank", F.col("partner").alias("other_id"), "n_shared")
+    """For every business, the k others that most of its users also reviewed, if two or more did.
+
+    Businesses are counted under numbers that sort like their ids, which takes under half the time.
+    """
+    visited = visits(reviews)
+    in_order = visited.select("business_id").distinct().orderBy("business_id")
+    numbers = Lookup.of(in_order.withColumn("item", F.monotonically_increasing_id()))
+    linked = materialize(numbers.join_to(visited, ["business_id"]).select("user_id", "item").distinct())
+    partners = numbers.join_to(best_partners(linked, k), ["item"], costly=True)
+    partners = numbers.renamed("other_id", "partner").join_to(partners, ["partner"], costly=True)
+    return partners.select("business_id", "rank", "other_id", "n_shared")
 
 
 def home_place_suggestions(
