@@ -77,6 +77,10 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
+def _add_group(commands, name: str, summary: str):
+    return commands.add_parser(name, help=summary).add_subparsers(required=True, metavar=name.upper())
+
+
 def _add_command(commands, name: str, function: Callable, runner: Callable) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
     command.set_defaults(run=partial(runner, function))
@@ -136,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_command(commands, name, job, _run_job)
 
-    streams = commands.add_parser("stream", help="Run a streaming job.").add_subparsers(required=True, metavar="STREAM")
+    streams = _add_group(commands, "stream", "Run a streaming job.")
     for name, declare in STREAMS.items():
         command = _add_command(streams, name, declare, _run_stream)
         command.add_argument("output_path", help="folder for the results and checkpoints; reuse it to resume")
@@ -147,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
         if name in WINDOWED_STREAMS:
             ending.add_argument("--end-of-feed", action="store_true", help="nothing more will land: close all windows")
 
-    queries = commands.add_parser("query", help="Query the stored tables.").add_subparsers(required=True, metavar="QUERY")
+    queries = _add_group(commands, "query", "Run a ready-made query over a data folder.")
     for name, query in named_queries().items():
         command = _add_command(queries, name, query, _run_query)
         command.add_argument("--output", help="write the result as Parquet; by default, print its first rows")

@@ -14,7 +14,8 @@ WITH business_fields AS (
            ) AS DOUBLE) AS stars
     FROM review_lines
 ), parsed_reviews AS (
-    SELECT file_id, fields[1] AS review_id, fields[2] AS user_id, fields[3] AS business_id, stars, fields[4] AS stars_raw
+    SELECT file_id, fields[1] AS review_id, fields[2] AS user_id, fields[3] AS business_id, stars,
+           fields[4] AS stars_raw
     FROM review_fields WHERE isfinite(stars)
 ), counted_reviews AS (
     SELECT * FROM reviews WHERE business_id IS NOT NULL AND isfinite(stars)
@@ -26,7 +27,8 @@ WITH business_fields AS (
     SELECT business_id, avg(stars) AS avg_rating, count(*) AS n_reviews FROM counted_reviews GROUP BY business_id
 ), listings AS (
     SELECT * FROM businesses WHERE business_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY full_address DESC NULLS LAST, categories DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY business_id
+          ORDER BY full_address DESC NULLS LAST, categories DESC NULLS LAST) = 1
 ), top_details AS (
     SELECT business_id, coalesce(full_address, '') AS full_address, coalesce(categories, '') AS categories, avg_rating
     FROM (SELECT * FROM means ORDER BY avg_rating DESC, business_id LIMIT 10) LEFT JOIN listings USING (business_id)
@@ -43,9 +45,11 @@ WITH business_fields AS (
     )
     WHERE category <> ''
 ), business_categories AS (
-    SELECT DISTINCT business_id, category FROM businesses JOIN list_items USING (categories) WHERE business_id IS NOT NULL
+    SELECT DISTINCT business_id, category FROM businesses JOIN list_items USING (categories)
+    WHERE business_id IS NOT NULL
 ), business_places AS (
-    SELECT DISTINCT business_id, place FROM businesses JOIN places ON contains(full_address, place) WHERE business_id IS NOT NULL
+    SELECT DISTINCT business_id, place FROM businesses JOIN places ON contains(full_address, place)
+    WHERE business_id IS NOT NULL
 ), stanford_ids AS (
     SELECT DISTINCT business_id FROM businesses WHERE business_id IS NOT NULL AND contains(full_address, 'Stanford')
 ), current_reviews AS (
@@ -60,7 +64,8 @@ WITH business_fields AS (
     SELECT DISTINCT category AS line FROM parsed_businesses JOIN list_items USING (categories)
     WHERE contains(full_address, 'Palo Alto')
 ), parsed_means AS (
-    SELECT business_id, avg(stars) AS avg_rating, avg(stars)::FLOAT::VARCHAR AS printed FROM parsed_reviews GROUP BY business_id
+    SELECT business_id, avg(stars) AS avg_rating, avg(stars)::FLOAT::VARCHAR AS printed FROM parsed_reviews
+    GROUP BY business_id
 ), top_report AS (
     SELECT *, business_id || chr(9) || printed AS line FROM parsed_means ORDER BY avg_rating DESC, business_id LIMIT 10
 ), details_report AS (

@@ -15,6 +15,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def lacks_number(name: str) -> Column:
+    """True for null, NaN and the infinities."""
+    return F.col(name).isNull() | ~is_finite(name)
+
+
 def on_scale(name: str) -> Column:
     """True for a rating from 1 to 5."""
     return F.col(name).between(LOWEST_STARS, HIGHEST_STARS)

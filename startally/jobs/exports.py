@@ -12,7 +12,15 @@ from startally.operators.skew import gather_by
 from startally.plans.directory import business_places
 from startally.plans.ratings import mean_ratings
 from startally.plans.reviews import is_counted
-from startally.sources.delimited import FIELD_SEPARATOR, RATING, REVIEW, OnMalformed, parse_lines, read_lines, read_records
+from startally.sources.delimited import (
+    FIELD_SEPARATOR,
+    RATING,
+    REVIEW,
+    OnMalformed,
+    parse_lines,
+    read_lines,
+    read_records,
+)
 from startally.sources.filesystem import escape_glob
 from startally.sources.sinks import COLUMN_SEPARATOR, Output
 from startally.sources.tables import load_tables, table_path
@@ -27,7 +35,8 @@ def save_ratings_job(
     """Save every business's mean rating as ``id::mean`` lines for later jobs."""
     output = Output(spark, output_path, [review_path])
     means = mean_ratings(read_records(spark, review_path, REVIEW, on_malformed))
-    output.write_lines(means.withColumn("line", join_fields(FIELD_SEPARATOR, "business_id", format_rating("avg_rating"))))
+    line = join_fields(FIELD_SEPARATOR, "business_id", format_rating("avg_rating"))
+    output.write_lines(means.withColumn("line", line))
     return load_ratings(spark, escape_glob(output_path))
 
 

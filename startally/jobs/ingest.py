@@ -17,7 +17,9 @@ from startally.sources.delimited import (
 from startally.sources.sinks import Output
 
 
-def _ingest(spark: SparkSession, text_path: str, table_path: str, layout: Layout, on_malformed: OnMalformed) -> DataFrame:
+def _ingest(
+    spark: SparkSession, text_path: str, table_path: str, layout: Layout, on_malformed: OnMalformed
+) -> DataFrame:
     output = Output(spark, table_path, [text_path])
     records = read_records(spark, text_path, layout, on_malformed)
     # Lines are checked as they are written, which would be too late for an earlier table.

@@ -12,7 +12,7 @@ from startally.operators.ranking import ranked_top_k
 from startally.operators.scans import with_position
 from startally.operators.tagging import TAG, union_tagged
 from startally.plans.rankings import best_first, top_rated
-from startally.sources.replay import Replay, cut_into_batches, restore_text
+from startally.replay import Replay, cut_into_batches, restore_text
 from startally.sources.scratch import scratch_path
 from startally.sources.sinks import Output
 from startally.sources.store import Store
@@ -41,7 +41,9 @@ def _written(lines: DataFrame) -> DataFrame:
 
 def unique_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the categories offered in the default place, with line numbers."""
-    lines = reports.unique_categories_job(spark, _business_text(spark, data_dir), _new_output(spark), on_malformed="skip")
+    lines = reports.unique_categories_job(
+        spark, _business_text(spark, data_dir), _new_output(spark), on_malformed="skip"
+    )
     return with_position(lines.toDF("category"), [], ["category"], "line_no")
 
 
@@ -49,7 +51,8 @@ def top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the ten best-rated businesses, with each line's rank and the list's size."""
     report = reports.top_rated_job(spark, _review_text(spark, data_dir), _new_output(spark), on_malformed="skip")
     list_size = F.lit(report.count()).alias("list_size")
-    return ranked_top_k(report, best_first(), defaults.TOP_K).select("business_id", "avg_rating", "rank", list_size, "line")
+    ranked = ranked_top_k(report, best_first(), defaults.TOP_K)
+    return ranked.select("business_id", "avg_rating", "rank", list_size, "line")
 
 
 def top_rated_details_job(spark: SparkSession, data_dir: str) -> DataFrame:

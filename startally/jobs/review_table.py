@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startally import schemas
-from startally.functions.ratings import is_finite
+from startally.functions.ratings import lacks_number
 from startally.functions.text import is_filled
 from startally.operators.ranking import greatest_per_key
 from startally.sources.delimited import REVIEW, classify_lines, read_delivery
@@ -19,7 +19,7 @@ _COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 
 
 def _unusable_reason() -> Column:
-    return F.when(~is_filled("review_id"), "no_review_id").when(F.col("stars").isNull() | ~is_finite("stars"), "bad_rating")
+    return F.when(~is_filled("review_id"), "no_review_id").when(lacks_number("stars"), "bad_rating")
 
 
 def create(store: Store, stored: DataFrame) -> None:

@@ -6,7 +6,8 @@ WITH states AS (
     SELECT * FROM states
     QUALIFY listing IS DISTINCT FROM lag(listing) OVER (PARTITION BY business_id ORDER BY changed_at NULLS FIRST)
 ), periods AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY business_id ORDER BY changed_at NULLS FIRST) AS valid_to FROM effective
+    SELECT *, lead(changed_at) OVER (PARTITION BY business_id ORDER BY changed_at NULLS FIRST) AS valid_to
+    FROM effective
 )
 SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY changed_at NULLS FIRST)::INTEGER AS version,
        listing[1] AS full_address, listing[2] AS categories, changed_at AS valid_from, valid_to

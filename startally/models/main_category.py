@@ -49,7 +49,9 @@ def _most_common_elsewhere(labels: DataFrame) -> Column:
     leaders = top_k(_tallies(labels), [F.desc("n"), "category"], 2).collect()
     if not leaders:
         return F.lit(None)
-    first, second = (F.struct(F.lit(row.n).alias("n"), F.lit(row.category).alias("category")) for row in (leaders[0], leaders[-1]))
+    first, second = (
+        F.struct(F.lit(row.n).alias("n"), F.lit(row.category).alias("category")) for row in (leaders[0], leaders[-1])
+    )
     return F.coalesce(_leader_without_own(first, second)["category"], first["category"])
 
 
@@ -59,7 +61,9 @@ def infer_main_category(businesses: DataFrame, reviews: DataFrame, min_users: in
     Every user votes for the main category that they visit most, apart from the business in question.
     A vote weighs the square of that category's share of their visits, which favors regulars.
     """
-    labels = Lookup.of(listings(businesses).select("business_id", first_item(F.col("categories")).alias("listed_category")))
+    labels = Lookup.of(
+        listings(businesses).select("business_id", first_item(F.col("categories")).alias("listed_category"))
+    )
     pairs = identified(reviews).where(is_filled("user_id")).select("user_id", "business_id")
     visited = materialize(labels.join_to(pairs, ["business_id"]).distinct())
 

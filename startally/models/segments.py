@@ -32,7 +32,11 @@ def reviewer_segments(reviews: DataFrame, n_segments: int = SEGMENTS, min_review
     users, overall = materialize_measured(
         reviews.where(is_filled("user_id") & on_scale("stars"))
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"), F.stddev_pop("stars").alias("stddev_stars"))
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.avg("stars").alias("avg_stars"),
+            F.stddev_pop("stars").alias("stddev_stars"),
+        )
         .where(F.col("n_reviews") >= min_reviews),
         **{f"mean_{name}": F.avg(trait) for name, trait in traits.items()},
         **{f"spread_{name}": F.stddev_pop(trait) for name, trait in traits.items()},

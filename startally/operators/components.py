@@ -26,7 +26,9 @@ def _contract(edges: DataFrame, targets: Lookup) -> DataFrame:
         edges = targets.renamed(end, f"new_{end}").join_to(edges, [end], costly=end == "second").drop(end)
     return (
         edges.where(F.col("new_first") != F.col("new_second"))
-        .select(F.least("new_first", "new_second").alias("first"), F.greatest("new_first", "new_second").alias("second"))
+        .select(
+            F.least("new_first", "new_second").alias("first"), F.greatest("new_first", "new_second").alias("second")
+        )
         .distinct()
     )
 

@@ -15,6 +15,10 @@ def first_free_positions(owners: DataFrame, taken: DataFrame, keys: Sequence[str
     follows the number of taken positions and never the length of the ranking.
     """
     anchors = owners.select(*keys, F.lit(0).cast("long").alias("position")).union(taken.select(*keys, "position"))
-    reached = anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))
-    nearest = reached.groupBy(*keys, (F.col("position") + F.col("step")).alias("position")).agg(F.min("step").alias("step"))
-    return top_k_per_group(nearest.where(F.col("step") > 0).drop("step"), keys, ["position"], k)
+    free = (
+        anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))
+        .groupBy(*keys, (F.col("position") + F.col("step")).alias("position"))
+        .agg(F.min("step").alias("step"))
+        .where(F.col("step") > 0)
+    )
+    return top_k_per_group(free.drop("step"), keys, ["position"], k)

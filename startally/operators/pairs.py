@@ -108,7 +108,8 @@ def _pairs_within_giants(masks: DataFrame, best_per_item: int | None) -> DataFra
         return rows if best_per_item is None else top_k_per_group(rows, [key], order, best_per_item + 1).drop("rank")
 
     contenders = best(items.toDF("partner", "partner_mask"), "partner_mask", ["partner"])
-    partners = best(lookup_join(matched, contenders, ["partner_mask"], costly=True), "mask", [F.desc("n_shared"), "partner"])
+    partners = lookup_join(matched, contenders, ["partner_mask"], costly=True)
+    partners = best(partners, "mask", [F.desc("n_shared"), "partner"])
     return (
         lookup_join(items, partners.select("mask", "partner"), ["mask"])
         .where(F.col("item") != F.col("partner"))

@@ -1,4 +1,4 @@
-"""The directory of businesses: where they are, which listing stands for each, and what is wrong with it."""
+"""The directory of businesses: where they are, which listing stands for each, and what a dump changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,22 +62,3 @@ def dump_diff(stored: DataFrame, dump: DataFrame) -> DataFrame:
     sides = side(stored, "old").join(side(dump, "new"), "business_id", "full")
     compared = sides.select("business_id", difference.alias("difference"), *sides.columns[1:])
     return compared.where(F.col("difference").isNotNull())
-
-
-def key_integrity_audit(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The business ids that are orphaned, unreviewed, repeated or conflicting, with their row counts."""
-    listed = (
-        identified(businesses)
-        .groupBy("business_id", *LISTING)
-        .count()
-        .groupBy("business_id")
-        .agg(F.sum("count").alias("business_rows"), F.count("*").alias("n_listings"))
-    )
-    reviewed = identified(reviews).groupBy("business_id").agg(F.count("*").alias("review_rows"))
-    flags = {
-        "orphaned": F.col("business_rows") == 0,
-        "unreviewed": F.col("review_rows") == 0,
-        "repeated": F.col("business_rows") > F.col("n_listings"),
-        "conflicting": F.col("n_listings") > 1,
-    }
-    return listed.join(reviewed, "business_id", "full").fillna(0).withColumns(flags).where(F.greatest(*flags))

@@ -13,6 +13,7 @@ from startally.operators.components import connected_components
 from startally.operators.joins import Lookup, lookup_join
 from startally.operators.pairs import bucket_mates
 from startally.plans.directory import identified
+from startally.plans.ratings import rating_totals
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 
@@ -108,3 +109,16 @@ def duplicate_listing_clusters(businesses: DataFrame) -> DataFrame:
         .where(F.col("cluster_size") > 1)
     )
     return lookup_join(clustered, clusters, ["component"]).drop("component")
+
+
+def pooled_cluster_ratings(clusters: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each cluster of duplicate listings with the rating it would have under one id, and the id to keep.
+
+    That is the id with the most counted reviews, ties to the smaller, so that the fewest have to move.
+    """
+    members = clusters.join(rating_totals(reviews), "business_id", "left").fillna({"n": 0})
+    return members.groupBy("cluster_id", "cluster_size").agg(
+        F.min_by("business_id", F.struct(-F.col("n"), "business_id")).alias("keep_id"),
+        F.sum("n").alias("n_reviews"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_rating"),
+    )

@@ -140,6 +140,8 @@ def review_graph_components(reviews: DataFrame) -> DataFrame:
     summaries = (
         components.join(anchored, BUSINESS, "left")
         .groupBy("component")
-        .agg(F.min(BUSINESS).alias("component_id"), F.count("*").alias("n_businesses"), F.sum("n_users").alias("n_users"))
+        .agg(
+            F.min(BUSINESS).alias("component_id"), F.count("*").alias("n_businesses"), F.sum("n_users").alias("n_users")
+        )
     )
     return lookup_join(components, summaries, ["component"]).drop("component")

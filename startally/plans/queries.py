@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startally import defaults
-from startally.plans import audience, categories, directory, duplicates, estimates, network, rankings, ratings, timeline
+from startally.plans import (
+    audience,
+    audits,
+    categories,
+    directory,
+    duplicates,
+    estimates,
+    network,
+    rankings,
+    ratings,
+    timeline,
+)
 from startally.sources.delimited import BUSINESS, parse_lines
 from startally.sources.tables import load_table, load_tables
 
@@ -89,7 +100,17 @@ def business_dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business ids that break the link between listings and reviews."""
-    return directory.key_integrity_audit(*load_tables(spark, data_dir, "businesses", "reviews"))
+    return audits.key_integrity_audit(*load_tables(spark, data_dir, "businesses", "reviews"))
+
+
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed id behind each reviewed id that was only padded or changed in case."""
+    return audits.orphan_id_repairs(*load_tables(spark, data_dir, "businesses", "reviews"))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of the feed's unusable, late, early and repeated deliveries."""
+    return audits.feed_health(load_table(spark, data_dir, "review_feed"))
 
 
 def categories_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +195,9 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address that each delivery's business had when the review was written."""
-    return timeline.reviews_address_as_of(*load_tables(spark, data_dir, "review_feed", "businesses", "business_changes"))
+    return timeline.reviews_address_as_of(
+        *load_tables(spark, data_dir, "review_feed", "businesses", "business_changes")
+    )
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +230,12 @@ def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_listing_clusters(load_table(spark, data_dir, "businesses"))
 
 
+def pooled_cluster_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating of each cluster of duplicate listings taken together, and the id to keep for it."""
+    clusters = duplicate_listing_clusters(spark, data_dir)
+    return duplicates.pooled_cluster_ratings(clusters, load_table(spark, data_dir, "reviews"))
+
+
 def approx_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different users per category."""
     return estimates.reviewers_by_category(*load_tables(spark, data_dir, "reviews", "businesses"))

@@ -95,7 +95,9 @@ def business_standing(reviews: DataFrame) -> DataFrame:
     """Every rated business's position among all of them, and the share that it strictly beats."""
     standing = with_standing(mean_ratings(reviews).drop("n_reviews"), [], "avg_rating", "business_id")
     share_below = F.col("n_lower") / F.col("group_size")
-    return standing.select("business_id", "avg_rating", F.col("position").alias("rank"), share_below.alias("share_below"))
+    return standing.select(
+        "business_id", "avg_rating", F.col("position").alias("rank"), share_below.alias("share_below")
+    )
 
 
 def local_competitors(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -103,7 +105,9 @@ def local_competitors(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
     The figures come from each market's sort order and totals; rivals are never paired up.
     """
-    located = listings(businesses).select("business_id", postal_code(F.col("full_address")).alias("postal_code"), "categories")
+    located = listings(businesses).select(
+        "business_id", postal_code(F.col("full_address")).alias("postal_code"), "categories"
+    )
     markets = explode_categories(located.where(F.col("postal_code").isNotNull())).distinct()
     entries = markets.join(mean_ratings(reviews).drop("n_reviews"), "business_id")
     n_rivals = F.col("group_size") - 1

@@ -25,7 +25,11 @@ def rating_stats(reviews: DataFrame) -> DataFrame:
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
     """The number ``n`` and sum ``total`` of the ratings of every business with a counted review."""
-    return reviews.where(is_counted()).groupBy("business_id").agg(F.count("*").alias("n"), F.sum("stars").alias("total"))
+    return (
+        reviews.where(is_counted())
+        .groupBy("business_id")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("total"))
+    )
 
 
 def mean_ratings(reviews: DataFrame) -> DataFrame:

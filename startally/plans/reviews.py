@@ -1,12 +1,17 @@
 """Which review rows count. The stored tables were loaded without checks, so every analysis starts here."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from startally.functions.ratings import is_finite
+from startally.functions.ratings import is_finite, lacks_number
 from startally.functions.text import is_filled
+from startally.functions.times import micros
 from startally.operators.ranking import greatest_per_key
 
+ALLOWED_LATENESS = timedelta(hours=72)
+
 # Deliveries that agree in these columns are one review sent again.
 DELIVERY_CONTENT = ["review_id", "user_id", "business_id", "stars", "reviewed_at"]
 
@@ -44,11 +49,21 @@ def unusable_reason() -> Column:
     return (
         F.when(~is_filled("review_id"), "no_review_id")
         .when(F.col("business_id").isNull(), "no_business_id")
-        .when(F.col("stars").isNull() | ~is_finite("stars"), "bad_rating")
+        .when(lacks_number("stars"), "bad_rating")
         .when(F.col("reviewed_at").isNull(), "no_review_time")
     )
 
 
+def off_time_reason() -> Column:
+    """Why a delivery is not on time; null if it is."""
+    delay = F.unix_micros("received_at") - F.unix_micros("reviewed_at")
+    return (
+        F.when(delay.isNull(), "no_review_time")
+        .when(delay < 0, "early")
+        .when(delay > micros(ALLOWED_LATENESS), "late")
+    )
+
+
 def usable_versions(feed: DataFrame) -> DataFrame:
     """Each usable delivery as a version of its review, in the shape that ``merge_versions`` folds."""
     usable = feed.where(unusable_reason().isNull())

@@ -1,7 +1,8 @@
 WITH votes AS (
     SELECT business_id, avg(stars) AS vote FROM attributed_reviews GROUP BY business_id, user_id
 ), scores AS (
-    SELECT business_id, (sum(vote) + 20 * (SELECT avg(vote) FROM votes)) / (count(*) + 20) AS score, count(*) AS n_voters
+    SELECT business_id, (sum(vote) + 20 * (SELECT avg(vote) FROM votes)) / (count(*) + 20) AS score,
+           count(*) AS n_voters
     FROM votes GROUP BY business_id
 )
 SELECT business_id, row_number() OVER (ORDER BY round(score, 9) DESC, business_id)::INTEGER AS rank,

@@ -24,7 +24,11 @@ def invalid_change_reason() -> Column:
 
 def stored_events(businesses: DataFrame) -> DataFrame:
     """Stored business rows as events without a time, which come before every change."""
-    untimed = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long"), "is_open": F.lit(True)}
+    untimed = {
+        "changed_at": F.lit(None).cast("timestamp"),
+        "change_id": F.lit(None).cast("long"),
+        "is_open": F.lit(True),
+    }
     return identified(businesses).withColumns(untimed).select("business_id", *_EVENT)
 
 

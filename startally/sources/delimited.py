@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startally.functions.ratings import is_finite, parse_rating
+from startally.functions.ratings import lacks_number, parse_rating
 from startally.functions.text import trim_blanks
 from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
 
@@ -108,7 +108,7 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     reason = F.when(F.col("_short"), F.when(trim_blanks(F.col("line")) == "", "blank").otherwise("missing_field"))
     if layout.rating:
         values.append(parse_rating(F.col(last)).alias(layout.rating))
-        reason = reason.when(F.col(layout.rating).isNull() | ~is_finite(layout.rating), "bad_rating")
+        reason = reason.when(lacks_number(layout.rating), "bad_rating")
 
     # No filter is pushed below a generator, so each line is parsed once and none escapes the check.
     parsed = cut.select(*lines.columns, F.inline(F.array(F.struct(*values))))

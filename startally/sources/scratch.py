@@ -1,7 +1,7 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
 
-What is kept here outlives any executor. Each application works in a new subfolder of its own, which
-goes away when the application ends.
+What is kept here outlives any executor. Files go to a subfolder that each application makes for itself
+and that goes away when it ends. Checkpoints are Spark's to clean, which ``build_session`` switches on.
 """
 
 import tempfile

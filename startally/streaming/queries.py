@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from startally.replay import Replay
 from startally.session import shuffle_partitions
-from startally.sources.replay import Replay
 from startally.sources.scratch import scratch_path
 from startally.sources.tables import load_table, load_tables
 from startally.streaming import routing, tables, windows
@@ -31,7 +31,9 @@ def _new_job(spark: SparkSession, replay: Replay) -> StreamJob:
     return StreamJob(spark, scratch_path(spark, "stream"), state_partitions=min(filled, shuffle_partitions(spark)))
 
 
-def _backfill(spark: SparkSession, declare: Callable[..., None], replays: list[Replay], *static: DataFrame) -> StreamJob:
+def _backfill(
+    spark: SparkSession, declare: Callable[..., None], replays: list[Replay], *static: DataFrame
+) -> StreamJob:
     job = _new_job(spark, replays[0])
     declare(job, *(replay.folder for replay in replays), *static)
     for _ in zip(*replays, strict=True):
@@ -63,7 +65,8 @@ def stream_location_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reviews_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews written within 30 days after their business's listing was deleted."""
-    return _backfill(spark, routing.reviews_after_closure, [_feed(spark, data_dir), _changes(spark, data_dir)]).appended()
+    replays = [_feed(spark, data_dir), _changes(spark, data_dir)]
+    return _backfill(spark, routing.reviews_after_closure, replays).appended()
 
 
 def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

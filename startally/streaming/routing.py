@@ -65,5 +65,7 @@ def reviews_after_closure(
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     delay = F.unix_micros("reviewed_at") - F.unix_micros("changed_at")
-    matches = deliveries.join(closures, ["business_id", "period", "salt"]).where((delay > 0) & (delay <= micros(within)))
-    job.append_to(RESULT, matches.select("change_id", "delivery_id", "business_id", "review_id", "changed_at", "reviewed_at"))
+    matches = deliveries.join(closures, ["business_id", "period", "salt"]).where(delay.between(1, micros(within)))
+    job.append_to(
+        RESULT, matches.select("change_id", "delivery_id", "business_id", "review_id", "changed_at", "reviewed_at")
+    )

@@ -64,7 +64,11 @@ class StreamJob:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, max_files_per_batch: int | None = None, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        max_files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -130,7 +134,8 @@ class StreamJob:
         try:
             with _starting, _settings_held(self.spark, self._settings(more_follows)):
                 for name, writer in self._writers.items():
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
+                    checkpoint = f"{self.path}/checkpoints/{name}"
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:

@@ -4,5 +4,6 @@ WITH gaps AS (
 ), sittings AS (
     SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY reviewed_at) AS sitting FROM gaps
 )
-SELECT user_id, min(reviewed_at) AS session_start, max(reviewed_at) AS session_end, count(DISTINCT business_id) AS n_businesses
+SELECT user_id, min(reviewed_at) AS session_start, max(reviewed_at) AS session_end,
+       count(DISTINCT business_id) AS n_businesses
 FROM sittings GROUP BY user_id, sitting

@@ -54,7 +54,10 @@ def _count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     in_force = versions.groupBy("review_id").agg(
         F.max(version).alias("now"), F.max(F.when(F.col("was_stored"), version)).alias("before")
     )
-    signed = (F.struct(f"{name}.business_id", f"{name}.stars", F.lit(n).alias("n")) for name, n in [("now", 1), ("before", -1)])
+    signed = (
+        F.struct(f"{name}.business_id", f"{name}.stars", F.lit(n).alias("n"))
+        for name, n in [("now", 1), ("before", -1)]
+    )
     return _add_counts(in_force.select(F.inline(F.array(*signed))).where(F.col("stars").isNotNull()))
 
 

@@ -7,21 +7,20 @@ received, the watermark never passes an on-time delivery. Each window is written
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startally import schemas
 from startally.functions.ratings import is_finite
-from startally.functions.times import interval, micros, period_number, shifted, utc_day
+from startally.functions.times import interval, period_number, shifted, utc_day
 from startally.operators.joins import lookup_join
-from startally.plans.reviews import DELIVERY_CONTENT, is_attributed, is_counted
+from startally.plans.reviews import ALLOWED_LATENESS, DELIVERY_CONTENT, is_attributed, is_counted, off_time_reason
 from startally.sources.filesystem import FileSystem
 from startally.sources.scratch import materialize_measured
 from startally.sources.store import Table
 from startally.sources.tables import read_landed
 from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob
 
-ALLOWED_LATENESS = timedelta(hours=72)
 DAY = timedelta(days=1)
 
 BURST_WINDOW = timedelta(hours=24)
@@ -36,12 +35,6 @@ SESSIONS = Table("sessions", "user_id string, session_start timestamp, session_e
 _WATERMARK_DELAY = ALLOWED_LATENESS + timedelta(seconds=1)
 
 
-def off_time_reason() -> Column:
-    """Why a delivery is not on time; null if it is."""
-    delay = F.unix_micros("received_at") - F.unix_micros("reviewed_at")
-    return F.when(delay.isNull(), "no_review_time").when(delay < 0, "early").when(delay > micros(ALLOWED_LATENESS), "late")
-
-
 def _clock_folder(job: StreamJob) -> str:
     return f"{job.path}/clock"
 

@@ -43,5 +43,7 @@ def edit_distance(left: str, right: str) -> int:
     for row, left_character in enumerate(left, 1):
         previous, costs = costs, [row]
         for column, right_character in enumerate(right):
-            costs.append(min(costs[-1] + 1, previous[column + 1] + 1, previous[column] + (left_character != right_character)))
+            costs.append(
+                min(costs[-1] + 1, previous[column + 1] + 1, previous[column] + (left_character != right_character))
+            )
     return costs[-1]

@@ -25,7 +25,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def written_lines(folder: Path) -> list[str]:
     """The lines of a text output, file after file, read without Spark."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").split("\n")[:-1]
+    ]
 
 
 def _run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -43,13 +45,16 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [
+        value.astimezone(UTC) if isinstance(value, datetime) else value for value in row if not isinstance(value, float)
+    ]
     return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def _same_value(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-13) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-13)
     return actual == expected
 
 
@@ -65,5 +70,6 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """A result has the columns, types and rows of a self-contained DuckDB statement."""
     expected = _run_sql(statement, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(_tuples(actual), _tuples(expected))

@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
         # On tables this small, the JVM's optimizing compiler costs more time than it saves.

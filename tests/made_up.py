@@ -15,15 +15,73 @@ from startally.sources.tables import table_path
 
 START = datetime(2025, 1, 30, tzinfo=UTC)
 
-_ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
-
-PLACES = ["Palo Alto", "East Palo Alto", "Stanford", "stanford", "St. Ives", "A/B", "100%", "Peñón", "東京", "Oz", "7", "", "Nowhere"]
-_TOWNS = [*PLACES[:-1], "Stanford", "Palo Alto", "Stanford Mall Palo Alto", "palo alto", "Palo\xa0Alto", "Stx Ives", '"Oz"\t']
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+PLACES = [
+    "Palo Alto",
+    "East Palo Alto",
+    "Stanford",
+    "stanford",
+    "St. Ives",
+    "A/B",
+    "100%",
+    "Peñón",
+    "東京",
+    "Oz",
+    "7",
+    "",
+    "Nowhere",
+]
+_TOWNS = [
+    *PLACES[:-1],
+    "Stanford",
+    "Palo Alto",
+    "Stanford Mall Palo Alto",
+    "palo alto",
+    "Palo\xa0Alto",
+    "Stx Ives",
+    '"Oz"\t',
+]
 _POSTAL_CODES = [" 94301", " 94301", " 94301-1234  ", " 94305", "94301", " 9430", " 94301 USA", ""]
-_CATEGORIES = ["Food", "Food", "food", " Food\t", "Bars", "Bars", "Wine  Bars", "wine\xa0bars", "Thai (New)", "Ｋａｒａｏｋｅ", "🍜", "É", "é", "", " "]
-_STARS = [1.0, 1.0, 2.0, 2.5, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0, 5.0] * 3 + [0.0, -1.0, 0.5, 5.25, 10.0, None, math.nan, math.inf, -math.inf]
-_SPELLED_STARS = ["5.0", "5", "4.", " 4.5 ", "3.0f", "2e0", "+1", "\t.5", "-1D", "10"] * 3 + ["five", "4,5", "NaN", "1e999", "", ":4", "٤"]
-_BROKEN_LINES = ["", " \t", "::", "::::::", ":::::::", "b1", "b1::x::", "b1::x::::", "b1::x::::y", "b1|x|y", "a::b::c::::5"]
+_CATEGORIES = [
+    "Food",
+    "Food",
+    "food",
+    " Food\t",
+    "Bars",
+    "Bars",
+    "Wine  Bars",
+    "wine\xa0bars",
+    "Thai (New)",
+    "Ｋａｒａｏｋｅ",
+    "🍜",
+    "É",
+    "é",
+    "",
+    " ",
+]
+_STARS = [1.0, 1.0, 2.0, 2.5, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0, 5.0] * 3
+_STARS += [0.0, -1.0, 0.5, 5.25, 10.0, None, math.nan, math.inf, -math.inf]
+_SPELLED_STARS = ["5.0", "5", "4.", " 4.5 ", "3.0f", "2e0", "+1", "\t.5", "-1D", "10"] * 3
+_SPELLED_STARS += ["five", "4,5", "NaN", "1e999", "", ":4", "٤"]
+_BROKEN_LINES = [
+    "",
+    " \t",
+    "::",
+    "::::::",
+    ":::::::",
+    "b1",
+    "b1::x::",
+    "b1::x::::",
+    "b1::x::::y",
+    "b1|x|y",
+    "a::b::c::::5",
+]
 _DELAYS = [timedelta(0), timedelta(seconds=5)] * 6 + [
     timedelta(hours=40),
     timedelta(hours=72),
@@ -90,13 +148,16 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def listing() -> tuple[str | None, str | None]:
         address = f"{chance.randrange(1, 9)} Elm St {pick(_TOWNS)},{pick(_POSTAL_CODES)}"
         items = ",".join(chance.sample(_CATEGORIES, chance.randrange(5)))
-        return pick([address] * 10 + ["", None]), pick([f"List({items})"] * 8 + [f"\t List({items})  ", items, "abc", None])
+        packings = [f"List({items})"] * 8 + [f"\t List({items})  ", items, "abc", None]
+        return pick([address] * 10 + ["", None]), pick(packings)
 
     def review() -> tuple:
         return pick([f"r{chance.randrange(500)}"] * 20 + ["", None]), user(), business(), pick(_STARS)
 
     def instant() -> datetime:
-        return at(days=pick([0, 1, 1, 2, 30, 31, 95]), minutes=30 * chance.randrange(48), microseconds=pick([0, 0, 0, 1]))
+        return at(
+            days=pick([0, 1, 1, 2, 30, 31, 95]), minutes=30 * chance.randrange(48), microseconds=pick([0, 0, 0, 1])
+        )
 
     def line(*fields: str | None) -> tuple[int, str]:
         whole = "::".join(field or "" for field in fields)
@@ -109,13 +170,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     burst = [(f"low{number}", f"u{number}", "b3", 1.0, at(days=96, hours=3 * number)) for number in range(9)]
     written = with_repeats([(*review(), pick([instant()] * 20 + [None])) for _ in range(500)])
     arrivals = [(*row, (row[-1] or START) + pick(_DELAYS)) for row in written] + [(*row, row[-1]) for row in burst]
+    tied_orphans = [(f"t{name}", f"v{name}", name, 5.0) for name in ["x1", "x10", "x9", " HOT", "hot\t", "b1 ", " "]]
     kinds = ["upsert"] * 8 + ["delete"] * 3 + ["DELETE", "rename", None]
     few_listings = [listing() for _ in range(3)] + [("1 Elm St Nowhere", "List(Food, Novelties)")]
     return {
         "places": [(place,) for place in PLACES],
-        "businesses": with_repeats([(pick(business_ids * 2 + ["hot"] * 30 + ["unreviewed"] * 4), *listing()) for _ in range(110)]),
-        "reviews": with_repeats([review() for _ in range(600)] + [(f"t{n}", f"v{n}", f"top{n}", 5.0) for n in range(7)]),
-        "business_lines": with_repeats([line(business(), *listing()) for _ in range(120)] + [(9, text) for text in _BROKEN_LINES]),
+        "businesses": with_repeats(
+            [(pick(business_ids * 2 + ["hot"] * 30 + ["unreviewed"] * 4), *listing()) for _ in range(110)]
+        ),
+        "reviews": with_repeats([review() for _ in range(600)] + tied_orphans),
+        "business_lines": with_repeats(
+            [line(business(), *listing()) for _ in range(120)] + [(9, text) for text in _BROKEN_LINES]
+        ),
         "review_lines": with_repeats(
             [line(*review()[:3], pick(_SPELLED_STARS)) for _ in range(400)] + [(9, text) for text in _BROKEN_LINES]
         ),

@@ -22,7 +22,9 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple], n_keys: int)
 
 
 def test_distinct_users_per_category(setting):
-    exact = "SELECT category, count(DISTINCT user_id) FROM links JOIN business_categories USING (business_id) GROUP BY ALL"
+    exact = """
+        SELECT category, count(DISTINCT user_id) FROM links JOIN business_categories USING (business_id) GROUP BY ALL
+    """
     assert_close_counts(rows_of(queries.approx_reviewers_by_category(*setting)), sql_rows(exact, setting[1]), 1)
 
 
@@ -39,7 +41,10 @@ def test_distinct_users_per_place_and_month(setting):
 
 
 def test_quantiles_are_means_near_the_right_position(setting):
-    exact = "SELECT place, list(avg_rating ORDER BY avg_rating) FROM business_places JOIN means USING (business_id) GROUP BY ALL"
+    exact = """
+        SELECT place, list(avg_rating ORDER BY avg_rating)
+        FROM business_places JOIN means USING (business_id) GROUP BY ALL
+    """
     means = dict(sql_rows(exact, setting[1]))
     estimated = rows_of(queries.approx_rating_quantiles(*setting))
     assert {row[0]: row[1] for row in estimated} == {place: len(values) for place, values in means.items()}
@@ -60,7 +65,9 @@ def assert_heavy_hitters(reported: list[tuple], exact: dict, total: int) -> None
 
 
 def test_most_reviewed_businesses(setting):
-    exact = dict(sql_rows("SELECT business_id, count(*) FROM reviews WHERE business_id IS NOT NULL GROUP BY ALL", setting[1]))
+    exact = dict(
+        sql_rows("SELECT business_id, count(*) FROM reviews WHERE business_id IS NOT NULL GROUP BY ALL", setting[1])
+    )
     assert_heavy_hitters(rows_of(queries.approx_most_reviewed(*setting)), exact, sum(exact.values()))
 
 

@@ -34,7 +34,12 @@ def test_category_lists_are_cut_by_position_and_split_at_every_comma(spark):
     }
     given = frame(spark, "packed string, categories string", [(packed, packed) for packed in cases])
     assert_rows(explode_categories(given), [(packed, item) for packed, items in cases.items() for item in items])
-    check(spark, "string", first_item(F.col("value")), {packed: next(iter(items), None) for packed, items in cases.items()})
+    check(
+        spark,
+        "string",
+        first_item(F.col("value")),
+        {packed: next(iter(items), None) for packed, items in cases.items()},
+    )
 
 
 def test_postal_code_must_end_the_address(spark):

@@ -40,7 +40,9 @@ def test_predicted_stars_beat_the_mean_on_later_reviews(spark, data_dir):
     assert error < 0.86 * root_mean_square(mean - stars for *_, stars in later)
 
 
-@pytest.mark.parametrize(("ratings", "mean"), [([("u", "b", 4.0), ("v", "b", 5.0), ("u", "c", 9.0), ("", "b", 1.0)], 4.5), ([], 3.0)])
+@pytest.mark.parametrize(
+    ("ratings", "mean"), [([("u", "b", 4.0), ("v", "b", 5.0), ("u", "c", 9.0), ("", "b", 1.0)], 4.5), ([], 3.0)]
+)
 def test_unseen_users_and_businesses_get_the_mean(spark, ratings, mean):
     model = StarsModel.fit(reviews_of(spark, ratings), iterations=1)
     assert_rows(model.predict(frame(spark, "user_id string, business_id string", [("new", "c")])), [("new", "c", mean)])
@@ -52,7 +54,9 @@ def checked_recommendations(spark, data_dir) -> tuple[dict, dict]:
     known = set().union(*reviewed.values())
     rows = rows_of(queries.recommend_businesses(spark, data_dir))
     lengths = {user: min(10, len(known - own)) for user, own in reviewed.items()}
-    assert sorted(row[:2] for row in rows) == sorted((user, rank + 1) for user, n in lengths.items() for rank in range(n))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (user, rank + 1) for user, n in lengths.items() for rank in range(n)
+    )
     recommended = sets_by_key((user, business) for user, _, business in rows)
     assert all(len(recommended[user] & (known - own)) == lengths[user] for user, own in reviewed.items())
     return reviewed, recommended
@@ -63,7 +67,9 @@ def test_recommendations_hit_far_more_often_than_popularity(spark, data_dir):
     later = sets_by_key(sql_rows("SELECT user_id, business_id FROM review_feed", data_dir))
     audience = Counter(business for own in reviewed.values() for business in own)
     popular = sorted(audience, key=lambda business: (-audience[business], business))
-    by_popularity = {user: set(islice((other for other in popular if other not in own), 10)) for user, own in reviewed.items()}
+    by_popularity = {
+        user: set(islice((other for other in popular if other not in own), 10)) for user, own in reviewed.items()
+    }
 
     def hits(lists: dict) -> int:
         return sum(len(businesses & later[user]) for user, businesses in lists.items())
@@ -86,7 +92,8 @@ def test_listing_text_predicts_ratings_better_than_a_constant(spark, data_dir):
         WHERE stars BETWEEN 1 AND 5 GROUP BY ALL HAVING count(*) >= 5
     """
     observed = dict(sql_rows(statement, data_dir))
-    assert root_mean_square(expected[name] - rating for name, rating in observed.items()) < 0.92 * pstdev(observed.values())
+    error = root_mean_square(expected[name] - rating for name, rating in observed.items())
+    assert error < 0.92 * pstdev(observed.values())
 
 
 def test_own_reviews_never_inform_an_expected_rating(spark, odd_dir):
@@ -111,10 +118,23 @@ def test_users_reveal_the_main_category(spark, data_dir):
 
 @pytest.mark.parametrize("own", ["Bars", "Food", None])
 def test_own_category_never_informs_its_prediction(spark, own):
-    listed = {"bar": "Bars", "food": "Food", "shop 1": "Shops", "shop 2": "Shops", "shop 3": "Shops", "asked": own, "remote": own}
-    businesses = frame(spark, schemas.BUSINESSES, [(name, None, item and f"List( ,{item}, Other)") for name, item in listed.items()])
-    visits = [(f"u{number}", business, None) for number in range(5) for business in ("asked", "bar", "food", "unlisted")]
-    visits += [(f"loner{number}", "remote", None) for number in range(5)] + [(user, "shop 1", None) for user in ("", None, "a", "b", "c", "d")]
+    listed = {
+        "bar": "Bars",
+        "food": "Food",
+        "shop 1": "Shops",
+        "shop 2": "Shops",
+        "shop 3": "Shops",
+        "asked": own,
+        "remote": own,
+    }
+    businesses = frame(
+        spark, schemas.BUSINESSES, [(name, None, item and f"List( ,{item}, Other)") for name, item in listed.items()]
+    )
+    visits = [
+        (f"u{number}", business, None) for number in range(5) for business in ("asked", "bar", "food", "unlisted")
+    ]
+    visits += [(f"loner{number}", "remote", None) for number in range(5)]
+    visits += [(user, "shop 1", None) for user in ("", None, "a", "b", "c", "d")]
     assert_rows(
         infer_main_category(businesses, reviews_of(spark, visits)).where(~F.col("business_id").isin("bar", "food")),
         [("asked", own, "Bars"), ("remote", own, "Shops")],
@@ -153,7 +173,9 @@ def test_planted_reviews_score_above_all_honest_ones_and_are_discounted(spark):
     stored += [(f"ring{member}", f"b{target}", 5.0) for member in range(4) for target in range(6)]
     arrivals = [(*honest(), at(minutes=chance.randrange(60 * 24 * 60))) for _ in range(900)]
     arrivals += [(f"mob{member}", "b9", 1.0, at(days=20, minutes=20 * member)) for member in range(25)]
-    feed = frame(spark, schemas.REVIEW_FEED, [(number, f"f{number}", *row, row[-1]) for number, row in enumerate(arrivals)])
+    feed = frame(
+        spark, schemas.REVIEW_FEED, [(number, f"f{number}", *row, row[-1]) for number, row in enumerate(arrivals)]
+    )
 
     scores = materialize(suspicion.fake_review_scores(reviews_of(spark, stored), feed))
     rows = rows_of(scores.select(F.col("user_id").rlike("ring|mob"), "fake_score"))
@@ -161,14 +183,21 @@ def test_planted_reviews_score_above_all_honest_ones_and_are_discounted(spark):
     planted, others = ([score for flag, score in rows if bool(flag) == wanted] for wanted in (True, False))
     assert 0 <= min(others) <= max(others) < 0.5 < min(planted) <= max(planted) < 1
 
-    shifts = dict(rows_of(suspicion.discounted_ratings(scores).selectExpr("business_id", "discounted_rating - avg_rating")))
+    shifts = dict(
+        rows_of(suspicion.discounted_ratings(scores).selectExpr("business_id", "discounted_rating - avg_rating"))
+    )
     assert shifts["b0"] < -0.1
     assert shifts["b9"] > 0.5
     assert abs(shifts["hot"]) < 0.05
 
 
 def test_few_of_the_stored_reviews_are_suspect(spark, data_dir):
-    [(n_suspect, n_reviews)] = rows_of(queries.discounted_ratings(spark, data_dir).select(F.sum("n_suspect"), F.sum("n_reviews")))
-    ids = sql_rows("SELECT review_id FROM counted_reviews WHERE review_id <> '' UNION SELECT review_id FROM current_reviews", data_dir)
+    [(n_suspect, n_reviews)] = rows_of(
+        queries.discounted_ratings(spark, data_dir).select(F.sum("n_suspect"), F.sum("n_reviews"))
+    )
+    ids = sql_rows(
+        "SELECT review_id FROM counted_reviews WHERE review_id <> '' UNION SELECT review_id FROM current_reviews",
+        data_dir,
+    )
     assert n_reviews == len(ids)
     assert 0.005 < n_suspect / n_reviews < 0.05

@@ -15,7 +15,14 @@ from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import frame, reviews_of
 
-UNUSABLE = [(None, "b0", 5.0), ("", "island", 5.0), ("", "b0", 5.0), ("u0", "", 5.0), ("hermit", "", 5.0), ("u0", None, 5.0)]
+UNUSABLE = [
+    (None, "b0", 5.0),
+    ("", "island", 5.0),
+    ("", "b0", 5.0),
+    ("u0", "", 5.0),
+    ("hermit", "", 5.0),
+    ("u0", None, 5.0),
+]
 
 
 def expected_components(reviews) -> list[tuple]:
@@ -23,7 +30,10 @@ def expected_components(reviews) -> list[tuple]:
     rows = []
     for component in brute_force.components(links):
         sides = brute_force.sets_by_key(component)
-        rows += [(business, min(sides["business"]), len(sides["business"]), len(sides["user"])) for business in sides["business"]]
+        rows += [
+            (business, min(sides["business"]), len(sides["business"]), len(sides["user"]))
+            for business in sides["business"]
+        ]
     return rows
 
 
@@ -32,19 +42,27 @@ def expected_core(reviews, min_degree: int) -> list[tuple]:
     core = brute_force.core({row[:2] for row in used}, min_degree)
     kept = brute_force.sets_by_key((row[1], (number, *row)) for number, row in enumerate(used) if row[:2] in core)
     return [
-        (business, len({row[1] for row in rows}), len(rows), fmean(row[3] for row in rows)) for business, rows in kept.items()
+        (business, len({row[1] for row in rows}), len(rows), fmean(row[3] for row in rows))
+        for business, rows in kept.items()
     ]
 
 
 def expected_matches(forms) -> list[tuple]:
     blocks = brute_force.sets_by_key((re.sub("[a-z]", "", form), form) for form in forms)
     blocks.pop("", None)
-    return [pair for block in blocks.values() for pair in combinations(sorted(block), 2) if brute_force.edit_distance(*pair) <= 2]
+    return [
+        pair
+        for block in blocks.values()
+        for pair in combinations(sorted(block), 2)
+        if brute_force.edit_distance(*pair) <= 2
+    ]
 
 
 def expected_clusters(businesses) -> list[tuple]:
     addresses = brute_force.sets_by_key(row[:2] for row in rows_of(businesses) if None not in row[:2])
-    ids = brute_force.sets_by_key((re.sub("[^A-Za-z0-9]", "", max(found)).lower(), name) for name, found in addresses.items())
+    ids = brute_force.sets_by_key(
+        (re.sub("[^A-Za-z0-9]", "", max(found)).lower(), name) for name, found in addresses.items()
+    )
     edges = expected_matches(ids) + [(form, form) for form in ids if re.search("[0-9]", form)]
     clusters = [set().union(*(ids[form] for form in forms)) for forms in brute_force.components(edges)]
     return [(name, min(cluster), len(cluster)) for cluster in clusters if len(cluster) > 1 for name in cluster]
@@ -57,13 +75,18 @@ def test_components_of_the_stored_reviews(spark, data_dir):
 
 def test_components_keep_users_and_businesses_with_one_id_apart(strained_spark):
     chain = [(f"u{number}", f"b{number + step}", None) for number in range(6) for step in (0, 1)]
-    crowd = [(f"fan{number}", "b3", 4.0) for number in range(30)] + [("busy", f"c{number}", 4.0) for number in range(30)]
-    reviews = reviews_of(strained_spark, chain + crowd + UNUSABLE + [("b1", "u1", 3.0), ("hermit", "island", math.nan)] * 2)
+    crowd = [(f"fan{number}", "b3", 4.0) for number in range(30)]
+    crowd += [("busy", f"c{number}", 4.0) for number in range(30)]
+    reviews = reviews_of(
+        strained_spark, chain + crowd + UNUSABLE + [("b1", "u1", 3.0), ("hermit", "island", math.nan)] * 2
+    )
     assert_rows(network.review_graph_components(reviews), expected_components(reviews))
 
 
 def test_core_of_the_stored_reviews(spark, data_dir):
-    assert_rows(queries.established_core_ratings(spark, data_dir), expected_core(load_table(spark, data_dir, "reviews"), 5))
+    assert_rows(
+        queries.established_core_ratings(spark, data_dir), expected_core(load_table(spark, data_dir, "reviews"), 5)
+    )
 
 
 def test_the_core_is_reached_however_many_removals_it_takes(strained_spark):
@@ -87,10 +110,25 @@ def test_clusters_of_the_stored_businesses(spark, data_dir):
 
 
 def test_clusters_follow_chains_of_matches_with_equal_digits(strained_spark):
-    addresses = ["12 Elm St", "12 ELM ST.", "12 Elm Stre", "12 Elm Street", "13 Elm St", "21 Elm St", "1a2", "a12", "Elm St", "Elm St"]
+    addresses = [
+        "12 Elm St",
+        "12 ELM ST.",
+        "12 Elm Stre",
+        "12 Elm Street",
+        "13 Elm St",
+        "21 Elm St",
+        "1a2",
+        "a12",
+        "Elm St",
+        "Elm St",
+    ]
     addresses += ["", None, "№ ٣", *["1 Mall Way"] * 25]
     rows = [(f"b{number}", address, None) for number, address in enumerate(addresses)]
-    businesses = frame(strained_spark, schemas.BUSINESSES, [*rows, (None, "13 Elm St", None), ("b4", "12 Elm St", None), ("", "a12", None)])
+    businesses = frame(
+        strained_spark,
+        schemas.BUSINESSES,
+        [*rows, (None, "13 Elm St", None), ("b4", "12 Elm St", None), ("", "a12", None)],
+    )
     expected = expected_clusters(businesses)
     assert sorted({row[1:] for row in expected}) == [("", 3), ("b0", 4), ("b13", 25)]
     assert_rows(duplicates.duplicate_listing_clusters(businesses), expected)
@@ -108,5 +146,15 @@ def test_finer_buckets_lose_no_match(spark, crowd_limits):
 
     long_forms = ["7" + "".join(chance.choices("etaoinsh", k=length)) for length in (62, 64, 66)]
     forms = {misspelled(form) for form in ["1", "1ab", "a1b2c", "12elmstreet94301", *long_forms] for _ in range(18)}
-    matches = duplicates.matching_forms(frame(spark, "form string", [(form,) for form in forms if re.search("[0-9]", form)]), crowd_limits)
+    matches = duplicates.matching_forms(
+        frame(spark, "form string", [(form,) for form in forms if re.search("[0-9]", form)]), crowd_limits
+    )
     assert_rows(matches, expected_matches(forms))
+
+
+def test_a_cluster_pools_its_ratings_and_keeps_its_most_reviewed_id(spark):
+    members = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("x", "x", 2), ("y", "x", 2)]
+    clusters = frame(spark, "business_id string, cluster_id string, cluster_size bigint", members)
+    ratings = [("u", "a", 1.0), *[("u", "b", 5.0), (None, "c", 2.0)] * 2, ("u", "y", math.nan), ("u", "alone", 5.0)]
+    pooled = duplicates.pooled_cluster_ratings(clusters, reviews_of(spark, ratings))
+    assert_rows(pooled, [("a", 3, "b", 5, 3.0), ("x", 2, "x", 0, None)])

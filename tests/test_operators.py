@@ -28,7 +28,9 @@ from tests.made_up import frame
 def test_a_lookup_join_equals_a_plain_join(either_spark, how):
     keys = ["hot"] * 60 + [None] * 30 + ["unlisted"] * 30 + ["a", "b", ""]
     facts = frame(either_spark, "key string, n bigint", [(key, number % 2) for number, key in enumerate(keys)])
-    table = frame(either_spark, "key string, tag string", [("hot", "x"), ("hot", "y"), ("", None), (None, "z"), ("c", "z")])
+    table = frame(
+        either_spark, "key string, tag string", [("hot", "x"), ("hot", "y"), ("", None), (None, "z"), ("c", "z")]
+    )
     assert_rows(lookup_join(facts, table, ["key"], how), rows_of(facts.join(table, ["key"], how)))
 
 
@@ -50,7 +52,8 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
 
     def fits(length: int) -> bool:
-        return Lookup.of(session.range(5).select(F.array(F.struct(F.repeat(F.lit("x"), length))).alias("wide"))).fits_broadcast
+        wide = F.array(F.struct(F.repeat(F.lit("x"), length)))
+        return Lookup.of(session.range(5).select(wide.alias("wide"))).fits_broadcast
 
     assert fits(1_000)
     assert not fits(3_000)
@@ -84,7 +87,12 @@ def test_the_greatest_row_is_taken_whole_in_byte_order(spark):
 
 
 def test_merging_tagged_records_keeps_the_keys_of_the_required_source(spark):
-    rows = [("both", "Rating", 4.0, None), ("both", "DETAILS", None, "x"), ("rated", "rating", 0.0, None), ("listed", "details", None, "y")]
+    rows = [
+        ("both", "Rating", 4.0, None),
+        ("both", "DETAILS", None, "x"),
+        ("rated", "rating", 0.0, None),
+        ("listed", "details", None, "y"),
+    ]
     records = frame(spark, "key string, source string, mean double, address string", rows)
     merged = merge_tagged(records, "key", {"rating": ["mean"], "details": ["address"]}, required="rating")
     assert_rows(merged, [("both", 4.0, "x"), ("rated", 0.0, None)])
@@ -104,7 +112,9 @@ def test_scans_over_slices_equal_plain_windows(scored, keys):
     scanned = groups.scan({"sum": sum_of(F.col("score")), "last": max_of(rare)}, {"greatest": max_of(rare)})
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    plain = scored.select("*", F.zeroifnull(F.sum("score").over(before)), F.max(rare).over(before), F.max(rare).over(whole))
+    plain = scored.select(
+        "*", F.zeroifnull(F.sum("score").over(before)), F.max(rare).over(before), F.max(rare).over(whole)
+    )
     assert_rows(scanned.rows, rows_of(plain))
 
 
@@ -127,7 +137,9 @@ def test_standing_counts_ties_that_span_slices(scored):
 def test_free_positions_skip_the_taken_ones(spark):
     taken = {"none": [], "start": [1, 2, 3, 4, 5], "scattered": [2, 4, 5, 900]}
     owners = frame(spark, "owner string", [(owner,) for owner in taken])
-    positions = frame(spark, "owner string, position bigint", [(owner, at) for owner, used in taken.items() for at in used])
+    positions = frame(
+        spark, "owner string, position bigint", [(owner, at) for owner, used in taken.items() for at in used]
+    )
     expected = [
         (owner, position, rank)
         for owner, used in taken.items()
@@ -155,7 +167,8 @@ def memberships_with(n_long: int) -> list[tuple]:
     """Many short groups, three that hold nearly every item, and some of more than eight items."""
     chance = random.Random(n_long)
     items = [f"i{number}" for number in range(60)]
-    sizes = [chance.randrange(1, 6) for _ in range(40)] + [60, 55, 50] + [chance.randrange(9, 20) for _ in range(n_long)]
+    sizes = [chance.randrange(1, 6) for _ in range(40)] + [60, 55, 50]
+    sizes += [chance.randrange(9, 20) for _ in range(n_long)]
     return [(group, item) for group, size in enumerate(sizes) for item in chance.sample(items, size)]
 
 
@@ -206,7 +219,11 @@ def test_sets_right_at_the_threshold_are_found(spark, n_shared, n_only_a, n_only
     for pair in range(200):
         shared = ["everywhere"] + [f"{pair} shared {number}" for number in range(1, n_shared)]
         for side, n_own in [("a", n_only_a), ("b", n_only_b), ("far", n_shared)]:
-            members += [(f"{pair}{side}", element) for element in shared + [f"{pair}{side}{own}" for own in range(n_own)]]
+            members += [
+                (f"{pair}{side}", element) for element in shared + [f"{pair}{side}{own}" for own in range(n_own)]
+            ]
     found = set(rows_of(similar_sets(frame(spark, "owner string, element string", members), 0.7, 5)))
-    assert found <= {(f"{pair}a", f"{pair}b", n_shared, n_shared / (n_shared + n_only_a + n_only_b)) for pair in range(200)}
+    assert found <= {
+        (f"{pair}a", f"{pair}b", n_shared, n_shared / (n_shared + n_only_a + n_only_b)) for pair in range(200)
+    }
     assert len(found) >= 196

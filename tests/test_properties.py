@@ -31,7 +31,8 @@ def test_details_name_the_top_businesses_whatever_the_order_or_repeats(spark, ra
     reviews = reviews_of(spark, ratings)
     details = rows_of(top_rated_details(reviews, frame(spark, schemas.BUSINESSES, businesses), k=3))
     assert [(row[0], row[-1]) for row in details] == sorted(rows_of(top_rated(reviews, k=3)))
-    shuffled, repeated = reviews_of(spark, ratings[::-1]).repartition(3), frame(spark, schemas.BUSINESSES, businesses[::-1] * 2)
+    shuffled = reviews_of(spark, ratings[::-1]).repartition(3)
+    repeated = frame(spark, schemas.BUSINESSES, businesses[::-1] * 2)
     assert rows_of(top_rated_details(shuffled, repeated, k=3)) == details
 
 

@@ -96,7 +96,9 @@ def test_report_has_the_expected_lines_in_order(either_spark, folder, report):
     assert_report(report, run(either_spark, report, folder))
 
 
-@pytest.mark.parametrize(("report", "source"), [(report, source) for report in reports.REPORTS for source in INPUTS[report]])
+@pytest.mark.parametrize(
+    ("report", "source"), [(report, source) for report in reports.REPORTS for source in INPUTS[report]]
+)
 def test_a_malformed_line_fails_the_job_and_spares_earlier_output(spark, folder, report, source):
     write_text(folder / "out/part-00000", ["earlier"])
     write_text(folder / source / "2.txt", ["cut::off"])
@@ -119,7 +121,9 @@ def test_businesses_are_checked_even_if_there_is_no_review(spark, folder):
         run(spark, "top_rated_details", folder)
 
 
-@pytest.mark.parametrize(("report", "source"), [(report, source) for report, sources in INPUTS.items() for source in sources])
+@pytest.mark.parametrize(
+    ("report", "source"), [(report, source) for report, sources in INPUTS.items() for source in sources]
+)
 def test_no_job_writes_into_its_input(spark, folder, report, source):
     with pytest.raises(UnsafeOutputError):
         run(spark, report, folder, output=f"{source}/out")
@@ -161,7 +165,17 @@ def test_new_input_or_parameters_redo_all_reports_but_bad_input_redoes_none(spar
 
 def test_the_command_line_passes_paths_and_options(spark, folder):
     write_text(folder / "business/2.txt", ["cut::off"])
-    main(["unique-categories", f"{folder}/business", f"{folder}/out", "--place", "Mountain View", "--on-malformed", "skip"])
+    main(
+        [
+            "unique-categories",
+            f"{folder}/business",
+            f"{folder}/out",
+            "--place",
+            "Mountain View",
+            "--on-malformed",
+            "skip",
+        ]
+    )
     assert written_lines(folder / "out") == ["Crêperies", "Gyms"]
     main(["top-rated", f"{folder}/review", f"{folder}/out", "--k", "1"])
     assert written_lines(folder / "out") == ["b12\t5.0"]

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from startally import schemas
+from startally.plans.reviews import ALLOWED_LATENESS
 from startally.sources.sinks import UnsafeOutputError
 from startally.streaming import routing, tables, windows
 from startally.streaming.runtime import SET_ASIDE, StreamJob
@@ -80,7 +81,9 @@ def test_a_run_leaves_the_session_settings_as_they_were(site):
 
 
 def test_a_redelivery_is_not_passed_on_however_late(site):
-    businesses = frame(site.spark, schemas.BUSINESSES, [("b", "Stanford", None), ("b", "Stanford Ave", None), ("far", "Oz", None)])
+    businesses = frame(
+        site.spark, schemas.BUSINESSES, [("b", "Stanford", None), ("b", "Stanford Ave", None), ("far", "Oz", None)]
+    )
     anonymous, edited = (None, None, "b", 4.0, None), (None, None, "b", 5.0, None)
     site.deliver(anonymous, anonymous, ("r", "u", "far", 4.0, at()), ("r", "u", "b", math.nan, at()))
     assert_rows(site.run(routing.location_reviewers, site.feed, businesses).appended(), [anonymous])
@@ -90,7 +93,12 @@ def test_a_redelivery_is_not_passed_on_however_late(site):
 
 
 def test_closures_match_reviews_whichever_comes_first(site):
-    times = {"same": at(), "just after": at(microseconds=1), "last": at(hours=720), "beyond": at(hours=720, microseconds=1)}
+    times = {
+        "same": at(),
+        "just after": at(microseconds=1),
+        "last": at(hours=720),
+        "beyond": at(hours=720, microseconds=1),
+    }
     first_closure = (1, "a", "delete", None, None, at())
     site.change(first_closure, (2, "a", "upsert", "reopened", None, at(seconds=1)))
     site.deliver(*((name, "u", "b", None, time) for name, time in times.items()))
@@ -99,7 +107,10 @@ def test_closures_match_reviews_whichever_comes_first(site):
     site.change(first_closure, (3, "b", "delete", None, None, at()), (4, "b", "DELETE", None, None, at()))
     site.deliver(*((name, "u", "a", None, time) for name, time in times.items()), delay=timedelta(days=900))
     matches = site.run(routing.reviews_after_closure, site.feed, site.changes).appended()
-    assert_rows(matches.select("change_id", "review_id"), [(change, name) for change in (1, 3) for name in ("just after", "last")])
+    assert_rows(
+        matches.select("change_id", "review_id"),
+        [(change, name) for change in (1, 3) for name in ("just after", "last")],
+    )
 
 
 def test_a_late_older_version_only_moves_the_first_time(site):
@@ -118,11 +129,15 @@ def test_edits_take_back_earlier_ratings_exactly_once(site, stop_at_marker, afte
     top = site.run(tables.top_rated, site.feed).store.read(tables.TOP_RATED)
     assert_rows(top.select("business_id", "rank"), [("a", 1), ("b", 2)])
 
-    site.deliver(("typo", "u", "a", 1.0, at(days=1)), ("steady", "u", "a", 3.0, at()), ("moved", "u", "c", 5.0, at(days=1)))
+    site.deliver(
+        ("typo", "u", "a", 1.0, at(days=1)), ("steady", "u", "a", 3.0, at()), ("moved", "u", "c", 5.0, at(days=1))
+    )
     stop_at_marker(after=after)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         site.run(tables.top_rated, site.feed)
-    assert_rows(site.run(tables.top_rated, site.feed).store.read(tables.TOP_RATED), [("c", 1, 5.0, 1), ("a", 2, 2.0, 2)])
+    assert_rows(
+        site.run(tables.top_rated, site.feed).store.read(tables.TOP_RATED), [("c", 1, 5.0, 1), ("a", 2, 2.0, 2)]
+    )
 
 
 def test_a_first_sighting_is_corrected_by_a_late_earlier_change(site):
@@ -130,7 +145,9 @@ def test_a_first_sighting_is_corrected_by_a_late_earlier_change(site):
     static = businesses, frame(site.spark, schemas.PLACES, [("Oz",)])
     site.change((1, "second", "upsert", "Oz", "List(Known, New)", at(days=2)))
     site.run(tables.new_categories, site.changes, *static)
-    site.change((2, "first", "upsert", "Oz", "List(New)", at(days=1)), (3, "first", "delete", "Oz", "List(Other)", at(days=3)))
+    site.change(
+        (2, "first", "upsert", "Oz", "List(New)", at(days=1)), (3, "first", "delete", "Oz", "List(Other)", at(days=3))
+    )
     job = site.run(tables.new_categories, site.changes, *static)
     assert_rows(job.store.read(tables.NEW_CATEGORIES), [("Oz", "New", at(days=1), "first", 2)])
 
@@ -138,11 +155,11 @@ def test_a_first_sighting_is_corrected_by_a_late_earlier_change(site):
 def test_a_day_waits_exactly_72_hours_for_its_reviews(site):
     last_instant = at(days=1, microseconds=-1)
     first = ("r1", None, "b", 5.0, last_instant)
-    site.deliver(first, ("r2", "u", "b", 1.0, last_instant + windows.ALLOWED_LATENESS))
+    site.deliver(first, ("r2", "u", "b", 1.0, last_instant + ALLOWED_LATENESS))
     assert site.run(windows.daily_ratings, site.feed).appended().isEmpty()
 
-    site.deliver(first, ("r1", None, "b", 4.0, last_instant), delay=windows.ALLOWED_LATENESS)
-    site.deliver(("late", "u", "b", 1.0, last_instant), delay=windows.ALLOWED_LATENESS + timedelta(microseconds=1))
+    site.deliver(first, ("r1", None, "b", 4.0, last_instant), delay=ALLOWED_LATENESS)
+    site.deliver(("late", "u", "b", 1.0, last_instant), delay=ALLOWED_LATENESS + timedelta(microseconds=1))
     site.deliver(("early", "u", "b", 1.0, at(days=500)), ("undated", "u", "b", 1.0, None), delay=timedelta(days=-496))
     site.deliver(("r3", "u", "b", 2.0, at(days=5)))
     job = site.run(windows.daily_ratings, site.feed)
@@ -153,7 +170,10 @@ def test_a_day_waits_exactly_72_hours_for_its_reviews(site):
     windows.end_feed(job, site.feed)
     job = site.run(windows.daily_ratings, site.feed)
     assert_rows(job.appended(), [*closed, ("b", at(days=3).date(), 1, 1.0), ("b", at(days=5).date(), 1, 2.0)])
-    assert_rows(job.appended(SET_ASIDE).select("review_id", "reason"), [("late", "late"), ("early", "early"), ("undated", "no_review_time")])
+    assert_rows(
+        job.appended(SET_ASIDE).select("review_id", "reason"),
+        [("late", "late"), ("early", "early"), ("undated", "no_review_time")],
+    )
 
 
 def test_a_burst_needs_five_low_users_and_a_majority(site):
@@ -169,7 +189,11 @@ def test_a_burst_needs_five_low_users_and_a_majority(site):
 
 
 def test_a_delayed_review_joins_two_sittings(site, stop_at_marker):
-    site.deliver(("r", "u", "a", None, at()), ("r", "u", "a", None, at(minutes=60)), ("r", "u", "c", None, at(minutes=90, microseconds=1)))
+    site.deliver(
+        ("r", "u", "a", None, at()),
+        ("r", "u", "a", None, at(minutes=60)),
+        ("r", "u", "c", None, at(minutes=90, microseconds=1)),
+    )
     site.run(windows.reviewer_sessions, site.feed)
     site.deliver(("r", "u", "b", None, at(minutes=30)), ("r", "u", "", None, at(minutes=75)), delay=timedelta(hours=71))
     site.deliver(("r", "u", "too late", None, at(minutes=31)), delay=timedelta(hours=73))

@@ -46,9 +46,27 @@ def test_ratings_are_kept_as_a_number_and_as_written(spark):
 @pytest.mark.parametrize(
     ("layout", "reasons"),
     [
-        (BUSINESS, {"": "blank", " \t": "blank", "b::x": "missing_field", "b::x::": "missing_field", "b::x::::": "missing_field"}),
-        (REVIEW, {"r::u::b::": "missing_field", "r,u,b,4": "missing_field", "r::u::b::::4": "bad_rating", "::::::4": None}),
-        (REVIEW, {f"r::u::b::{text}": "bad_rating" for text in ["five", "4,5", "NaN", "inf", "-Infinity", "1e999", " ", "٤", "."]}),
+        (
+            BUSINESS,
+            {
+                "": "blank",
+                " \t": "blank",
+                "b::x": "missing_field",
+                "b::x::": "missing_field",
+                "b::x::::": "missing_field",
+            },
+        ),
+        (
+            REVIEW,
+            {"r::u::b::": "missing_field", "r,u,b,4": "missing_field", "r::u::b::::4": "bad_rating", "::::::4": None},
+        ),
+        (
+            REVIEW,
+            {
+                f"r::u::b::{text}": "bad_rating"
+                for text in ["five", "4,5", "NaN", "inf", "-Infinity", "1e999", " ", "٤", "."]
+            },
+        ),
         (RATING, {"b::4.5": None, "::4.5": None, "b": "missing_field", "b::good": "bad_rating"}),
     ],
 )
