@@ -27,8 +27,9 @@ WITH business_fields AS (
     SELECT business_id, avg(stars) AS avg_rating, count(*) AS n_reviews FROM counted_reviews GROUP BY business_id
 ), listings AS (
     SELECT * FROM businesses WHERE business_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY business_id
-          ORDER BY full_address DESC NULLS LAST, categories DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY business_id ORDER BY full_address DESC NULLS LAST, categories DESC NULLS LAST
+    ) = 1
 ), top_details AS (
     SELECT business_id, coalesce(full_address, '') AS full_address, coalesce(categories, '') AS categories, avg_rating
     FROM (SELECT * FROM means ORDER BY avg_rating DESC, business_id LIMIT 10) LEFT JOIN listings USING (business_id)
@@ -37,8 +38,8 @@ WITH business_fields AS (
 ), list_items AS (
     SELECT categories, regexp_replace(item, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS category
     FROM (
-        SELECT categories,
-               unnest(string_split(regexp_replace(categories, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')[6:-2], ',')) AS item
+        SELECT categories, regexp_replace(categories, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed,
+               unnest(string_split(trimmed[6:-2], ',')) AS item
         FROM (SELECT categories FROM businesses
               UNION SELECT categories FROM business_changes
               UNION SELECT categories FROM parsed_businesses)

@@ -48,19 +48,27 @@ class Lookup:
         """The same rows under other column names."""
         return replace(self, table=self.table.toDF(*columns))
 
-    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False) -> DataFrame:
+    def join_to(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        costly: bool = False,
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
         """Join the facts with this table; ``how`` is inner, left, left_semi or left_anti.
 
         A small table is broadcast and the facts stay where they are. Otherwise both sides are
         shuffled, with the hot keys of the facts salted. Finding those takes a pass of its own, before
-        which ``costly`` facts are materialized.
+        which ``costly`` facts are materialized. A stream cannot be counted and names rows that it is
+        ``skewed_like`` instead.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.table), list(keys), how)
         facts = materialize(facts) if costly else facts
-        hot = hot_keys(facts, keys)
+        hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
         if hot is None:
             return facts.join(self.table, list(keys), how)
         salted = salt_facts(facts, hot, keys).join(salt_lookup(self.table, hot, keys), [*keys, SALT], how)

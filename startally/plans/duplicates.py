@@ -108,7 +108,7 @@ def duplicate_listing_clusters(businesses: DataFrame) -> DataFrame:
         .agg(F.min("business_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
         .where(F.col("cluster_size") > 1)
     )
-    return lookup_join(clustered, clusters, ["component"]).drop("component")
+    return lookup_join(clustered, clusters, ["component"], costly=True).drop("component")
 
 
 def pooled_cluster_ratings(clusters: DataFrame, reviews: DataFrame) -> DataFrame:

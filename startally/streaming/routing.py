@@ -13,6 +13,7 @@ from startally.plans.directory import business_ids_in, identified
 from startally.plans.reviews import DELIVERY_CONTENT
 from startally.plans.timeline import DELETE
 from startally.sources.delimited import REVIEW, classify_lines
+from startally.sources.tables import read_landed
 from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob
 
 AFTER_CLOSURE = timedelta(hours=720)
@@ -36,7 +37,8 @@ def location_reviewers(
     """
     ids = Lookup.of(business_ids_in(businesses, place))
     rated = job.watch_parquet(feed_folder, schemas.REVIEW_FEED).where(is_finite("stars"))
-    local = rated.join(F.broadcast(ids.table) if ids.fits_broadcast else ids.table, "business_id", "left_semi")
+    landed_so_far = read_landed(job.spark, feed_folder, schemas.REVIEW_FEED)
+    local = ids.join_to(rated, ["business_id"], "left_semi", skewed_like=landed_so_far)
     job.append_to(RESULT, local.select(*DELIVERY_CONTENT).dropDuplicates())
 
 

@@ -92,6 +92,14 @@ def test_a_redelivery_is_not_passed_on_however_late(site):
     assert_rows(site.run(routing.location_reviewers, site.feed, businesses).appended(), [anonymous, edited])
 
 
+def test_a_hot_business_is_passed_on_whole_when_the_place_is_too_large_to_broadcast(strained_spark, tmp_path):
+    site = Site(strained_spark, tmp_path)
+    local, far = ([(f"r{number}", "u", business, 4.0, at()) for number in range(50)] for business in ("b", "far"))
+    site.deliver(*local, *far, *local)
+    businesses = frame(strained_spark, schemas.BUSINESSES, [("b", "Stanford", None)])
+    assert_rows(site.run(routing.location_reviewers, site.feed, businesses).appended(), local)
+
+
 def test_closures_match_reviews_whichever_comes_first(site):
     times = {
         "same": at(),
