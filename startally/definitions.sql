@@ -65,10 +65,18 @@ WITH business_fields AS (
     SELECT DISTINCT category AS line FROM parsed_businesses JOIN list_items USING (categories)
     WHERE contains(full_address, 'Palo Alto')
 ), parsed_means AS (
-    SELECT business_id, avg(stars) AS avg_rating, avg(stars)::FLOAT::VARCHAR AS printed FROM parsed_reviews
-    GROUP BY business_id
+    SELECT business_id, avg(stars) AS avg_rating FROM parsed_reviews GROUP BY business_id
+), printed_means AS (
+    -- The fewest decimals that identify the 32-bit float. A plain cast to text sometimes gives one more.
+    SELECT avg_rating, arg_min(printed, decimals) AS printed
+    FROM (
+        SELECT *, printf('%.' || decimals || 'f', avg_rating::FLOAT::DOUBLE) AS printed
+        FROM (SELECT avg_rating, unnest(range(1, 13)) AS decimals FROM (FROM parsed_means UNION BY NAME FROM means))
+    )
+    WHERE printed::FLOAT = avg_rating::FLOAT GROUP BY avg_rating
 ), top_report AS (
-    SELECT *, business_id || chr(9) || printed AS line FROM parsed_means ORDER BY avg_rating DESC, business_id LIMIT 10
+    SELECT *, business_id || chr(9) || printed AS line FROM parsed_means JOIN printed_means USING (avg_rating)
+    ORDER BY avg_rating DESC, business_id LIMIT 10
 ), details_report AS (
     SELECT business_id, coalesce(b.full_address, '') AS address, coalesce(b.categories, '') AS packed, avg_rating,
            concat_ws(chr(9), business_id, address, packed, printed) AS line

@@ -22,7 +22,12 @@ def _groups_larger_than(members: DataFrame, size: int) -> Lookup:
     return Lookup.of(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > size))
 
 
-def _tiled_counts(members: DataFrame, long_groups: Lookup, tile_side: int) -> DataFrame:
+def _tile_products(members: DataFrame, long_groups: Lookup, tile_side: int) -> DataFrame:
+    """What each tile adds to the counts, as (``first``, ``second``, ``copies``) rows.
+
+    A long group is dealt into chunks of about ``tile_side`` items; a tile is one chunk with itself or
+    with another of its group. Chunks that are equal, as short groups often are, are multiplied once.
+    """
     if long_groups.n_rows:
         n_chunks = F.ceil(F.col("size") / tile_side)
         chunked = long_groups.join_to(members, ["group"], "left").withColumn("chunk", F.pmod(F.hash("item"), n_chunks))
@@ -51,7 +56,11 @@ def _tiled_counts(members: DataFrame, long_groups: Lookup, tile_side: int) -> Da
             .select(F.least("item", "other"), F.greatest("item", "other"), F.lit(1))
         )
         pairs = pairs.union(across_chunks)
-    return pairs.groupBy("first", "second").agg(F.sum("copies").alias("n_shared"))
+    return pairs
+
+
+def _added_up(products: DataFrame) -> DataFrame:
+    return products.groupBy("first", "second").agg(F.sum("copies").alias("n_shared"))
 
 
 def pair_counts(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -60,7 +69,7 @@ def pair_counts(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
     The input is read twice; materialize it if it is costly.
     """
     members = memberships.toDF("group", "item")
-    return _tiled_counts(members, _groups_larger_than(members, tile_side), tile_side)
+    return _added_up(_tile_products(members, _groups_larger_than(members, tile_side), tile_side))
 
 
 def bucket_mates(buckets: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def _repeated_pairs(memberships: DataFrame, best_per_item: int | None, tile_side
     members = memberships.toDF("group", "item")
     long_groups = _groups_larger_than(members, tile_side)
     if not long_groups.n_rows:
-        return _tiled_counts(members, long_groups, tile_side).where(F.col("n_shared") >= 2)
+        return _added_up(_tile_products(members, long_groups, tile_side)).where(F.col("n_shared") >= 2)
 
     # Membership in the giant groups becomes a bit mask per item, and their share of a count a bit count.
     largest_first = [F.desc("size"), "group"]
@@ -130,17 +139,14 @@ def _repeated_pairs(memberships: DataFrame, best_per_item: int | None, tile_side
     giants = F.broadcast(top_k(long_groups.table, largest_first, MAX_GIANTS).select("group", bit.alias("bit")))
     masks = Lookup.of(members.join(giants, "group").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
-    counted = _tiled_counts(members.join(giants, "group", "left_anti"), long_groups, tile_side)
-    candidates = counted.union(_pairs_within_giants(masks.table, best_per_item).withColumn("n_shared", F.lit(0)))
+    products = _tile_products(members.join(giants, "group", "left_anti"), long_groups, tile_side)
+    only_in_giants = _pairs_within_giants(masks.table, best_per_item).withColumn("copies", F.lit(0))
+    candidates = _added_up(products.union(only_in_giants))
     for side in ("first", "second"):
         candidates = masks.renamed(side, f"{side}_mask").join_to(candidates, [side], "left", costly=True)
     in_giants = F.coalesce(F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask"))), F.lit(0))
-    return (
-        candidates.withColumn("n_shared", F.col("n_shared") + in_giants)
-        .where(F.col("n_shared") >= 2)
-        .groupBy("first", "second")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
+    counted = candidates.select("first", "second", (F.col("n_shared") + in_giants).alias("n_shared"))
+    return counted.where(F.col("n_shared") >= 2)
 
 
 def repeated_pairs(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:

@@ -23,26 +23,25 @@ COMMUNITY_ITERATIONS = 5
 CORE_DEGREE = 5
 
 
+def _plain_rating() -> list[Column]:
+    return [F.sum("n").alias("n_reviews"), (F.sum("total") / F.sum("n")).alias("avg_rating")]
+
+
 def fit_offsets(graph: BipartiteGraph, mean: float, iterations: int, shrinkage: float) -> tuple[DataFrame, DataFrame]:
     """Explain the ratings on a graph of ``rated_links`` as mean + business offset + user offset.
 
     Business and user offsets are refitted in turn, each pulled towards 0 as if it had ``shrinkage``
-    further ratings. Returns the businesses, materialized, and the users, each with ``offset`` and the
-    ``n`` and ``total`` of its ratings.
+    further ratings. Returns the ``offset`` of every business, materialized, and that of every user.
     """
-
-    def refit(edges: DataFrame, side: str) -> DataFrame:
-        unexplained = F.sum(F.col("total") - F.col("n") * (F.lit(mean) + F.col("offset")))
-        offset = unexplained / (F.sum("n") + shrinkage)
-        return edges.groupBy(side).agg(offset.alias("offset"), F.sum("n").alias("n"), F.sum("total").alias("total"))
-
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
+    unexplained = F.sum(F.col("total") - F.col("n") * (F.lit(mean) + F.col("offset")))
+    offset = (unexplained / (F.sum("n") + shrinkage)).alias("offset")
     edges = graph.edges.withColumn("offset", F.lit(0.0))
     for _ in range(iterations):
-        businesses = materialize(refit(edges, BUSINESS))
-        users = refit(graph.edges_of(BUSINESS, businesses.select(BUSINESS, "offset")), USER)
-        edges = graph.edges_of(USER, users.select(USER, "offset"))
+        businesses = materialize(edges.groupBy(BUSINESS).agg(offset))
+        users = graph.edges_of(BUSINESS, businesses).groupBy(USER).agg(offset)
+        edges = graph.edges_of(USER, users)
     return businesses, users
 
 
@@ -58,12 +57,8 @@ def bias_adjusted_ratings(
     with BipartiteGraph(rated_links(reviews), USER, BUSINESS) as graph:
         mean = mean_stars(graph)
         businesses, _ = fit_offsets(graph, mean, iterations, shrinkage)
-    return businesses.select(
-        BUSINESS,
-        F.col("n").alias("n_reviews"),
-        (F.col("total") / F.col("n")).alias("avg_rating"),
-        (F.lit(mean) + F.col("offset")).alias("adjusted_rating"),
-    )
+    adjusted = businesses.select(BUSINESS, (F.lit(mean) + F.col("offset")).alias("adjusted_rating"))
+    return graph.edges.groupBy(BUSINESS).agg(*_plain_rating()).join(adjusted, BUSINESS)
 
 
 def place_affinity(
@@ -81,12 +76,13 @@ def place_affinity(
     with BipartiteGraph(edges, USER, BUSINESS) as graph:
         nodes, found = materialize_measured(graph.edges.groupBy(BUSINESS).agg(*node), n_local=F.count_if("in_place"))
         start = F.col("in_place").cast("double") / max(found["n_local"], 1)
+        business_share = (F.col("score") / F.col("degree")).alias("share")
+        user_share = F.avg("share").alias("share")
+        next_score = (damping * F.sum("share") + (1 - damping) * F.max(start)).alias("score")
         scores = nodes.withColumn("score", start)
         for _ in range(iterations):
-            to_users = scores.select(BUSINESS, (F.col("score") / F.col("degree")).alias("share"))
-            to_businesses = graph.edges_of(BUSINESS, to_users).groupBy(USER).agg(F.avg("share").alias("share"))
-            received = graph.edges_of(USER, to_businesses).groupBy(BUSINESS).agg(*node, F.sum("share").alias("score"))
-            scores = materialize(received.withColumn("score", damping * F.col("score") + (1 - damping) * start))
+            users = graph.edges_of(BUSINESS, scores.select(BUSINESS, business_share)).groupBy(USER).agg(user_share)
+            scores = materialize(graph.edges_of(USER, users).groupBy(BUSINESS).agg(*node, next_score))
     return scores.select(BUSINESS, "in_place", "score")
 
 
@@ -115,7 +111,7 @@ def established_core_ratings(reviews: DataFrame, min_degree: int = CORE_DEGREE)
     def established(edges: DataFrame, side: str, *figures: Column) -> DataFrame:
         return edges.groupBy(side).agg(F.count("*").alias("degree"), *figures).where(F.col("degree") >= min_degree)
 
-    ratings = [F.sum("n").alias("n_reviews"), (F.sum("total") / F.sum("n")).alias("avg_rating")]
+    ratings = _plain_rating()
     with BipartiteGraph(rated_links(reviews), USER, BUSINESS) as graph:
         edges, size_before = graph.edges, None
         while True:

@@ -76,7 +76,7 @@ def test_only_numbers_are_finite(spark):
 
 
 def test_means_print_as_the_shortest_digits_of_their_32_bit_float(spark):
-    means = {half_stars / 2 / n for n in range(1, 120) for half_stars in range(-2 * n, 20 * n + 1)}
+    means = {half_stars / 2 / n for n in [*range(1, 120), 2_048] for half_stars in range(-2 * n, 20 * n + 1)}
     check(spark, "double", format_rating("value"), {mean: str(np.float32(mean)) for mean in means})
 
 
