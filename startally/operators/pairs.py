@@ -35,13 +35,13 @@ def _tile_products(members: DataFrame, long_groups: Lookup, tile_side: int) -> D
         chunked = members.withColumn("chunk", F.lit(None).cast("long"))
     chunks = chunked.groupBy("group", "chunk").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
-    # Explicit task counts keep adaptive execution from merging rows that are few but costly to expand.
+    # Shuffles of their own, into a fixed number of tasks, spread rows that are few but costly to expand.
     n_tasks = shuffle_partitions(members.sparkSession)
     pairs = (
         chunks.where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
-        .repartition(n_tasks, "items")
+        .repartition(n_tasks, "items", "copies")
         .select("items", "copies", F.posexplode("items").alias("index", "first"))
         .select("first", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("second"), "copies")
     )

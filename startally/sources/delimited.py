@@ -47,10 +47,12 @@ RATING = Layout("rating", ("business_id", "avg_rating_raw"), rating="avg_rating"
 
 
 def _input_roots(spark: SparkSession, path: str) -> list[str]:
-    roots = [match for match in FileSystem(spark).glob(path) if not is_hidden(match)]
-    if not roots:
+    """What to hand to a reader, which would enter a hidden folder that a pattern matches."""
+    matches = FileSystem(spark).glob(path)
+    visible = [escape_glob(match) for match in matches if not is_hidden(match)]
+    if not visible:
         raise FileNotFoundError(f"no input at {path}")
-    return [escape_glob(root) for root in roots]
+    return [path] if len(visible) == len(matches) else visible
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

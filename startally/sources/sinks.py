@@ -34,6 +34,8 @@ class Output:
     """An output folder that has been checked to be safe to replace.
 
     It lies apart from every input, and it is missing, empty or holds only the files of an earlier run.
+    Under adaptive execution, Spark finishes a plan's shuffles before it replaces those files, so a job
+    that aggregates has by then read and checked all of its input.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str]):

@@ -1,5 +1,6 @@
 """What all streaming jobs share: file sources, exactly-once sinks and the layout of a job's folder."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ from startally.sources.store import Store, Table
 RESULT = "result"
 SET_ASIDE = "set_aside"
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 30
 
 # State goes to disk instead of the heap, and sessions are merged before they are shuffled.
 _STATE_DEFAULTS = {
@@ -36,6 +37,7 @@ _MOUNTED_FOLDER_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -77,6 +79,8 @@ class StreamJob:
         self._state_partitions = state_partitions
         self._writers: dict[str, DataStreamWriter] = {}
         self._appended: dict[str, DataFrame] = {}
+        self._has_watermark = False
+        self._reported_batches: set[int] = set()
 
     def _reader(self, folder: str) -> DataStreamReader:
         check_apart(self.spark, self.path, [folder])
@@ -91,6 +95,11 @@ class StreamJob:
         """The ``file``, ``file_id`` and ``line`` of the text files that land in a folder."""
         return with_file(self._reader(folder).text(folder))
 
+    def with_watermark(self, rows: DataFrame, time: str, delay: str) -> DataFrame:
+        """Put rows under a watermark. The job then logs a warning whenever that drops any."""
+        self._has_watermark = True
+        return rows.withWatermark(time, delay)
+
     def append_to(self, name: str, rows: DataFrame) -> None:
         """Append rows to the Parquet table in the subfolder of that name."""
         self._appended[name] = rows
@@ -123,6 +132,16 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         return settings | {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_follows).lower()}
 
+    def _has_ended(self, query: StreamingQuery) -> bool:
+        """Wait briefly for a query, and report the batches that have lost rows in the meantime."""
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress if self._has_watermark else []:
+            lost_rows = any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if lost_rows and batch.batchId not in self._reported_batches:
+                self._reported_batches.add(batch.batchId)
+                _log.warning("batch %d of %s dropped rows of files that landed out of order", batch.batchId, self.path)
+        return has_ended
+
     def run(self, interval: str | None = None, more_follows: bool = False) -> None:
         """Process everything that has landed and return, or with an interval keep watching for more.
 
@@ -137,7 +156,7 @@ class StreamJob:
                     checkpoint = f"{self.path}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                running = [query for query in running if not self._has_ended(query)]
         finally:
             for query in running:
                 query.stop()

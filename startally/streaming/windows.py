@@ -44,7 +44,8 @@ def _on_time(job: StreamJob, deliveries: DataFrame) -> DataFrame:
     FileSystem(job.spark).make_folder(_clock_folder(job))
     ticks = job.spark.readStream.schema("reviewed_at timestamp").parquet(_clock_folder(job))
     on_time = deliveries.where(off_time_reason().isNull()).select(*DELIVERY_CONTENT)
-    return on_time.unionByName(ticks, allowMissingColumns=True).withWatermark("reviewed_at", interval(_WATERMARK_DELAY))
+    with_ticks = on_time.unionByName(ticks, allowMissingColumns=True)
+    return job.with_watermark(with_ticks, "reviewed_at", interval(_WATERMARK_DELAY))
 
 
 def end_feed(job: StreamJob, feed_folder: str) -> None:

@@ -184,6 +184,15 @@ def test_a_day_waits_exactly_72_hours_for_its_reviews(site):
     )
 
 
+def test_a_file_that_lands_out_of_order_is_reported(site, caplog):
+    site.deliver(("r1", "u", "b", 4.0, at(days=10)))
+    site.run(windows.daily_ratings, site.feed)
+    assert "out of order" not in caplog.text
+    site.deliver(("r2", "u", "b", 4.0, at()))
+    site.run(windows.daily_ratings, site.feed)
+    assert "out of order" in caplog.text
+
+
 def test_a_burst_needs_five_low_users_and_a_majority(site):
     def ratings(business: str, stars: float, users: str) -> list[tuple]:
         return [("r", user, business, stars, at(hours=6)) for user in users]
