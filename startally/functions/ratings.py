@@ -38,7 +38,8 @@ def parse_rating(text: Column) -> Column:
 def format_rating(name: str) -> Column:
     """Print a rating with the digits of its 32-bit float, as in ``5.0`` or ``4.3333335``.
 
-    A value beyond the range of that type keeps its 64-bit digits, so that it can be read back.
+    Below 0.001 and from ten million up, the notation is scientific. A value beyond the range of that
+    type keeps its 64-bit digits, so that it can be read back.
     """
     value = F.col(name)
     narrow = value.cast("float")

@@ -76,8 +76,13 @@ def test_only_numbers_are_finite(spark):
 
 
 def test_means_print_as_the_shortest_digits_of_their_32_bit_float(spark):
+    def shortest(mean: float) -> str:
+        if 0 < abs(mean) < 0.001:
+            return np.format_float_scientific(np.float32(mean), exp_digits=1).upper()
+        return str(np.float32(mean))
+
     means = {half_stars / 2 / n for n in [*range(1, 120), 2_048] for half_stars in range(-2 * n, 20 * n + 1)}
-    check(spark, "double", format_rating("value"), {mean: str(np.float32(mean)) for mean in means})
+    check(spark, "double", format_rating("value"), {mean: shortest(mean) for mean in means})
 
 
 def test_a_mean_beyond_the_32_bit_range_stays_a_number(spark):
