@@ -1,0 +1,57 @@
+"""Thin out a large table before a shuffle, with a Bloom filter of the keys that it will be joined with.
+
+The filter takes under two bytes per key, so it can be broadcast where the keys themselves cannot. All
+bits of a key lie in one word (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
+Filters", 2007), which makes the test a single equi-join.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from startally.session import broadcast_limit
+from startally.sources.scratch import materialize
+
+# With these, about one other key in a hundred gets through.
+_BITS_PER_KEY = 12
+_PROBES = 4
+
+_WORD_BITS = 64
+_WORDS_PER_BLOCK = 32
+_BLOCK_ROW_BYTES = 8 * _WORDS_PER_BLOCK + 64
+
+
+def _located(rows: DataFrame, keys: Sequence[Column], n_blocks: int) -> DataFrame:
+    """Add the block, word and bits of each row's key, all cut from one hash: six bits per probe, then the rest."""
+    probes = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("_hash", 6 * probe), _WORD_BITS))
+        for probe in range(_PROBES)
+    )
+    rest = F.shiftrightunsigned("_hash", 6 * _PROBES)
+    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(
+        {
+            "_block": F.call_function("div", rest, F.lit(_WORDS_PER_BLOCK)) % n_blocks,
+            "_word": (rest % _WORDS_PER_BLOCK).cast("int"),
+            "_bits": reduce(lambda bits, bit: bits.bitwiseOR(bit), probes),
+        }
+    )
+
+
+def possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """All facts whose key is among the table's ``n_keys`` keys, and a few others.
+
+    Where even the filter is too large to broadcast, the facts are returned as they are.
+    """
+    n_blocks = math.ceil((n_keys + 1) * _BITS_PER_KEY / _WORD_BITS / _WORDS_PER_BLOCK)
+    if n_blocks * _BLOCK_ROW_BYTES > broadcast_limit(facts.sparkSession):
+        return facts
+    # Equal values hash alike only if they have the same type.
+    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    word, bits = F.col("_word"), F.col("_bits")
+    words = F.array(*(F.bit_or(F.when(word == number, bits)) for number in range(_WORDS_PER_BLOCK)))
+    blocks = materialize(_located(table, typed_keys, n_blocks).groupBy("_block").agg(words.alias("_words")))
+    probed = _located(facts, typed_keys, n_blocks).join(F.broadcast(blocks), "_block")
+    return probed.where(F.get("_words", word).bitwiseAND(bits) == bits).select(*facts.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from startally.operators import pairs
+from startally.operators.bloom import possible_matches
 from startally.operators.components import connected_components
 from startally.operators.gaps import first_free_positions
 from startally.operators.joins import Lookup, lookup_join
@@ -18,6 +19,7 @@ from startally.operators.similar_sets import similar_sets
 from startally.operators.skew import SALT, gather_by, hot_keys, salt_facts
 from startally.operators.substrings import SubstringIndex
 from startally.operators.tagging import merge_tagged
+from startally.session import BROADCAST_LIMIT, HOT_KEY_ROWS
 from startally.sources.scratch import materialize
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -34,6 +36,25 @@ def test_a_lookup_join_equals_a_plain_join(either_spark, how):
     assert_rows(lookup_join(facts, table, ["key"], how), rows_of(facts.join(table, ["key"], how)))
 
 
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
+    table = spark.range(0, 100_000, 10).select(F.col("id").cast("int"))
+    kept = {key for (key,) in rows_of(possible_matches(spark.range(100_000), table, ["id"], 10_000))}
+    assert kept >= set(range(0, 100_000, 10))
+    assert len(kept) < 10_000 + 0.02 * 90_000
+
+
+def test_a_semi_join_stays_exact_where_only_the_bloom_filter_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "8k")
+    session.conf.set(HOT_KEY_ROWS, "100")
+    table = frame(session, "key string", [(str(number),) for number in range(0, 9_000, 3)] + [(None,), ("0",)])
+    keys = [*map(str, range(9_000)), *["0", "1", None] * 500]
+    facts = frame(session, "n bigint, key string", enumerate(keys))
+    lookup = Lookup.of(table)
+    assert not lookup.fits_broadcast
+    assert_rows(lookup.join_to(facts, ["key"], "left_semi"), rows_of(facts.join(table, "key", "left_semi")))
+
+
 def test_even_copies_of_one_row_are_spread_by_the_salt(strained_spark):
     facts = strained_spark.range(3000, numPartitions=30).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     sizes = rows_of(salt_facts(facts, hot_keys(facts, ["key"]), ["key"]).groupBy("key", SALT).count())
@@ -49,7 +70,7 @@ def test_gathering_splits_only_the_hot_key(strained_spark):
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    session.conf.set(BROADCAST_LIMIT, "10KB")
 
     def fits(length: int) -> bool:
         wide = F.array(F.struct(F.repeat(F.lit("x"), length)))
