@@ -7,11 +7,14 @@ from startally import schemas
 from startally.plans.directory import LISTING
 from startally.plans.timeline import change_events, invalid_change_reason, latest_events, listing_history, stored_events
 from startally.sources.sinks import Output, check_apart
-from startally.sources.store import Store, Table
 from startally.sources.tables import load_table, load_tables, read_landed, table_path
+from startally.store import Store, Table
 
 LISTINGS = Table(
-    "listings", f"{schemas.BUSINESSES}, changed_at timestamp, change_id bigint, is_open boolean", latest_events
+    "listings",
+    f"{schemas.BUSINESSES}, changed_at timestamp, change_id bigint, is_open boolean",
+    ("business_id",),
+    latest_events,
 )
 QUARANTINE = Table("quarantine", f"{schemas.BUSINESS_CHANGES}, reason string")
 

@@ -15,8 +15,8 @@ from startally.plans.rankings import best_first, top_rated
 from startally.replay import Replay, cut_into_batches, restore_text
 from startally.sources.scratch import scratch_path
 from startally.sources.sinks import Output
-from startally.sources.store import Store
 from startally.sources.tables import load_table, load_tables, table_path
+from startally.store import Store
 
 _LOG_BATCHES = 2
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from startally import schemas
 from startally.plans.estimates import merge_reach_sketches, place_reach, reach_sketches
 from startally.sources.sinks import check_apart
-from startally.sources.store import Store, Table
 from startally.sources.tables import load_tables, read_landed, table_path
+from startally.store import Store, Table
 
-SKETCHES = Table("sketches", "place string, month date, sketch binary", merge_reach_sketches)
+SKETCHES = Table("sketches", "place string, month date, sketch binary", ("place", "month"), merge_reach_sketches)
 
 
 def update_reach_job(spark: SparkSession, data_dir: str, feed_path: str, store_path: str) -> DataFrame:

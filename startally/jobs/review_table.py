@@ -7,10 +7,11 @@ from startally import schemas
 from startally.functions.ratings import lacks_number
 from startally.functions.text import is_filled
 from startally.operators.ranking import greatest_per_key
+from startally.operators.upserts import merge_into
 from startally.sources.delimited import REVIEW, classify_lines, read_delivery
 from startally.sources.sinks import check_apart
-from startally.sources.store import Store, Table
 from startally.sources.tables import load_table, table_path
+from startally.store import Store, Table
 
 REVIEWS = Table("reviews", f"{schemas.REVIEWS}, outcome string")
 QUARANTINE = Table("quarantine", f"{schemas.REVIEWS}, {schemas.DELIVERED_LINES}, reason string")
@@ -31,14 +32,12 @@ def create(store: Store, stored: DataFrame) -> None:
     store.commit({REVIEWS: checked.where(usable).select(*_COLUMNS), QUARANTINE: checked.where(~usable)})
 
 
-def upsert(current: DataFrame, delivered: DataFrame) -> DataFrame:
+def _winners(candidates: DataFrame) -> DataFrame:
     """One row per review id, with its ``outcome``: inserted, kept or replaced.
 
     A delivered row beats a current one, a later file an earlier one, and then the greatest values win.
     """
-    rows = current.withColumn("delivered", F.lit(False)).unionByName(
-        delivered.withColumn("delivered", F.lit(True)), allowMissingColumns=True
-    )
+    rows = candidates.fillna({"delivered": False})
     precedence = ["delivered", "file_id", "stars", "business_id", "user_id"]
     winners = greatest_per_key(rows, ["review_id"], precedence, F.min("delivered").alias("is_new"))
     outcome = F.when(F.col("is_new"), "inserted").when(F.col("delivered"), "replaced").otherwise("kept")
@@ -49,12 +48,14 @@ def merge_delivery(store: Store, lines: DataFrame) -> None:
     """Merge raw lines with their ``file_id`` into the table, and quarantine those that cannot be used."""
     checked = classify_lines(lines, REVIEW).withColumn("reason", F.coalesce("reason", _unusable_reason()))
     usable = F.col("reason").isNull()
-    store.commit(
-        {
-            REVIEWS: upsert(store.read(REVIEWS), checked.where(usable)),
-            QUARANTINE: checked.where(~usable).select(*_COLUMNS, "file_id", "line", "reason"),
-        }
-    )
+    current = store.read(REVIEWS).withColumn("outcome", F.lit("kept"))
+    delivered = checked.where(usable).withColumn("delivered", F.lit(True))
+    if store.n_updates > 1:
+        merged = merge_into(current, delivered, ["review_id"], _winners)
+    else:
+        # The stored reviews may repeat an id, so the first merge has to look at all of them.
+        merged = _winners(current.unionByName(delivered, allowMissingColumns=True))
+    store.commit({REVIEWS: merged, QUARANTINE: checked.where(~usable).select(*_COLUMNS, "file_id", "line", "reason")})
 
 
 def upsert_reviews_job(spark: SparkSession, data_dir: str, review_path: str, store_path: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from startally.plans.ratings import rating_totals
 from startally.sources.delimited import REVIEW, OnMalformed, list_files, parse_lines, read_named_files
 from startally.sources.sinks import check_apart
-from startally.sources.store import Store, Table
 from startally.sources.tables import load_table, table_path
+from startally.store import Store, Table
 
 FILES_PER_UPDATE = 10_000
 
@@ -16,8 +16,8 @@ def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("business_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
-TOTALS = Table("totals", "business_id string, n bigint, total double", _add_up)
-LOADED_FILES = Table("loaded_files", "path string", lambda paths: paths.distinct())
+TOTALS = Table("totals", "business_id string, n bigint, total double", ("business_id",), _add_up)
+LOADED_FILES = Table("loaded_files", "path string", ("path",), lambda paths: paths.distinct())
 
 
 def create(store: Store, stored: DataFrame) -> None:

@@ -8,9 +8,11 @@ to a store at a time.
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from startally.operators.upserts import merge_into
 from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
 
 SNAPSHOT_EVERY = 32
@@ -21,11 +23,12 @@ class Table:
     """One table of a store.
 
     With ``merge``, an update holds only changed rows, and ``merge`` folds the rows of any number of
-    updates, in any order, into one row per key. Without it, an update replaces the table.
+    updates, in any order, into one row per value of ``keys``. Without it, an update replaces the table.
     """
 
     name: str
     schema: str
+    keys: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -50,6 +53,10 @@ class Store:
         folders = [escape_glob(f"{self.path}/{update}/{table.name}") for update in updates]
         return self.spark.read.schema(table.schema).parquet(*folders)
 
+    def _merged(self, table: Table, since_snapshot: list[str], *further_changes: DataFrame) -> DataFrame:
+        changes = reduce(DataFrame.unionByName, further_changes, self._scan(table, since_snapshot[1:]))
+        return merge_into(self._scan(table, since_snapshot[:1]), changes, table.keys, table.merge)
+
     @property
     def n_updates(self) -> int:
         """Number of updates committed so far."""
@@ -64,8 +71,7 @@ class Store:
         updates = self._since_snapshot()
         if table.merge is None or len(updates) < 2:
             return self._scan(table, updates[-1:])
-        rows = self._scan(table, updates)
-        return table.merge(rows).select(*rows.columns)
+        return self._merged(table, updates)
 
     def read_log(self, table: Table) -> DataFrame:
         """The rows of all updates of a table without ``merge``, such as a quarantine."""
@@ -78,7 +84,8 @@ class Store:
         name = f"{number:012d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
         for table, rows in updates.items():
             if table.merge is not None:
-                rows = table.merge(self.unmerged(table).unionByName(rows) if is_snapshot and number else rows)
+                earlier = self._since_snapshot() if is_snapshot else []
+                rows = self._merged(table, earlier, rows) if earlier else table.merge(rows)
             rows.write.parquet(f"{self.path}/{name}/{table.name}")
         if self.n_updates != number:
             raise RuntimeError(f"another job has updated {self.path} in the meantime")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from startally.sources.delimited import VISIBLE_FILES, with_file
 from startally.sources.filesystem import FileSystem
 from startally.sources.sinks import check_apart
-from startally.sources.store import Store, Table
+from startally.store import Store, Table
 
 RESULT = "result"
 SET_ASIDE = "set_aside"

@@ -13,7 +13,7 @@ from startally.plans.rankings import best_first
 from startally.plans.reviews import merge_versions, unusable_reason, usable_versions
 from startally.plans.timeline import change_events
 from startally.sources.scratch import materialize
-from startally.sources.store import Table
+from startally.store import Table
 from startally.streaming.runtime import SET_ASIDE, StreamJob
 
 
@@ -29,13 +29,15 @@ def _earliest_offers(sightings: DataFrame) -> DataFrame:
 CURRENT_REVIEWS = Table(
     "current_reviews",
     f"{schemas.REVIEWS}, reviewed_at timestamp, delivery_id bigint, first_reviewed_at timestamp",
+    ("review_id",),
     merge_versions,
 )
-STAR_COUNTS = Table("star_counts", "business_id string, stars double, n bigint", _add_counts)
+STAR_COUNTS = Table("star_counts", "business_id string, stars double, n bigint", ("business_id", "stars"), _add_counts)
 TOP_RATED = Table("top_rated", "business_id string, rank int, avg_rating double, n_reviews bigint")
 NEW_CATEGORIES = Table(
     "new_categories",
     "place string, category string, first_seen_at timestamp, business_id string, change_id bigint",
+    ("place", "category"),
     _earliest_offers,
 )
 

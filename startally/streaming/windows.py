@@ -17,8 +17,8 @@ from startally.operators.joins import lookup_join
 from startally.plans.reviews import ALLOWED_LATENESS, DELIVERY_CONTENT, is_attributed, is_counted, off_time_reason
 from startally.sources.filesystem import FileSystem
 from startally.sources.scratch import materialize_measured
-from startally.sources.store import Table
 from startally.sources.tables import read_landed
+from startally.store import Table
 from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob
 
 DAY = timedelta(days=1)
