@@ -18,6 +18,9 @@ SET_ASIDE = "set_aside"
 
 _POLL_SECONDS = 30
 
+# By default Spark ignores a file that lands with a modification time a week behind the newest one.
+_ANY_AGE = "36500d"
+
 # State goes to disk instead of the heap, and sessions are merged before they are shuffled.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,8 +31,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# A mounted file system renames atomically and Hadoop already keeps checksums on it. Spark's own way to
-# both starts several shell commands per checkpoint file there, which doubles the time of a small batch.
+# A mounted file system renames atomically, and Hadoop already keeps checksums on it. Spark's defaults for
+# these two things start several shell commands per checkpoint file there, which doubles a small batch's time.
 _MOUNTED_FOLDER_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -84,7 +87,7 @@ class StreamJob:
 
     def _reader(self, folder: str) -> DataStreamReader:
         check_apart(self.spark, self.path, [folder])
-        reader = self.spark.readStream.options(**VISIBLE_FILES)
+        reader = self.spark.readStream.options(**VISIBLE_FILES, maxFileAge=_ANY_AGE)
         return reader.option("maxFilesPerTrigger", self._max_files_per_batch) if self._max_files_per_batch else reader
 
     def watch_parquet(self, folder: str, schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ up for the tests.
 """
 
 import math
+import os
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -69,6 +70,23 @@ def test_ingest_repeats_no_row_after_a_stop(site):
     assert_rows(job.appended(SET_ASIDE).drop("file"), [(1, "cut::off", "missing_field")])
 
 
+def test_a_file_is_loaded_however_old_it_is_when_it_lands(site):
+    write_text(Path(site.feed, "reviews-2.txt"), ["r::u::b::4"])
+    site.run(routing.ingest_reviews, site.feed)
+    os.utime(write_text(Path(site.feed, "reviews-1.txt"), ["r::u::b::4"]), (at(days=-900).timestamp(),) * 2)
+    assert_rows(site.run(routing.ingest_reviews, site.feed).appended().select("file_id"), [(1,), (2,)])
+
+
+def test_a_watching_job_stops_all_its_queries_when_one_fails(site, stop_at_marker):
+    job = StreamJob(site.spark, str(site.root / "job"))
+    tables.current_reviews(job, site.feed)
+    site.deliver(("r", "u", "b", 4.0, at()))
+    stop_at_marker()
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.run(interval="1 second")
+    assert not site.spark.streams.active
+
+
 def test_a_job_may_not_write_into_the_folder_it_watches(site):
     with pytest.raises(UnsafeOutputError):
         site.run(routing.ingest_reviews, str(site.root))
