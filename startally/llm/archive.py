@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from startally.operators.joins import Lookup
 from startally.operators.skew import hot_keys
 from startally.session import shuffle_partitions
+from startally.sources.filesystem import FileSystem
 
 _HEADERS = "header binary, digest string, holds_payload boolean"
 _PAYLOADS = "digest string, content binary"
@@ -39,6 +40,8 @@ def write_archive(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     Those that share it must agree in a second, independent checksum, or the job fails.
     """
     spark = headers.sparkSession
+    if FileSystem(spark).names_in(path):
+        raise FileExistsError(f"{path} is not empty, and an archive is never overwritten")
     n_buckets = shuffle_partitions(spark)
     content = F.coalesce("payload", F.lit(b""))
     agree = F.min(F.xxhash64(content)) == F.max(F.xxhash64(content))

@@ -31,7 +31,7 @@ from startally.llm.corpus import (
     texts_of,
 )
 from startally.llm.words import Ngrams, Words, sequence_hashes
-from startally.operators.joins import Lookup, lookup_join
+from startally.operators.joins import Lookup
 from startally.sources.scratch import materialize
 
 PART_WORDS = 64
@@ -218,4 +218,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensit
     """The documents in which ``find_contamination`` finds nothing, one row per id, with all their columns."""
     docs = one_per_id(docs)
     contaminated = find_contamination(docs, benchmark, sensitivity).select("doc_id")
-    return lookup_join(docs, contaminated, ["doc_id"], "left_anti")
+    return Lookup.of(contaminated).join_to(docs, ["doc_id"], "left_anti", unique=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from startally.llm.corpus import map_chunks, one_per_id, text_rows
 from startally.llm.minhash import SETS, SKETCHES, Similarity, sketch_distance
 from startally.operators.components import connected_components
-from startally.operators.joins import lookup_join
+from startally.operators.joins import Lookup
 from startally.sources.scratch import materialize, materialize_as_table
 
 BLOCK_SHINGLES = 20_000
@@ -120,7 +120,7 @@ def _without_hopeless(members: DataFrame, candidates: DataFrame, similarity: Sim
     return members.join(private, "doc_id", "left").where(~is_crowded | has_hope).drop("n_private")
 
 
-def _visits(members: DataFrame, similarity: Similarity) -> DataFrame:
+def plan_visits(members: DataFrame, similarity: Similarity) -> DataFrame:
     """(``doc_id``, ``clan``, ``host_clan``, ``block``) where a bucket holds a close sketch from a greater clan."""
     n_salts = F.ceil(F.col("n_outsiders") / _VISITORS_PER_TASK)
     hosts = (
@@ -171,7 +171,7 @@ def _groups(distinct: DataFrame, texts: DataFrame, similarity: Similarity, block
     clans = materialize_as_table(_clans(members, candidates, similarity))
     blocks = materialize_as_table(_in_blocks(clans, block_shingles))
     unsettled = materialize_as_table(_in_open_buckets(members.drop("n_members").join(blocks, "doc_id")))
-    visits = materialize_as_table(_visits(materialize(_without_hopeless(unsettled, candidates, similarity)), similarity))
+    visits = materialize_as_table(plan_visits(materialize(_without_hopeless(unsettled, candidates, similarity)), similarity))
 
     # A centre that has itself joined a clan links that clan with its own followers.
     centres = blocks.select(F.col("clan").alias("doc_id")).distinct()
@@ -213,4 +213,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The documents that ``group_near_duplicates`` keeps, one row per id, with all their columns."""
     docs = one_per_id(docs)
     copies = group_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return lookup_join(docs, copies, ["doc_id"], "left_anti")
+    return Lookup.of(copies).join_to(docs, ["doc_id"], "left_anti", unique=True)

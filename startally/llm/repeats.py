@@ -92,7 +92,7 @@ def _route_loads(batches: Iterable[pa.RecordBatch], window: int, hot_slots: Broa
         yield {"slot": route_slots(routes[sent]), "suffixes": segments.field("length")[sent] - window + 1}
 
 
-def _find_hot_slots(texts: DataFrame, window: int, shard_suffixes: float) -> Broadcast:
+def find_hot_slots(texts: DataFrame, window: int, shard_suffixes: float) -> Broadcast:
     """The routes that would fill over half a shard, as at most ``2 ** ROUTE_SLOT_BITS`` entries of a table.
 
     They are estimated from a sample, as they decide only where a suffix is sorted and never whether it is.
@@ -188,7 +188,7 @@ def _find_spans(texts: DataFrame, window: int, shard_suffixes: int, bucket_suffi
     """Byte spans (``doc_id``, ``start``, ``end``) that together cover what is to be removed; they may overlap."""
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(-(-n_bytes // shard_suffixes), min(shuffle_partitions(texts.sparkSession), n_bytes // CHUNK_BYTES), 1)
-    hot_slots = _find_hot_slots(texts, window, n_bytes / n_shards)
+    hot_slots = find_hot_slots(texts, window, n_bytes / n_shards)
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for spans in _shard_spans(batches, window, shard_suffixes, bucket_suffixes):
