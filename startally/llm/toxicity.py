@@ -27,7 +27,10 @@ SCORES = "doc_id long, score double, offending array<struct<start: long, end: lo
 _TERMINATORS = b".!?\n"
 _SENTENCE = re.compile(rb"[^.!?\n]*[.!?\n]")
 _MIN_EVIDENCE = 4.0
-_UNTRAINED_BIAS = -12.0
+_FIRST_BIAS = -6.0
+
+# The chance that a harmless document is labelled toxic, which no word then has to answer for.
+_LABEL_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,12 @@ class ToxicityModel:
 
     def hazards(self, bags: _Bags) -> np.ndarray:
         """Minus the log probability that each sentence is harmless, in which form noisy-or is a sum."""
-        logits = self.bias + run_sums(self.weights[bags.features].sum(axis=0), bags.word_bounds)
-        return np.logaddexp(0, logits) * (np.diff(bags.word_bounds) > 0)
+        return _hazards(self.bias, run_sums(self.weights[bags.features].sum(axis=0), bags.word_bounds))
+
+
+def _hazards(bias: float, weight_sums: np.ndarray) -> np.ndarray:
+    """A sentence without any weight has no hazard at all, or else sheer length would make a text toxic."""
+    return np.logaddexp(0, bias + weight_sums) - np.logaddexp(0, bias)
 
 
 def _evidence(bags: Sequence[_Bags], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,56 +88,51 @@ def _evidence(bags: Sequence[_Bags], toxic: np.ndarray) -> tuple[np.ndarray, np.
     hits, misses = in_toxic[features], in_any[features] - in_toxic[features]
     share, prior = (hits + 0.1) / (hits + misses + 0.2), (toxic.sum() + 1) / (len(toxic) + 2)
     evidence = np.sign(share - prior) * (hits * np.log(share / prior) + misses * np.log((1 - share) / (1 - prior)))
-    strong = evidence >= min(_MIN_EVIDENCE, evidence.max(initial=0) / 2)
+    strong = evidence > min(_MIN_EVIDENCE, evidence.max(initial=0) / 2)
     return features[strong], evidence[strong]
 
 
 def _occurrences(bags: Sequence[_Bags], features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every occurrence of a chosen feature its number and sentence, and for every sentence with a word its text."""
+    """For every occurrence of a chosen feature its number and its sentence, and for each such sentence its text."""
     number_of = np.full(1 << FEATURE_BITS, -1, dtype=np.int32)
     number_of[features] = np.arange(len(features))
-    numbers, sentences, texts = [], [], []
-    n_sentences = n_texts = 0
+    numbers, sentences, n_sentences = [], [], 0
     for part in bags:
-        worded = np.flatnonzero(np.diff(part.word_bounds))
         found = number_of[part.features]
         kinds, words = np.nonzero(found >= 0)
         numbers.append(found[kinds, words])
-        sentences.append(n_sentences + np.searchsorted(part.word_bounds[worded], words, "right") - 1)
-        texts.append(n_texts + owners_of(part.sentence_bounds)[worded])
-        n_sentences += len(worded)
-        n_texts += len(part.sentence_bounds) - 1
-    return np.concatenate(numbers), np.concatenate(sentences), np.concatenate(texts)
+        sentences.append(n_sentences + np.searchsorted(part.word_bounds, words, "right") - 1)
+        n_sentences += part.sentence_bounds[-1]
+    text_of = owners_of(bounds_of(np.concatenate([np.diff(part.sentence_bounds) for part in bags])))
+    marked, renumbered = np.unique(np.concatenate(sentences), return_inverse=True)
+    return np.concatenate(numbers), renumbered, text_of[marked]
 
 
-def fit_noisy_or(sample: pa.Table, penalty: float = 1.0, steps: int = 300) -> ToxicityModel:
+def fit_noisy_or(sample: pa.Table, penalty: float = 0.3, dropout: float = 0.3, steps: int = 300) -> ToxicityModel:
     """Maximize the likelihood of the documents' labels under noisy-or.
 
     Weights are never negative, so no word can excuse another. Each bears a ridge penalty that is heavier the weaker
-    the feature's own evidence is: insults that come together share the blame, and their bystanders get little.
+    the feature's own evidence is, so the bystanders of an insult get little. A share of the features is hidden in
+    every step, so that insults which come together in the sample are each recognized alone.
     """
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any():
-        return ToxicityModel(weights, _UNTRAINED_BIAS)
+        return ToxicityModel(weights, _FIRST_BIAS)
     bags = [_Bags.of(texts_of(chunk)) for chunk in chunks_of(sample.to_batches())]
     features, evidence = _evidence(bags, toxic)
     numbers, sentences, text_of = _occurrences(bags, features)
-    # Sentences without a chosen feature all have the bias as their logit, and are only counted.
-    marked, sentences = np.unique(sentences, return_inverse=True)
-    n_plain = np.bincount(text_of, minlength=len(toxic)) - np.bincount(text_of[marked], minlength=len(toxic))
-    text_of = text_of[marked]
 
-    fitted = np.append(np.minimum(evidence / 4, 4.0), -6.0)
-    optimizer = Adam(fitted, rate=0.1)
+    fitted = np.append(np.minimum(evidence / 4, 4.0), _FIRST_BIAS)
+    optimizer, random = Adam(fitted, rate=0.05), np.random.default_rng(0)
     for _ in range(steps):
-        bias = fitted[-1]
-        logits = bias + np.bincount(sentences, fitted[numbers], len(marked))
-        hazard = np.bincount(text_of, np.logaddexp(0, logits), len(toxic)) + n_plain * np.logaddexp(0, bias)
-        by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1.0)
-        by_logit = by_hazard[text_of] * sigmoid(logits)
-        by_weight = np.bincount(numbers, by_logit[sentences], len(features)) + penalty * fitted[:-1] / evidence
-        optimizer.step(np.append(by_weight, by_logit.sum() + by_hazard @ n_plain * sigmoid(bias)))
+        bias, shown = fitted[-1], random.random(len(numbers)) >= dropout
+        sums = np.bincount(sentences, fitted[numbers] * shown, len(text_of))
+        hazard = _LABEL_NOISE + np.bincount(text_of, _hazards(bias, sums), len(toxic))
+        by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1.0)[text_of]
+        by_logit = by_hazard * sigmoid(bias + sums)
+        by_weight = np.bincount(numbers, by_logit[sentences] * shown, len(features)) + penalty * fitted[:-1] / evidence
+        optimizer.step(np.append(by_weight, by_logit.sum() - by_hazard.sum() * sigmoid(bias)))
         np.maximum(fitted[:-1], 0, out=fitted[:-1])
     weights[features] = fitted[:-1]
     return ToxicityModel(weights, float(fitted[-1]))
