@@ -34,6 +34,7 @@ JOBS = {
     "quarantine": ingest.quarantine_job,
     "save-ratings": exports.save_ratings_job,
     "export-by-place": exports.export_by_place_job,
+    "dump-text": exports.dump_text_job,
     "upsert-reviews": review_table.upsert_reviews_job,
     "update-totals": totals_table.update_totals_job,
     "merge-changes": directory_table.merge_changes_job,

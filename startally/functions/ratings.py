@@ -35,12 +35,38 @@ def parse_rating(text: Column) -> Column:
     return text.try_cast("double")
 
 
+def _shortest_scientific(value: Column, kind: str, precision_bits: int) -> Column:
+    """A value in scientific notation, with the fewest digits that read back as the same float of that kind.
+
+    The JVM's own cast sometimes gives more. Its formats round a tie up, so digits are first tried from just below,
+    which sends it to the even one. They are last tried from higher up, since above a power of two the floats lie
+    twice as far apart as below.
+    """
+    exact = value.cast(kind).cast("double")
+
+    def spelled(form: Column) -> Column:
+        from_below = F.printf(form, exact * (1 - 2 ** -(2 * precision_bits)))
+        from_above = F.printf(form, exact * (1 + 2 ** -(precision_bits + 2)))
+        return F.array(F.when(from_below.rlike("[02468]E"), from_below), F.printf(form, exact), from_above)
+
+    forms = F.lit([f"%.{decimals}E" for decimals in range(math.ceil(precision_bits * math.log10(2)) + 1)])
+    spellings = F.flatten(F.transform(forms, spelled))
+    shortest = F.get(F.filter(spellings, lambda spelling: spelling.try_cast(kind) == value.cast(kind)), 0)
+    with_point = F.regexp_replace(shortest, r"^(-?\d)E", "$1.0E")
+    return F.regexp_replace(with_point, r"E\+?(-?)0?", "E$1")
+
+
 def format_rating(name: str) -> Column:
-    """Print a rating with the digits of its 32-bit float, as in ``5.0`` or ``4.3333335``.
+    """Print a rating with the fewest digits that identify its 32-bit float, as in ``5.0`` or ``4.3333335``.
 
     Below 0.001 and from ten million up, the notation is scientific. A value beyond the range of that
     type keeps its 64-bit digits, so that it can be read back.
     """
     value = F.col(name)
     narrow = value.cast("float")
-    return F.when(is_finite(narrow), narrow.cast("string")).otherwise(value.cast("string"))
+    is_plain = (narrow == 0) | (F.abs(narrow) >= 1e-3) & (F.abs(narrow) < 1e7)
+    return (
+        F.when(is_plain, narrow.cast("string"))
+        .when(is_finite(narrow), _shortest_scientific(value, "float", 24))
+        .otherwise(_shortest_scientific(value, "double", 53))
+    )

@@ -1,18 +1,21 @@
 """Text exports for other programs, and the readers that load them again."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startally.functions.ratings import format_rating
-from startally.functions.text import join_fields, single_field
-from startally.operators.joins import lookup_join
-from startally.operators.skew import gather_by
+from startally import schemas
+from startally.functions.ratings import format_rating, lacks_number
+from startally.functions.text import is_filled, join_fields, single_field
+from startally.operators.joins import Lookup, lookup_join
+from startally.operators.skew import hot_keys
+from startally.operators.tagging import TAG, union_tagged
 from startally.plans.directory import business_places
-from startally.plans.ratings import mean_ratings
+from startally.plans.ratings import mean_ratings, rating_totals
 from startally.plans.reviews import is_counted
 from startally.sources.delimited import (
+    BUSINESS,
     FIELD_SEPARATOR,
     RATING,
     REVIEW,
@@ -22,8 +25,8 @@ from startally.sources.delimited import (
     read_records,
 )
 from startally.sources.filesystem import escape_glob
-from startally.sources.sinks import COLUMN_SEPARATOR, Output
-from startally.sources.tables import load_tables, table_path
+from startally.sources.sinks import COLUMN_SEPARATOR, Output, check_apart, line_writer_by_folder
+from startally.sources.tables import load_tables, read_landed, table_path
 
 _READABLE_PART = 60
 _DIGEST_PART = 16
@@ -60,10 +63,11 @@ def export_by_place(
     beside them gives the exact name behind each folder. ``inputs`` are the paths behind the DataFrames.
     """
     output = Output(reviews.sparkSession, output_path, inputs)
-    folders = business_places(businesses, places).withColumn("place", _folder_name())
+    folders = Lookup.of(business_places(businesses, places).withColumn("place", _folder_name()))
+    sizes = folders.join_to(rating_totals(reviews), ["business_id"], unique=True)
     line = join_fields(COLUMN_SEPARATOR, single_field(F.col("user_id")), F.col("stars").cast("string"))
-    lines = lookup_join(reviews.where(is_counted()).select("business_id", line.alias("line")), folders, ["business_id"])
-    output.write_lines(gather_by(lines.drop("business_id"), ["place"]), folder_column="place")
+    lines = folders.join_to(reviews.where(is_counted()).select("business_id", line.alias("line")), ["business_id"])
+    output.replace_with(line_writer_by_folder(lines.drop("business_id"), ["place"], hot_keys(sizes, ["place"], "n")))
     places.select(_folder_name().alias("folder"), "place").write.parquet(f"{output_path}/_places/names")
 
 
@@ -85,3 +89,45 @@ def export_by_place_job(spark: SparkSession, data_dir: str, output_path: str) ->
     names = ("reviews", "businesses", "places")
     export_by_place(*load_tables(spark, data_dir, *names), output_path, [table_path(data_dir, name) for name in names])
     return load_place_export(spark, output_path)
+
+
+def _unwritable_reason(text_fields: list[str], ends_line: str) -> Column:
+    """Why a row's text would not come back from a line, which has no way to escape anything; null if it would."""
+
+    def any_field(test: Callable[[Column], Column], fields: list[str]) -> Column:
+        return F.greatest(*(test(F.col(field)) for field in fields))
+
+    leading = [field for field in text_fields if field != ends_line]
+    return (
+        F.when(any_field(lambda text: text.contains(FIELD_SEPARATOR), text_fields), "holds_separator")
+        .when(any_field(lambda text: text.contains("\r") | text.contains("\n"), text_fields), "holds_line_break")
+        .when(any_field(lambda text: text.endswith(FIELD_SEPARATOR[0]), leading), "runs_into_separator")
+    )
+
+
+def dump_text_job(spark: SparkSession, business_table: str, review_table: str, output_root: str) -> DataFrame:
+    """Publish the stored businesses and reviews as the ``::`` text that the report jobs read.
+
+    The lines go to the folders ``business`` and ``review``, with empty text for null. Rows that the format cannot
+    carry go unchanged, with a ``reason``, to the tables ``business_set_aside`` and ``review_set_aside``.
+    Returns the text as it reads back, tagged with its ``source``.
+    """
+    inputs = [business_table, review_table]
+    check_apart(spark, output_root, inputs)
+    businesses = read_landed(spark, business_table, schemas.BUSINESSES)
+    reviews = read_landed(spark, review_table, schemas.REVIEWS)
+    business_reason = _unwritable_reason(businesses.columns, "categories")
+    business_reason = business_reason.when(~is_filled("categories"), "no_categories")
+    review_reason = _unwritable_reason(reviews.columns[:-1], "stars").when(lacks_number("stars"), "bad_rating")
+    outputs = {
+        layout: [Output(spark, f"{output_root}/{layout.name}{suffix}", inputs) for suffix in ("", "_set_aside")]
+        for layout in (BUSINESS, REVIEW)
+    }
+    written = {}
+    for layout, rows, reason in [(BUSINESS, businesses, business_reason), (REVIEW, reviews, review_reason)]:
+        text, set_aside = outputs[layout]
+        line = join_fields(FIELD_SEPARATOR, *(F.col(name).cast("string") for name in rows.columns))
+        text.write_lines(rows.where(reason.isNull()).select(line.alias("line")))
+        set_aside.write_table(rows.withColumn("reason", reason).where(reason.isNotNull()))
+        written[layout.name] = parse_lines(text.read_lines(), layout)
+    return union_tagged(written).select(TAG, *businesses.columns, "review_id", "user_id", "stars")

@@ -82,7 +82,7 @@ def sink_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the detailed top ten, written from the stored tables instead of raw text."""
     reviews, businesses = load_tables(spark, data_dir, "reviews", "businesses")
-    return _written(reports.detail_lines(top_rated(reviews), businesses))
+    return _written(reports.detail_lines(top_rated(reviews), businesses, defaults.TOP_K))
 
 
 def ingest_business(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +111,18 @@ def reviews_by_place_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_by_place_job(spark, data_dir, _new_output(spark))
 
 
+def text_dump_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored businesses and reviews, published as raw text and read back."""
+    tables = table_path(data_dir, "businesses"), table_path(data_dir, "reviews")
+    return exports.dump_text_job(spark, *tables, _new_output(spark))
+
+
 def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table after the raw delivery has been merged into it."""
     store = Store(spark, _new_output(spark))
     review_table.create(store, load_table(spark, data_dir, "reviews"))
     review_table.merge_delivery(store, load_table(spark, data_dir, "review_lines"))
-    return store.read(review_table.REVIEWS)
+    return review_table.read_reviews(store)
 
 
 def rating_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,21 +5,22 @@ and replaces the output of an earlier run only once its input is known to be goo
 """
 
 import hashlib
-from collections.abc import Callable
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startally import defaults
 from startally.functions.ratings import format_rating
 from startally.functions.text import join_fields
+from startally.operators.joins import Lookup
+from startally.operators.ranking import SHORT_LIST, top_k
 from startally.plans.audience import reviews_in_place
 from startally.plans.categories import unique_categories
-from startally.plans.directory import LISTING
-from startally.plans.rankings import top_rated, with_details
+from startally.plans.directory import LISTING, business_ids_in
+from startally.plans.rankings import best_first, top_rated, with_details
 from startally.sources.delimited import BUSINESS, REVIEW, OnMalformed, list_files, read_records, validate
 from startally.sources.filesystem import FileSystem
+from startally.sources.scratch import materialize, materialize_measured
 from startally.sources.sinks import COLUMN_SEPARATOR, Output, check_apart
 
 REPORTS = ("unique_categories", "top_rated", "top_rated_details", "location_reviewers")
@@ -35,20 +36,21 @@ def top_lines(top: DataFrame) -> DataFrame:
     return top.withColumn("line", join_fields(COLUMN_SEPARATOR, "business_id", format_rating("avg_rating")))
 
 
-def detail_lines(top: DataFrame, businesses: DataFrame) -> DataFrame:
+def detail_lines(top: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
     """A top list sorted by id, with listings and the report ``line``: id, address, categories and mean."""
     line = join_fields(COLUMN_SEPARATOR, "business_id", *LISTING, format_rating("avg_rating"))
-    return with_details(top, businesses).withColumn("line", line)
+    return with_details(top, businesses, k).withColumn("line", line)
 
 
-def reviewer_lines(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
-    """The reviews of a place with the report ``line`` of each: user and rating, spelled as it came."""
-    line = join_fields(COLUMN_SEPARATOR, "user_id", "stars_raw")
-    return reviews_in_place(reviews.drop("review_id"), businesses, place).select("user_id", "stars", line.alias("line"))
+def _reviewer_line() -> Column:
+    """The report line of a review: user and rating, spelled as it came."""
+    return join_fields(COLUMN_SEPARATOR, "user_id", "stars_raw")
 
 
-def _held(top: DataFrame) -> DataFrame:
-    """Compute a top list, whose length ``top_k`` bounds, and keep it in order without any file."""
+def _held(top: DataFrame, k: int) -> DataFrame:
+    """Compute a top list of k and keep it in order: a short one without any file, a long one in the shared folder."""
+    if k > SHORT_LIST:
+        return materialize(top)
     return top.sparkSession.createDataFrame(top.toArrow(), top.schema).coalesce(1)
 
 
@@ -70,7 +72,7 @@ def top_rated_job(
 ) -> DataFrame:
     """Write the k businesses with the highest mean rating, best first."""
     output = Output(spark, output_path, [review_path])
-    report = top_lines(_held(top_rated(read_records(spark, review_path, REVIEW, on_malformed), k)))
+    report = top_lines(_held(top_rated(read_records(spark, review_path, REVIEW, on_malformed), k), k))
     output.write_lines(report)
     return report
 
@@ -86,11 +88,11 @@ def top_rated_details_job(
     """Write the k best-rated businesses with their address and categories, sorted by id."""
     output = Output(spark, output_path, [review_path, business_path])
     businesses = read_records(spark, business_path, BUSINESS, on_malformed)
-    top = _held(top_rated(read_records(spark, review_path, REVIEW, on_malformed), k))
+    top = _held(top_rated(read_records(spark, review_path, REVIEW, on_malformed), k), k)
     # With nothing to join them to, Spark would not read the businesses at all.
     if on_malformed == "fail" and top.isEmpty():
         validate(businesses)
-    report = _held(detail_lines(top, businesses))
+    report = _held(detail_lines(top, businesses, k), k)
     output.write_lines(report)
     return report
 
@@ -103,18 +105,50 @@ def location_reviewers_job(
     place: str = defaults.REVIEWER_PLACE,
     on_malformed: OnMalformed = "fail",
 ) -> DataFrame:
-    """Write the user and rating of every review of a business in a place, in no particular order."""
+    """Write the user and rating of every review of a business in a place, in no particular order.
+
+    The reviews are parsed once. Returns the very rows that were written, as both fields of a line may hold tabs.
+    """
     output = Output(spark, output_path, [review_path, business_path])
     reviews = read_records(spark, review_path, REVIEW, on_malformed)
-    report = reviewer_lines(reviews, read_records(spark, business_path, BUSINESS, on_malformed), place)
-    # Reviews are checked as they are written, which is too late for earlier output, and which
-    # never happens if the place has no business.
-    if on_malformed == "fail" and (output.earlier_files or report.isEmpty()):
+    local = reviews_in_place(reviews, read_records(spark, business_path, BUSINESS, on_malformed), place)
+    lines = local.select("user_id", "stars", _reviewer_line().alias("line"))
+    report, size = materialize_measured(lines, n=F.count("*"))
+    # If the place has no business, Spark does not read the reviews at all.
+    if on_malformed == "fail" and not size["n"]:
         validate(reviews)
     output.write_lines(report)
     return report
 
 
+def _all_lines(
+    reviews: DataFrame, businesses: DataFrame, category_place: str, reviewer_place: str, k: int
+) -> dict[str, DataFrame]:
+    """The lines of each report. Both inputs are read and checked here, once each.
+
+    The pass over the reviews adds up their ratings by business, but leaves each review of the place a row of its own.
+    """
+    businesses = materialize(businesses)
+    local = Lookup.of(business_ids_in(businesses, reviewer_place).withColumn("is_local", F.lit(True)))
+    # Numbered as they are read, which a task that is run again does alike.
+    numbered = reviews.drop("review_id").withColumn("number", F.monotonically_increasing_id())
+    own_row = F.struct("number", _reviewer_line().alias("line"))
+    totals = materialize(
+        local.join_to(numbered, ["business_id"], "left", costly=True)
+        .withColumn("review", F.when(F.col("is_local"), own_row))
+        .groupBy("business_id", "review")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("total"))
+    )
+    means = totals.groupBy("business_id").agg((F.sum("total") / F.sum("n")).alias("avg_rating"))
+    top = _held(top_k(means, best_first(), k), k)
+    return {
+        "unique_categories": category_lines(businesses, category_place),
+        "top_rated": top_lines(top),
+        "top_rated_details": detail_lines(top, businesses, k),
+        "location_reviewers": totals.where(F.col("review").isNotNull()).select("review.line"),
+    }
+
+
 def _run_marker(spark: SparkSession, inputs: list[str], parameters: tuple) -> str:
     """A file name that stands for these input files, as they are now, and these parameters."""
     summary = [F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))]
@@ -143,21 +177,11 @@ def all_reports_job(
     outputs = {name: Output(spark, f"{output_root}/{name}", inputs) for name in REPORTS}
     marker = _run_marker(spark, inputs, (category_place, reviewer_place, k, on_malformed))
     unfinished = [name for name, output in outputs.items() if marker not in output.earlier_files]
-
-    reviews = read_records(spark, review_path, REVIEW, on_malformed)
-    businesses = read_records(spark, business_path, BUSINESS, on_malformed)
-    top = cache(lambda: _held(top_rated(reviews, k)))
-    contents: dict[str, Callable[[], DataFrame]] = {
-        "unique_categories": lambda: category_lines(businesses, category_place),
-        "top_rated": lambda: top_lines(top()),
-        "top_rated_details": lambda: detail_lines(top(), businesses),
-        "location_reviewers": lambda: reviewer_lines(reviews, businesses, reviewer_place),
-    }
-    if unfinished and on_malformed == "fail":
-        validate(businesses)
-        # Ranking reads every review line, so it serves as their check.
-        top()
-    for name in unfinished:
-        outputs[name].write_lines(contents[name]())
-        FileSystem(spark).create_marker(f"{outputs[name].path}/{marker}")
+    if unfinished:
+        reviews = read_records(spark, review_path, REVIEW, on_malformed)
+        businesses = read_records(spark, business_path, BUSINESS, on_malformed)
+        lines = _all_lines(reviews, businesses, category_place, reviewer_place, k)
+        for name in unfinished:
+            outputs[name].write_lines(lines[name])
+            FileSystem(spark).create_marker(f"{outputs[name].path}/{marker}")
     return {name: output.read_lines() for name, output in outputs.items()}

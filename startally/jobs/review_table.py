@@ -7,55 +7,57 @@ from startally import schemas
 from startally.functions.ratings import lacks_number
 from startally.functions.text import is_filled
 from startally.operators.ranking import greatest_per_key
-from startally.operators.upserts import merge_into
 from startally.sources.delimited import REVIEW, classify_lines, read_delivery
 from startally.sources.sinks import check_apart
 from startally.sources.tables import load_table, table_path
 from startally.store import Store, Table
 
-REVIEWS = Table("reviews", f"{schemas.REVIEWS}, outcome string")
-QUARANTINE = Table("quarantine", f"{schemas.REVIEWS}, {schemas.DELIVERED_LINES}, reason string")
-
 _COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    """One row per review id: a later delivery wins, then a later file, and then the greatest values."""
+    precedence = ["delivery", "file_id", "stars", "business_id", "user_id"]
+    return greatest_per_key(candidates, ["review_id"], precedence, F.min("first_delivery").alias("first_delivery"))
+
+
+# Deliveries are numbered as the store's updates are, so the stored reviews are delivery 0.
+REVIEWS = Table(
+    "reviews", f"{schemas.REVIEWS}, file_id bigint, delivery int, first_delivery int", ("review_id",), _winners
+)
+QUARANTINE = Table("quarantine", f"{schemas.REVIEWS}, {schemas.DELIVERED_LINES}, reason string")
+
+
 def _unusable_reason() -> Column:
     return F.when(~is_filled("review_id"), "no_review_id").when(lacks_number("stars"), "bad_rating")
 
 
+def _commit(store: Store, checked: DataFrame) -> None:
+    usable, number = F.col("reason").isNull(), F.lit(store.n_updates)
+    candidates = checked.where(usable).withColumns({"delivery": number, "first_delivery": number})
+    store.commit({REVIEWS: candidates, QUARANTINE: checked.where(~usable)})
+
+
 def create(store: Store, stored: DataFrame) -> None:
     """Start the table from the stored reviews, unless it exists. Rows without id or rating are set aside."""
-    if store.n_updates:
-        return
-    checked = stored.withColumn("reason", _unusable_reason())
-    usable = F.col("reason").isNull()
-    store.commit({REVIEWS: checked.where(usable).select(*_COLUMNS), QUARANTINE: checked.where(~usable)})
+    if not store.n_updates:
+        _commit(store, stored.withColumns({"file_id": F.lit(None).cast("long"), "reason": _unusable_reason()}))
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    """One row per review id, with its ``outcome``: inserted, kept or replaced.
+def merge_delivery(store: Store, lines: DataFrame) -> None:
+    """Merge raw lines with their ``file_id`` into the table, and quarantine those that cannot be used.
 
-    A delivered row beats a current one, a later file an earlier one, and then the greatest values win.
+    Only the delivered reviews are written; the rest of the table is not even read.
     """
-    rows = candidates.fillna({"delivered": False})
-    precedence = ["delivered", "file_id", "stars", "business_id", "user_id"]
-    winners = greatest_per_key(rows, ["review_id"], precedence, F.min("delivered").alias("is_new"))
-    outcome = F.when(F.col("is_new"), "inserted").when(F.col("delivered"), "replaced").otherwise("kept")
-    return winners.select(*_COLUMNS, outcome.alias("outcome"))
+    checked = classify_lines(lines, REVIEW).withColumn("reason", F.coalesce("reason", _unusable_reason()))
+    _commit(store, checked.select(*_COLUMNS, "file_id", "line", "reason"))
 
 
-def merge_delivery(store: Store, lines: DataFrame) -> None:
-    """Merge raw lines with their ``file_id`` into the table, and quarantine those that cannot be used."""
-    checked = classify_lines(lines, REVIEW).withColumn("reason", F.coalesce("reason", _unusable_reason()))
-    usable = F.col("reason").isNull()
-    current = store.read(REVIEWS).withColumn("outcome", F.lit("kept"))
-    delivered = checked.where(usable).withColumn("delivered", F.lit(True))
-    if store.n_updates > 1:
-        merged = merge_into(current, delivered, ["review_id"], _winners)
-    else:
-        # The stored reviews may repeat an id, so the first merge has to look at all of them.
-        merged = _winners(current.unionByName(delivered, allowMissingColumns=True))
-    store.commit({REVIEWS: merged, QUARANTINE: checked.where(~usable).select(*_COLUMNS, "file_id", "line", "reason")})
+def read_reviews(store: Store) -> DataFrame:
+    """One row per review, with the ``outcome`` of the last delivery for it: inserted, replaced or kept."""
+    last = max(store.n_updates - 1, 1)
+    outcome = F.when(F.col("first_delivery") == last, "inserted").when(F.col("delivery") == last, "replaced")
+    return store.read(REVIEWS).select(*_COLUMNS, outcome.otherwise("kept").alias("outcome"))
 
 
 def upsert_reviews_job(spark: SparkSession, data_dir: str, review_path: str, store_path: str) -> DataFrame:
@@ -64,4 +66,4 @@ def upsert_reviews_job(spark: SparkSession, data_dir: str, review_path: str, sto
     store = Store(spark, store_path)
     create(store, load_table(spark, data_dir, "reviews"))
     merge_delivery(store, read_delivery(spark, review_path))
-    return store.read(REVIEWS)
+    return read_reviews(store)

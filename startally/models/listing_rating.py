@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,8 @@ from startally.sources.scratch import materialize
 
 FOLDS = 5
 
-# The model knows this many of the most common terms, which lets one pass over the data solve it exactly.
-VOCABULARY = 1_000
-MIN_LISTINGS_PER_TERM = 3
+# Every term counts, however rare: terms are hashed into this many features, and the ridge tames the rare ones.
+N_FEATURES = 1 << 17
 
 # A term's effect is pulled towards 0 as if this many well-reviewed businesses had shown none.
 RIDGE = 15
@@ -38,20 +37,24 @@ def _terms() -> Column:
     return F.concat(words, F.transform(categories, lambda category: F.concat(F.lit("category:"), category)))
 
 
-def _predict_fold(examples: DataFrame, n_terms: int, fold: int) -> DataFrame:
+def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     """Predict the listings of one fold from the rated listings of the others."""
     training = examples.where((F.col("fold") != fold) & F.col("label").isNotNull())
     held_out = examples.where(F.col("fold") == fold)
     total_weight, mean, spread = training.agg(F.sum("weight"), F.avg("label"), F.stddev_pop("label")).first()
-    if not n_terms or (spread or 0) < _MIN_SPREAD:
+    if (spread or 0) < _MIN_SPREAD:
         return held_out.withColumn("prediction", F.lit(mean or MIDDLE_STARS))
     # MLlib averages the loss over the weights and divides the penalty by the spread of the labels.
     penalty = RIDGE * spread / total_weight
-    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, solver="normal")
+    regression = LinearRegression(
+        weightCol="weight", regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-4
+    )
     return regression.fit(training).transform(held_out)
 
 
-def expected_listing_ratings(businesses: DataFrame, reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
+def expected_listing_ratings(
+    businesses: DataFrame, reviews: DataFrame, folds: int = FOLDS, n_features: int = N_FEATURES
+) -> DataFrame:
     """An ``expected_rating`` from 1 to 5 for every listed business, by ridge regression on its terms.
 
     Businesses are dealt into folds by id, and each fold is predicted by a model of the others, so no
@@ -69,12 +72,9 @@ def expected_listing_ratings(businesses: DataFrame, reviews: DataFrame, folds: i
             F.pmod(F.xxhash64("business_id"), folds).alias("fold"),
         )
     )
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY, minDF=MIN_LISTINGS_PER_TERM, binary=True
-    ).fit(labelled)
-
-    predict_fold = partial(_predict_fold, vectorizer.transform(labelled), len(vectorizer.vocabulary))
-    predict = inheritable_thread_target(labelled.sparkSession)(predict_fold)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
+    examples = hashing.transform(labelled)
+    predict = inheritable_thread_target(labelled.sparkSession)(partial(_predict_fold, examples))
     with ThreadPoolExecutor(folds) as pool:
         predictions = reduce(DataFrame.unionByName, pool.map(predict, range(folds)))
     return predictions.select("business_id", clip_to_scale(F.col("prediction")).alias("expected_rating"))

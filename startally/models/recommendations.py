@@ -1,47 +1,72 @@
-"""Recommend the businesses that each user is likely to review next.
+"""Recommend the businesses that each user is likely to review next: those most popular in their community.
 
-Businesses go by their ``position`` in the order of popularity until the very end. Numbers are cheaper to
-count and sort than ids, and ties then fall to the more popular business.
+Every step is linear in the number of links; businesses are never paired up. They go by their ``position`` in the
+order of popularity until the very end. Numbers are cheaper than ids, and ties then fall to the more popular business.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startally import defaults
+from startally.operators.bipartite import BipartiteGraph
 from startally.operators.gaps import first_free_positions
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.pairs import best_partners
-from startally.operators.ranking import top_k_per_group
 from startally.operators.scans import with_position
-from startally.operators.skew import gather_by
 from startally.plans.reviews import links
-from startally.sources.scratch import materialize
+from startally.sources.scratch import materialize, materialize_measured
 
-NEIGHBORS = 20
+ITERATIONS = 4
 
-# Added to a business's number of users, so that a few shared users are weak evidence.
-SHRINKAGE = 10
+# A community attracts a node by their links beyond this many times what chance would give. Higher is finer.
+RESOLUTION = 3.0
 
 
-def _from_neighbors(linked: DataFrame, popularity: DataFrame, k: int, n_neighbors: int) -> DataFrame:
-    """Up to k unreviewed businesses per user, by how often users of their businesses also go there."""
-    weight = F.col("n_shared") / (F.col("n_users") + SHRINKAGE)
-    neighbors = (
-        best_partners(linked, n_neighbors)
-        .withColumnRenamed("item", "position")
-        .join(popularity, "position")
-        .groupBy("position")
-        .agg(F.collect_list(F.struct(F.col("partner").alias("position"), weight.alias("weight"))).alias("votes"))
+def _choose_communities(
+    graph: BipartiteGraph, known: DataFrame, choosing: str, resolution_per_link: float
+) -> DataFrame:
+    """Give each node of one side the ``community`` that attracts it most, given those of the other side.
+
+    Both tables hold (node, ``community``, ``degree``). Without the allowance for chance, one business that
+    everybody reviews would pull all into its community.
+    """
+    volumes = known.groupBy("community").agg(F.sum("degree").alias("volume"))
+    labelled = known.drop("degree").join(volumes, "community")
+    tallies = (
+        graph.edges_of(known.columns[0], labelled)
+        .groupBy(choosing, F.col(f"{choosing}_degree").alias("degree"), "community", "volume")
+        .count()
     )
-    ballots = gather_by(lookup_join(linked, neighbors, ["position"], "left"), ["user_id"])
-    veto = F.struct("position", F.lit(float("-inf")).alias("weight"))
-    scores = (
-        ballots.select("user_id", F.inline(F.array_append(F.coalesce("votes", F.array()), veto)))
-        .groupBy("user_id", "position")
-        .agg(F.sum("weight").cast("float").alias("score"))
-        .where(F.col("score") > 0)
+    attraction = F.rint(F.col("count") - resolution_per_link * F.col("degree") * F.col("volume"))
+    choice = F.min(F.struct(-attraction, "community"))["community"]
+    return materialize(tallies.groupBy(choosing, "degree").agg(choice.alias("community")))
+
+
+def _with_user_community(linked: DataFrame, businesses: DataFrame, n_links: int, iterations: int) -> DataFrame:
+    """The links, each with its user's ``community``, found by passing labels between the two sides."""
+    resolution_per_link = RESOLUTION / max(n_links, 1)
+    with BipartiteGraph(linked, "user_id", "position") as graph:
+        alone = businesses.select(
+            "position", F.col("position").alias("community"), F.col("position_degree").alias("degree")
+        )
+        users = _choose_communities(graph, alone, "user_id", resolution_per_link)
+        for _ in range(iterations - 1):
+            chosen = _choose_communities(graph, users, "position", resolution_per_link)
+            users = _choose_communities(graph, chosen, "user_id", resolution_per_link)
+        return materialize(graph.edges_of("user_id", users).select("user_id", "position", "community", "degree"))
+
+
+def _from_community(linked: DataFrame, k: int) -> DataFrame:
+    """Up to k unreviewed businesses per user, by how many users of their community have reviewed them."""
+    audiences = linked.groupBy("community", "position").count()
+    charts = Lookup.of(with_position(audiences, ["community"], [F.desc("count"), "position"], "place").drop("count"))
+    taken = (
+        charts.join_to(linked, ["community", "position"])
+        .where(F.col("place") <= F.col("degree") + k)
+        .select("user_id", "community", F.col("place").alias("position"))
     )
-    return top_k_per_group(scores, ["user_id"], [F.desc("score"), "position"], k).drop("score")
+    keys = ["user_id", "community"]
+    free = first_free_positions(linked.select(*keys).distinct(), taken, keys, k).withColumnRenamed("position", "place")
+    return charts.join_to(free, ["community", "place"], costly=True).select("user_id", "position", "rank")
 
 
 def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, k: int) -> DataFrame:
@@ -58,18 +83,21 @@ def _fill_by_popularity(chosen: DataFrame, linked: DataFrame, k: int) -> DataFra
     return free.where(rank <= k).select("user_id", "position", rank.alias("rank"))
 
 
-def recommend_businesses(reviews: DataFrame, k: int = defaults.TOP_K, n_neighbors: int = NEIGHBORS) -> DataFrame:
+def recommend_businesses(reviews: DataFrame, k: int = defaults.TOP_K, iterations: int = ITERATIONS) -> DataFrame:
     """For every user, k businesses that they have not reviewed, likeliest first.
 
-    This is item-based nearest-neighbor filtering: each business that a user reviewed vetoes itself and
-    votes for the ``n_neighbors`` businesses that share most users with it. Whatever the votes leave open
-    is filled by popularity, so a list is short only if the user has reviewed nearly everything.
+    Users and businesses are grouped into communities that review each other far more than by chance, and a user
+    is offered what most of their community has reviewed. Whatever that leaves open is filled by overall popularity,
+    so a list is short only if the user has reviewed nearly everything.
     """
-    by_id = materialize(links(reviews))
-    audiences = by_id.groupBy("business_id").agg(F.count("*").alias("n_users"))
-    popularity = Lookup.of(with_position(audiences, [], [F.desc("n_users"), "business_id"], "position"))
-    linked = materialize(popularity.join_to(by_id, ["business_id"]).select("user_id", "position"))
+    by_id, size = materialize_measured(links(reviews), n_links=F.count("*"))
+    audiences = by_id.groupBy("business_id").agg(F.count("*").alias("position_degree"))
+    popularity = Lookup.of(with_position(audiences, [], [F.desc("position_degree"), "business_id"], "position"))
+    activity = by_id.groupBy("user_id").agg(F.count("*").alias("user_id_degree"))
+    numbered = popularity.join_to(by_id, ["business_id"]).drop("business_id")
+    edges = lookup_join(numbered, activity, ["user_id"], costly=True)
+    linked = _with_user_community(edges, popularity.table, size["n_links"], iterations)
 
-    chosen = materialize(_from_neighbors(linked, popularity.table, k, n_neighbors))
-    lists = chosen.unionByName(_fill_by_popularity(chosen, linked, k))
+    chosen = materialize(_from_community(linked, k))
+    lists = chosen.unionByName(_fill_by_popularity(chosen, linked.select("user_id", "position"), k))
     return popularity.join_to(lists, ["position"], costly=True).select("user_id", "rank", "business_id")

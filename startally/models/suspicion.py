@@ -1,6 +1,6 @@
 """Score how likely each review is to be planted, and rate businesses with such reviews discounted.
 
-Nobody labels fake reviews, so the score is not a calibrated probability. It combines five signals, each
+The score needs no labels, and is not a calibrated probability. It combines five signals, each
 from 0 to 1, which are returned beside it so that a moderator can see why a review was flagged.
 """
 
@@ -14,10 +14,15 @@ from startally.functions.ratings import HIGHEST_STARS, LOWEST_STARS, MIDDLE_STAR
 from startally.functions.text import is_filled
 from startally.functions.times import period_number
 from startally.operators.joins import lookup_join
+from startally.operators.ranking import greatest_per_key
+from startally.operators.tagging import TAG, union_tagged
 from startally.plans.estimates import lookalike_reviewers
-from startally.plans.reviews import is_counted, merge_versions, usable_versions
+from startally.plans.reviews import is_counted
 from startally.sources.scratch import materialize_measured
 
+STORED = "stored"
+DELIVERED = "feed"
+
 # How much each signal, at full strength and by itself, raises the score of an extreme rating.
 SIGNAL_WEIGHTS = {
     "ring": 0.85,  # other accounts reviewed nearly the same businesses as the author
@@ -41,11 +46,20 @@ def _saturating(amount: Column, half: float) -> Column:
     return positive / (positive + half)
 
 
-def _current_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per review id. Stored reviews have no time, so any version from the feed replaces them."""
-    stored = reviews.where(is_filled("review_id") & is_counted())
-    current = merge_versions(usable_versions(feed).unionByName(stored, allowMissingColumns=True))
-    return current.select(
+def _scored_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every counted stored row, and the latest version of every review in the feed.
+
+    Deliveries are versions of one review if they agree in its id, user and business. Without an id, only those that
+    agree in everything are, as one review sent again.
+    """
+    unnamed = F.when(~is_filled("review_id"), F.struct("stars", "reviewed_at"))
+    delivered = greatest_per_key(
+        feed.where(is_counted()).withColumn("unnamed", unnamed),
+        ["review_id", "user_id", "business_id", "unnamed"],
+        ["reviewed_at", "delivery_id", "stars"],
+    )
+    return union_tagged({STORED: reviews.where(is_counted()), DELIVERED: delivered}).select(
+        TAG,
         "review_id",
         F.nullif("user_id", F.lit("")).alias("user_id"),
         "business_id",
@@ -80,12 +94,12 @@ def _burst_days(current: DataFrame, n_days: int) -> DataFrame:
 
 
 def fake_review_scores(reviews: DataFrame, feed: DataFrame) -> DataFrame:
-    """Give the current version of every rated review a ``fake_score`` from 0 to 1, with its signals.
+    """Give every rated review, stored or from the feed, a ``fake_score`` from 0 to 1, with its signals.
 
     The signals add up like independent chances. A review is planted to move a rating, so the score is
     halved for three stars and counts in full for one or five.
     """
-    current, feed_span = materialize_measured(_current_reviews(reviews, feed), n_days=F.approx_count_distinct("day"))
+    current, feed_span = materialize_measured(_scored_reviews(reviews, feed), n_days=F.approx_count_distinct("day"))
     totals = current.groupBy("business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
     signals = current
@@ -105,16 +119,20 @@ def fake_review_scores(reviews: DataFrame, feed: DataFrame) -> DataFrame:
         signals.withColumn("outlier", outlier)
         .fillna(0.0, list(SIGNAL_WEIGHTS))
         .withColumn("fake_score", motive * (1 - innocence))
-        .select("review_id", "user_id", "business_id", "stars", "reviewed_at", *SIGNAL_WEIGHTS, "fake_score")
+        .select(TAG, "review_id", "user_id", "business_id", "stars", "reviewed_at", *SIGNAL_WEIGHTS, "fake_score")
     )
 
 
 def discounted_ratings(scores: DataFrame) -> DataFrame:
-    """Each business's plain mean beside the mean in which a review weighs 1 less its ``fake_score``."""
+    """Each business's mean in which a review weighs 1 less its ``fake_score``.
+
+    Beside it stand the plain means of the same reviews, and of the stored ones, by which the rankings go.
+    """
     trust = 1 - F.col("fake_score")
     return scores.groupBy("business_id").agg(
         F.count("*").alias("n_reviews"),
         F.count_if(F.col("fake_score") >= 0.5).alias("n_suspect"),
+        F.avg(F.when(F.col(TAG) == STORED, F.col("stars"))).alias("stored_rating"),
         F.avg("stars").alias("avg_rating"),
         (F.sum(trust * F.col("stars")) / F.sum(trust)).alias("discounted_rating"),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startally.operators.bloom import possible_matches
 from startally.operators.skew import SALT, hot_keys, salt_facts, salt_lookup
 from startally.session import broadcast_limit
 from startally.sources.scratch import materialize, materialize_measured
@@ -56,21 +55,22 @@ class Lookup:
         how: str = "inner",
         costly: bool = False,
         skewed_like: DataFrame | None = None,
+        unique: bool = False,
     ) -> DataFrame:
         """Join the facts with this table; ``how`` is inner, left, left_semi or left_anti.
 
         A small table is broadcast and the facts stay where they are. Otherwise both sides are
-        shuffled, with the hot keys of the facts salted; a semi join first drops most facts that cannot match.
+        shuffled, with the hot keys of the facts salted.
 
-        Finding hot keys takes a pass of its own, before which ``costly`` facts are materialized. A stream
-        cannot be counted and names rows that it is ``skewed_like`` instead.
+        Finding hot keys takes a pass of its own, before which ``costly`` facts are materialized. Facts whose keys
+        are ``unique`` need none. A stream cannot be counted and names rows that it is ``skewed_like`` instead.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.table), list(keys), how)
-        if how == "left_semi":
-            facts = possible_matches(facts, self.table, keys, self.n_rows)
+        if unique:
+            return facts.join(self.table, list(keys), how)
         facts = materialize(facts) if costly else facts
         hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
         if hot is None:

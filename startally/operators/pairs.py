@@ -4,11 +4,11 @@ The counts are a sparse matrix product. It is computed in tiles of bounded size,
 whole group or all of a group's pairs, and the very largest groups are not multiplied out at all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.ranking import top_k, top_k_per_group
+from startally.operators.ranking import top_k
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 
@@ -18,7 +18,8 @@ TILE_SIDE = 1_000
 MAX_GIANTS = 63
 
 
-def _groups_larger_than(members: DataFrame, size: int) -> Lookup:
+def groups_larger_than(members: DataFrame, size: int) -> Lookup:
+    """Each ``group`` that has more members than that, with its ``size``."""
     return Lookup.of(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > size))
 
 
@@ -48,9 +49,10 @@ def _tile_products(members: DataFrame, long_groups: Lookup, tile_side: int) -> D
     if long_groups.n_rows:
         split = chunks.where(F.col("chunk").isNotNull())
         across_chunks = (
-            split.join(split.toDF("group", "other_chunk", "other_items"), "group")
-            .where(F.col("chunk") < F.col("other_chunk"))
-            .repartition(n_tasks, "group", "chunk", "other_chunk")
+            split.where(F.col("chunk") > 0)
+            .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)))
+            .repartition(n_tasks, "group", "other_chunk")
+            .join(split.toDF("group", "other_chunk", "other_items"), ["group", "other_chunk"])
             .select(F.explode("items").alias("item"), "other_items")
             .select("item", F.explode("other_items").alias("other"))
             .select(F.least("item", "other"), F.greatest("item", "other"), F.lit(1))
@@ -69,7 +71,7 @@ def pair_counts(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame
     The input is read twice; materialize it if it is costly.
     """
     members = memberships.toDF("group", "item")
-    return _added_up(_tile_products(members, _groups_larger_than(members, tile_side), tile_side))
+    return _added_up(_tile_products(members, groups_larger_than(members, tile_side), tile_side))
 
 
 def bucket_mates(buckets: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def bucket_mates(buckets: DataFrame) -> DataFrame:
     In a similarity search nearly every bucket holds one item, so those are dropped before any is gathered.
     """
     members = buckets.toDF("group", "item")
-    accompanied = _groups_larger_than(members, 1).join_to(members, ["group"], "left_semi")
+    accompanied = groups_larger_than(members, 1).join_to(members, ["group"], "left_semi")
     return pair_counts(materialize(accompanied)).drop("n_shared")
 
 
@@ -91,76 +93,54 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), "*").drop("first", "second")
 
 
-def _pairs_within_giants(masks: DataFrame, best_per_item: int | None) -> DataFrame:
-    """The pairs that share two or more giant groups, or those of them that can be an item's best.
+def giant_masks(members: DataFrame, long_groups: Lookup) -> tuple[DataFrame, Lookup]:
+    """Take the largest of the long groups out of the members, and give each of their items a ``mask`` instead.
 
-    Items with the same mask are interchangeable, so masks are matched and not items. Of equally good
-    partners the smallest win, which makes the k + 1 best of a mask enough for each of its items: one
-    of them may be the item itself.
+    A mask has one bit for each such group that holds the item; the larger the group, the higher the bit.
     """
+    largest_first = [F.desc("size"), "group"]
+    place = MAX_GIANTS - F.row_number().over(Window.orderBy(*largest_first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    giants = F.broadcast(top_k(long_groups.table, largest_first, MAX_GIANTS).select("group", bit.alias("bit")))
+    masks = Lookup.of(members.join(giants, "group").groupBy("item").agg(F.bit_or("bit").alias("mask")))
+    return members.join(giants, "group", "left_anti"), masks
+
+
+def mask_bits(mask: str) -> Column:
+    """The bits that are set in a mask, lowest first."""
+    return F.filter(F.lit([1 << bit for bit in range(MAX_GIANTS)]), lambda bit: bit.bitwiseAND(F.col(mask)) != 0)
+
+
+def _pairs_within_giants(masks: DataFrame) -> DataFrame:
+    """The pairs that share two or more giant groups. Items with the same mask are matched once for all."""
     items = masks.where(F.bit_count("mask") >= 2)
-    bits = F.filter(F.lit([1 << bit for bit in range(MAX_GIANTS)]), lambda bit: bit.bitwiseAND(F.col("mask")) != 0)
-    by_bit = materialize(items.select("mask").distinct().withColumn("bit", F.explode(bits)))
+    by_bit = materialize(items.select("mask").distinct().withColumn("bit", F.explode(mask_bits("mask"))))
     common = F.col("mask").bitwiseAND(F.col("partner_mask"))
     is_lowest_common_bit = common.bitwiseAND(-common) == F.col("bit")
-    matched = (
-        lookup_join(
-            by_bit.repartition(shuffle_partitions(masks.sparkSession), "mask"),
-            by_bit.toDF("partner_mask", "bit"),
-            ["bit"],
-        )
-        .where(is_lowest_common_bit & (F.bit_count(common) >= 2))
-        .select("mask", "partner_mask", F.bit_count(common).alias("n_shared"))
+    spread = by_bit.repartition(shuffle_partitions(masks.sparkSession), "mask")
+    matched = lookup_join(spread, by_bit.toDF("partner_mask", "bit"), ["bit"]).where(
+        is_lowest_common_bit & (F.bit_count(common) >= 2)
     )
+    partners = lookup_join(matched, items.toDF("second", "partner_mask"), ["partner_mask"], costly=True)
+    pairs = lookup_join(items.toDF("first", "mask"), partners.select("mask", "second"), ["mask"])
+    return pairs.where(F.col("first") < F.col("second")).select("first", "second")
 
-    def best(rows: DataFrame, key: str, order: list) -> DataFrame:
-        return rows if best_per_item is None else top_k_per_group(rows, [key], order, best_per_item + 1).drop("rank")
-
-    contenders = best(items.toDF("partner", "partner_mask"), "partner_mask", ["partner"])
-    partners = lookup_join(matched, contenders, ["partner_mask"], costly=True)
-    partners = best(partners, "mask", [F.desc("n_shared"), "partner"])
-    return (
-        lookup_join(items, partners.select("mask", "partner"), ["mask"])
-        .where(F.col("item") != F.col("partner"))
-        .select(F.least("item", "partner").alias("first"), F.greatest("item", "partner").alias("second"))
-    )
 
+def repeated_pairs(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """The rows of ``pair_counts`` with at least two shared groups.
 
-def _repeated_pairs(memberships: DataFrame, best_per_item: int | None, tile_side: int) -> DataFrame:
+    One giant group cannot make such a pair by itself, so its pairs are never listed.
+    """
     members = memberships.toDF("group", "item")
-    long_groups = _groups_larger_than(members, tile_side)
+    long_groups = groups_larger_than(members, tile_side)
     if not long_groups.n_rows:
         return _added_up(_tile_products(members, long_groups, tile_side)).where(F.col("n_shared") >= 2)
 
-    # Membership in the giant groups becomes a bit mask per item, and their share of a count a bit count.
-    largest_first = [F.desc("size"), "group"]
-    position = F.row_number().over(Window.orderBy(*largest_first)) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
-    giants = F.broadcast(top_k(long_groups.table, largest_first, MAX_GIANTS).select("group", bit.alias("bit")))
-    masks = Lookup.of(members.join(giants, "group").groupBy("item").agg(F.bit_or("bit").alias("mask")))
-
-    products = _tile_products(members.join(giants, "group", "left_anti"), long_groups, tile_side)
-    only_in_giants = _pairs_within_giants(masks.table, best_per_item).withColumn("copies", F.lit(0))
-    candidates = _added_up(products.union(only_in_giants))
+    ordinary, masks = giant_masks(members, long_groups)
+    only_in_giants = _pairs_within_giants(masks.table).withColumn("copies", F.lit(0))
+    candidates = _added_up(_tile_products(ordinary, long_groups, tile_side).union(only_in_giants))
     for side in ("first", "second"):
         candidates = masks.renamed(side, f"{side}_mask").join_to(candidates, [side], "left", costly=True)
     in_giants = F.coalesce(F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask"))), F.lit(0))
     counted = candidates.select("first", "second", (F.col("n_shared") + in_giants).alias("n_shared"))
     return counted.where(F.col("n_shared") >= 2)
-
-
-def repeated_pairs(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """The rows of ``pair_counts`` with at least two shared groups.
-
-    One giant group cannot make such a pair by itself, so its pairs are never listed.
-    """
-    return _repeated_pairs(memberships, None, tile_side)
-
-
-def best_partners(memberships: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
-    """For each ``item``, the k ``partner`` items it shares most groups with, if two or more.
-
-    Ties go to the smaller partner. Counts are exact, however large a group is.
-    """
-    pairs = both_directions(_repeated_pairs(memberships, k, tile_side))
-    return top_k_per_group(pairs, ["item"], [F.desc("n_shared"), "partner"], k)

@@ -5,22 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An overall top list passes through one task and may be broadcast, so its length has a bound.
-MAX_TOP_K = 10_000
+from startally.operators.scans import Order, with_position
 
-Order = Sequence[Column | str]
+# An overall top list of up to this length may pass through one task and be broadcast. A longer one never does.
+SHORT_LIST = 10_000
+
+
+def _check_length(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first k rows in a total order. Each task keeps only k rows; nothing is fully sorted."""
-    if not 1 <= k <= MAX_TOP_K:
-        raise ValueError(f"k must be from 1 to {MAX_TOP_K}, not {k}")
-    return rows.orderBy(*order).limit(k)
+    """The first k rows in a total order. For a short list, each task keeps only k rows and nothing is fully sorted."""
+    _check_length(k)
+    return rows.orderBy(*order).limit(k) if k <= SHORT_LIST else ranked_top_k(rows, order, k).drop("rank")
 
 
 def ranked_top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first k rows in a total order, with their ``rank`` from 1."""
-    return top_k(rows, order, k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    if k <= SHORT_LIST:
+        return top_k(rows, order, k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = with_position(rows, [], order, "rank").where(F.col("rank") <= k)
+    return ranked.withColumn("rank", F.col("rank").cast("int")).orderBy(*order)
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -29,8 +36,7 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     Every input partition is cut to k rows per group before groups meet, so a group of any size sends
     few rows to its task. Spark does that by itself up to a configured k; beyond it, it is done here.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    _check_length(k)
 
     def first_rows(candidates: DataFrame, *group: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -12,10 +12,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from startally.operators.ranking import Order
 from startally.sources.scratch import materialize_measured
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,21 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def min_of(value: Column) -> Fold:
+    """The least value that is not null; null over no rows."""
+    return Fold(value, F.min, F.least)
+
+
+def mean_parts(n: Column, total: Column, low: Column, high: Column) -> dict[str, Fold]:
+    """What ``mean_from_parts`` needs, for rows that each stand for ``n`` values from ``low`` to ``high``."""
+    return {"_n": sum_of(n), "_total": sum_of(total), "_low": min_of(low), "_high": max_of(high)}
+
+
+def mean_from_parts() -> Column:
+    """The mean of scanned ``mean_parts``; null over no rows. That of equal values is exactly their value."""
+    return F.least(F.greatest(F.try_divide("_total", "_n"), "_low"), "_high")
+
+
 def _earlier(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -75,31 +92,48 @@ class SortedGroups:
         """Group the same slices by the first column of the order as well, which ``key`` must name."""
         return replace(self, keys=[*self.keys, key], order=self.order[1:])
 
-    def scan(self, before: Mapping[str, Fold], overall: Mapping[str, Fold] | None = None) -> "SortedGroups":
-        """Add aggregates over the rows ``before`` each row in its group, and over the group ``overall``."""
-        folds = {**before, **(overall or {})}
-
-        def over(group: WindowSpec, order: Order, values: Mapping[str, Column]) -> dict[str, Column]:
-            frames = {name: _earlier(group, order) if name in before else group for name in folds}
-            return {name: fold.aggregate(values[name]).over(frames[name]) for name, fold in folds.items()}
+    def scan(
+        self,
+        before: Mapping[str, Fold] | None = None,
+        overall: Mapping[str, Fold] | None = None,
+        others: Mapping[str, Fold] | None = None,
+    ) -> "SortedGroups":
+        """Add aggregates over the rows ``before`` each row in its group, the group ``overall``, and all ``others``.
+
+        The others are the rows before and the rows after. Taking a row off a total instead would leave its rounding
+        error behind, which a large value makes as large as all the rest.
+        """
+        before, overall, others = before or {}, overall or {}, others or {}
+        folds = {**before, **overall, **others}
+
+        def scanned(rows: DataFrame, group: WindowSpec, order: Order, values: Mapping[str, Column]) -> DataFrame:
+            earlier, later = _earlier(group, order), _earlier(group, [F.desc(_PLACE)])
+            sums = {name: fold.aggregate(values[name]) for name, fold in folds.items()}
+            results = {
+                **{name: sums[name].over(earlier) for name in before},
+                **{name: sums[name].over(group) for name in overall},
+                **{name: others[name].combine(sums[name].over(earlier), sums[name].over(later)) for name in others},
+            }
+            return rows.withColumn(_PLACE, F.row_number().over(group.orderBy(*order))).withColumns(results).drop(_PLACE)
 
         values = {name: fold.value for name, fold in folds.items()}
-        local = self.sliced.withColumns(over(Window.partitionBy(_SLICE, *self.keys), self.order, values))
+        local = scanned(self.sliced, Window.partitionBy(_SLICE, *self.keys), self.order, values)
         if not self.has_several_slices:
             alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in before.items()}
             return replace(self, sliced=local.withColumns(alone))
 
         across_slices = Window.partitionBy(*self.keys)
-        carried = (
+        spanning = (
             self.sliced.groupBy(_SLICE, *self.keys)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
             .withColumn("_n_slices", F.count("*").over(across_slices))
             .where(F.col("_n_slices") > 1)
-            .withColumns(over(across_slices, [_SLICE], {name: F.col(name) for name in folds}))
-            .select(_SLICE, *self.keys, F.struct(*folds).alias("_carried"))
+        )
+        carried = scanned(spanning, across_slices, [_SLICE], {name: F.col(name) for name in folds}).select(
+            _SLICE, *self.keys, F.struct(*folds).alias("_carried")
         )
         completed = {
-            name: (fold.combine if name in before else F.coalesce)(F.col("_carried")[name], F.col(name))
+            name: (F.coalesce if name in overall else fold.combine)(F.col("_carried")[name], F.col(name))
             for name, fold in folds.items()
         }
         joined = local.join(F.broadcast(carried), [_SLICE, *self.keys], "left")
@@ -115,11 +149,12 @@ def with_standing(rows: DataFrame, keys: Sequence[str], score: str, tiebreak: st
     """Place each row within its group by descending score.
 
     Adds its ``position`` from 1, the numbers of rows with a strictly higher and lower score
-    (``n_higher``, ``n_lower``), and the group's ``group_size`` and sum of scores ``group_total``.
+    (``n_higher``, ``n_lower``), the ``group_size`` and the mean score of the other rows, ``others_mean``.
     """
+    value = F.col(score)
     counted = (
         SortedGroups.of(rows, keys, [F.desc(score), tiebreak])
-        .scan(before={"_ahead": row_count()}, overall={"group_size": row_count(), "group_total": sum_of(F.col(score))})
+        .scan({"_ahead": row_count()}, {"group_size": row_count()}, mean_parts(F.lit(1), value, value, value))
         .subgroups(score)
         .scan(before={"_tied_ahead": row_count()}, overall={"_tied": row_count()})
     )
@@ -130,5 +165,5 @@ def with_standing(rows: DataFrame, keys: Sequence[str], score: str, tiebreak: st
         n_higher.alias("n_higher"),
         (F.col("group_size") - n_higher - F.col("_tied")).alias("n_lower"),
         "group_size",
-        "group_total",
+        mean_from_parts().alias("others_mean"),
     )

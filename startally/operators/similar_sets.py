@@ -1,89 +1,99 @@
-"""Pairs of sets with a high Jaccard similarity: found by min-hashing, then measured exactly.
+"""All pairs of sets with a high Jaccard similarity, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
 
-In each band, one hash deals the elements into four bins and a set is signed with the smallest hash in
-each bin (Li, Owen and Zhang, "One Permutation Hashing", 2012). An element falls into one bin only, so
-an element that nearly every set holds cannot make signatures agree by itself.
+Every set is put in order from its rarest element to its most common. Two similar sets must share one of their
+first few, so only those are joined, and an element that nearly every set holds hardly ever brings two together.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from startally.operators.joins import Lookup
-from startally.operators.pairs import bucket_mates
+from startally.operators.joins import Lookup, lookup_join
+from startally.operators.scans import with_position
 from startally.sources.scratch import materialize
 
-MISS_RATE = 0.002
+CHUNK_ELEMENTS = 1_000
+
+# Rounding must never make a filter drop a pair that lies exactly on the threshold.
+_LENIENCE = 1 - 1e-12
 
-_BINS = 4
-_BANDS_PER_ROW = 8
 
-# Sets of a few elements agree on a band about this much less often than large ones.
-_SMALL_SET_DISCOUNT = 0.75
+def _owners(members: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough ``owner`` with its ``size`` and its ``set``, which is the smallest owner of an equal one."""
+    digest = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)))
+    sized = members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"))
+    owners = materialize(sized.where(F.col("size") >= min_size))
+    return lookup_join(owners, owners.groupBy("digest").agg(F.min("owner").alias("set")), ["digest"]).drop("digest")
 
 
-def bands_needed(threshold: float) -> int:
-    """Number of bands with which a pair right at the threshold is missed at about ``MISS_RATE``."""
-    agreement = _SMALL_SET_DISCOUNT * threshold**_BINS
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-agreement))
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """From (``set``, ``size``, ``element``) rows, a row for each rare element by which two sets may be similar.
 
+    ``left`` is how many of a set's elements are no rarer than this one, which bounds what can still be shared.
+    """
+    threshold *= _LENIENCE
+    holders = sets.groupBy("element").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
+    common_first = [F.desc("n_holders"), "element"]
+    ranked = with_position(lookup_join(sets, holders, ["element"]), ["set"], common_first, "left")
+    prefixes = materialize(
+        ranked.where(F.col("left") >= threshold * F.col("size")).select("element", "set", "size", "left")
+    )
+    # Towards sets at least as large as itself, an even shorter prefix is enough.
+    indexed = prefixes.where(F.col("left") >= 2 * threshold / (1 + threshold) * F.col("size"))
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
+    is_larger = F.struct("size", "set") > F.struct(F.col("other_size").alias("size"), F.col("other").alias("set"))
+    return (
+        lookup_join(prefixes, indexed.toDF("element", "other", "other_size", "other_left"), ["element"])
+        .where(is_larger & (F.least("left", "other_left") >= needed))
+        .select("set", "size", "other", "other_size")
+    )
 
-def _bucket(band: int) -> Column:
-    """A band's signature, or null where it rests on too few elements to be selective."""
-    minima = [F.col(f"min_{band}_{slot}") for slot in range(_BINS)]
-    filled = sum(minimum.isNotNull().cast("int") for minimum in minima)
-    return F.when(filled >= F.least(F.col("size") / 2, F.lit(_BINS - 1)), F.xxhash64(*minima))
 
+def _n_chunks() -> Column:
+    return F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / CHUNK_ELEMENTS)))).cast("long")
 
-def _buckets(members: DataFrame, min_size: int, n_bands: int) -> DataFrame:
-    bands = range(_BANDS_PER_ROW)
-    hashed = members.select(
-        "owner",
-        F.xxhash64("element").alias("element"),
-        F.explode(F.lit(list(range(0, n_bands, _BANDS_PER_ROW)))).alias("first_band"),
-    ).withColumns({f"hash_{band}": F.xxhash64(F.col("first_band") + band, "element") for band in bands})
-    minima = (
-        F.min(F.when(F.pmod(f"hash_{band}", _BINS) == slot, F.col(f"hash_{band}"))).alias(f"min_{band}_{slot}")
-        for band in bands
-        for slot in range(_BINS)
+
+def _measured(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Intersect the full sets of each pair: as one array each, or if large, as equal numbers of hashed chunks."""
+    pairs = materialize(candidates.distinct().withColumn("n_chunks", _n_chunks()))
+    wanted = pairs.select(F.explode(F.array("set", "other")).alias("set"), "n_chunks").distinct()
+    chunks = materialize(
+        lookup_join(sets, wanted, ["set"])
+        .groupBy("set", "n_chunks", F.pmod(F.xxhash64("element"), "n_chunks").alias("chunk"))
+        .agg(F.collect_list("element").alias("elements"))
     )
     return (
-        hashed.groupBy("owner", "first_band")
-        .agg(F.count("*").alias("size"), *minima)
-        .where(F.col("size") >= min_size)
-        .select(F.explode(F.array(*map(_bucket, bands))).alias("bucket"), F.struct("owner", "size").alias("set"))
-        .where(F.col("bucket").isNotNull())
+        pairs.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+        .join(chunks, ["set", "n_chunks", "chunk"])
+        .join(chunks.toDF("other", "n_chunks", "chunk", "other_elements"), ["other", "n_chunks", "chunk"])
+        .groupBy("set", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
+        .agg(F.sum(F.size(F.array_intersect("elements", "other_elements"))).alias("n_shared"))
+        .select("set", "other", "n_shared", (F.col("n_shared") / (F.col("sizes") - F.col("n_shared"))).alias("jaccard"))
     )
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """From distinct (owner, element) rows, the owners ``first`` < ``second`` with similar sets.
+    """From distinct (owner, element) rows, all owners ``first`` < ``second`` whose sets reach the threshold.
 
-    ``n_shared`` and ``jaccard`` are exact and every pair reaches the threshold; a few pairs that
-    reach it may be missed. No set is ever gathered into one row.
+    ``n_shared`` and ``jaccard`` are exact. Equal sets are searched once, and no large set is gathered into one row.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     members = materialize(memberships.toDF("owner", "element"))
-    buckets = materialize(_buckets(members, min_size, bands_needed(threshold)))
-    comparable = F.least("first.size", "second.size") / F.greatest("first.size", "second.size") >= threshold
-    candidates = Lookup.of(
-        bucket_mates(buckets)
-        .where(comparable)
+    owners = Lookup.of(_owners(members, min_size).select("set", "owner", "size"))
+    is_first_owner = F.col("owner") == F.col("set")
+    sets = materialize(owners.join_to(members, ["owner"]).where(is_first_owner).drop("owner"))
+
+    with_itself = owners.table.where(~is_first_owner).select("set", F.col("set").alias("other"), "size", F.lit(1.0))
+    similar = _measured(candidate_pairs(sets, threshold), sets).where(F.col("jaccard") >= threshold)
+    pairs = owners.join_to(similar.union(with_itself.distinct()), ["set"], costly=True).drop("size")
+    return (
+        owners.renamed("other", "other_owner", "size")
+        .join_to(pairs, ["other"], costly=True)
+        .where((F.col("set") != F.col("other")) | (F.col("owner") < F.col("other_owner")))
         .select(
-            F.col("first.owner").alias("first"),
-            F.col("second.owner").alias("second"),
-            (F.col("first.size") + F.col("second.size")).alias("sizes"),
+            F.least("owner", "other_owner").alias("first"),
+            F.greatest("owner", "other_owner").alias("second"),
+            "n_shared",
+            "jaccard",
         )
     )
-    of_first = candidates.join_to(members.toDF("first", "element"), ["first"])
-    of_second = candidates.join_to(members.toDF("second", "element"), ["second"], "left_semi")
-    return (
-        of_first.join(of_second, ["second", "element"], "left_semi")
-        .groupBy("first", "second", "sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .withColumn("jaccard", F.col("n_shared") / (F.col("sizes") - F.col("n_shared")))
-        .where(F.col("jaccard") >= threshold)
-        .drop("sizes")
-    )

@@ -9,21 +9,29 @@ from startally.session import hot_key_rows, shuffle_partitions
 from startally.sources.scratch import materialize_measured
 
 SALT = "_salt"
+TASK = "_task"
 _SALTS = "_salts"
 
-# Bounds the broadcast list of hot keys. A key left off the list holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+_SHARES_PER_PARTITION = 4
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the number of tasks it needs, if there are any."""
+def hot_keys(facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
+    """The keys with too many rows for one task, each with the number of tasks it needs, if there are any.
+
+    A row may stand for ``weight`` rows. A key is not split below a quarter of what the large keys bring to an
+    average partition, so the list, which is broadcast, has at most four keys per shuffle partition.
+    """
     spark = facts.sparkSession
-    task_rows = hot_key_rows(spark)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows)
-    salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(4 * shuffle_partitions(spark))).cast("int")
-    hottest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys, salts.alias(_SALTS))
-    hot, found = materialize_measured(hottest, n_keys=F.count("*"))
-    return hot if found["n_keys"] else None
+    sizes = facts.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
+    large, found = materialize_measured(
+        sizes.where(F.col("_rows") > hot_key_rows(spark)), n_rows=F.sum("_rows"), most=F.max("_rows")
+    )
+    share = (found["n_rows"] or 0) / (_SHARES_PER_PARTITION * shuffle_partitions(spark))
+    task_rows = max(hot_key_rows(spark), share)
+    if (found["most"] or 0) <= task_rows:
+        return None
+    salts = F.ceil(F.col("_rows") / task_rows).cast("int")
+    return large.where(F.col("_rows") > task_rows).select(*keys, salts.alias(_SALTS))
 
 
 def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,9 +57,12 @@ def salt_lookup(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataF
     return _with_salt_count(lookup, hot, keys).select(*lookup.columns, every_salt.alias(SALT))
 
 
-def gather_by(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each key into one task, or those of a hot key into as many as it needs."""
-    hot = hot_keys(facts, keys)
-    if hot is None:
-        return facts.repartition(*keys)
-    return salt_facts(facts, hot, keys).repartition(*keys, SALT).drop(SALT)
+def gather_by(facts: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Bring the rows of each key into one task, or those of a ``hot`` key into as many as it needs.
+
+    The column ``TASK`` is added, by which a window needs no further shuffle.
+    """
+    n_tasks = shuffle_partitions(facts.sparkSession)
+    salted = facts.withColumn(SALT, F.lit(0)) if hot is None else salt_facts(facts, hot, keys)
+    task = F.pmod(F.hash(*keys).cast("long") + F.col(SALT), F.lit(n_tasks)).cast("int")
+    return salted.withColumn(TASK, task).drop(SALT).repartitionById(n_tasks, TASK)

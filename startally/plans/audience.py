@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from startally import defaults
 from startally.functions.ratings import is_finite
+from startally.functions.text import is_filled
+from startally.functions.times import utc_month
 from startally.operators.gaps import first_free_positions
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.pairs import best_partners, pair_counts
+from startally.operators.pairs import pair_counts
+from startally.operators.partners import best_partners
 from startally.operators.ranking import top_k_per_group
-from startally.operators.scans import with_position
+from startally.operators.scans import SortedGroups, mean_from_parts, mean_parts, with_position
 from startally.plans.categories import business_categories
-from startally.plans.directory import business_ids_in, business_places
+from startally.plans.directory import business_ids_in, business_places, in_place
 from startally.plans.rankings import best_first
-from startally.plans.ratings import mean_ratings, rating_totals
+from startally.plans.ratings import mean_ratings
 from startally.plans.reviews import is_attributed, links, visits
 from startally.sources.scratch import materialize
 
@@ -23,9 +26,14 @@ MIN_REVIEWS_TO_SUGGEST = 5
 
 
 def reviews_in_place(reviews: DataFrame, businesses: DataFrame, place: str = defaults.REVIEWER_PLACE) -> DataFrame:
-    """The review rows, unchanged, of the businesses in a place. Repeated listings never multiply them."""
-    kept = lookup_join(reviews, business_ids_in(businesses, place), ["business_id"], "left_semi")
-    return kept.select(*reviews.columns)
+    """The review rows, unchanged, of the businesses in a place. Repeated listings never multiply them.
+
+    If the ids are too many to broadcast, the join is left in the plain form that Spark can thin out with a runtime
+    filter, and whose hot businesses adaptive execution splits.
+    """
+    ids = Lookup.of(business_ids_in(businesses, place))
+    local = F.broadcast(ids.table) if ids.fits_broadcast else in_place(businesses, place).select("business_id")
+    return reviews.join(local, "business_id", "left_semi").select(*reviews.columns)
 
 
 def location_reviewers(reviews: DataFrame, businesses: DataFrame, place: str = defaults.REVIEWER_PLACE) -> DataFrame:
@@ -41,32 +49,54 @@ def with_place(rows: DataFrame, businesses: DataFrame, places: DataFrame) -> Dat
 def reviewer_profiles(reviews: DataFrame) -> DataFrame:
     """How much each user rates, and how their ratings compare with the consensus.
 
-    The consensus on a business is the mean of all other users' ratings of it, found by taking the
-    user's own ratings off the business's totals.
+    The consensus on a business is the mean of all other users' ratings of it.
     """
-    used = reviews.where(is_attributed() & is_finite("stars"))
     stars, copies, consensus = F.col("stars"), F.col("copies"), F.col("consensus")
-    own = Window.partitionBy("user_id", "business_id")
-    ratings = (
-        lookup_join(used.select("user_id", "business_id", "stars"), rating_totals(used), ["business_id"])
-        .groupBy("user_id", "business_id", "stars", "n", "total")
-        .agg(F.count("*").alias("copies"))
-        .withColumns(
-            {
-                "consensus": F.try_divide(
-                    F.col("total") - F.sum(stars * copies).over(own), F.col("n") - F.sum(copies).over(own)
-                ),
-                "stands_for_business": stars == F.min(stars).over(own),
-            }
+    used = reviews.where(is_attributed() & is_finite("stars"))
+    ratings = materialize(used.groupBy("business_id", "user_id", "stars").agg(F.count("*").alias("copies")))
+    own = ratings.groupBy("business_id", "user_id").agg(
+        F.sum(copies).alias("n"),
+        F.sum(stars * copies).alias("total"),
+        F.min(stars).alias("low"),
+        F.max(stars).alias("high"),
+    )
+    compared = (
+        SortedGroups.of(own, ["business_id"], ["user_id"])
+        .scan(others=mean_parts(F.col("n"), F.col("total"), F.col("low"), F.col("high")))
+        .rows.select("business_id", "user_id", "low", mean_from_parts().alias("consensus"))
+    )
+    return (
+        ratings.join(compared, ["business_id", "user_id"])
+        .groupBy("user_id")
+        .agg(
+            F.sum(copies).alias("n_reviews"),
+            F.count_if(stars == F.col("low")).alias("n_businesses"),
+            (F.sum(stars * copies) / F.sum(copies)).alias("avg_stars"),
+            (F.sum(consensus * copies) / F.sum(F.when(consensus.isNotNull(), copies))).alias("avg_consensus"),
+            F.sum(F.when(stars > consensus, copies).otherwise(0)).alias("n_above"),
+            F.sum(F.when(stars < consensus, copies).otherwise(0)).alias("n_below"),
         )
     )
-    return ratings.groupBy("user_id").agg(
-        F.sum(copies).alias("n_reviews"),
-        F.count_if("stands_for_business").alias("n_businesses"),
-        (F.sum(stars * copies) / F.sum(copies)).alias("avg_stars"),
-        (F.sum(consensus * copies) / F.sum(F.when(consensus.isNotNull(), copies))).alias("avg_consensus"),
-        F.sum(F.when(stars > consensus, copies).otherwise(0)).alias("n_above"),
-        F.sum(F.when(stars < consensus, copies).otherwise(0)).alias("n_below"),
+
+
+def reviewer_retention(feed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Follow the users who first appear in the feed in one UTC month through the months in which they write again.
+
+    A ``newcomer`` has no stored review. Each user is reduced to their list of months before anything is joined.
+    """
+    dated = feed.where(is_filled("user_id") & F.col("reviewed_at").isNotNull())
+    active = dated.groupBy("user_id").agg(F.collect_set(utc_month("reviewed_at")).alias("months"))
+    known = reviews.select("user_id", F.lit(True).alias("is_known")).distinct()
+    cohort = ["cohort_month", "newcomer"]
+    size = F.max("n_active").over(Window.partitionBy(*cohort))
+    return (
+        active.join(known, "user_id", "left")
+        .select(F.array_min("months"), F.col("is_known").isNull(), F.explode("months"))
+        .toDF(*cohort, "month")
+        .groupBy(*cohort, F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("n_active"))
+        .select(*cohort, "months_since", size.alias("cohort_size"), "n_active")
+        .withColumn("share_active", F.col("n_active") / F.col("cohort_size"))
     )
 
 

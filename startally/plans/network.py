@@ -10,7 +10,7 @@ from startally.operators.joins import Lookup, lookup_join
 from startally.operators.ranking import top_k_per_group
 from startally.plans.directory import business_ids_in
 from startally.plans.reviews import links, rated_links, visits
-from startally.sources.scratch import materialize, materialize_measured
+from startally.sources.scratch import materialize, materialize_as_table, materialize_measured
 
 USER = "user_id"
 BUSINESS = "business_id"
@@ -102,24 +102,41 @@ def business_communities(reviews: DataFrame, iterations: int = COMMUNITY_ITERATI
     return lookup_join(labels, sizes, ["community_id"]).select(BUSINESS, "community_id", "community_size")
 
 
-def established_core_ratings(reviews: DataFrame, min_degree: int = CORE_DEGREE) -> DataFrame:
-    """Rate businesses within the largest subgraph in which everyone has ``min_degree`` partners.
+def _peel(graph: BipartiteGraph, min_degree: int) -> tuple[DataFrame, bool]:
+    """Drop nodes that fall short until none does, or half the edges are gone. Returns the rest, and if it is final.
 
-    Users and businesses that fall short are dropped in turn until a pass drops no business.
+    A wave does not count the degrees anew. Only the edges of the nodes that have just left are taken off them.
     """
 
-    def established(edges: DataFrame, side: str, *figures: Column) -> DataFrame:
-        return edges.groupBy(side).agg(F.count("*").alias("degree"), *figures).where(F.col("degree") >= min_degree)
+    def measured(nodes: DataFrame) -> tuple[DataFrame, dict]:
+        return materialize_measured(nodes, n_short=F.count_if(~stays), n_edges=F.zeroifnull(F.sum("degree")))
+
+    stays = F.col("degree") >= min_degree
+    nodes, found = {}, {}
+    for side in (USER, BUSINESS):
+        nodes[side], found[side] = measured(graph.edges.groupBy(side).agg(F.count("*").alias("degree")))
+    n_laid_out = n_left = found[USER]["n_edges"]
+    while (short := [side for side in nodes if found[side]["n_short"]]) and 2 * n_left > n_laid_out:
+        side, other = (USER, BUSINESS) if USER in short else (BUSINESS, USER)
+        lost = graph.edges_of(side, nodes[side].where(~stays).select(side)).groupBy(other).count()
+        degree = (F.col("degree") - F.zeroifnull("count")).alias("degree")
+        nodes[other], found[other] = measured(nodes[other].join(lost, other, "left").select(other, degree))
+        nodes[side], found[side], n_left = nodes[side].where(stays), {"n_short": 0}, found[other]["n_edges"]
+    of_users = graph.edges_of(USER, nodes[USER].where(stays).select(USER))
+    remaining = lookup_join(of_users, nodes[BUSINESS].where(stays).select(BUSINESS), [BUSINESS], "left_semi")
+    return materialize_as_table(remaining), not short
 
-    ratings = _plain_rating()
-    with BipartiteGraph(rated_links(reviews), USER, BUSINESS) as graph:
-        edges, size_before = graph.edges, None
-        while True:
-            of_users = graph.edges_of(USER, established(edges, USER).select(USER))
-            core, size = materialize_measured(established(of_users, BUSINESS, *ratings), n_businesses=F.count("*"))
-            if size == size_before:
-                return core.withColumnRenamed("degree", "n_users")
-            edges, size_before = graph.edges_of(BUSINESS, core.select(BUSINESS)), size
+
+def established_core_ratings(reviews: DataFrame, min_degree: int = CORE_DEGREE) -> DataFrame:
+    """Rate businesses within the largest subgraph in which everyone has ``min_degree`` partners.
+
+    Users and businesses that fall short are dropped in turn. The graph is laid out anew whenever it has halved.
+    """
+    edges, is_final = rated_links(reviews), False
+    while not is_final:
+        with BipartiteGraph(edges, USER, BUSINESS) as graph:
+            edges, is_final = _peel(graph, min_degree)
+    return edges.groupBy(BUSINESS).agg(F.count("*").alias("n_users"), *_plain_rating())
 
 
 def review_graph_components(reviews: DataFrame) -> DataFrame:

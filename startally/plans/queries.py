@@ -88,8 +88,8 @@ def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten and the business rows as tagged records, folded into one row per rated business."""
-    return rankings.top_rated_merged(*load_tables(spark, data_dir, "reviews", "businesses"))
+    """The tagged ratings and business rows, folded into one row for every rated business."""
+    return ratings.merged_records(tagged_union(spark, data_dir))
 
 
 def business_dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +168,11 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.reviewer_profiles(load_table(spark, data_dir, "reviews"))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-seen users keep reviewing in later months, newcomers apart from known ones."""
+    return audience.reviewer_retention(*load_tables(spark, data_dir, "review_feed", "reviews"))
+
+
 def reviewer_favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each user likes most often."""
     return audience.reviewer_favorite_category(*load_tables(spark, data_dir, "reviews", "businesses"))

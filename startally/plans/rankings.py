@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from startally import defaults
 from startally.functions.text import postal_code
-from startally.operators.ranking import Order, ranked_top_k, top_k, top_k_per_group
-from startally.operators.scans import with_standing
-from startally.operators.tagging import merge_tagged
+from startally.operators.ranking import SHORT_LIST, ranked_top_k, top_k, top_k_per_group
+from startally.operators.scans import Order, with_standing
 from startally.plans.categories import business_categories, explode_categories
 from startally.plans.directory import LISTING, business_places, listings, with_listing
-from startally.plans.ratings import DETAILS_TAG, RATING_TAG, mean_ratings, tagged_records
+from startally.plans.ratings import mean_ratings
 from startally.plans.reviews import rated_links
 from startally.sources.scratch import materialize_measured
 
@@ -27,32 +26,27 @@ def top_rated(reviews: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     return top_k(mean_ratings(reviews).drop("n_reviews"), best_first(), k)
 
 
-def _with_top_listings(top: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add listings to a top list without shuffling the directory.
+def _with_top_listings(top: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
+    """Add listings to a top list of k, without shuffling the directory if the list is short.
 
     The kept side of an outer join cannot be broadcast, so the directory is first cut down to the ids
-    of the list. Both broadcasts hold at most the k rows that ``top_k`` allows.
+    of the list. Both broadcasts hold at most k rows.
     """
+    if k > SHORT_LIST:
+        return with_listing(top, listings(businesses))
     own_rows = businesses.join(F.broadcast(top.select("business_id")), "business_id", "left_semi")
     return with_listing(top, F.broadcast(listings(own_rows)))
 
 
-def with_details(top: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add address and categories to a ``top_rated`` list, sorted by id. Unlisted businesses stay."""
-    detailed = _with_top_listings(top, businesses)
+def with_details(top: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
+    """Add address and categories to a ``top_rated`` list of k, sorted by id. Unlisted businesses stay."""
+    detailed = _with_top_listings(top, businesses, k)
     return detailed.select("business_id", *LISTING, "avg_rating").orderBy("business_id")
 
 
 def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     """The k best-rated businesses with their address and categories, sorted by id."""
-    return with_details(top_rated(reviews, k), businesses)
-
-
-def top_rated_merged(reviews: DataFrame, businesses: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
-    """The rows of ``top_rated_details``, folded from a tagged record set instead of joined."""
-    records = tagged_records(top_rated(reviews, k), businesses)
-    merged = merge_tagged(records, "business_id", {DETAILS_TAG: LISTING, RATING_TAG: ["avg_rating"]}, RATING_TAG)
-    return merged.fillna("", LISTING)
+    return with_details(top_rated(reviews, k), businesses, k)
 
 
 def _top_rated_per(group: str, memberships: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
@@ -88,7 +82,7 @@ def top_rated_weighted(
     )
     score = (F.col("votes") + prior_votes * F.lit(overall["mean_vote"])) / (F.col("n_voters") + prior_votes)
     top = ranked_top_k(tallies.withColumn("score", score), [F.round("score", 9).desc(), "business_id"], k)
-    return _with_top_listings(top, businesses).select("business_id", "rank", "score", "n_voters", "full_address")
+    return _with_top_listings(top, businesses, k).select("business_id", "rank", "score", "n_voters", "full_address")
 
 
 def business_standing(reviews: DataFrame) -> DataFrame:
@@ -103,20 +97,19 @@ def business_standing(reviews: DataFrame) -> DataFrame:
 def local_competitors(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Compare each business with the rivals that share its postal code and one of its categories.
 
-    The figures come from each market's sort order and totals; rivals are never paired up.
+    The figures come from each market's sort order and running sums; rivals are never paired up.
     """
     located = listings(businesses).select(
         "business_id", postal_code(F.col("full_address")).alias("postal_code"), "categories"
     )
     markets = explode_categories(located.where(F.col("postal_code").isNotNull())).distinct()
     entries = markets.join(mean_ratings(reviews).drop("n_reviews"), "business_id")
-    n_rivals = F.col("group_size") - 1
     return with_standing(entries, ["postal_code", "category"], "avg_rating", "business_id").select(
         "business_id",
         "category",
         "postal_code",
         "avg_rating",
-        n_rivals.alias("n_rivals"),
+        (F.col("group_size") - 1).alias("n_rivals"),
         F.col("n_higher").alias("n_better"),
-        F.try_divide(F.col("group_total") - F.col("avg_rating"), n_rivals).alias("rival_rating"),
+        F.col("others_mean").alias("rival_rating"),
     )

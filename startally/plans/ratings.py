@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from startally.functions.ratings import is_finite, on_scale
 from startally.operators.scans import SortedGroups, sum_of
-from startally.operators.tagging import union_tagged
+from startally.operators.tagging import merge_tagged, union_tagged
 from startally.plans.categories import business_categories
 from startally.plans.directory import LISTING, business_places, identified, listings, with_listing
 from startally.plans.reviews import is_counted
@@ -49,6 +49,12 @@ def tagged_records(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
     return records.select("business_id", "source", "avg_rating", *LISTING)
 
 
+def merged_records(records: DataFrame) -> DataFrame:
+    """Fold ``tagged_records`` into one row per rated business, with its greatest listing or else empty text."""
+    merged = merge_tagged(records, "business_id", {DETAILS_TAG: LISTING, RATING_TAG: ["avg_rating"]}, RATING_TAG)
+    return merged.fillna("", LISTING)
+
+
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Each business's histogram of whole stars, exact median and population standard deviation."""
     stars, n = F.col("stars"), F.col("n")

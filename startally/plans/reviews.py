@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from startally.functions.ratings import is_finite, lacks_number
 from startally.functions.text import is_filled
-from startally.functions.times import micros
+from startally.functions.times import micros, period_number
 from startally.operators.ranking import greatest_per_key
 
 ALLOWED_LATENESS = timedelta(hours=72)
 
+# Streams file the reviews that they keep by periods of this length, and read back only the periods they need.
+FILING_PERIOD = timedelta(days=7)
+
 # Deliveries that agree in these columns are one review sent again.
 DELIVERY_CONTENT = ["review_id", "user_id", "business_id", "stars", "reviewed_at"]
 
@@ -64,6 +67,11 @@ def off_time_reason() -> Column:
     )
 
 
+def review_period(time: Column | str = "reviewed_at") -> Column:
+    """The number of the period under which a review of that time is filed."""
+    return period_number(time, FILING_PERIOD)
+
+
 def usable_versions(feed: DataFrame) -> DataFrame:
     """Each usable delivery as a version of its review, in the shape that ``merge_versions`` folds."""
     usable = feed.where(unusable_reason().isNull())

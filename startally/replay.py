@@ -8,9 +8,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from startally.operators.skew import gather_by
+from startally.operators.skew import hot_keys
 from startally.sources.filesystem import FileSystem
 from startally.sources.scratch import scratch_path
+from startally.sources.sinks import line_writer, line_writer_by_folder
 
 BATCHES = 3
 
@@ -18,7 +19,7 @@ BATCHES = 3
 def restore_text(lines: DataFrame) -> str:
     """Write an archived delivery as a folder of text files and return that folder."""
     folder = scratch_path(lines.sparkSession, "delivery")
-    lines.select("line").write.text(folder)
+    line_writer(lines).save(folder)
     return folder
 
 
@@ -42,7 +43,8 @@ class Replay:
         batch, self.n_rows = cut_into_batches(rows, order, n_batches)
         batches = rows.withColumn("batch", batch)
         if as_text:
-            gather_by(batches, ["file_id"]).write.partitionBy("batch", "file_id").text(self._waiting)
+            folders = ["batch", "file_id"]
+            line_writer_by_folder(batches, folders, hot_keys(batches, folders)).save(self._waiting)
         else:
             batches.write.partitionBy("batch").parquet(self._waiting)
 

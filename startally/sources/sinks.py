@@ -1,13 +1,19 @@
 """Text and table sinks that replace a job's earlier output, and nothing else."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
+from startally.operators.skew import TASK, gather_by
 from startally.sources.filesystem import FileSystem, escape_glob
 
 COLUMN_SEPARATOR = "\t"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+_ROW_NUMBER_BITS = 33
 
 # Entries that a finished or stopped job leaves in its output folder.
 _JOB_OUTPUT = re.compile(r"part-.+|place=.+|_SUCCESS|_DONE-.+|_places|_temporary|\..+\.crc|\.spark-staging-.+")
@@ -30,6 +36,28 @@ def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None
             raise UnsafeOutputError(f"output {output} overlaps input {source}")
 
 
+def _guarded(opens_file: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so a first line that starts with one gets a second."""
+    line = F.col("line")
+    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def line_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of the column ``line`` as text that reads back exactly, in the rows' order."""
+    opens_file = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
+    return rows.select(_guarded(opens_file)).write.format("text").option("maxRecordsPerFile", 0)
+
+
+def line_writer_by_folder(rows: DataFrame, folders: Sequence[str], hot: DataFrame | None) -> DataFrameWriter:
+    """Like ``line_writer``, in any order, with one file for each value of ``folders``, or several if it is ``hot``."""
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    numbered = gather_by(rows, folders, hot).withColumn(
+        "_number", F.row_number().over(Window.partitionBy(*folders, TASK).orderBy(is_marked))
+    )
+    lines = numbered.sortWithinPartitions(*folders, TASK, "_number").select(*folders, _guarded(F.col("_number") == 1))
+    return lines.write.format("text").option("maxRecordsPerFile", 0).partitionBy(*folders)
+
+
 class Output:
     """An output folder that has been checked to be safe to replace.
 
@@ -47,18 +75,17 @@ class Output:
         if foreign:
             raise UnsafeOutputError(f"output {path} holds {foreign[0]}, which no job wrote")
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    def replace_with(self, writer: DataFrameWriter) -> None:
+        """Let a writer replace the earlier files."""
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
-    def write_lines(self, rows: DataFrame, folder_column: str | None = None) -> None:
-        """Write the column ``line`` as text in the rows' order, optionally in one folder per value."""
-        folders = [folder_column] if folder_column else []
-        self._writer(rows.select("line", *folders)).partitionBy(folders).text(self.path)
+    def write_lines(self, rows: DataFrame) -> None:
+        """Write the column ``line`` as text in the rows' order."""
+        self.replace_with(line_writer(rows))
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and return the written table."""
-        self._writer(rows).parquet(self.path)
+        self.replace_with(rows.write.format("parquet"))
         return self.spark.read.schema(rows.schema).parquet(escape_glob(self.path))
 
     def read_lines(self) -> DataFrame:

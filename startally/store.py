@@ -6,16 +6,18 @@ to a store at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from startally.operators.upserts import merge_into
 from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
 
-SNAPSHOT_EVERY = 32
+FOLD_EVERY = 32
+
+_PERIOD = "period"
 
 
 @dataclass(frozen=True)
@@ -24,69 +26,99 @@ class Table:
 
     With ``merge``, an update holds only changed rows, and ``merge`` folds the rows of any number of
     updates, in any order, into one row per value of ``keys``. Without it, an update replaces the table.
+    With ``period``, rows are filed under that number, and read with ``read_periods``.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    period: Callable[[], Column] | None = None
+
+    @classmethod
+    def filed(cls, name: str, schema: str, period: Callable[[], Column]) -> "Table":
+        """A table that only grows, and is read by period."""
+        return cls(name, schema, merge=lambda rows: rows, period=period)
 
 
 class Store:
-    """The tables under one folder. Every ``snapshot_every`` updates, the merged tables are written whole."""
+    """The tables under one folder.
+
+    Every ``fold_every``-th update takes in the changes of those before it, every such number of those does so again,
+    and so on. A reader thus opens few folders, a changed row is rewritten only a few times, and the first update,
+    which holds the bulk of a table, never is.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = FOLD_EVERY):
         self.spark = spark
         self.path = path
-        self._snapshot_every = snapshot_every
+        self._fold_every = fold_every
         self._files = FileSystem(spark)
 
-    def _updates(self) -> list[str]:
-        return [name for name in self._files.names_in(f"{self.path}/_committed") if not is_hidden(name)]
-
-    def _since_snapshot(self) -> list[str]:
-        updates = self._updates()
-        start = max((index for index, name in enumerate(updates) if "-snapshot-" in name), default=0)
-        return updates[start:]
-
-    def _scan(self, table: Table, updates: list[str]) -> DataFrame:
-        folders = [escape_glob(f"{self.path}/{update}/{table.name}") for update in updates]
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-    def _merged(self, table: Table, since_snapshot: list[str], *further_changes: DataFrame) -> DataFrame:
-        changes = reduce(DataFrame.unionByName, further_changes, self._scan(table, since_snapshot[1:]))
-        return merge_into(self._scan(table, since_snapshot[:1]), changes, table.keys, table.merge)
+    def _marker(self, number: int) -> str | None:
+        """An update's name, if it is committed: its number, that of the first update it takes in, and a token."""
+        names = self._files.names_in(f"{self.path}/_committed/{number}")
+        return next((name for name in names if not is_hidden(name)), None)
 
     @property
     def n_updates(self) -> int:
-        """Number of updates committed so far."""
-        return len(self._updates())
+        """Number of updates committed so far, found by bisection instead of a listing of them all."""
+        beyond = 1
+        while self._marker(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not self._marker(number))
+
+    def _unfolded(self, since: int = 0) -> list[str]:
+        """The updates that no later one has taken in, oldest first."""
+        names, number = [], self.n_updates - 1
+        while number >= since:
+            names.append(self._marker(number))
+            number = int(names[-1].split("-")[1]) - 1
+        return names[::-1]
+
+    def _first_to_fold(self, number: int) -> int:
+        span = 1
+        while number and number % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return number - span + 1
+
+    def _scan(self, table: Table, updates: list[str], periods: Collection[int] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{update}/{table.name}" for update in updates]
+        if periods is not None:
+            wanted = {f"{_PERIOD}={period}" for period in periods}
+            folders = [f"{folder}/{name}" for folder in folders for name in wanted & {*self._files.names_in(folder)}]
+        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)
 
     def unmerged(self, table: Table) -> DataFrame:
         """The rows that ``read`` merges. Filter these by key first to merge only a few keys."""
-        return self._scan(table, self._since_snapshot())
+        return self._scan(table, self._unfolded())
+
+    def read_periods(self, table: Table, periods: Collection[int]) -> DataFrame:
+        """The unmerged rows of some periods. No file of any other period is opened."""
+        return self._scan(table, self._unfolded(), periods)
 
     def read(self, table: Table) -> DataFrame:
         """The current table; empty before the first update."""
-        updates = self._since_snapshot()
+        updates = self._unfolded()
         if table.merge is None or len(updates) < 2:
             return self._scan(table, updates[-1:])
-        return self._merged(table, updates)
+        return merge_into(self._scan(table, updates[:1]), self._scan(table, updates[1:]), table.keys, table.merge)
 
     def read_log(self, table: Table) -> DataFrame:
         """The rows of all updates of a table without ``merge``, such as a quarantine."""
-        return self._scan(table, self._updates())
+        markers = self._files.glob(f"{escape_glob(self.path)}/_committed/*/[0-9]*")
+        return self._scan(table, [marker.rsplit("/", 1)[-1] for marker in markers])
 
     def commit(self, updates: Mapping[Table, DataFrame]) -> None:
         """Apply one update to all tables of the store."""
         number = self.n_updates
-        is_snapshot = number % self._snapshot_every == 0
-        name = f"{number:012d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
+        first = self._first_to_fold(number)
+        name, folded = f"{number:012d}-{first}-{uuid.uuid4().hex}", self._unfolded(since=first)
         for table, rows in updates.items():
             if table.merge is not None:
-                earlier = self._since_snapshot() if is_snapshot else []
-                rows = self._merged(table, earlier, rows) if earlier else table.merge(rows)
-            rows.write.parquet(f"{self.path}/{name}/{table.name}")
-        if self.n_updates != number:
+                rows = table.merge(rows.unionByName(self._scan(table, folded), True) if folded else rows)
+            writer = rows.withColumn(_PERIOD, table.period()).write.partitionBy(_PERIOD) if table.period else rows.write
+            writer.parquet(f"{self.path}/{name}/{table.name}")
+        if self._marker(number):
             raise RuntimeError(f"another job has updated {self.path} in the meantime")
-        self._files.create_marker(f"{self.path}/_committed/{name}")
+        self._files.create_marker(f"{self.path}/_committed/{number}/{name}")

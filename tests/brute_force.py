@@ -18,6 +18,17 @@ def shared_counts(memberships: Iterable[tuple]) -> Counter:
     return Counter(pair for items in sets_by_key(memberships).values() for pair in combinations(sorted(items), 2))
 
 
+def best_partners(memberships: Iterable[tuple], k: int) -> list[tuple]:
+    """(item, partner, shared groups, rank) for each item's k best partners among those sharing two groups or more."""
+    repeated = [(*pair, n) for pair, n in shared_counts(memberships).items() if n >= 2]
+    partners = sets_by_key(entry for a, b, n in repeated for entry in [(a, (-n, b)), (b, (-n, a))])
+    return [
+        (item, partner, -negated, rank)
+        for item, found in partners.items()
+        for rank, (negated, partner) in enumerate(sorted(found)[:k], 1)
+    ]
+
+
 def components(edges: Iterable[tuple]) -> set[frozenset]:
     """The connected sets of nodes."""
     found: set[frozenset] = set()

@@ -84,7 +84,7 @@ def test_most_reviewed_with_far_more_businesses_than_the_sketch_holds(spark):
     assert_heavy_hitters(rows_of(estimates.most_reviewed(reviews)), exact, total)
 
 
-def test_lookalike_accounts_are_nearly_all_found_and_exactly_measured(spark, data_dir):
+def test_lookalike_accounts_are_all_found_and_exactly_measured(spark, data_dir):
     statement = """
         WITH sized AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM links QUALIFY n >= 5)
         SELECT a.user_id, b.user_id, count(*), count(*) / (a.n + b.n - count(*)) AS jaccard
@@ -92,5 +92,4 @@ def test_lookalike_accounts_are_nearly_all_found_and_exactly_measured(spark, dat
         GROUP BY a.user_id, b.user_id, a.n, b.n HAVING jaccard >= 0.7
     """
     exact, found = set(sql_rows(statement, data_dir)), rows_of(queries.approx_lookalike_reviewers(spark, data_dir))
-    assert set(found) <= exact
-    assert len(found) == len(set(found)) >= 0.97 * len(exact) > 0
+    assert sorted(found) == sorted(exact) != []

@@ -75,18 +75,28 @@ def test_only_numbers_are_finite(spark):
     check(spark, "double", is_finite("value"), cases)
 
 
-def test_means_print_as_the_shortest_digits_of_their_32_bit_float(spark):
-    def shortest(mean: float) -> str:
-        if 0 < abs(mean) < 0.001:
-            return np.format_float_scientific(np.float32(mean), exp_digits=1).upper()
-        return str(np.float32(mean))
+def shortest(mean: float) -> str:
+    narrow = np.float32(mean)
+    if narrow == 0 or 0.001 <= abs(float(narrow)) < 1e7:
+        return np.format_float_positional(narrow, trim="0")
+    return np.format_float_scientific(narrow, exp_digits=1, trim="0").upper().replace("+", "")
+
 
+def test_means_print_as_the_shortest_digits_of_their_32_bit_float(spark):
     means = {half_stars / 2 / n for n in [*range(1, 120), 2_048] for half_stars in range(-2 * n, 20 * n + 1)}
     check(spark, "double", format_rating("value"), {mean: shortest(mean) for mean in means})
 
 
+def test_the_digits_are_shortest_over_the_whole_32_bit_range(spark):
+    anywhere = np.random.default_rng(0).integers(1, 0x7F800000, 20_000, dtype=np.int32).view(np.float32).tolist()
+    edges = [*(2.0**power for power in range(-149, 128)), *(-(10.0**power) for power in range(-45, 39))]
+    cases = {mean: shortest(mean) for mean in anywhere + edges} | {1e11: "1.0E11", 123_456_789.0: "1.2345679E8"}
+    check(spark, "double", format_rating("value"), cases)
+
+
 def test_a_mean_beyond_the_32_bit_range_stays_a_number(spark):
-    check(spark, "double", format_rating("value"), {1e300: "1.0E300"})
+    cases = {1e300: "1.0E300", 1e39: "1.0E39", -2e100 / 3: "-6.666666666666666E99"}
+    check(spark, "double", format_rating("value"), cases)
 
 
 def test_days_and_months_are_utc_in_any_session(strained_spark):

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import islice
+from itertools import islice, product
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -104,6 +104,14 @@ def test_own_reviews_never_inform_an_expected_rating(spark, odd_dir):
     assert after != pytest.approx(before, abs=1e-3)
 
 
+def test_a_rare_category_informs_the_rating_among_thousands_of_commoner_terms(spark):
+    common = " ".join("".join(letters) for letters in product("abcdefghijkl", repeat=3))
+    listed = [(f"b{number}", common, "List(Rare)" if number < 30 else "List()") for number in range(100)]
+    reviews = reviews_of(spark, [("u", name, 5.0 if "Rare" in packed else 2.0) for name, _, packed in listed] * 9)
+    expected = dict(rows_of(expected_listing_ratings(frame(spark, schemas.BUSINESSES, listed), reviews, folds=2)))
+    assert fmean(expected[f"b{n}"] for n in range(30)) > fmean(expected[f"b{n}"] for n in range(30, 100)) + 0.5
+
+
 def test_users_reveal_the_main_category(spark, data_dir):
     rows = rows_of(queries.infer_main_category(spark, data_dir))
     statement = """
@@ -191,13 +199,29 @@ def test_planted_reviews_score_above_all_honest_ones_and_are_discounted(spark):
     assert abs(shifts["hot"]) < 0.05
 
 
+def test_every_rated_review_is_scored_and_only_true_edits_are_folded(spark):
+    stored = [(None, "u", "b", 1.0), ("", "u", "b", 2.0), *[("r", "u", "b", 3.0)] * 2, ("r", "v", "c", 4.0)]
+    folded = [("f", "u", "b", 1.0, at()), (None, "u", "b", 4.0, at())]
+    delivered = [("f", "u", "b", 2.0, at(days=1)), ("f", "v", "b", 3.0, at()), ("g", "v", "b", 3.0, None)]
+    delivered += [(None, "u", "b", 4.0, at()), (None, "u", "b", 5.0, at())]
+    feed = frame(
+        spark, schemas.REVIEW_FEED, [(number, *row, at(days=2)) for number, row in enumerate(delivered + folded)]
+    )
+    scores = materialize(suspicion.fake_review_scores(frame(spark, schemas.REVIEWS, stored), feed))
+    scored = scores.where("fake_score BETWEEN 0 AND 1").select("review_id", "user_id", "business_id", "stars")
+    assert_rows(scored, stored + [row[:4] for row in delivered])
+    assert_rows(suspicion.discounted_ratings(scores).select("business_id", "stored_rating"), [("b", 2.25), ("c", 4.0)])
+
+
 def test_few_of_the_stored_reviews_are_suspect(spark, data_dir):
     [(n_suspect, n_reviews)] = rows_of(
         queries.discounted_ratings(spark, data_dir).select(F.sum("n_suspect"), F.sum("n_reviews"))
     )
-    ids = sql_rows(
-        "SELECT review_id FROM counted_reviews WHERE review_id <> '' UNION SELECT review_id FROM current_reviews",
-        data_dir,
-    )
-    assert n_reviews == len(ids)
+    statement = """
+        SELECT review_id FROM counted_reviews
+        UNION ALL
+        SELECT review_id FROM review_feed WHERE business_id IS NOT NULL AND isfinite(stars)
+        GROUP BY review_id, user_id, business_id, CASE WHEN coalesce(review_id, '') = '' THEN (stars, reviewed_at) END
+    """
+    assert n_reviews == len(sql_rows(statement, data_dir))
     assert 0.005 < n_suspect / n_reviews < 0.05

@@ -1,21 +1,22 @@
 """The general operators against plain Spark or brute force, on rows with a hot key."""
 
 import random
+import re
 from collections import Counter
-from itertools import count, islice
+from itertools import combinations, count, islice
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from startally.operators import pairs
-from startally.operators.bloom import possible_matches
 from startally.operators.components import connected_components
 from startally.operators.gaps import first_free_positions
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.ranking import MAX_TOP_K, greatest_per_key, top_k, top_k_per_group
+from startally.operators.partners import best_partners
+from startally.operators.ranking import SHORT_LIST, greatest_per_key, ranked_top_k, top_k, top_k_per_group
 from startally.operators.scans import SortedGroups, max_of, sum_of, with_standing
-from startally.operators.similar_sets import similar_sets
+from startally.operators.similar_sets import candidate_pairs, similar_sets
 from startally.operators.skew import SALT, gather_by, hot_keys, salt_facts
 from startally.operators.substrings import SubstringIndex
 from startally.operators.tagging import merge_tagged
@@ -36,23 +37,11 @@ def test_a_lookup_join_equals_a_plain_join(either_spark, how):
     assert_rows(lookup_join(facts, table, ["key"], how), rows_of(facts.join(table, ["key"], how)))
 
 
-def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
-    table = spark.range(0, 100_000, 10).select(F.col("id").cast("int"))
-    kept = {key for (key,) in rows_of(possible_matches(spark.range(100_000), table, ["id"], 10_000))}
-    assert kept >= set(range(0, 100_000, 10))
-    assert len(kept) < 10_000 + 0.02 * 90_000
-
-
-def test_a_semi_join_stays_exact_where_only_the_bloom_filter_can_be_broadcast(spark):
+def test_the_list_of_hot_keys_is_bounded_by_the_partitions_and_misses_no_key_that_matters(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT, "8k")
-    session.conf.set(HOT_KEY_ROWS, "100")
-    table = frame(session, "key string", [(str(number),) for number in range(0, 9_000, 3)] + [(None,), ("0",)])
-    keys = [*map(str, range(9_000)), *["0", "1", None] * 500]
-    facts = frame(session, "n bigint, key string", enumerate(keys))
-    lookup = Lookup.of(table)
-    assert not lookup.fits_broadcast
-    assert_rows(lookup.join_to(facts, ["key"], "left_semi"), rows_of(facts.join(table, "key", "left_semi")))
+    session.conf.set(HOT_KEY_ROWS, "1")
+    facts = session.range(90_000).select(F.least(F.floor(F.col("id") / 2), F.lit(30_000)).alias("key"))
+    assert rows_of(hot_keys(facts, ["key"])) == [(30_000, 11)]
 
 
 def test_even_copies_of_one_row_are_spread_by_the_salt(strained_spark):
@@ -64,7 +53,8 @@ def test_even_copies_of_one_row_are_spread_by_the_salt(strained_spark):
 
 def test_gathering_splits_only_the_hot_key(strained_spark):
     facts = strained_spark.range(300).select("id", F.least(F.col("id") % 60, F.lit(40)).alias("key"))
-    tasks = brute_force.sets_by_key(rows_of(gather_by(facts, ["key"]).select("key", F.spark_partition_id())))
+    gathered = gather_by(facts, ["key"], hot_keys(facts, ["key"]))
+    tasks = brute_force.sets_by_key(rows_of(gathered.select("key", F.spark_partition_id())))
     assert [key for key, found in tasks.items() if len(found) > 1] == [40]
 
 
@@ -87,10 +77,13 @@ def test_materialized_rows_can_be_used_several_times_in_one_plan(spark):
     assert doubled.join(doubled.select("key"), "key").count() == 4
 
 
-def test_top_k_has_a_bound(spark):
-    for k in (0, MAX_TOP_K + 1):
-        with pytest.raises(ValueError, match="k must be"):
-            top_k(spark.range(1), ["id"], k)
+def test_a_top_list_may_have_any_positive_length_and_a_long_one_meets_no_single_task(spark, capsys):
+    with pytest.raises(ValueError, match="k must be"):
+        top_k(spark.range(1), ["id"], 0)
+    ranked = ranked_top_k(spark.range(3 * SHORT_LIST), [F.desc("id")], 2 * SHORT_LIST)
+    assert rows_of(ranked) == [(3 * SHORT_LIST - rank, rank) for rank in range(1, 2 * SHORT_LIST + 1)]
+    ranked.explain()
+    assert not re.search("SinglePartition|TakeOrdered", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("k", [3, 1_200])
@@ -151,7 +144,8 @@ def test_standing_counts_ties_that_span_slices(scored):
         scores = [-negated for negated, _ in peers]
         position = sorted(peers).index((-score, number)) + 1
         n_higher, n_lower = sum(other > score for other in scores), sum(other < score for other in scores)
-        expected.append((group, number, score, position, n_higher, n_lower, len(scores), sum(scores)))
+        others_mean = (sum(scores) - score) / (len(scores) - 1)
+        expected.append((group, number, score, position, n_higher, n_lower, len(scores), others_mean))
     assert_rows(with_standing(scored, ["group"], "score", "id"), expected)
 
 
@@ -206,20 +200,27 @@ def test_giant_groups_count_in_full(request, session, n_long):
     given = frame(request.getfixturevalue(session), "group bigint, item string", members)
     repeated = [(*pair, n) for pair, n in brute_force.shared_counts(members).items() if n >= 2]
     assert_rows(pairs.repeated_pairs(given, tile_side=8), repeated)
+    assert_rows(best_partners(given, 3, tile_side=8), brute_force.best_partners(members, 3))
 
-    partners = brute_force.sets_by_key(entry for a, b, n in repeated for entry in [(a, (-n, b)), (b, (-n, a))])
-    best = [
-        (item, partner, -negated, rank)
-        for item, found in partners.items()
-        for rank, (negated, partner) in enumerate(sorted(found)[:3], 1)
-    ]
-    assert_rows(pairs.best_partners(given, 3, tile_side=8), best)
+
+def test_best_partners_among_a_hundred_heavy_and_partly_overlapping_groups(spark):
+    chance = random.Random(3)
+    sizes = [chance.randrange(60, 100) for _ in range(100)] + [chance.randrange(2, 9) for _ in range(400)]
+    members = [(group, item) for group, size in enumerate(sizes) for item in chance.sample(range(300), size)]
+    found = best_partners(frame(spark, "group bigint, item bigint", members), 10, tile_side=50)
+    assert_rows(found, brute_force.best_partners(members, 10))
+
+
+def test_pairs_are_counted_and_cut_in_the_stage_that_lists_them(spark, capsys):
+    best_partners(spark.range(1_000).select(F.col("id") % 100, F.col("id") % 77), 3).explain()
+    steps = re.findall(r"[+:]- (Exchange|Window |Generate inline)", capsys.readouterr().out)
+    assert steps[steps.index("Generate inline") - 1] == "Window "
 
 
 def test_giant_groups_are_not_multiplied_out(spark):
     """These two groups have ten billion pairs between them."""
     members = spark.range(200_000).select(F.col("id") % 2, (F.col("id") / 2).cast("long"))
-    best = pairs.best_partners(members, 1)
+    best = best_partners(members, 1)
     assert_rows(best.groupBy("partner", "n_shared").count(), [(0, 2, 99_999), (1, 2, 1)])
 
 
@@ -244,7 +245,27 @@ def test_sets_right_at_the_threshold_are_found(spark, n_shared, n_only_a, n_only
                 (f"{pair}{side}", element) for element in shared + [f"{pair}{side}{own}" for own in range(n_own)]
             ]
     found = set(rows_of(similar_sets(frame(spark, "owner string, element string", members), 0.7, 5)))
-    assert found <= {
+    assert found == {
         (f"{pair}a", f"{pair}b", n_shared, n_shared / (n_shared + n_only_a + n_only_b)) for pair in range(200)
     }
-    assert len(found) >= 196
+
+
+def test_similar_sets_equal_brute_force_for_equal_nested_and_very_large_sets(either_spark):
+    chance = random.Random(5)
+    sets = {owner: set(chance.sample(range(11), chance.randrange(3, 11))) for owner in range(60)}
+    sets |= {100 + copy: set(range(6)) for copy in range(4)}
+    sets |= {200 + step: set(range(size)) for step, size in enumerate([700, 1_000, 1_001, 1_430, 2_040, 2_900])}
+    members = frame(either_spark, "owner bigint, element bigint", [(owner, at) for owner in sets for at in sets[owner]])
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations([owner for owner in sets if len(sets[owner]) >= 5], 2)
+    ]
+    assert_rows(similar_sets(members, 0.7, 5), [row for row in expected if row[3] >= 0.7])
+
+
+def test_popular_elements_alone_bring_no_sets_together(spark):
+    """Every set has three elements that all have, and one in common with each of its two neighbors."""
+    owner = F.col("id")
+    elements = F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), owner, owner + 1))
+    sets = spark.range(4_000).select(owner.alias("set"), F.lit(5).alias("size"), elements.alias("element"))
+    assert candidate_pairs(sets, 0.7).count() <= 4_000

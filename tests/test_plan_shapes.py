@@ -34,13 +34,15 @@ def test_the_place_filter_reaches_the_scan(spark, data_dir, capsys):
     assert "StringContains(full_address,Palo Alto)" in plan_of(queries.unique_categories(spark, data_dir), capsys)
 
 
-def test_reviews_of_a_place_are_shuffled_only_if_its_ids_are_too_many_to_broadcast(
-    spark, strained_spark, data_dir, capsys
+def test_reviews_of_a_place_are_shuffled_only_if_its_ids_are_too_many_to_broadcast_and_then_thinned_out(
+    spark, data_dir, capsys
 ):
     assert not shuffles(plan_of(queries.location_reviewers(spark, data_dir), capsys))
-    assert re.search(
-        r"SortMergeJoin \[business_id#\d+, _salt", plan_of(queries.location_reviewers(strained_spark, data_dir), capsys)
-    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    plan = plan_of(queries.location_reviewers(session, data_dir), capsys)
+    assert re.search(r"(?s)SortMergeJoin.*might_contain", plan)
 
 
 def test_groups_are_cut_to_k_rows_before_their_shuffle(spark, data_dir, capsys):

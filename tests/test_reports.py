@@ -6,7 +6,7 @@ import pytest
 
 from startally.cli import main
 from startally.jobs import reports
-from startally.sources.sinks import UnsafeOutputError
+from startally.sources.sinks import Output, UnsafeOutputError
 from tests.comparison import written_lines
 from tests.made_up import write_text
 
@@ -179,3 +179,30 @@ def test_the_command_line_passes_paths_and_options(spark, folder):
     assert written_lines(folder / "out") == ["Crêperies", "Gyms"]
     main(["top-rated", f"{folder}/review", f"{folder}/out", "--k", "1"])
     assert written_lines(folder / "out") == ["b12\t5.0"]
+
+
+def test_a_top_list_too_long_for_one_task_is_written_in_order_without_being_fetched(spark, folder, monkeypatch):
+    write_text(folder / "review/1.txt", [f"r::u::b{number}::{number}" for number in range(25_000)])
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", pytest.fail)
+    lines = written_lines(run(spark, "top_rated", folder, k=20_000))
+    assert lines == [f"b{number}\t{number}.0" for number in range(24_999, 4_999, -1)]
+    details = written_lines(run(spark, "top_rated_details", folder, k=20_000))
+    assert details == sorted(line.replace("\t", "\t\t\t") for line in lines)
+
+
+def test_no_input_is_read_again_once_the_reports_have_been_worked_out(spark, folder, monkeypatch):
+    def spoil_inputs_and_write(output, rows, write_lines=Output.write_lines):
+        for source in ("review", "business"):
+            write_text(folder / source / "1.txt", ["cut::off"])
+        write_lines(output, rows)
+
+    monkeypatch.setattr(Output, "write_lines", spoil_inputs_and_write)
+    paths = [str(folder / name) for name in ("review", "business", "out")]
+    written = reports.location_reviewers_job(spark, *paths)
+    assert sorted(row.line for row in written.collect()) == EXPECTED["location_reviewers"]
+
+    write_text(folder / "review/1.txt", REVIEW_LINES)
+    write_text(folder / "business/1.txt", BUSINESS_LINES)
+    run(spark, "all_reports", folder, output="all")
+    for name in reports.REPORTS:
+        assert_report(name, folder / "all" / name)
