@@ -66,7 +66,7 @@ def stream_location_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reviews_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews written within 30 days after their business's listing was deleted."""
     replays = [_feed(spark, data_dir), _changes(spark, data_dir)]
-    return _backfill(spark, routing.reviews_after_closure, replays).appended()
+    return _backfill(spark, routing.reviews_after_closure, replays).store.read_log(routing.MATCHES)
 
 
 def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's count and mean of on-time ratings per day."""
-    return _backfill_windows(spark, windows.daily_ratings, _feed(spark, data_dir)).appended()
+    return _backfill_windows(spark, windows.daily_ratings, _feed(spark, data_dir)).store.read_log(windows.DAYS)
 
 
 def stream_low_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for businesses that many users rated low within a day."""
-    return _backfill_windows(spark, windows.low_rating_bursts, _feed(spark, data_dir)).appended()
+    return _backfill_windows(spark, windows.low_rating_bursts, _feed(spark, data_dir)).store.read_log(windows.BURSTS)
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,33 @@ from pyspark.sql import functions as F
 
 from startally import defaults, schemas
 from startally.functions.ratings import is_finite
-from startally.functions.times import micros, period_number
-from startally.operators.joins import Lookup
+from startally.functions.times import micros, shifted
+from startally.operators.joins import Lookup, lookup_join
 from startally.plans.directory import business_ids_in, identified
-from startally.plans.reviews import DELIVERY_CONTENT
+from startally.plans.reviews import DELIVERY_CONTENT, review_period
 from startally.plans.timeline import DELETE
 from startally.sources.delimited import REVIEW, classify_lines
+from startally.sources.scratch import materialize
 from startally.sources.tables import read_landed
-from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob
+from startally.store import Table
+from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob, distinct_periods
 
 AFTER_CLOSURE = timedelta(hours=720)
-JOIN_SALTS = 16
+
+_DELIVERY = ("delivery_id", "business_id", "review_id", "reviewed_at")
+_CLOSURE = ("change_id", "business_id", "changed_at")
+
+DELIVERIES = Table.filed(
+    "deliveries", "delivery_id bigint, business_id string, review_id string, reviewed_at timestamp", review_period
+)
+CLOSURES = Table.filed(
+    "closures", "change_id bigint, business_id string, changed_at timestamp", lambda: review_period("changed_at")
+)
+MATCHES = Table(
+    "matches",
+    "change_id bigint, delivery_id bigint, business_id string, review_id string, "
+    "changed_at timestamp, reviewed_at timestamp",
+)
 
 
 def ingest_reviews(job: StreamJob, review_folder: str) -> None:
@@ -43,31 +59,33 @@ def location_reviewers(
 
 
 def reviews_after_closure(
-    job: StreamJob, feed_folder: str, changes_folder: str, within: timedelta = AFTER_CLOSURE, salts: int = JOIN_SALTS
+    job: StreamJob, feed_folder: str, changes_folder: str, within: timedelta = AFTER_CLOSURE
 ) -> None:
     """Match each deleted listing with the reviews written soon afterwards, whichever arrives first.
 
-    The join key holds a period and a salt besides the business. A delivery has one of each and a
-    closure is repeated for all it can meet, so the deliveries of a popular business spread over many
-    tasks and state keys. ``within`` and ``salts`` must stay the same for the life of a checkpoint.
+    Nothing is ever too late, so both sides are kept for good: in tables filed by period, not in join state. Each
+    batch is joined only with the periods that it can have a match in.
     """
-    deliveries = (
-        identified(job.watch_parquet(feed_folder, schemas.REVIEW_FEED))
-        .where(F.col("reviewed_at").isNotNull())
-        .select("delivery_id", "business_id", "review_id", "reviewed_at")
-        .withColumns({"period": period_number("reviewed_at", within), "salt": F.pmod(F.hash("delivery_id"), salts)})
-    )
-    closed_in = period_number("changed_at", within)
-    closures = (
-        identified(job.watch_parquet(changes_folder, schemas.BUSINESS_CHANGES))
-        .where(F.col("change_type") == DELETE)
-        .select("change_id", "business_id", "changed_at")
-        .dropDuplicates(["change_id"])
-        .withColumn("period", F.explode(F.array(closed_in, closed_in + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    delay = F.unix_micros("reviewed_at") - F.unix_micros("changed_at")
-    matches = deliveries.join(closures, ["business_id", "period", "salt"]).where(delay.between(1, micros(within)))
-    job.append_to(
-        RESULT, matches.select("change_id", "delivery_id", "business_id", "review_id", "changed_at", "reviewed_at")
-    )
+    open_periods = F.explode(F.sequence(review_period("changed_at"), review_period(shifted("changed_at", within))))
+
+    def matches(deliveries: DataFrame, closures: DataFrame) -> DataFrame:
+        keyed = deliveries.withColumn("period", review_period())
+        paired = lookup_join(keyed, closures.withColumn("period", open_periods), ["business_id", "period"])
+        delay = F.unix_micros("reviewed_at") - F.unix_micros("changed_at")
+        return paired.where(delay.between(1, micros(within))).drop("period")
+
+    def updates(batch: DataFrame) -> dict[Table, DataFrame]:
+        batch = materialize(batch)
+        deliveries = batch.where(F.col("reviewed_at").isNotNull()).select(*_DELIVERY)
+        arrived = batch.where(F.col("changed_at").isNotNull()).select(*_CLOSURE)
+        time = F.coalesce("reviewed_at", "changed_at")
+        closed_in = F.explode(F.sequence(review_period(shifted(time, -within)), review_period(time)))
+        known = job.store.read_periods(CLOSURES, distinct_periods(batch, closed_in))
+        new = materialize(arrived.subtract(known))
+        earlier = job.store.read_periods(DELIVERIES, distinct_periods(new, open_periods))
+        found = matches(deliveries, known.union(new)).unionByName(matches(earlier, new))
+        return {DELIVERIES: deliveries, CLOSURES: new, MATCHES: found}
+
+    feed = job.watch_parquet(feed_folder, schemas.REVIEW_FEED).select(*_DELIVERY)
+    deletes = job.watch_parquet(changes_folder, schemas.BUSINESS_CHANGES).where(F.col("change_type") == DELETE)
+    job.update_store(identified(feed.unionByName(deletes.select(*_CLOSURE), allowMissingColumns=True)), updates)

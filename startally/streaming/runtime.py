@@ -1,11 +1,10 @@
 """What all streaming jobs share: file sources, exactly-once sinks and the layout of a job's folder."""
 
-import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from startally.sources.delimited import VISIBLE_FILES, with_file
@@ -40,10 +39,14 @@ _MOUNTED_FOLDER_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
+def distinct_periods(rows: DataFrame, period: Column) -> set[int]:
+    """The periods that a batch touches. The calendar bounds their number, whatever the size of the batch."""
+    return {number for (number,) in rows.select(period).distinct().collect()}
+
+
 @contextmanager
 def _settings_held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings while queries start, each of which takes its own copy of them."""
@@ -82,8 +85,6 @@ class StreamJob:
         self._state_partitions = state_partitions
         self._writers: dict[str, DataStreamWriter] = {}
         self._appended: dict[str, DataFrame] = {}
-        self._has_watermark = False
-        self._reported_batches: set[int] = set()
 
     def _reader(self, folder: str) -> DataStreamReader:
         check_apart(self.spark, self.path, [folder])
@@ -98,17 +99,14 @@ class StreamJob:
         """The ``file``, ``file_id`` and ``line`` of the text files that land in a folder."""
         return with_file(self._reader(folder).text(folder))
 
-    def with_watermark(self, rows: DataFrame, time: str, delay: str) -> DataFrame:
-        """Put rows under a watermark. The job then logs a warning whenever that drops any."""
-        self._has_watermark = True
-        return rows.withWatermark(time, delay)
-
     def append_to(self, name: str, rows: DataFrame) -> None:
         """Append rows to the Parquet table in the subfolder of that name."""
         self._appended[name] = rows
         self._writers[name] = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
 
-    def update_store(self, rows: DataFrame, updates: Callable[[DataFrame], Mapping[Table, DataFrame]]) -> None:
+    def update_store(
+        self, rows: DataFrame, updates: Callable[[DataFrame], Mapping[Table, DataFrame]], output_mode: str = "append"
+    ) -> None:
         """Turn each batch of rows into one update of the job's store."""
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +119,7 @@ class StreamJob:
             else:
                 raise RuntimeError(f"the checkpoint and the tables under {self.path} do not belong together")
 
-        self._writers["tables"] = rows.writeStream.foreachBatch(commit_once)
+        self._writers["tables"] = rows.writeStream.outputMode(output_mode).foreachBatch(commit_once)
 
     def appended(self, name: str = RESULT) -> DataFrame:
         """All rows that have been committed to an ``append_to`` table."""
@@ -135,16 +133,6 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         return settings | {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_follows).lower()}
 
-    def _has_ended(self, query: StreamingQuery) -> bool:
-        """Wait briefly for a query, and report the batches that have lost rows in the meantime."""
-        has_ended = query.awaitTermination(_POLL_SECONDS)
-        for batch in query.recentProgress if self._has_watermark else []:
-            lost_rows = any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if lost_rows and batch.batchId not in self._reported_batches:
-                self._reported_batches.add(batch.batchId)
-                _log.warning("batch %d of %s dropped rows of files that landed out of order", batch.batchId, self.path)
-        return has_ended
-
     def run(self, interval: str | None = None, more_follows: bool = False) -> None:
         """Process everything that has landed and return, or with an interval keep watching for more.
 
@@ -159,7 +147,7 @@ class StreamJob:
                     checkpoint = f"{self.path}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while running:
-                running = [query for query in running if not self._has_ended(query)]
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in running:
                 query.stop()

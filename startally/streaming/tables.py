@@ -1,20 +1,26 @@
 """Streams that keep tables up to date. Nothing is too late for them, and arrival order does not matter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startally import defaults, schemas
-from startally.operators.joins import Lookup, lookup_join
-from startally.operators.ranking import ranked_top_k
+from startally.operators.joins import Lookup
+from startally.operators.ranking import greatest_per_key, ranked_top_k
 from startally.operators.substrings import SubstringIndex
 from startally.plans.categories import offers
 from startally.plans.directory import LISTING
 from startally.plans.rankings import best_first
-from startally.plans.reviews import merge_versions, unusable_reason, usable_versions
+from startally.plans.reviews import merge_versions, review_period, unusable_reason, usable_versions
 from startally.plans.timeline import change_events
 from startally.sources.scratch import materialize
 from startally.store import Table
-from startally.streaming.runtime import SET_ASIDE, StreamJob
+from startally.streaming.runtime import SET_ASIDE, StreamJob, distinct_periods
+
+_RATING_VERSION = ["reviewed_at", "delivery_id", "business_id", "stars"]
+
+
+def _latest_ratings(versions: DataFrame, *extras: Column) -> DataFrame:
+    return greatest_per_key(versions, ["review_id"], _RATING_VERSION, *extras)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
@@ -32,6 +38,13 @@ CURRENT_REVIEWS = Table(
     ("review_id",),
     merge_versions,
 )
+VERSIONS = Table(
+    "versions",
+    "review_id string, reviewed_at timestamp, delivery_id bigint, business_id string, stars double",
+    ("review_id",),
+    _latest_ratings,
+    review_period,
+)
 STAR_COUNTS = Table("star_counts", "business_id string, stars double, n bigint", ("business_id", "stars"), _add_counts)
 TOP_RATED = Table("top_rated", "business_id string, rank int, avg_rating double, n_reviews bigint")
 NEW_CATEGORIES = Table(
@@ -51,7 +64,7 @@ def current_reviews(job: StreamJob, feed_folder: str) -> None:
 
 def _count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """For the reviews that arrived, +1 for the rating now in force and -1 for the one before."""
-    version = F.struct("reviewed_at", "delivery_id", "business_id", "stars")
+    version = F.struct(*_RATING_VERSION)
     versions = stored.withColumn("was_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     in_force = versions.groupBy("review_id").agg(
         F.max(version).alias("now"), F.max(F.when(F.col("was_stored"), version)).alias("before")
@@ -66,23 +79,28 @@ def _count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def top_rated(job: StreamJob, feed_folder: str, k: int = defaults.TOP_K) -> None:
     """Publish the k best-rated businesses after each batch, counting only each review's latest version.
 
-    A batch shuffles only its own reviews and their stored versions. Totals are kept as counts per
-    rating, so that taking back an edited rating is exact and no rounding error builds up.
+    Keyed state holds each review's latest version and the periods that it has versions in. A new review needs no
+    lookup, and the rating that an edit takes back is read from those periods alone. Totals are kept as counts per
+    rating, so that taking one back is exact and no rounding error builds up.
     """
 
     def updates(batch: DataFrame) -> dict[Table, DataFrame]:
-        arrived = materialize(usable_versions(batch))
-        touched = arrived.select("review_id").distinct()
-        stored = lookup_join(job.store.unmerged(CURRENT_REVIEWS), touched, ["review_id"], "left_semi")
+        touched = materialize(batch)
+        seen_before = touched.where(F.col("n_deliveries") > 1)
+        filed = job.store.read_periods(VERSIONS, distinct_periods(seen_before, F.explode("periods")))
+        stored = Lookup.of(seen_before.select("review_id")).join_to(filed, ["review_id"], "left_semi", unique=True)
+        arrived = touched.drop("n_deliveries", "periods")
         changes = materialize(_count_changes(stored, arrived))
         means = (
             _add_counts(job.store.unmerged(STAR_COUNTS).unionByName(changes))
             .groupBy("business_id")
             .agg((F.sum(F.col("stars") * F.col("n")) / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_reviews"))
         )
-        return {CURRENT_REVIEWS: arrived, STAR_COUNTS: changes, TOP_RATED: ranked_top_k(means, best_first(), k)}
+        return {VERSIONS: arrived, STAR_COUNTS: changes, TOP_RATED: ranked_top_k(means, best_first(), k)}
 
-    job.update_store(job.watch_parquet(feed_folder, schemas.REVIEW_FEED), updates)
+    whereabouts = F.count("*").alias("n_deliveries"), F.collect_set(review_period()).alias("periods")
+    versions = usable_versions(job.watch_parquet(feed_folder, schemas.REVIEW_FEED))
+    job.update_store(_latest_ratings(versions, *whereabouts), updates, output_mode="update")
 
 
 def new_categories(job: StreamJob, changes_folder: str, businesses: DataFrame, places: DataFrame) -> None:

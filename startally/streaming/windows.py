@@ -3,23 +3,34 @@
 A delivery is on time if it was received within 72 hours of being written. That is a property of the
 row, so results do not depend on batch sizes. As long as files land in the order in which their rows were
 received, the watermark never passes an on-time delivery. Each window is written once, when it closes.
+
+Nothing is lost silently. A delivery that is not on time, or that lands behind the watermark, goes to the
+table ``SET_ASIDE`` in the same update as the windows.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startally import schemas
 from startally.functions.ratings import is_finite
 from startally.functions.times import interval, period_number, shifted, utc_day
 from startally.operators.joins import lookup_join
-from startally.plans.reviews import ALLOWED_LATENESS, DELIVERY_CONTENT, is_attributed, is_counted, off_time_reason
+from startally.plans.reviews import (
+    ALLOWED_LATENESS,
+    DELIVERY_CONTENT,
+    is_attributed,
+    is_counted,
+    off_time_reason,
+    review_period,
+)
 from startally.sources.filesystem import FileSystem
 from startally.sources.scratch import materialize_measured
 from startally.sources.tables import read_landed
 from startally.store import Table
-from startally.streaming.runtime import RESULT, SET_ASIDE, StreamJob
+from startally.streaming.runtime import StreamJob, distinct_periods
 
 DAY = timedelta(days=1)
 
@@ -29,23 +40,70 @@ LOW_STARS = 2
 MIN_LOW_USERS = 5
 
 SESSION_GAP = timedelta(minutes=30)
+
+DAYS = Table("days", "business_id string, day date, n_ratings bigint, avg_rating double")
+BURSTS = Table("bursts", "business_id string, window_start timestamp, n_users bigint, n_low bigint")
 SESSIONS = Table("sessions", "user_id string, session_start timestamp, session_end timestamp, n_businesses bigint")
+SET_ASIDE = Table("set_aside", f"{schemas.REVIEW_FEED}, reason string")
+VISITS = Table.filed("visits", "user_id string, business_id string, reviewed_at timestamp", review_period)
+
+# The newest event time in milliseconds, up to the last batch and up to the one before.
+_PROGRESS = Table("progress", "newest bigint, newest_before bigint")
 
 # Spark drops a row that lies exactly on the watermark, but a delivery exactly 72 hours late is on time.
 _WATERMARK_DELAY = ALLOWED_LATENESS + timedelta(seconds=1)
 
+# Spark's watermark starts at 1970, so event time runs this far ahead. Whole days keep the windows aligned.
+_EVENT_TIME_LEAD = timedelta(days=1_000_000)
+
 
 def _clock_folder(job: StreamJob) -> str:
     return f"{job.path}/clock"
 
 
-def _on_time(job: StreamJob, deliveries: DataFrame) -> DataFrame:
-    """The on-time deliveries under a watermark, along with the ticks of ``end_feed``, which hold only a time."""
+def _review_time(event_time: Column | str) -> Column:
+    return shifted(event_time, -_EVENT_TIME_LEAD)
+
+
+def _declare(
+    job: StreamJob,
+    feed_folder: str,
+    is_used: Column,
+    windows: Callable[[DataFrame], DataFrame],
+    updates: Callable[[DataFrame, DataFrame], dict[Table, DataFrame]],
+) -> None:
+    """Run ``windows`` over the distinct, used, on-time deliveries, which have an ``event_time`` under a watermark.
+
+    ``updates`` gets the windows that a batch has closed and the deliveries that it has admitted. The ticks of
+    ``end_feed`` pass through ``windows`` as rows that hold only a time.
+    """
     FileSystem(job.spark).make_folder(_clock_folder(job))
     ticks = job.spark.readStream.schema("reviewed_at timestamp").parquet(_clock_folder(job))
-    on_time = deliveries.where(off_time_reason().isNull()).select(*DELIVERY_CONTENT)
-    with_ticks = on_time.unionByName(ticks, allowMissingColumns=True)
-    return job.with_watermark(with_ticks, "reviewed_at", interval(_WATERMARK_DELAY))
+    feed = job.watch_parquet(feed_folder, schemas.REVIEW_FEED)
+    event_time = shifted("reviewed_at", _EVENT_TIME_LEAD)
+    arrivals = feed.withColumns(
+        {"reason": off_time_reason(), "event_time": F.when(is_used & off_time_reason().isNull(), event_time)}
+    ).unionByName(ticks.select(event_time.alias("event_time")), allowMissingColumns=True)
+    events = arrivals.where(F.col("event_time").isNotNull()).select(*DELIVERY_CONTENT, "event_time")
+    closed = windows(events.withWatermark("event_time", interval(_WATERMARK_DELAY)).dropDuplicates())
+
+    def all_updates(batch: DataFrame) -> dict[Table, DataFrame]:
+        batch, seen = materialize_measured(batch, newest=F.max(F.unix_millis("arrival.event_time")))
+        newest, newest_before = job.store.read(_PROGRESS).first() or (0, 0)
+        # Spark turns rows away by the watermark of the previous batch, which the batches before that one have set.
+        is_behind = F.col("event_time") <= shifted(F.timestamp_millis(F.lit(newest_before)), -_WATERMARK_DELAY)
+        reason = F.when(is_behind, "out_of_order").otherwise(F.col("reason"))
+        arrived = batch.select("arrival.*").withColumn("reason", reason)
+        admitted = arrived.where(is_used & F.col("reason").isNull())
+        progress = [F.lit(time).cast("long") for time in (max(newest, seen["newest"] or 0), newest)]
+        return {
+            **updates(batch.where(F.col("closed").isNotNull()).select("closed.*"), admitted),
+            SET_ASIDE: arrived.where(F.col("reason").isNotNull()).drop("event_time"),
+            _PROGRESS: job.spark.range(1, numPartitions=1).select(*progress).toDF("newest", "newest_before"),
+        }
+
+    kinds = closed.select(F.struct("*").alias("closed")), arrivals.select(F.struct("*").alias("arrival"))
+    job.update_store(DataFrame.unionByName(*kinds, allowMissingColumns=True), all_updates)
 
 
 def end_feed(job: StreamJob, feed_folder: str) -> None:
@@ -54,48 +112,52 @@ def end_feed(job: StreamJob, feed_folder: str) -> None:
     Only newer rows move a watermark, so the last windows of a feed would otherwise stay open for good.
     A job that limits its batches must have caught up first.
     """
+    landed = read_landed(job.spark, feed_folder, schemas.REVIEW_FEED).select("received_at")
+    processed = job.store.read(_PROGRESS).where("newest > 0").select(_review_time(F.timestamp_millis("newest")))
     beyond_all_windows = shifted(F.max("received_at"), _WATERMARK_DELAY + 2 * max(DAY, BURST_WINDOW, SESSION_GAP))
-    tick = read_landed(job.spark, feed_folder, schemas.REVIEW_FEED).select(beyond_all_windows.alias("reviewed_at"))
+    tick = landed.union(processed).select(beyond_all_windows.alias("reviewed_at"))
     tick.dropna().write.mode("append").parquet(_clock_folder(job))
 
 
 def daily_ratings(job: StreamJob, feed_folder: str) -> None:
-    """Publish each business's count and mean of ratings per UTC day, and set off-time deliveries aside."""
-    feed = job.watch_parquet(feed_folder, schemas.REVIEW_FEED)
-    days = (
-        _on_time(job, feed.where(is_counted()))
-        .dropDuplicates()
-        .groupBy("business_id", F.window("reviewed_at", interval(DAY)))
-        .agg(F.count("stars").alias("n_ratings"), F.avg("stars").alias("avg_rating"))
-        .where(F.col("n_ratings") > 0)
-    )
-    job.append_to(RESULT, days.select("business_id", utc_day("window.start").alias("day"), "n_ratings", "avg_rating"))
-    job.append_to(SET_ASIDE, feed.withColumn("reason", off_time_reason()).where(F.col("reason").isNotNull()))
+    """Publish each business's count and mean of ratings per UTC day."""
+
+    def days(events: DataFrame) -> DataFrame:
+        return (
+            events.groupBy("business_id", F.window("event_time", interval(DAY)))
+            .agg(F.count("stars").alias("n_ratings"), F.avg("stars").alias("avg_rating"))
+            .where(F.col("n_ratings") > 0)
+            .select("business_id", utc_day(_review_time("window.start")).alias("day"), "n_ratings", "avg_rating")
+        )
+
+    _declare(job, feed_folder, is_counted(), days, lambda closed, _: {DAYS: closed})
 
 
 def low_rating_bursts(job: StreamJob, feed_folder: str, min_low_users: int = MIN_LOW_USERS) -> None:
     """Raise an alert when, within a day, many and most of a business's users give it two stars or fewer."""
-    feed = job.watch_parquet(feed_folder, schemas.REVIEW_FEED)
-    # Two aggregations in a row count distinct users exactly, with one small state row per user.
-    windows = (
-        _on_time(job, feed.where(is_attributed() & is_finite("stars")))
-        .groupBy(F.window("reviewed_at", interval(BURST_WINDOW), interval(BURST_SLIDE)), "business_id", "user_id")
-        .agg(F.min("stars").alias("lowest"))
-        .groupBy("window", "business_id")
-        .agg(F.count("*").alias("n_users"), F.count_if(F.col("lowest") <= LOW_STARS).alias("n_low"))
-    )
-    alerts = windows.where((F.col("n_low") >= min_low_users) & (2 * F.col("n_low") > F.col("n_users")))
-    job.append_to(RESULT, alerts.select("business_id", F.col("window.start").alias("window_start"), "n_users", "n_low"))
 
+    def alerts(events: DataFrame) -> DataFrame:
+        sliding = F.window("event_time", interval(BURST_WINDOW), interval(BURST_SLIDE))
+        # Two aggregations in a row count distinct users exactly, with one small state row per user.
+        return (
+            events.groupBy(sliding, "business_id", "user_id")
+            .agg(F.min("stars").alias("lowest"))
+            .groupBy("window", "business_id")
+            .agg(F.count("*").alias("n_users"), F.count_if(F.col("lowest") <= LOW_STARS).alias("n_low"))
+            .where((F.col("n_low") >= min_low_users) & (2 * F.col("n_low") > F.col("n_users")))
+            .select("business_id", _review_time("window.start").alias("window_start"), "n_users", "n_low")
+        )
+
+    _declare(job, feed_folder, is_attributed() & is_finite("stars"), alerts, lambda closed, _: {BURSTS: closed})
 
-def _count_businesses(sessions: DataFrame, feed: DataFrame) -> DataFrame:
+
+def _count_businesses(sessions: DataFrame, visits: DataFrame) -> DataFrame:
     """Count the distinct businesses in each session. No two sessions of a user touch the same half hour."""
     slots = F.sequence(period_number("session_start", SESSION_GAP), period_number("session_end", SESSION_GAP))
-    visits = feed.where(is_attributed() & off_time_reason().isNull()).select(
-        "user_id", "business_id", period_number("reviewed_at", SESSION_GAP).alias("slot")
-    )
+    slotted = visits.withColumn("slot", period_number("reviewed_at", SESSION_GAP))
     return (
-        lookup_join(visits, sessions.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
+        lookup_join(slotted, sessions.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
+        .where(F.col("reviewed_at").between(F.col("session_start"), F.col("session_end")))
         .groupBy("user_id", "session_start", "session_end")
         .agg(F.count_distinct("business_id").alias("n_businesses"))
     )
@@ -105,21 +167,21 @@ def reviewer_sessions(job: StreamJob, feed_folder: str) -> None:
     """Group each user's reviews into sittings that end after more than 30 minutes without one.
 
     The state holds only the bounds of a sitting, since an automated account can rate any number of
-    businesses in one. They are counted from the landed files when the sitting closes, so files must
-    stay in the folder until then.
+    businesses in one. They are counted when it closes, from the periods of the job's own table of visits that
+    it touches. A landed file may be archived as soon as it has been processed.
     """
 
-    def updates(batch: DataFrame) -> dict[Table, DataFrame]:
-        closed, span = materialize_measured(
-            batch, start=F.unix_micros(F.min("session_start")), end=F.unix_micros(F.max("session_end"))
+    def bounds(events: DataFrame) -> DataFrame:
+        return (
+            events.groupBy("user_id", F.session_window("event_time", interval(SESSION_GAP)))
+            .agg(F.min("reviewed_at").alias("session_start"), F.max("reviewed_at").alias("session_end"))
+            .drop("session_window")
         )
-        start, end = (F.timestamp_micros(F.lit(span[bound]).cast("long")) for bound in ("start", "end"))
-        feed = read_landed(job.spark, feed_folder, schemas.REVIEW_FEED).where(F.col("reviewed_at").between(start, end))
-        return {SESSIONS: _count_businesses(closed, feed)}
-
-    bounds = (
-        _on_time(job, job.watch_parquet(feed_folder, schemas.REVIEW_FEED).where(is_attributed()))
-        .groupBy("user_id", F.session_window("reviewed_at", interval(SESSION_GAP)))
-        .agg(F.min("reviewed_at").alias("session_start"), F.max("reviewed_at").alias("session_end"))
-    )
-    job.update_store(bounds.drop("session_window"), updates)
+
+    def updates(closed: DataFrame, admitted: DataFrame) -> dict[Table, DataFrame]:
+        touched = F.explode(F.sequence(review_period("session_start"), review_period("session_end")))
+        earlier = job.store.read_periods(VISITS, distinct_periods(closed, touched))
+        new = admitted.select(*earlier.columns)
+        return {VISITS: new, SESSIONS: _count_businesses(closed, earlier.union(new))}
+
+    _declare(job, feed_folder, is_attributed(), bounds, updates)

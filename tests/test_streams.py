@@ -6,7 +6,7 @@ up for the tests.
 
 import math
 import os
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from startally import schemas
 from startally.plans.reviews import ALLOWED_LATENESS
 from startally.sources.sinks import UnsafeOutputError
+from startally.store import Store
 from startally.streaming import routing, tables, windows
 from startally.streaming.runtime import SET_ASIDE, StreamJob
 from tests.comparison import assert_rows
@@ -128,11 +129,11 @@ def test_closures_match_reviews_whichever_comes_first(site):
     first_closure = (1, "a", "delete", None, None, at())
     site.change(first_closure, (2, "a", "upsert", "reopened", None, at(seconds=1)))
     site.deliver(*((name, "u", "b", None, time) for name, time in times.items()))
-    assert site.run(routing.reviews_after_closure, site.feed, site.changes).appended().isEmpty()
+    assert site.run(routing.reviews_after_closure, site.feed, site.changes).store.read_log(routing.MATCHES).isEmpty()
 
     site.change(first_closure, (3, "b", "delete", None, None, at()), (4, "b", "DELETE", None, None, at()))
     site.deliver(*((name, "u", "a", None, time) for name, time in times.items()), delay=timedelta(days=900))
-    matches = site.run(routing.reviews_after_closure, site.feed, site.changes).appended()
+    matches = site.run(routing.reviews_after_closure, site.feed, site.changes).store.read_log(routing.MATCHES)
     assert_rows(
         matches.select("change_id", "review_id"),
         [(change, name) for change in (1, 3) for name in ("just after", "last")],
@@ -182,7 +183,7 @@ def test_a_day_waits_exactly_72_hours_for_its_reviews(site):
     last_instant = at(days=1, microseconds=-1)
     first = ("r1", None, "b", 5.0, last_instant)
     site.deliver(first, ("r2", "u", "b", 1.0, last_instant + ALLOWED_LATENESS))
-    assert site.run(windows.daily_ratings, site.feed).appended().isEmpty()
+    assert site.run(windows.daily_ratings, site.feed).store.read_log(windows.DAYS).isEmpty()
 
     site.deliver(first, ("r1", None, "b", 4.0, last_instant), delay=ALLOWED_LATENESS)
     site.deliver(("late", "u", "b", 1.0, last_instant), delay=ALLOWED_LATENESS + timedelta(microseconds=1))
@@ -190,25 +191,71 @@ def test_a_day_waits_exactly_72_hours_for_its_reviews(site):
     site.deliver(("r3", "u", "b", 2.0, at(days=5)))
     job = site.run(windows.daily_ratings, site.feed)
     closed = [("b", at().date(), 2, 4.5)]
-    assert_rows(job.appended(), closed)
+    assert_rows(job.store.read_log(windows.DAYS), closed)
 
     site.forget_last_commits()
     windows.end_feed(job, site.feed)
     job = site.run(windows.daily_ratings, site.feed)
-    assert_rows(job.appended(), [*closed, ("b", at(days=3).date(), 1, 1.0), ("b", at(days=5).date(), 1, 2.0)])
+    closed += [("b", at(days=3).date(), 1, 1.0), ("b", at(days=5).date(), 1, 2.0)]
+    assert_rows(job.store.read_log(windows.DAYS), closed)
     assert_rows(
-        job.appended(SET_ASIDE).select("review_id", "reason"),
+        job.store.read_log(windows.SET_ASIDE).select("review_id", "reason"),
         [("late", "late"), ("early", "early"), ("undated", "no_review_time")],
     )
 
 
-def test_a_file_that_lands_out_of_order_is_reported(site, caplog):
-    site.deliver(("r1", "u", "b", 4.0, at(days=10)))
+def test_a_review_that_lands_out_of_order_is_either_counted_or_set_aside(site):
+    watermark = at(days=7, seconds=-1)
+    site.deliver(("newest", "u", "b", 4.0, at(days=10)))
     site.run(windows.daily_ratings, site.feed)
-    assert "out of order" not in caplog.text
-    site.deliver(("r2", "u", "b", 4.0, at()))
-    site.run(windows.daily_ratings, site.feed)
-    assert "out of order" in caplog.text
+    times = {"far behind": at(), "on the mark": watermark, "just ahead": watermark + timedelta(microseconds=1)}
+    site.deliver(*((name, "u", "b", 4.0, time) for name, time in times.items()))
+    windows.end_feed(StreamJob(site.spark, str(site.root / "job")), site.feed)
+    store = site.run(windows.daily_ratings, site.feed).store
+    assert_rows(store.read_log(windows.DAYS).select("day", "n_ratings"), [(at(days=n).date(), 1) for n in (6, 10)])
+    assert_rows(
+        store.read_log(windows.SET_ASIDE).select("review_id", "reason"),
+        [("far behind", "out_of_order"), ("on the mark", "out_of_order")],
+    )
+
+
+@pytest.mark.parametrize(
+    ("declare", "table", "rows_at"),
+    [
+        (windows.daily_ratings, windows.DAYS, lambda name, time: [(name, time.date(), 5, 1.0)]),
+        (
+            windows.low_rating_bursts,
+            windows.BURSTS,
+            lambda name, time: [(name, time - timedelta(hours=hours), 5, 5) for hours in (0, 6, 12, 18)],
+        ),
+        (windows.reviewer_sessions, windows.SESSIONS, lambda name, time: [(user, time, time, 1) for user in "abcde"]),
+    ],
+)
+def test_reviews_from_before_and_at_the_epoch_count(site, declare, table, rows_at):
+    times = {str(year): datetime(year, 1, 1, tzinfo=UTC) for year in (2, 1969, 1970)}
+    site.deliver(*(("r", user, name, 1.0, time) for name, time in times.items() for user in "abcde"))
+    windows.end_feed(StreamJob(site.spark, str(site.root / "job")), site.feed)
+    expected = [row for name, time in times.items() for row in rows_at(name, time)]
+    assert_rows(site.run(declare, site.feed).store.read_log(table), expected)
+
+
+@pytest.mark.parametrize("declare", [tables.top_rated, routing.reviews_after_closure, windows.reviewer_sessions])
+def test_a_batch_reads_back_only_the_periods_that_it_touches(site, monkeypatch, declare):
+    folders = [site.feed, site.changes] if declare is routing.reviews_after_closure else [site.feed]
+    site.deliver(*((f"r{day}", "u", "b", 4.0, at(days=day)) for day in range(200)))
+    site.run(declare, *folders)
+    n_read = []
+
+    def counting(store, table, periods, read_periods=Store.read_periods):
+        rows = read_periods(store, table, periods)
+        n_read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Store, "read_periods", counting)
+    site.deliver(("r3", "u", "b", 1.0, at(days=201)))
+    site.change((1, "b", "delete", None, None, at(days=190)))
+    site.run(declare, *folders)
+    assert 0 < sum(n_read) <= 20
 
 
 def test_a_burst_needs_five_low_users_and_a_majority(site):
@@ -220,16 +267,19 @@ def test_a_burst_needs_five_low_users_and_a_majority(site):
     site.run(windows.low_rating_bursts, site.feed)
     site.deliver(("r", "e", "mobbed", 1.0, at(hours=-12)), delay=timedelta(hours=60))
     windows.end_feed(StreamJob(site.spark, str(site.root / "job")), site.feed)
-    assert_rows(site.run(windows.low_rating_bursts, site.feed).appended(), [("mobbed", at(hours=-12), 9, 5)])
+    alerts = site.run(windows.low_rating_bursts, site.feed).store.read_log(windows.BURSTS)
+    assert_rows(alerts, [("mobbed", at(hours=-12), 9, 5)])
 
 
-def test_a_delayed_review_joins_two_sittings(site, stop_at_marker):
+def test_a_delayed_review_joins_two_sittings_whose_files_have_been_archived(site, stop_at_marker):
     site.deliver(
         ("r", "u", "a", None, at()),
         ("r", "u", "a", None, at(minutes=60)),
         ("r", "u", "c", None, at(minutes=90, microseconds=1)),
     )
     site.run(windows.reviewer_sessions, site.feed)
+    for processed in Path(site.feed).iterdir():
+        processed.rename(site.root / f"archived-{processed.name}")
     site.deliver(("r", "u", "b", None, at(minutes=30)), ("r", "u", "", None, at(minutes=75)), delay=timedelta(hours=71))
     site.deliver(("r", "u", "too late", None, at(minutes=31)), delay=timedelta(hours=73))
     windows.end_feed(StreamJob(site.spark, str(site.root / "job")), site.feed)
