@@ -84,7 +84,7 @@ def _item_parts(chunk: pa.RecordBatch) -> Columns:
 
 
 def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
-    """A table of ``2 ** bits`` bits in which the slot of every ``hash`` is set. Its size is fixed, whatever they are."""
+    """A table of ``2 ** bits`` bits, however many hashes there are, in which the slot of each ``hash`` is set."""
     slot = F.shiftrightunsigned("hash", 64 - bits)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     filled = hashes.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -111,7 +111,9 @@ def _word_surprisals(texts: DataFrame, parts: DataFrame) -> np.ndarray:
     return np.log2((counts.sum() + all_others) / (counts[:-1] + 1)).astype(np.float16)
 
 
-def _rare_seeds(batches: Iterator[pa.RecordBatch], surprisals: Broadcast, sensitivity: Sensitivity) -> Iterator[Columns]:
+def _rare_seeds(
+    batches: Iterator[pa.RecordBatch], surprisals: Broadcast, sensitivity: Sensitivity
+) -> Iterator[Columns]:
     """The rare n-grams of each part. One that is made of common words keeps its rarest few."""
     for batch in batches:
         seeds = []

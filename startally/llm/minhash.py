@@ -86,7 +86,7 @@ class Similarity:
 
     @property
     def band_rows(self) -> int:
-        """The most samples per band with which a pair at the threshold shares no bucket only by ``MISS_PROBABILITY``."""
+        """The most samples per band that miss a pair at the threshold with no more than ``MISS_PROBABILITY``."""
         share = self.percent / 100
         return max(rows for rows in range(1, 31) if (1 - share**rows) ** (SAMPLES // rows) <= MISS_PROBABILITY)
 

@@ -26,7 +26,9 @@ RANK = 8
 
 # The classes of characters whose shares of a text are among its structure statistics.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.ascii_lowercase, string.digits, "#*$%&<>", "|", "!?", ".,", "\n")
-_CLASS_OF_BYTE = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES] for byte in range(256)], dtype=float)
+_CLASS_OF_BYTE = np.array(
+    [[chr(byte) in members for members in _CHARACTER_CLASSES] for byte in range(256)], dtype=float
+)
 _N_STATISTICS = len(_CHARACTER_CLASSES) + 5
 _N_FEATURES = (1 << FEATURE_BITS) + _N_STATISTICS
 

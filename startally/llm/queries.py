@@ -71,7 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is and which sentences make it so. A third of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
     model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
-    return score_toxicity(docs, model).select(*_verdict(held_out, TOXIC_FROM), F.to_json("offending").alias("offending"))
+    offending = F.to_json("offending").alias("offending")
+    return score_toxicity(docs, model).select(*_verdict(held_out, TOXIC_FROM), offending)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,9 @@ class Segments:
         headers["doc_id"] = np.diff(headers["doc_id"], prepend=0)
         planes = headers.view(np.uint8).reshape(-1, _HEADER.itemsize).T
         stream = compressor.compressobj(planes.size)
-        blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        blocks = [
+            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
+        ]
         return b"".join([*blocks, stream.flush()]), compressor.compress(self.text())
 
     @classmethod

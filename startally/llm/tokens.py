@@ -70,7 +70,9 @@ class Tokenizer:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("file", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added)
+        return tiktoken.Encoding(
+            "file", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
+        )
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, with no special tokens added."""

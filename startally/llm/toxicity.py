@@ -155,7 +155,8 @@ def _locate(text: bytes, scores: np.ndarray, threshold: float) -> list[dict]:
         if score >= threshold:
             start = match.end() - len(match[0].lstrip())
             end = start + len(match[0].strip())
-            located.append({"start": start, "end": end, "score": score, "sentence": text[start:end].decode(errors="replace")})
+            sentence = text[start:end].decode(errors="replace")
+            located.append({"start": start, "end": end, "score": score, "sentence": sentence})
     return located
 
 

@@ -3,10 +3,11 @@
 import random
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.made_up import frame
+
 SYLLABLES = ["ba", "do", "ke", "li", "mu", "no", "pra", "sti", "tu", "ve", "wo", "zé"]
 
 # Names that the operators use for their own results and working columns.
@@ -49,16 +50,14 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "", partitions: int | None = None) -> DataFrame:
     """A corpus from (id, text, ...) rows, with string columns named in ``more`` and a set of clashing ones."""
-    fields = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ["text", *more.split()])])
-    docs = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    docs = frame(spark, ", ".join(["doc_id bigint", *(f"{name} string" for name in ["text", *more.split()])]), rows)
     docs = docs.withColumns({name: F.lit("clash") for name in CLASHING_COLUMNS})
     return docs.repartition(partitions, "doc_id") if partitions else docs
 
 
 def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Labels from (id, label) rows."""
-    fields = pa.schema([("doc_id", pa.int64()), ("label", pa.int32())])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    return frame(spark, "doc_id bigint, label bigint", rows)
 
 
 def with_odd_ids(rows: list[tuple]) -> list[tuple]:

@@ -59,7 +59,7 @@ def test_the_stored_pages_are_read_back_as_the_statement_says(spark, data_dir):
 def test_each_payload_is_stored_once_under_its_digest(archive):
     payloads = {(html or "").encode() for html in HTML}
     stored = pq.read_table(archive / "payloads")
-    assert sorted(zip(*stored.to_pydict().values())) == sorted((hashlib.sha256(own).hexdigest(), own) for own in payloads)
+    assert_rows(zip(*stored.to_pydict().values()), [(hashlib.sha256(own).hexdigest(), own) for own in payloads])
 
 
 def test_reading_shuffles_headers_but_no_payloads(spark, archive, capsys):
@@ -86,13 +86,16 @@ def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
         (b"WARC/1.0\r\nwarc-type:  warcinfo\r\nX-Odd: \xff\r\n folded\r\ncontent-length:\t3\r\n\r\n", b"\0\xff\n"),
         (b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 19\r\n\r\nHTTP/1.0 404\r\n\r\n", b"\0\xff\n"),
     ] * 2
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(b"".join(record) + b"\r\n\r\n") for record in records))
+    members = [gzip.compress(b"".join(record) + b"\r\n\r\n") for record in records]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
     archive_records(read_warc_files(spark, str(tmp_path / "crawl.warc.gz")), str(tmp_path / "archive"))
     assert_rows(read_archive(spark, str(tmp_path / "archive")).drop("content"), records)
     assert pq.read_table(tmp_path / "archive/payloads").num_rows == 1
 
 
-@pytest.mark.parametrize("damaged", [b"<html>", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut\r\n\r\n"])
+@pytest.mark.parametrize(
+    "damaged", [b"<html>", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut\r\n\r\n"]
+)
 def test_a_damaged_file_is_refused(damaged):
     with pytest.raises(ValueError, match="a record"):
         list(parse_records(io.BytesIO(damaged)))

@@ -22,7 +22,11 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, labels, prose, with_odd_ids
 
 INSULTS = ["grumblewort", "snarfhead", "oafling"]
-LANGUAGES = {"aa": ["ka", "ru", "mi", "to", "shi"], "bb": ["sch", "ein", "ver", "ung", "ö"], "cc": ["при", "ко", "ва", "ст"]}
+LANGUAGES = {
+    "aa": ["ka", "ru", "mi", "to", "shi"],
+    "bb": ["sch", "ein", "ver", "ung", "ö"],
+    "cc": ["при", "ко", "ва", "ст"],
+}
 ODD_ROWS = with_odd_ids(list(enumerate([prose("first", 30), *ODD_TEXTS])))
 
 
@@ -73,7 +77,8 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     parameters = chance.normal(size=(30, 5)).astype(np.float32)
     slots, values = chance.permutation(30)[:12], chance.normal(size=12).astype(np.float32)
     pairs = sum(
-        parameters[slots[a], 1:] @ parameters[slots[b], 1:] * values[a] * values[b] for a, b in combinations(range(12), 2)
+        parameters[slots[a], 1:] @ parameters[slots[b], 1:] * values[a] * values[b]
+        for a, b in combinations(range(12), 2)
     )
     logits, _ = machine_logits(SparseRows(np.array([0, 0, 12]), slots, values), parameters)
     assert logits == pytest.approx([0, values @ parameters[slots, 0] + pairs], rel=1e-4)
@@ -81,7 +86,7 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
 
 def test_the_machine_learns_an_interaction_that_no_linear_model_can(spark):
     """Capitals are good on one site and bad on the other, whose name is null."""
-    rows = [(seed, (str.upper if seed % 2 else str)(prose(seed, 40)), "loud" if seed % 4 < 2 else None) for seed in range(500)]
+    rows = [(n, prose(n, 40).upper() if n % 2 else prose(n, 40), "loud" if n % 4 < 2 else None) for n in range(500)]
     truth = {seed: int(seed % 4 in (1, 2)) for seed in range(500)}
     docs = documents(spark, rows, "site")
     model = fit_quality(docs, labels(spark, list(truth.items())[:400]), metadata=["site"])

@@ -56,7 +56,7 @@ def test_an_item_that_most_documents_hold_keeps_its_seeds(strained_spark):
 
 def test_odd_items_and_documents(spark):
     long_item = prose("long item", 2_000)
-    items = [(1, None), (2, ""), (3, "x"), (4, long_item), (5, ITEMS[0]), (5, ITEMS[0]), (6, ITEMS[0]), (None, ITEMS[1])]
+    items = [(1, None), (2, ""), (3, "x"), (4, long_item), *[(5, ITEMS[0])] * 2, (6, ITEMS[0]), (None, ITEMS[1])]
     leaks = [(-1, f"{ITEMS[0]} {ITEMS[0]}"), (-2, " ".join(long_item.split()[1_000:1_100])), (-3, ITEMS[1])]
     docs = documents(spark, with_odd_ids([*leaks, *enumerate(ODD_TEXTS)]))
     assert_rows(

@@ -42,7 +42,7 @@ def test_differencing_equals_the_textbook_method(n_subsets):
     subsets = partition(sizes, n_subsets)
     assert sorted(item for _, items in subsets for item in items) == list(range(60))
     assert all(total == sum(sizes[item] for item in items) for total, items in subsets)
-    assert sorted(total for total, _ in subsets) == [total for total in brute_force.differencing(sizes, n_subsets) if total]
+    assert sorted(total for total, _ in subsets) == list(filter(None, brute_force.differencing(sizes, n_subsets)))
 
 
 def test_the_window_count_rises_when_capacity_is_exceeded():

@@ -18,7 +18,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_odd_ids
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 20, b"a" * 70, b"\0" * 40]), max_size=30).map(b"".join)
+RUNS = [b"\0", b"a", b"b", b"\xff", b"ab" * 20, b"a" * 70, b"\0" * 40]
+REPETITIVE = st.lists(st.sampled_from(RUNS), max_size=30).map(b"".join)
 
 
 def mixed_corpus() -> dict[int, str | None]:
@@ -78,7 +79,9 @@ def test_segments_hold_every_window_once_and_equal_windows_share_a_route(texts,
     assert all(possible for _, _, content, _, possible in windows if n_holders[content] > 1)
 
 
-@pytest.mark.parametrize(("length", "shard", "bucket"), [(50, 10**7, 10**5), (50, 9_000, 300), (16, 30_000, 1_000), (131, 50_000, 99)])
+@pytest.mark.parametrize(
+    ("length", "shard", "bucket"), [(50, 10**7, 10**5), (50, 9_000, 300), (16, 30_000, 1_000), (131, 50_000, 99)]
+)
 def test_removal_is_exact_for_any_shards_and_buckets(spark, length, shard, bucket):
     texts = mixed_corpus()
     docs = documents(spark, with_odd_ids(list(texts.items())), partitions=4)
@@ -109,7 +112,8 @@ def test_kept_text_leaves_out_characters_that_a_cut_went_through(spark):
     passage = prose("shared", 20)
     docs = documents(spark, [(1, f"ä{passage}ä", "x"), (2, f"<Ĥ{passage}ö>", None)], "lang")
     cut = remove_repeats(docs).where("doc_id = 2")
-    assert rows_of(cut.select("kept_bytes", "kept_text", "others.lang", "others.spans")) == [(b"<\xc4\xb6>", "<>", None, "clash")]
+    [found] = rows_of(cut.select("kept_bytes", "kept_text", "others.lang", "others.spans"))
+    assert found == (b"<\xc4\xb6>", "<>", None, "clash")
 
 
 def test_the_stored_documents_equal_brute_force(spark, data_dir):
