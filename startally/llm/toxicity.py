@@ -26,8 +26,11 @@ SCORES = "doc_id long, score double, offending array<struct<start: long, end: lo
 
 _TERMINATORS = b".!?\n"
 _SENTENCE = re.compile(rb"[^.!?\n]*[.!?\n]")
+_MAX_BIAS = -3.0
+
+# Log likelihood ratios from which a feature is considered at all, and from which it can hardly be chance.
 _MIN_EVIDENCE = 4.0
-_FIRST_BIAS = -6.0
+_SURE_EVIDENCE = 12.0
 
 # The chance that a harmless document is labelled toxic, which no word then has to answer for.
 _LABEL_NOISE = 0.01
@@ -111,19 +114,20 @@ def _occurrences(bags: Sequence[_Bags], features: np.ndarray) -> tuple[np.ndarra
 def fit_noisy_or(sample: pa.Table, penalty: float = 0.3, dropout: float = 0.3, steps: int = 300) -> ToxicityModel:
     """Maximize the likelihood of the documents' labels under noisy-or.
 
-    Weights are never negative, so no word can excuse another. Each bears a ridge penalty that is heavier the weaker
-    the feature's own evidence is, so the bystanders of an insult get little. A share of the features is hidden in
+    Weights are never negative, so no word can excuse another. Each bears a penalty that is heavier the weaker
+    the feature's own evidence is, so the bystanders of an insult get none. A share of the features is hidden in
     every step, so that insults which come together in the sample are each recognized alone.
     """
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     toxic = sample["label"].to_numpy() == 1
-    if not toxic.any():
-        return ToxicityModel(weights, _FIRST_BIAS)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(weights, _MAX_BIAS)
     bags = [_Bags.of(texts_of(chunk)) for chunk in chunks_of(sample.to_batches())]
     features, evidence = _evidence(bags, toxic)
     numbers, sentences, text_of = _occurrences(bags, features)
 
-    fitted = np.append(np.minimum(evidence / 4, 4.0), _FIRST_BIAS)
+    doubt = np.maximum(1 - evidence / min(_SURE_EVIDENCE, evidence.max(initial=1)), 0)
+    fitted = np.append(np.minimum(evidence / 4, 4.0), _MAX_BIAS)
     optimizer, random = Adam(fitted, rate=0.05), np.random.default_rng(0)
     for _ in range(steps):
         bias, shown = fitted[-1], random.random(len(numbers)) >= dropout
@@ -131,9 +135,10 @@ def fit_noisy_or(sample: pa.Table, penalty: float = 0.3, dropout: float = 0.3, s
         hazard = _LABEL_NOISE + np.bincount(text_of, _hazards(bias, sums), len(toxic))
         by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1.0)[text_of]
         by_logit = by_hazard * sigmoid(bias + sums)
-        by_weight = np.bincount(numbers, by_logit[sentences] * shown, len(features)) + penalty * fitted[:-1] / evidence
+        by_weight = np.bincount(numbers, by_logit[sentences] * shown, len(features))
+        by_weight = by_weight + penalty * fitted[:-1] / evidence + doubt
         optimizer.step(np.append(by_weight, by_logit.sum() - by_hazard.sum() * sigmoid(bias)))
-        np.maximum(fitted[:-1], 0, out=fitted[:-1])
+        fitted[:-1], fitted[-1] = np.maximum(fitted[:-1], 0), min(fitted[-1], _MAX_BIAS)
     weights[features] = fitted[:-1]
     return ToxicityModel(weights, float(fitted[-1]))
 
@@ -142,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: SampleSize = TRAINI
     """Fit the sentence model to at most ``sample`` of the documents whose ``label`` is 1 (toxic) or 0.
 
     Null labels and labels of unknown documents are ignored; a document labelled both ways is toxic.
-    Without a toxic example, the model finds nothing toxic.
+    Without examples of both kinds, the model finds nothing toxic.
     """
     return fit_noisy_or(labelled_sample(docs, labels, sample))
 

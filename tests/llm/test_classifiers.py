@@ -68,7 +68,7 @@ def test_models_can_be_fitted_to_one_class_or_none(spark, label):
     docs, given = documents(spark, ODD_ROWS[:8]), labels(spark, [(doc_id, label) for doc_id in range(8)])
     toxicity = dict(rows_of(score_toxicity(docs, fit_toxicity(docs, given)).select("doc_id", "score")))
     quality = dict(rows_of(score_quality(docs, fit_quality(docs, given))))
-    assert (toxicity[0] > 0.5) == (label == 1)
+    assert toxicity == dict.fromkeys(range(8), 0)
     assert quality == pytest.approx(dict.fromkeys(range(8), 0.5 if label is None else label), abs=0.1)
 
 
@@ -148,7 +148,7 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 @pytest.mark.parametrize(
     ("query", "table", "truth", "prediction", "held_out", "accuracy"),
     [
-        (queries.toxicity_scores, "labels", "toxic", "predicted", (3, 1), 0.92),
+        (queries.toxicity_scores, "labels", "toxic", "predicted", (3, 1), 0.96),
         (queries.quality_scores, "labels", "quality", "predicted", (5, 0), 0.97),
         (queries.predicted_languages, "documents", "lang", "lang_pred", (3, 1), 0.98),
     ],
