@@ -3,12 +3,13 @@
 The members of a bucket are never listed in pairs. Groups are found in three steps, each on far fewer rows:
 
 1. Documents with equal sets are reduced to one.
-2. Each is compared with the most central member of its buckets and, if alike, joins that member's *clan*.
+2. Each is compared with one central member of its buckets, its *home*, and if alike joins that member's *clan*.
    For a family of copies of one original, however large, this is one comparison per member.
-3. Where a bucket still holds several clans, its outsiders visit the others, a bounded block at a time, until the
-   first link. This finds every link that step 2 has not made redundant.
+3. Where a bucket still holds several clans, its outsiders visit the homes of the others, one bounded block of
+   documents at a time, and stop at the first link with each clan. This finds every link that still matters.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +17,14 @@ from startally.llm.corpus import map_chunks, one_per_id, text_rows
 from startally.llm.minhash import SETS, SKETCHES, Similarity, sketch_distance
 from startally.operators.components import connected_components
 from startally.operators.joins import Lookup
+from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize, materialize_as_table
 
 BLOCK_SHINGLES = 20_000
 CROWDED_BUCKET = 16
 
 _SHINGLES_OF_OVERHEAD = 100
-_VISITORS_PER_TASK = 500
+_VISITORS_PER_TASK = 100
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
@@ -47,7 +49,10 @@ def _candidates(texts: DataFrame, distinct: DataFrame, members: DataFrame, simil
 
 
 def _clans(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give every candidate a ``clan``: the centre that it is confirmed to be alike with, or else itself."""
+    """Give every candidate a ``home``, the most promising centre, which is also its ``clan`` if the two are alike.
+
+    Failing that, a document is its own clan, and without a plausible centre its own home too.
+    """
     as_centre = F.struct("centrality", F.bitwise_not("doc_id").alias("tie_break"), "doc_id", "sketch")
     sketched = members.join(candidates.select("doc_id", "centrality", "sketch"), "doc_id")
     centres = sketched.groupBy("bucket").agg(F.max(as_centre).alias("centre"))
@@ -65,35 +70,25 @@ def _clans(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         "doc_id",
         "sketch",
         F.size("shingles").alias("n_shingles"),
+        F.coalesce("centre", "doc_id").alias("home"),
         F.when(alike, F.col("centre")).otherwise(F.col("doc_id")).alias("clan"),
     )
 
 
 def _in_blocks(clans: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each clan into blocks of about ``block_shingles``, and ``rank`` the clans by size."""
+    """Deal each home into blocks of about ``block_shingles``. Clans ``rank`` by size, and visits only go upwards."""
     weight = F.sum(F.col("n_shingles") + _SHINGLES_OF_OVERHEAD)
-    sizes = clans.groupBy("clan").agg(F.count("*").alias("size"), F.ceil(weight / block_shingles).alias("n_blocks"))
-    return clans.join(sizes, "clan").select(
-        "doc_id",
-        "sketch",
-        "n_shingles",
-        "clan",
-        "size",
-        F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"),
-    )
-
-
-def _rank(prefix: str = "") -> Column:
-    """The order of clans, in which a document visits only greater ones than its own."""
-    return F.struct(F.col(f"{prefix}size").alias("size"), F.col(f"{prefix}clan").alias("clan"))
+    homes = clans.groupBy("home").agg(F.ceil(weight / block_shingles).alias("n_blocks"))
+    ranks = clans.groupBy("clan").agg(F.struct(F.count("*").alias("size"), "clan").alias("rank"))
+    return clans.join(homes, "home").join(ranks, "clan").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several clans, with the bucket's ``leader``, ``n_outsiders`` and ``least_shingles``."""
-    by_clan = members.groupBy("bucket", "size", "clan").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
+    """The members of buckets with several clans, with its ``leader``, ``n_outsiders`` and ``least_shingles``."""
+    by_clan = members.groupBy("bucket", "rank").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
     buckets = by_clan.groupBy("bucket").agg(
-        F.max(_rank())["clan"].alias("leader"),
-        (F.sum("n") - F.max_by("n", _rank())).alias("n_outsiders"),
+        F.max("rank")["clan"].alias("leader"),
+        (F.sum("n") - F.max_by("n", "rank")).alias("n_outsiders"),
         F.min("least").alias("least_shingles"),
     )
     return members.join(buckets.where(F.col("n_outsiders") > 0), "bucket")
@@ -120,58 +115,82 @@ def _without_hopeless(members: DataFrame, candidates: DataFrame, similarity: Sim
     return members.join(private, "doc_id", "left").where(~is_crowded | has_hope).drop("n_private")
 
 
+def _parties(n_visitors: str) -> tuple[Column, Column]:
+    """Visitors come in parties of bounded size. Returns a visitor's party, and a row for each party to a host."""
+    n_parties = F.ceil(F.col(n_visitors) / _VISITORS_PER_TASK)
+    return F.pmod(F.hash("doc_id"), n_parties), F.explode(F.sequence(F.lit(0), n_parties - 1))
+
+
 def plan_visits(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """(``doc_id``, ``clan``, ``host_clan``, ``block``) where a bucket holds a close sketch from a greater clan."""
-    n_salts = F.ceil(F.col("n_outsiders") / _VISITORS_PER_TASK)
-    hosts = (
-        members.groupBy("bucket", "n_outsiders", F.col("size").alias("host_size"), F.col("clan").alias("host_clan"), "block")
-        .agg(F.collect_list("sketch").alias("sketches"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    )
-    visitors = members.where(F.col("clan") != F.col("leader")).select(
-        "bucket", "doc_id", "sketch", "size", "clan", F.pmod(F.xxhash64("doc_id"), n_salts).alias("salt")
+    """(``doc_id``, ``rank``, ``home``, ``block``) where a bucket holds a close sketch from a greater clan.
+
+    A home that has most of its blocks in a bucket is visited whole, so it is not listed block by block in every band.
+    """
+    in_bucket = ["bucket", "n_outsiders", "home", "n_blocks"]
+    hosting = F.max("rank").alias("top"), F.collect_list("sketch").alias("hosts")
+    blocks = members.groupBy(*in_bucket, "block").agg(*hosting)
+    whole = (
+        blocks.groupBy(*in_bucket)
+        .agg(F.max("top").alias("top"), F.count("*").alias("n_present"))
+        .where(2 * F.col("n_present") > F.col("n_blocks") + 1)
     )
-    is_close = F.exists("sketches", lambda sketch: similarity.is_plausible(F.col("sketch"), sketch))
+    own_party, every_party = _parties("n_outsiders")
+    hosts = blocks.join(whole, ["bucket", "home"], "left_anti").unionByName(whole, allowMissingColumns=True)
+    outsiders = members.where(F.col("clan") != F.col("leader"))
+    is_whole = F.col("block").isNull()
+    is_close = F.exists("hosts", lambda sketch: similarity.is_plausible(F.col("sketch"), sketch))
+    wanted = F.when(is_whole, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
     return (
-        visitors.join(hosts, ["bucket", "salt"])
-        .where((_rank() < _rank("host_")) & is_close)
-        .select("doc_id", "clan", "host_clan", "block")
+        outsiders.select("bucket", "doc_id", "sketch", "rank", own_party.alias("party"))
+        .join(hosts.withColumn("party", every_party), ["bucket", "party"])
+        .where((F.col("rank") < F.col("top")) & (is_whole | is_close))
+        .select("doc_id", "rank", "home", "n_blocks", "block")
+        .repartition("doc_id")
+        .distinct()
+        .select("doc_id", "rank", "home", F.explode(wanted).alias("block"))
         .distinct()
     )
 
 
 def _clan_links(visits: DataFrame, blocks: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of clans that a visit links, as confirmed on full sets."""
+    place = ["home", "block"]
     sets = candidates.select("doc_id", "sketch", "shingles")
-    visited = visits.select("host_clan", "block").distinct()
+    visited = visits.groupBy(*place).agg(F.count("*").alias("n_visitors"))
+    own_party, every_party = _parties("n_visitors")
     hosts = (
-        blocks.select("doc_id", F.col("clan").alias("host_clan"), "block")
-        .join(visited, ["host_clan", "block"])
+        blocks.select("doc_id", "rank", *place)
+        .join(visited, place)
         .join(sets, "doc_id")
-        .groupBy("host_clan", "block")
-        .agg(F.collect_list(F.struct("sketch", "shingles")).alias("hosts"))
+        .repartition(*place)
+        .groupBy(*place, "n_visitors", "rank")
+        .agg(F.collect_list(F.struct("sketch", "shingles")).alias("members"))
+        .groupBy(*place, "n_visitors")
+        .agg(F.collect_list(F.struct("rank", "members")).alias("clans"))
+        .select(*place, "clans", every_party.alias("party"))
     )
 
     def is_alike(host: Column) -> Column:
         is_close = similarity.is_plausible(F.col("sketch"), host["sketch"])
         return is_close & similarity.holds(F.col("shingles"), host["shingles"])
 
+    linked = F.filter("clans", lambda clan: (F.col("rank") < clan["rank"]) & F.exists(clan["members"], is_alike))
     return (
-        visits.join(sets, "doc_id")
-        .join(hosts, ["host_clan", "block"])
-        .where(F.exists("hosts", is_alike))
-        .select("clan", "host_clan")
+        visits.join(visited, place)
+        .join(sets, "doc_id")
+        .withColumn("party", own_party)
+        .join(hosts, [*place, "party"])
+        .select("rank.clan", F.explode(linked["rank"]["clan"]))
     )
 
 
-def _groups(distinct: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """(``doc_id``, ``group``) for the distinct sets that share a bucket; a group is named after any member."""
-    members = materialize_as_table(_shared_buckets(distinct))
-    candidates = materialize(_candidates(texts, distinct, members, similarity))
+def _groups(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """(``doc_id``, ``group``) for all candidates; a group is named after any member."""
     clans = materialize_as_table(_clans(members, candidates, similarity))
     blocks = materialize_as_table(_in_blocks(clans, block_shingles))
     unsettled = materialize_as_table(_in_open_buckets(members.drop("n_members").join(blocks, "doc_id")))
-    visits = materialize_as_table(plan_visits(materialize(_without_hopeless(unsettled, candidates, similarity)), similarity))
+    hopeful = materialize_as_table(_without_hopeless(unsettled, candidates, similarity))
+    visits = materialize_as_table(plan_visits(hopeful, similarity))
 
     # A centre that has itself joined a clan links that clan with its own followers.
     centres = blocks.select(F.col("clan").alias("doc_id")).distinct()
@@ -200,7 +219,15 @@ def group_near_duplicates(
     firsts = materialize_as_table(firsts)
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id")
 
-    groups = materialize_as_table(_groups(distinct, texts, similarity, block_shingles))
+    members = materialize_as_table(_shared_buckets(distinct))
+    candidates = materialize(_candidates(texts, distinct, members, similarity))
+    # Full sets are the bulk of what is joined by id, so they are laid out once. The checkpoint backs the cache.
+    by_id = candidates.repartition(shuffle_partitions(docs.sparkSession), "doc_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        groups = materialize_as_table(_groups(members, by_id, similarity, block_shingles))
+    finally:
+        by_id.unpersist()
+
     named = groups.toDF("first", "group").join(groups.groupBy("group").agg(F.min("doc_id").alias("smallest")), "group")
     by_set = firsts.join(named, "first", "left")
     component_id = F.coalesce("smallest", "first", "doc_id")
