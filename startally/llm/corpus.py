@@ -20,6 +20,10 @@ from startally.llm.arrays import bounds_of, changes, run_bounds
 CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 64
 
+# Spark hands Python up to 64 MB at a time by default, of which both sides then hold several copies.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_BATCH_BYTES = "4m"
+
 Columns = Mapping[str, Any]
 
 
@@ -75,6 +79,15 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """Like ``mapInArrow``, with small batches unless the session has a setting of its own for their size."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _DEFAULT_BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -86,7 +99,7 @@ def map_partitions(
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(run, spark_schema)
+    return map_batches(rows, run, spark_schema)
 
 
 def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str | StructType) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from startally.llm.arrays import changes, mix, owners_of, run_sums
-from startally.llm.corpus import Columns, chunks_of, map_chunks, text_rows, texts_of
+from startally.llm.corpus import Columns, chunks_of, map_batches, map_chunks, text_rows, texts_of
 from startally.llm.training import SampleSize, bounded_sample
 from startally.llm.words import WHITESPACE, Ngrams, Words
 
@@ -240,4 +240,4 @@ def drop_rejected(docs: DataFrame, cascade: Cascade) -> DataFrame:
         for chunk in chunks_of(batches):
             yield chunk.filter([cascade.rejection(document) is None for document in _documents(chunk)])
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)

@@ -8,7 +8,7 @@ document are marked. The marks are then gathered per document and cut out of its
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +103,8 @@ def find_hot_slots(texts: DataFrame, window: int, shard_suffixes: float) -> Broa
     slots = np.empty(0, dtype=np.int32)
     for _ in ("minimizers", "minimizers with a flank"):
         count = partial(_route_loads, window=window, hot_slots=context.broadcast(slots))
-        loads = map_partitions(sample, count, "slot int, suffixes long").groupBy("slot").agg(F.sum("suffixes").alias("n"))
+        routed = map_partitions(sample, count, "slot int, suffixes long")
+        loads = routed.groupBy("slot").agg(F.sum("suffixes").alias("n"))
         hot = loads.where(F.col("n") * one_in > shard_suffixes / 2).toArrow()["slot"].to_numpy()
         if not len(hot):
             break
@@ -126,19 +127,17 @@ def _whole_spans(segments: Segments, chosen: np.ndarray) -> np.ndarray:
     return _merged(np.column_stack([segments.field("doc_id")[chosen], starts, ends]))
 
 
-def _parcels(batches: Iterable[pa.RecordBatch], window: int, hot_slots: Broadcast, n_shards: int) -> Iterator[Columns]:
+def _parcels(segments: Segments, routes: np.ndarray, n_shards: int) -> Columns:
     """Pack segments by shard. Of equal ones only the earliest document's travel; the rest are settled here."""
     compressor = zstandard.ZstdCompressor()
-    for segments, routes in _routed_segments(batches, window, hot_slots):
-        copies = segments.later_copies()
-        settled = _whole_spans(segments, copies)
-        shards = (mix(routes) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-        sent = np.flatnonzero(~copies)
-        sent = sent[np.argsort(shards[sent], kind="stable")]
-        runs = run_bounds(changes(shards[sent]))
-        headers, text = zip(*(segments.take(sent[start:end]).pack(compressor) for start, end in pairwise(runs)))
-        shares = [share.tobytes() for share in np.array_split(settled, len(text))]
-        yield {"shard": shards[sent[runs[:-1]]], "headers": headers, "text": text, "settled": shares}
+    copies = segments.later_copies()
+    shards = (mix(routes) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    sent = np.flatnonzero(~copies)
+    sent = sent[np.argsort(shards[sent], kind="stable")]
+    runs = run_bounds(changes(shards[sent]))
+    headers, text = zip(*(segments.take(sent[start:end]).pack(compressor) for start, end in pairwise(runs)))
+    settled = [share.tobytes() for share in np.array_split(_whole_spans(segments, copies), len(text))]
+    return {"shard": shards[sent[runs[:-1]]], "headers": headers, "text": text, "settled": settled}
 
 
 def _repeated_spans(segments: Segments, bucket_suffixes: int) -> np.ndarray:
@@ -187,14 +186,18 @@ def _shard_spans(
 def _find_spans(texts: DataFrame, window: int, shard_suffixes: int, bucket_suffixes: int) -> DataFrame:
     """Byte spans (``doc_id``, ``start``, ``end``) that together cover what is to be removed; they may overlap."""
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_shards = max(-(-n_bytes // shard_suffixes), min(shuffle_partitions(texts.sparkSession), n_bytes // CHUNK_BYTES), 1)
+    worth_a_task = min(shuffle_partitions(texts.sparkSession), n_bytes // CHUNK_BYTES)
+    n_shards = max(-(-n_bytes // shard_suffixes), worth_a_task, 1)
     hot_slots = find_hot_slots(texts, window, n_bytes / n_shards)
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return starmap(partial(_parcels, n_shards=n_shards), _routed_segments(batches, window, hot_slots))
+
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for spans in _shard_spans(batches, window, shard_suffixes, bucket_suffixes):
             yield {"doc_id": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]}
 
-    parcels = map_partitions(texts, partial(_parcels, window=window, hot_slots=hot_slots, n_shards=n_shards), _PARCELS)
+    parcels = map_partitions(texts, deal, _PARCELS)
     return map_partitions(parcels.repartitionById(n_shards, "shard"), sort_shard, _SPANS)
 
 
