@@ -61,6 +61,11 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), precedence).alias("_row")).select("_row.*")
 
 
+def in_stable_order(texts: DataFrame) -> DataFrame:
+    """Order each partition, so that a task which combines rows gives the same output if it has to run again."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def texts_of(chunk: pa.RecordBatch | pa.Table) -> list[bytes]:
     """The ``text`` column as bytes, a null text being empty."""
     return [text or b"" for text in chunk["text"].cast(pa.large_binary()).to_pylist()]

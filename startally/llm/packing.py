@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from startally.llm.corpus import Columns, broadcast_model, chunks_of, map_partitions, text_rows, texts_of
+from startally.llm.corpus import (
+    Columns,
+    broadcast_model,
+    chunks_of,
+    in_stable_order,
+    map_partitions,
+    text_rows,
+    texts_of,
+)
 from startally.llm.differencing import partition
 from startally.llm.tokens import Tokenizer, default_tokenizer_path
 
@@ -108,7 +116,7 @@ def pack_documents(
     ``max_padding`` is the share of padding from which documents that would fit a sequence are cut to save more.
 
     A null or empty text is the end token alone, and a long one spans several sequences. Every row is packed, also
-    if it is repeated or has no id; equal lengths are taken in row order. No rows give no rows.
+    if it is repeated or has no id; equal lengths are taken in the order of their ids. No rows give no rows.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("capacity must be positive, and max_padding at least 0 and below 1")
@@ -127,4 +135,4 @@ def pack_documents(
                 sequence_id += 1
             yield dict(zip(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"), zip(*rows)))
 
-    return map_partitions(text_rows(docs), pack, PIECES)
+    return map_partitions(in_stable_order(text_rows(docs)), pack, PIECES)

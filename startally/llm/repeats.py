@@ -23,6 +23,7 @@ from startally.llm.corpus import (
     CHUNK_BYTES,
     Columns,
     chunks_of,
+    in_stable_order,
     list_column,
     map_chunks,
     map_partitions,
@@ -197,7 +198,7 @@ def _find_spans(texts: DataFrame, window: int, shard_suffixes: int, bucket_suffi
         for spans in _shard_spans(batches, window, shard_suffixes, bucket_suffixes):
             yield {"doc_id": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]}
 
-    parcels = map_partitions(texts, deal, _PARCELS)
+    parcels = map_partitions(in_stable_order(texts), deal, _PARCELS)
     return map_partitions(parcels.repartitionById(n_shards, "shard"), sort_shard, _SPANS)
 
 

@@ -90,6 +90,12 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     assert sorted(rows_of(pieces.select("doc_id", "length")), key=repr) == [(1, 1), (1, 1), (None, 1)]
 
 
+def test_the_layout_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = [(number, prose(number, number % 7)) for number in range(40)]
+    first, second = (pack_documents(documents(spark, own, partitions=1), capacity=32) for own in (rows, rows[::-1]))
+    assert rows_of(first) == rows_of(second)
+
+
 def test_the_stored_documents_are_packed_with_little_padding(spark, data_dir, ids_of):
     docs = rows_of(queries.read_table(spark, data_dir, "documents").select("doc_id", "text"))
     tokens = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text in docs}
