@@ -22,12 +22,10 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Where a filtered side of a join is too large to broadcast, Spark thins out the other side with a Bloom filter.
-    # By default it does so only for a filtered side of 10 MB, and for a million keys.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100t",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "50000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "50000000",
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": "500000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "500000000",
+    # By default it does so only for a filtered side of 10 MB, and sizes the filter for a million keys.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "50g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(4_000_000),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 25),
 }
 
 
