@@ -40,7 +40,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
     )
-    if not is_plain or not added:
+    if not is_plain:
         return None
     merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if merged_ids != list(range(256, 256 + len(merged_ids))):

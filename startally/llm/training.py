@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startally.llm.corpus import text_rows
+from startally.operators.joins import Lookup
 from startally.sources.scratch import materialize
 
+# Bounds the size of a model that has a part for each stratum, such as each language.
+MAX_STRATA = 500
+
 _DRAWS = 1 << 52
 
 
@@ -26,25 +30,29 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def _with_pool(rows: DataFrame, stratum: str | None) -> DataFrame:
+    """Add how many rows each one competes with for the sample, if every stratum were as large as its own."""
+    if stratum is None:
+        return rows.withColumn("_pool", F.lit(rows.count()))
+    strata = Lookup.of(rows.groupBy(stratum).agg(F.count("*").alias("_pool")))
+    if strata.n_rows > MAX_STRATA:
+        raise ValueError(f"{stratum} has {strata.n_rows} different values, but a model takes at most {MAX_STRATA}")
+    return rows.join(F.broadcast(strata.table), stratum).withColumn("_pool", F.col("_pool") * strata.n_rows)
+
+
 def bounded_sample(rows: DataFrame, size: SampleSize, stratum: str | None = None) -> pa.Table:
     """Fetch a repeatable pseudo-random sample of whole rows, in random order; all rows if they fit.
 
     Each value of the ``stratum`` column gets the same share. Rows are drawn by their ``doc_id``, so texts are read
     once and never shuffled. A text that would take up more than a quarter of the sample is passed over.
     """
-    rows = rows.withColumn("_stratum", F.xxhash64(stratum) if stratum else F.lit(0))
-    strata = rows.groupBy("_stratum").count().orderBy(F.desc("count"), "_stratum").limit(size.rows).collect()
-    sizes = rows.sparkSession.createDataFrame(
-        pa.table([[row[0] for row in strata], [row[1] for row in strata]], names=["_stratum", "_size"]),
-        "_stratum long, _size long",
-    )
-    # Where a row would be expected to stand if its stratum were shuffled.
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_DRAWS)) / _DRAWS * F.col("_size")
+    # Where a row would be expected to stand if its pool were shuffled.
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_DRAWS)) / _DRAWS * F.col("_pool")
     drawn = materialize(
-        rows.join(F.broadcast(sizes), "_stratum")
+        _with_pool(rows, stratum)
         .withColumn("_place", place)
-        .where((F.col("_place") * len(strata) < size.rows) & (F.length("text") <= size.text_bytes // 4))
-        .drop("_stratum", "_size")
+        .where((F.col("_place") < size.rows) & (F.length("text") <= size.text_bytes // 4))
+        .drop("_pool")
     )
     listed = drawn.select("_place", F.length("text").alias("bytes")).orderBy("_place").limit(size.rows + 1).toArrow()
     fitting = min(int(np.searchsorted(np.cumsum(listed["bytes"].to_numpy()), size.text_bytes, "right")), size.rows)
