@@ -47,6 +47,15 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def merged_spans(spans: np.ndarray) -> np.ndarray:
+    """Rows of (owner, start, end) in order, with those of one owner joined where they touch or overlap."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    lift = np.cumsum(changes(spans[:, 0])) << 32
+    reached = np.maximum.accumulate(spans[:, 2] + lift)
+    runs = run_bounds(spans[:, 1] + lift > np.append(0, reached)[:-1])
+    return np.column_stack([spans[runs[:-1], :2], (reached - lift)[runs[1:] - 1]])
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """True for every value that occurs more than once."""
     order = np.argsort(values)

@@ -1,144 +1,29 @@
 """Removes passages that an earlier document already holds, found with suffix arrays.
 
 Spark deals the suffixes of the whole corpus into shards of a fixed size, such that suffixes which agree on their
-first ``min_length`` bytes share a shard (see ``segments``). Each task builds its shard's suffix array one bucket at
+first ``min_length`` bytes share a shard (see ``shards``). Each task builds its shard's suffix array one bucket at
 a time (see ``suffix_sort``). Suffixes that agree that far are neighbours in it, and all but those of the smallest
 document are marked. The marks are then gathered per document and cut out of its text.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise, starmap
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from startally.llm.arrays import bounds_of, changes, mix, owners_of, ranges, run_bounds
-from startally.llm.corpus import (
-    CHUNK_BYTES,
-    Columns,
-    chunks_of,
-    in_stable_order,
-    list_column,
-    map_chunks,
-    map_partitions,
-    one_per_id,
-    text_rows,
-    texts_of,
-)
-from startally.llm.segments import ROUTE_SLOT_BITS, Segments, Stretch, cut_segments, route_slots
+from startally.llm.arrays import bounds_of, merged_spans, owners_of, ranges
+from startally.llm.corpus import Columns, list_column, map_chunks, map_partitions, one_per_id, text_rows, texts_of
+from startally.llm.segments import Segments
+from startally.llm.shards import Layout, deal_into_shards, rows_in, settled_spans
 from startally.llm.suffix_sort import SuffixSorter
-from startally.session import shuffle_partitions
-from startally.sources.scratch import materialize
 
 MIN_LENGTH = 50
-SHARD_SUFFIXES = 3_000_000
-BUCKET_SUFFIXES = 50_000
-
-_SEGMENTS_PER_DISPATCH = 400_000
-_SAMPLED_SUFFIXES_PER_SHARD = 20_000
-_SPANS = "doc_id long, start int, end int"
-_PARCELS = "shard int, headers binary, text binary, settled binary"
-
-
-def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[Stretch]]:
-    """All windows of the texts, in lists of bounded size. A long text comes in stretches that overlap."""
-    for chunk in chunks_of(batches):
-        short = []
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), texts_of(chunk)):
-            if len(text) > CHUNK_BYTES:
-                for start in range(0, len(text) - window + 1, CHUNK_BYTES):
-                    yield [Stretch(doc_id, start, text[start : start + CHUNK_BYTES + window - 1])]
-            elif len(text) >= window:
-                short.append(Stretch(doc_id, 0, text))
-        if short:
-            yield short
-
-
-def _routed_segments(
-    batches: Iterable[pa.RecordBatch], window: int, hot_slots: Broadcast
-) -> Iterator[tuple[Segments, np.ndarray]]:
-    """The segments of a partition with their routes, in lots that are large enough to compress well per shard."""
-    is_hot = None
-    if len(hot_slots.value):
-        is_hot = np.zeros(1 << ROUTE_SLOT_BITS, dtype=bool)
-        is_hot[hot_slots.value] = True
-    parts, routes = [], []
-
-    def dispatch() -> tuple[Segments, np.ndarray]:
-        lot = Segments.concatenate(parts), np.concatenate(routes)
-        parts.clear()
-        routes.clear()
-        return lot
-
-    for stretches in _stretches(batches, window):
-        part, part_routes = cut_segments(stretches, window, is_hot)
-        parts.append(part)
-        routes.append(part_routes)
-        if sum(map(len, parts)) >= _SEGMENTS_PER_DISPATCH:
-            yield dispatch()
-    if parts:
-        yield dispatch()
-
-
-def _route_loads(batches: Iterable[pa.RecordBatch], window: int, hot_slots: Broadcast) -> Iterator[Columns]:
-    """The number of suffixes that each route would carry."""
-    for segments, routes in _routed_segments(batches, window, hot_slots):
-        sent = ~segments.later_copies()
-        yield {"slot": route_slots(routes[sent]), "suffixes": segments.field("length")[sent] - window + 1}
-
-
-def find_hot_slots(texts: DataFrame, window: int, shard_suffixes: float) -> Broadcast:
-    """The routes that would fill over half a shard, as at most ``2 ** ROUTE_SLOT_BITS`` entries of a table.
-
-    They are estimated from a sample, as they decide only where a suffix is sorted and never whether it is.
-    """
-    one_in = max(int(shard_suffixes) // _SAMPLED_SUFFIXES_PER_SHARD, 1)
-    sample = materialize(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0))
-    context = texts.sparkSession.sparkContext
-    slots = np.empty(0, dtype=np.int32)
-    for _ in ("minimizers", "minimizers with a flank"):
-        count = partial(_route_loads, window=window, hot_slots=context.broadcast(slots))
-        routed = map_partitions(sample, count, "slot int, suffixes long")
-        loads = routed.groupBy("slot").agg(F.sum("suffixes").alias("n"))
-        hot = loads.where(F.col("n") * one_in > shard_suffixes / 2).toArrow()["slot"].to_numpy()
-        if not len(hot):
-            break
-        slots = np.union1d(slots, hot)
-    return context.broadcast(slots)
-
-
-def _merged(spans: np.ndarray) -> np.ndarray:
-    """Rows of (owner, start, end) in order, with those of one owner joined where they touch or overlap."""
-    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
-    lift = np.cumsum(changes(spans[:, 0])) << 32
-    reached = np.maximum.accumulate(spans[:, 2] + lift)
-    runs = run_bounds(spans[:, 1] + lift > np.append(0, reached)[:-1])
-    return np.column_stack([spans[runs[:-1], :2], (reached - lift)[runs[1:] - 1]])
-
-
-def _whole_spans(segments: Segments, chosen: np.ndarray) -> np.ndarray:
-    starts = segments.field("start")[chosen]
-    ends = starts + segments.field("length")[chosen]
-    return _merged(np.column_stack([segments.field("doc_id")[chosen], starts, ends]))
-
-
-def _parcels(segments: Segments, routes: np.ndarray, n_shards: int) -> Columns:
-    """Pack segments by shard. Of equal ones only the earliest document's travel; the rest are settled here."""
-    compressor = zstandard.ZstdCompressor()
-    copies = segments.later_copies()
-    shards = (mix(routes) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    sent = np.flatnonzero(~copies)
-    sent = sent[np.argsort(shards[sent], kind="stable")]
-    runs = run_bounds(changes(shards[sent]))
-    headers, text = zip(*(segments.take(sent[start:end]).pack(compressor) for start, end in pairwise(runs)))
-    settled = [share.tobytes() for share in np.array_split(_whole_spans(segments, copies), len(text))]
-    return {"shard": shards[sent[runs[:-1]]], "headers": headers, "text": text, "settled": settled}
 
 
 def _repeated_spans(segments: Segments, bucket_suffixes: int) -> np.ndarray:
@@ -148,7 +33,7 @@ def _repeated_spans(segments: Segments, bucket_suffixes: int) -> np.ndarray:
     segment_at = np.repeat(np.arange(len(segments), dtype=np.int32), lengths)
     sorter = SuffixSorter(segments.text())
     repeated = np.zeros(bounds[-1], dtype=bool)
-    for suffixes in sorter.buckets(ranges(bounds[:-1], lengths - window + 1), bucket_suffixes):
+    for suffixes in sorter.buckets(ranges(bounds[:-1], segments.n_windows), bucket_suffixes):
         runs = sorter.prefix_runs(suffixes, window)
         holders = doc_ids[segment_at[suffixes]]
         repeated[suffixes[holders > np.repeat(np.minimum.reduceat(holders, runs[:-1]), np.diff(runs))]] = True
@@ -160,46 +45,38 @@ def _repeated_spans(segments: Segments, bucket_suffixes: int) -> np.ndarray:
     return np.column_stack([doc_ids[owners], first + to_document, last + window + to_document])
 
 
-def _shard_spans(
-    batches: Iterable[pa.RecordBatch], window: int, shard_suffixes: int, bucket_suffixes: int
-) -> Iterator[np.ndarray]:
+def _shard_spans(parcels: Iterable[dict], window: int, layout: Layout) -> Iterator[np.ndarray]:
     """All spans to remove that one shard knows of. If it outgrows its size, its copies are settled as they arrive."""
-    held, n_suffixes, limit = [], 0, 2 * shard_suffixes
-    for batch in batches:
-        yield np.frombuffer(b"".join(batch["settled"].to_pylist()), dtype=np.int64).reshape(-1, 3)
-        for headers, text in zip(batch["headers"], batch["text"]):
-            held.append(Segments.unpack(window, headers.as_py(), text.as_py()))
-            n_suffixes += np.sum(held[-1].field("length") - window + 1)
-            if n_suffixes > limit:
-                segments = Segments.concatenate(held)
-                copies = segments.later_copies()
-                yield _whole_spans(segments, copies)
-                held = [segments.take(np.flatnonzero(~copies))]
-                n_suffixes = np.sum(held[0].field("length") - window + 1)
-                limit = max(limit, 2 * n_suffixes)
+    held, settled, n_suffixes, limit = [], [], 0, 2 * layout.shard_suffixes
+    for parcel in parcels:
+        settled.append(settled_spans(parcel))
+        if parcel["text"]:
+            held.append(Segments.unpack(window, parcel["headers"], parcel["text"]))
+            n_suffixes += held[-1].n_windows.sum()
+        if n_suffixes > limit:
+            segments = Segments.concatenate(held)
+            copies = segments.later_copies()
+            yield np.concatenate([*settled, segments.spans()[copies]])
+            held, settled = [segments.take(np.flatnonzero(~copies))], []
+            n_suffixes = held[0].n_windows.sum()
+            limit = max(limit, 2 * n_suffixes)
     if held:
         segments = Segments.concatenate(held)
         held.clear()
         segments = segments.take(np.flatnonzero(segments.may_repeat()))
-        yield _repeated_spans(segments, bucket_suffixes)
+        settled.append(_repeated_spans(segments, layout.bucket_suffixes))
+    yield np.concatenate(settled)
 
 
-def _find_spans(texts: DataFrame, window: int, shard_suffixes: int, bucket_suffixes: int) -> DataFrame:
+def _find_spans(texts: DataFrame, window: int, layout: Layout) -> DataFrame:
     """Byte spans (``doc_id``, ``start``, ``end``) that together cover what is to be removed; they may overlap."""
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    worth_a_task = min(shuffle_partitions(texts.sparkSession), n_bytes // CHUNK_BYTES)
-    n_shards = max(-(-n_bytes // shard_suffixes), worth_a_task, 1)
-    hot_slots = find_hot_slots(texts, window, n_bytes / n_shards)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return starmap(partial(_parcels, n_shards=n_shards), _routed_segments(batches, window, hot_slots))
 
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for spans in _shard_spans(batches, window, shard_suffixes, bucket_suffixes):
-            yield {"doc_id": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]}
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parcels in groupby(rows_in(batches), itemgetter("shard")):
+            for spans in _shard_spans(parcels, window, layout):
+                yield {"doc_id": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]}
 
-    parcels = map_partitions(in_stable_order(texts), deal, _PARCELS)
-    return map_partitions(parcels.repartitionById(n_shards, "shard"), sort_shard, _SPANS)
+    return map_partitions(deal_into_shards(texts, window, layout), sort_shards, "doc_id long, start int, end int")
 
 
 def _compress_texts(chunk: pa.RecordBatch) -> Columns:
@@ -210,7 +87,7 @@ def _compress_texts(chunk: pa.RecordBatch) -> Columns:
 def _cut_out(chunk: pa.RecordBatch) -> Columns:
     marks = chunk["marks"].flatten()
     owners = owners_of(bounds_of(chunk["marks"].value_lengths().fill_null(0).to_numpy()))
-    spans = _merged(np.column_stack([owners, marks.field("start").to_numpy(), marks.field("end").to_numpy()]))
+    spans = merged_spans(np.column_stack([owners, marks.field("start").to_numpy(), marks.field("end").to_numpy()]))
     bounds = np.searchsorted(spans[:, 0], np.arange(len(chunk) + 1))
     texts = list(map(zstandard.ZstdDecompressor().decompress, texts_of(chunk)))
     remains = []
@@ -227,16 +104,10 @@ def _cut_out(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def remove_repeats(
-    docs: DataFrame,
-    min_length: int = MIN_LENGTH,
-    shard_suffixes: int = SHARD_SUFFIXES,
-    bucket_suffixes: int = BUCKET_SUFFIXES,
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, layout: Layout = Layout()) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which a document with a smaller id holds too.
 
-    Texts count as UTF-8 bytes and are judged as they came in. The result is exact and does not depend on
-    ``shard_suffixes`` or ``bucket_suffixes``, which bound what a task holds and what it sorts at once.
+    Texts count as UTF-8 bytes and are judged as they came in. The result is exact and the same for any ``layout``.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive
     ``end``), the remaining ``kept_bytes``, the same as ``kept_text`` without the characters that a cut went through,
@@ -248,7 +119,7 @@ def remove_repeats(
     if not 16 <= min_length <= 1000:
         raise ValueError(f"min_length must be from 16 to 1000 bytes, not {min_length}")
     docs = one_per_id(docs)
-    spans = _find_spans(text_rows(docs), min_length, shard_suffixes, bucket_suffixes)
+    spans = _find_spans(text_rows(docs), min_length, layout)
     marks = spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
 
     rows = text_rows(docs, F.struct("*").dropFields("text").alias("others"))

@@ -82,6 +82,15 @@ class Segments:
         """One field of all headers, as 64-bit numbers."""
         return self.headers[name].astype(np.int64)
 
+    @property
+    def n_windows(self) -> np.ndarray:
+        """The number of windows in each segment."""
+        return self.field("length") - self.window + 1
+
+    def spans(self) -> np.ndarray:
+        """For each segment, its document and where it starts and ends there."""
+        return np.column_stack([self.field("doc_id"), self.field("start"), self.field("start") + self.field("length")])
+
     def text(self) -> bytes:
         """The bytes of all segments, end to end."""
         return self.content[_filled(self.headers["length"], self.window)].tobytes()
@@ -138,10 +147,14 @@ class Segments:
         return possible
 
 
+def _minimizer_hashes(first_octets: np.ndarray, last_octets: np.ndarray) -> np.ndarray:
+    return (first_octets * ODD_MULTIPLIER + last_octets) * ODD_MULTIPLIER
+
+
 def _find_anchors(data: bytes, windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window, the position of its leftmost minimizer and that minimizer's hash."""
     view = octets(data).copy()
-    hashes = (view[: 8 - MINIMIZER_BYTES] * ODD_MULTIPLIER + view[MINIMIZER_BYTES - 8 :]) * ODD_MULTIPLIER
+    hashes = _minimizer_hashes(view[: 8 - MINIMIZER_BYTES], view[MINIMIZER_BYTES - 8 :])
     least = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while step := min(covered, _reach(window) - covered):
@@ -169,21 +182,29 @@ def _reroute(
     return routes
 
 
-def cut_segments(stretches: Sequence[Stretch], window: int, is_hot: np.ndarray | None) -> tuple[Segments, np.ndarray]:
-    """Segments that hold every window of the stretches exactly once, and the route of each.
+def routes_of(segments: Segments, is_hot: np.ndarray | None) -> np.ndarray:
+    """The route of each segment, which all its windows share.
 
     A window's route depends only on its bytes and on the table of hot routes, if there is one.
     """
+    data = segments.content.tobytes()
+    windows = np.arange(len(segments)) * segments.content.shape[1]
+    anchors, view = windows + segments.field("anchor"), octets(data)
+    minimizers = _minimizer_hashes(view[anchors], view[anchors + MINIMIZER_BYTES - 8])
+    return minimizers if is_hot is None else _reroute(data, windows, anchors, minimizers, segments.window, is_hot)
+
+
+def cut_segments(stretches: Sequence[Stretch], window: int, is_hot: np.ndarray | None) -> Segments:
+    """Segments that hold every window of the stretches exactly once, cut wherever the route changes."""
     data = b"".join(stretch.text for stretch in stretches)
     bounds = bounds_of([len(stretch.text) for stretch in stretches])
     n_windows = np.diff(bounds) - window + 1
     windows = ranges(bounds[:-1], n_windows)
-    anchors, routes = _find_anchors(data, windows, window)
-    opens = changes(routes)
+    anchors, minimizers = _find_anchors(data, windows, window)
+    opens = changes(minimizers)
     opens[bounds_of(n_windows)[:-1]] = True
     if is_hot is not None:
-        routes = _reroute(data, windows, anchors, routes, window, is_hot)
-        opens |= changes(routes)
+        opens |= changes(_reroute(data, windows, anchors, minimizers, window, is_hot))
     runs = run_bounds(opens)
     for run in np.flatnonzero(np.diff(runs) > _reach(window)):
         opens[runs[run] : runs[run + 1] : _reach(window)] = True
@@ -201,4 +222,4 @@ def cut_segments(stretches: Sequence[Stretch], window: int, is_hot: np.ndarray |
     filled = _filled(headers["length"], window)
     padded = np.frombuffer(data + bytes(filled.shape[1]), dtype=np.uint8)
     content = np.lib.stride_tricks.sliding_window_view(padded, filled.shape[1])[starts] * filled
-    return Segments(window, headers, content), routes[first]
+    return Segments(window, headers, content)

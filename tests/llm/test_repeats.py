@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from startally.llm import queries, repeats
+from startally.llm import queries
 from startally.llm.corpus import text_rows
 from startally.llm.repeats import remove_repeats
-from startally.llm.segments import ROUTE_SLOT_BITS, Stretch, cut_segments
+from startally.llm.segments import ROUTE_SLOT_BITS, Stretch, cut_segments, routes_of
+from startally.llm.shards import Layout, find_hot_slots
 from startally.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
@@ -63,7 +64,8 @@ def test_buckets_are_about_as_large_as_asked():
 def test_segments_hold_every_window_once_and_equal_windows_share_a_route(texts, some_are_hot):
     stretches = [Stretch(number, 7, text + texts[0].ljust(50)) for number, text in enumerate(texts)]
     is_hot = np.tile([True, True, True, False], 1 << (ROUTE_SLOT_BITS - 2)) if some_are_hot else None
-    segments, routes = cut_segments(stretches, 50, is_hot)
+    segments = cut_segments(stretches, 50, is_hot)
+    routes = routes_of(segments, is_hot)
     windows = [
         (header["doc_id"], header["start"] + offset, row[offset : offset + 50].tobytes(), route, possible)
         for header, row, route, possible in zip(segments.headers, segments.content, routes, segments.may_repeat())
@@ -80,17 +82,18 @@ def test_segments_hold_every_window_once_and_equal_windows_share_a_route(texts,
 
 
 @pytest.mark.parametrize(
-    ("length", "shard", "bucket"), [(50, 10**7, 10**5), (50, 9_000, 300), (16, 30_000, 1_000), (131, 50_000, 99)]
+    ("length", "layout"),
+    [(50, Layout()), (50, Layout(9_000, 300, fan_out=4)), (16, Layout(30_000, 1_000, 5)), (131, Layout(50_000, 99))],
 )
-def test_removal_is_exact_for_any_shards_and_buckets(spark, length, shard, bucket):
+def test_removal_is_exact_for_any_shards_buckets_and_hops(spark, length, layout):
     texts = mixed_corpus()
     docs = documents(spark, with_odd_ids(list(texts.items())), partitions=4)
-    assert_equals_brute_force(remove_repeats(docs, length, shard, bucket), texts, length)
+    assert_equals_brute_force(remove_repeats(docs, length, layout), texts, length)
 
 
 def test_copies_from_many_partitions_do_not_overfill_a_shard(spark):
     texts = {number: f"{'-' * 300} {prose(number, 5)}" for number in range(24)}
-    cut = remove_repeats(documents(spark, texts.items(), partitions=12), shard_suffixes=600)
+    cut = remove_repeats(documents(spark, texts.items(), partitions=12), layout=Layout(shard_suffixes=600))
     assert_equals_brute_force(cut, texts, 50)
 
 
@@ -98,11 +101,11 @@ def test_a_short_phrase_in_every_text_is_spread_over_the_shards(spark):
     texts = {n: f"{prose(n, 9)} click here to read on {prose(-n - 1, 9)}" for n in range(3_000)}
     stretches = [Stretch(doc_id, 0, text.encode()) for doc_id, text in texts.items()]
     is_hot = np.zeros(1 << ROUTE_SLOT_BITS, dtype=bool)
-    is_hot[repeats.find_hot_slots(text_rows(documents(spark, texts.items())), 50, 4_000).value] = True
+    is_hot[find_hot_slots(text_rows(documents(spark, texts.items())), 50, 4_000).value] = True
 
     def heaviest_route(table) -> int:
-        segments, routes = cut_segments(stretches, 50, table)
-        return np.bincount(np.unique(routes, return_inverse=True)[1], segments.field("length") - 49).max()
+        segments = cut_segments(stretches, 50, table)
+        return np.bincount(np.unique(routes_of(segments, table), return_inverse=True)[1], segments.n_windows).max()
 
     assert heaviest_route(None) > 30_000
     assert heaviest_route(is_hot) <= 2_000
