@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from startally.llm.arrays import bounds_of, changes, run_bounds
+from startally.operators.joins import Lookup
 
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -61,6 +62,21 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), precedence).alias("_row")).select("_row.*")
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, one per id, whose ``doc_id`` is not among the unwanted ones, with all their columns.
+
+    The ids are packed as bits, 64 neighbours to a row. Far more of them then fit a broadcast, which spares the texts
+    a shuffle.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    word = F.shiftright(doc_id, 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(64)).cast("int"))
+    bitmap = Lookup.of(unwanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    keyed = docs.select(F.struct("*").alias("row"), word, bit.alias("bit"))
+    flagged = bitmap.join_to(keyed, ["word"], "left", unique=True)
+    return flagged.where(F.zeroifnull("bits").bitwiseAND(F.col("bit")) == 0).select("row.*")
+
+
 def in_stable_order(texts: DataFrame) -> DataFrame:
     """Order each partition, so that a task which combines rows gives the same output if it has to run again."""
     return texts.sortWithinPartitions("doc_id", "text")

@@ -29,6 +29,7 @@ from startally.llm.corpus import (
     one_per_id,
     text_rows,
     texts_of,
+    without_ids,
 )
 from startally.llm.words import Ngrams, Words, sequence_hashes
 from startally.operators.joins import Lookup
@@ -219,5 +220,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensi
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, one row per id, with all their columns."""
     docs = one_per_id(docs)
-    contaminated = find_contamination(docs, benchmark, sensitivity).select("doc_id")
-    return Lookup.of(contaminated).join_to(docs, ["doc_id"], "left_anti", unique=True)
+    return without_ids(docs, find_contamination(docs, benchmark, sensitivity))

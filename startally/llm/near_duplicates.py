@@ -13,10 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from startally.llm.corpus import map_chunks, one_per_id, text_rows
+from startally.llm.corpus import map_chunks, one_per_id, text_rows, without_ids
 from startally.llm.minhash import SETS, SKETCHES, Similarity, sketch_distance
 from startally.operators.components import connected_components
-from startally.operators.joins import Lookup
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize, materialize_as_table
 
@@ -239,5 +238,4 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``group_near_duplicates`` keeps, one row per id, with all their columns."""
     docs = one_per_id(docs)
-    copies = group_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return Lookup.of(copies).join_to(docs, ["doc_id"], "left_anti", unique=True)
+    return without_ids(docs, group_near_duplicates(docs, similarity).where(~F.col("kept")))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from startally.llm import near_duplicates, queries
+from startally.llm.corpus import without_ids
 from startally.llm.minhash import Similarity, expected_distance
 from startally.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.comparison import assert_rows, rows_of
@@ -76,6 +77,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), rows_of(docs.where("doc_id > 3 OR endswith(text, 'more')")))
 
 
+def test_exactly_the_unwanted_ids_go_whatever_their_sign_and_size(either_spark):
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    docs = documents(either_spark, [(doc_id, None, "clash", "clash", "clash") for doc_id in ids], "row word bit")
+    unwanted = documents(either_spark, [(doc_id, None) for doc_id in [*ids[::3], *ids[::6], 10**9]])
+    assert_rows(without_ids(docs, unwanted), [row for row in rows_of(docs) if row[0] not in ids[::3]])
+
+
 def test_a_similarity_too_low_for_odd_sketches_is_refused():
     with pytest.raises(ValueError, match="from 50 to 100"):
         Similarity(percent=30)
