@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startally.operators.skew import SALT, hot_keys, salt_facts, salt_lookup
+from startally.operators.skew import hot_keys, salted_join
 from startally.session import broadcast_limit
 from startally.sources.scratch import materialize, materialize_measured
 
@@ -73,10 +73,7 @@ class Lookup:
             return facts.join(self.table, list(keys), how)
         facts = materialize(facts) if costly else facts
         hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
-        if hot is None:
-            return facts.join(self.table, list(keys), how)
-        salted = salt_facts(facts, hot, keys).join(salt_lookup(self.table, hot, keys), [*keys, SALT], how)
-        return salted.drop(SALT)
+        return salted_join(facts, self.table, keys, hot, how)
 
 
 def lookup_join(

@@ -57,6 +57,15 @@ def salt_lookup(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataF
     return _with_salt_count(lookup, hot, keys).select(*lookup.columns, every_salt.alias(SALT))
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join facts with a table of few rows per key, each ``hot`` key in as many tasks as it needs."""
+    if hot is None:
+        return facts.join(lookup, list(keys), how)
+    return salt_facts(facts, hot, keys).join(salt_lookup(lookup, hot, keys), [*keys, SALT], how).drop(SALT)
+
+
 def gather_by(facts: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Bring the rows of each key into one task, or those of a ``hot`` key into as many as it needs.
 
