@@ -7,6 +7,9 @@ The members of a bucket are never listed in pairs. Groups are found in three ste
    For a family of copies of one original, however large, this is one comparison per member.
 3. Where a bucket still holds several clans, its outsiders visit the homes of the others, one bounded block of
    documents at a time, and stop at the first link with each clan. This finds every link that still matters.
+
+One family may be a third of the corpus, so joins by bucket, home, clan or group are salted where the key is hot.
+Spark's own skew handling does not split a join whose one side is already grouped or laid out by the key.
 """
 
 from pyspark import StorageLevel
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from startally.llm.corpus import map_chunks, one_per_id, text_rows, without_ids
 from startally.llm.minhash import SETS, SKETCHES, Similarity, sketch_distance
 from startally.operators.components import connected_components
+from startally.operators.skew import hot_keys, salted_join
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize, materialize_as_table
 
@@ -26,11 +30,17 @@ _SHINGLES_OF_OVERHEAD = 100
 _VISITORS_PER_TASK = 100
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """(``bucket``, ``doc_id``, ``n_members``) for the buckets that hold more than one document."""
+def _spread_join(rows: DataFrame, per_key: DataFrame, *keys: str) -> DataFrame:
+    """Join stored rows, which are first searched for hot keys, with a table of one row per key."""
+    return salted_join(rows, per_key, keys, hot_keys(rows, keys))
+
+
+def _shared_buckets(distinct: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(``bucket``, ``doc_id``, ``n_members``) for the buckets of more than one document, and the hot ones of them."""
     members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
-    return members.join(shared, "bucket")
+    shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1))
+    hot_buckets = hot_keys(shared, ["bucket"], weight="n_members")
+    return materialize_as_table(salted_join(members, shared, ["bucket"], hot_buckets)), hot_buckets
 
 
 def _candidates(texts: DataFrame, distinct: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -47,7 +57,9 @@ def _candidates(texts: DataFrame, distinct: DataFrame, members: DataFrame, simil
     )
 
 
-def _clans(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _clans(
+    members: DataFrame, hot_buckets: DataFrame | None, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Give every candidate a ``home``, the most promising centre, which is also its ``clan`` if the two are alike.
 
     Failing that, a document is its own clan, and without a plausible centre its own home too.
@@ -57,15 +69,15 @@ def _clans(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     centres = sketched.groupBy("bucket").agg(F.max(as_centre).alias("centre"))
     distance = sketch_distance(F.col("sketch"), F.col("centre.sketch"))
     promise = F.struct(-F.greatest(distance, F.lit(similarity.likely_distance)), "centre.centrality", "centre.doc_id")
-    choices = (
-        sketched.join(centres, "bucket")
+    choices = materialize(
+        salted_join(sketched, centres, ["bucket"], hot_buckets)
         .where((F.col("doc_id") != F.col("centre.doc_id")) & (distance <= similarity.max_distance))
         .groupBy("doc_id")
         .agg(F.max(promise)["doc_id"].alias("centre"))
     )
     centre_sets = candidates.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
     alike = F.col("centre").isNotNull() & similarity.holds(F.col("shingles"), F.col("centre_shingles"))
-    return candidates.join(choices.join(centre_sets, "centre"), "doc_id", "left").select(
+    return candidates.join(_spread_join(choices, centre_sets, "centre"), "doc_id", "left").select(
         "doc_id",
         "sketch",
         F.size("shingles").alias("n_shingles"),
@@ -79,10 +91,11 @@ def _in_blocks(clans: DataFrame, block_shingles: int) -> DataFrame:
     weight = F.sum(F.col("n_shingles") + _SHINGLES_OF_OVERHEAD)
     homes = clans.groupBy("home").agg(F.ceil(weight / block_shingles).alias("n_blocks"))
     ranks = clans.groupBy("clan").agg(F.struct(F.count("*").alias("size"), "clan").alias("rank"))
-    return clans.join(homes, "home").join(ranks, "clan").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    ranked = salted_join(_spread_join(clans, homes, "home"), ranks, ["clan"], hot_keys(clans, ["clan"]))
+    return ranked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
+def _in_open_buckets(members: DataFrame, hot_buckets: DataFrame | None) -> DataFrame:
     """The members of buckets with several clans, with its ``leader``, ``n_outsiders`` and ``least_shingles``."""
     by_clan = members.groupBy("bucket", "rank").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
     buckets = by_clan.groupBy("bucket").agg(
@@ -90,7 +103,7 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
         (F.sum("n") - F.max_by("n", "rank")).alias("n_outsiders"),
         F.min("least").alias("least_shingles"),
     )
-    return members.join(buckets.where(F.col("n_outsiders") > 0), "bucket")
+    return salted_join(members, buckets.where(F.col("n_outsiders") > 0), ["bucket"], hot_buckets)
 
 
 def _without_hopeless(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,7 +188,7 @@ def _clan_links(visits: DataFrame, blocks: DataFrame, candidates: DataFrame, sim
 
     linked = F.filter("clans", lambda clan: (F.col("rank") < clan["rank"]) & F.exists(clan["members"], is_alike))
     return (
-        visits.join(visited, place)
+        _spread_join(visits, visited, *place)
         .join(sets, "doc_id")
         .withColumn("party", own_party)
         .join(hosts, [*place, "party"])
@@ -183,11 +196,17 @@ def _clan_links(visits: DataFrame, blocks: DataFrame, candidates: DataFrame, sim
     )
 
 
-def _groups(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _groups(
+    members: DataFrame,
+    hot_buckets: DataFrame | None,
+    candidates: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+) -> DataFrame:
     """(``doc_id``, ``group``) for all candidates; a group is named after any member."""
-    clans = materialize_as_table(_clans(members, candidates, similarity))
+    clans = materialize_as_table(_clans(members, hot_buckets, candidates, similarity))
     blocks = materialize_as_table(_in_blocks(clans, block_shingles))
-    unsettled = materialize_as_table(_in_open_buckets(members.drop("n_members").join(blocks, "doc_id")))
+    unsettled = materialize_as_table(_in_open_buckets(members.drop("n_members").join(blocks, "doc_id"), hot_buckets))
     hopeful = materialize_as_table(_without_hopeless(unsettled, candidates, similarity))
     visits = materialize_as_table(plan_visits(hopeful, similarity))
 
@@ -218,16 +237,17 @@ def group_near_duplicates(
     firsts = materialize_as_table(firsts)
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id")
 
-    members = materialize_as_table(_shared_buckets(distinct))
+    members, hot_buckets = _shared_buckets(distinct)
     candidates = materialize(_candidates(texts, distinct, members, similarity))
     # Full sets are the bulk of what is joined by id, so they are laid out once. The checkpoint backs the cache.
     by_id = candidates.repartition(shuffle_partitions(docs.sparkSession), "doc_id").persist(StorageLevel.DISK_ONLY)
     try:
-        groups = materialize_as_table(_groups(members, by_id, similarity, block_shingles))
+        groups = materialize_as_table(_groups(members, hot_buckets, by_id, similarity, block_shingles))
     finally:
         by_id.unpersist()
 
-    named = groups.toDF("first", "group").join(groups.groupBy("group").agg(F.min("doc_id").alias("smallest")), "group")
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    named = _spread_join(groups.toDF("first", "group"), smallest, "group")
     by_set = firsts.join(named, "first", "left")
     component_id = F.coalesce("smallest", "first", "doc_id")
     return sketches.join(by_set, same_set, "left").select(

@@ -11,6 +11,8 @@ from startally.llm import near_duplicates, queries
 from startally.llm.corpus import without_ids
 from startally.llm.minhash import Similarity, expected_distance
 from startally.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from startally.session import HOT_KEY_ROWS
+from startally.sources.scratch import materialize_as_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_odd_ids
@@ -72,6 +74,31 @@ def test_large_families_and_boilerplate_cost_few_visits_per_document(spark, monk
     assert counts["visits"] < 3_000 and counts["outsiders"] < 3_000
 
 
+def test_no_task_gets_a_whole_family_where_nothing_fits_a_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set(HOT_KEY_ROWS, "50")
+    written = []
+
+    def recording(rows):
+        written.append(materialize_as_table(rows))
+        return written[-1]
+
+    monkeypatch.setattr(near_duplicates, "materialize_as_table", recording)
+    family = [f"{numbered('family', 0, 100)} {number}" for number in range(600)]
+    groups = group_near_duplicates(documents(session, enumerate([*family, prose("apart", 50)]), partitions=2))
+    assert_rows(groups.select("doc_id", "component_id"), [*((n, 0) for n in range(600)), (600, 600)])
+
+    # Each task writes one file, so the rows per file show how a key was spread.
+    for key, column in [("bucket", "n_members"), ("clan", "block")]:
+        table = next(table for table in written if column in table.columns)
+        per_task = table.groupBy(key, "_metadata.file_name").count()
+        large = per_task.groupBy(key).agg(F.max("count").alias("most"), F.sum("count").alias("n")).where("n > 500")
+        assert large.agg(F.avg(F.col("most") / F.col("n"))).first()[0] < 0.5
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(3, prose(1, 90)), (2, f"{prose(1, 90)} more"), (2, ""), (4, None), (5, None)])
     assert_rows(drop_near_duplicates(docs), rows_of(docs.where("doc_id > 3 OR endswith(text, 'more')")))
