@@ -13,10 +13,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startally.operators.joins import Lookup
+from startally.llm.warc import header_field
+from startally.operators.joins import Lookup, lookup_join
 from startally.operators.skew import hot_keys
 from startally.session import shuffle_partitions
 from startally.sources.filesystem import FileSystem
+from startally.sources.scratch import materialize
 
 _HEADERS = "header binary, digest string, holds_payload boolean"
 _PAYLOADS = "digest string, content binary"
@@ -56,9 +58,22 @@ def write_archive(headers: DataFrame, payloads: DataFrame, path: str) -> None:
 
 
 def archive_records(records: DataFrame, path: str) -> None:
-    """Store records (``header``, ``payload``), such as those of WARC files. Repeated records are all kept."""
-    digest = F.sha2(F.coalesce("payload", F.lit(b"")), 256)
-    write_archive(records.select("header", digest.alias("digest"), F.lit(True).alias("holds_payload")), records, path)
+    """Store records (``header``, ``payload``), such as those of WARC files. Repeated records are all kept.
+
+    A revisit without a payload points to that of the record it refers to, or to the smallest digest if several have
+    that id. Its content is empty if no such record is among these, or if that is a revisit too.
+    """
+    header, payload = F.col("header"), F.coalesce("payload", F.lit(b""))
+    is_revisit = (F.lower(header_field(header, "WARC-Type")) == "revisit") & (F.length(payload) == 0)
+    original = F.when(is_revisit, header_field(header, "WARC-Refers-To"))
+    listed = materialize(records.select("header", F.sha2(payload, 256).alias("digest"), original.alias("original")))
+    holders, revisits = listed.where(F.col("original").isNull()), listed.where(F.col("original").isNotNull())
+    by_id = holders.groupBy(header_field(header, "WARC-Record-ID").alias("original"))
+    resolved = lookup_join(revisits, by_id.agg(F.min("digest").alias("referred")), ["original"], "left")
+    headers = holders.unionByName(resolved, allowMissingColumns=True).select(
+        "header", F.coalesce("referred", "digest").alias("digest"), F.col("referred").isNull().alias("holds_payload")
+    )
+    write_archive(headers, records, path)
 
 
 def _stored_payloads(spark: SparkSession, path: str) -> DataFrame:

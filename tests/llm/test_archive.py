@@ -73,7 +73,7 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, archive
     records = read_archive(spark, str(archive)).drop("content")
     write_warc_files(records, str(tmp_path / "files"), records_per_file=20)
     archive_records(read_warc_files(spark, str(tmp_path / "files")), str(tmp_path / "second"))
-    assert_rows(read_archive(spark, str(tmp_path / "second")).drop("content"), rows_of(records))
+    assert_rows(read_archive(spark, str(tmp_path / "second")), rows_of(read_archive(spark, str(archive))))
 
     described = rows_of(records.select(header_field(F.col("header"), "warc-type"), F.length("payload")))
     assert {size for kind, size in described if kind == "revisit"} == {0}
@@ -81,6 +81,22 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, archive
     assert uris == {URLS[0], "about:blank", URLS[3].replace("\r\n", "%0D%0A")}
 
 
+def test_foreign_revisits_get_the_content_of_the_record_that_they_refer_to(either_spark, tmp_path):
+    def revisit(original: str) -> bytes:
+        return f"WARC/1.1\r\nwarc-type: Revisit\r\nWARC-Refers-To: <{original}>\r\n\r\n".encode()
+
+    expected = [
+        *[(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <here>\r\n\r\n", b"page", b"page")] * 2,
+        *[(revisit("here"), b"", b"page")] * 30,
+        (revisit("here"), b"its own", b"its own"),
+        (revisit("elsewhere"), b"", b""),
+        (None, b"headless", b"headless"),
+    ]
+    records = either_spark.createDataFrame([row[:2] for row in expected], "header binary, payload binary")
+    archive_records(records, str(tmp_path / "archive"))
+    assert_rows(read_archive(either_spark, str(tmp_path / "archive")), expected)
+
+
 def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
     records = [
         (b"WARC/1.0\r\nwarc-type:  warcinfo\r\nX-Odd: \xff\r\n folded\r\ncontent-length:\t3\r\n\r\n", b"\0\xff\n"),
