@@ -8,7 +8,7 @@ The members of a bucket are never listed in pairs. Groups are found in three ste
 3. Where a bucket still holds several clans, its outsiders visit the homes of the others, one bounded block of
    documents at a time, and stop at the first link with each clan. This finds every link that still matters.
 
-One family may be a third of the corpus, so joins by bucket, home, clan or group are salted where the key is hot.
+One family may be a third of the corpus, so joins by set, bucket, home, clan or group are salted where the key is hot.
 Spark's own skew handling does not split a join whose one side is already grouped or laid out by the key.
 """
 
@@ -86,12 +86,12 @@ def _clans(
     )
 
 
-def _in_blocks(clans: DataFrame, block_shingles: int) -> DataFrame:
+def _in_blocks(clans: DataFrame, hot_clans: DataFrame | None, block_shingles: int) -> DataFrame:
     """Deal each home into blocks of about ``block_shingles``. Clans ``rank`` by size, and visits only go upwards."""
     weight = F.sum(F.col("n_shingles") + _SHINGLES_OF_OVERHEAD)
     homes = clans.groupBy("home").agg(F.ceil(weight / block_shingles).alias("n_blocks"))
     ranks = clans.groupBy("clan").agg(F.struct(F.count("*").alias("size"), "clan").alias("rank"))
-    ranked = salted_join(_spread_join(clans, homes, "home"), ranks, ["clan"], hot_keys(clans, ["clan"]))
+    ranked = salted_join(_spread_join(clans, homes, "home"), ranks, ["clan"], hot_clans)
     return ranked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
@@ -205,7 +205,8 @@ def _groups(
 ) -> DataFrame:
     """(``doc_id``, ``group``) for all candidates; a group is named after any member."""
     clans = materialize_as_table(_clans(members, hot_buckets, candidates, similarity))
-    blocks = materialize_as_table(_in_blocks(clans, block_shingles))
+    hot_clans = hot_keys(clans, ["clan"])
+    blocks = materialize_as_table(_in_blocks(clans, hot_clans, block_shingles))
     unsettled = materialize_as_table(_in_open_buckets(members.drop("n_members").join(blocks, "doc_id"), hot_buckets))
     hopeful = materialize_as_table(_without_hopeless(unsettled, candidates, similarity))
     visits = materialize_as_table(plan_visits(hopeful, similarity))
@@ -215,7 +216,8 @@ def _groups(
     followed = blocks.where(F.col("doc_id") != F.col("clan")).join(centres, "doc_id").select("doc_id", "clan")
     links = _clan_links(visits, blocks, candidates, similarity).union(followed).toDF("first", "second").distinct()
     components = connected_components(links).toDF("clan", "component")
-    return blocks.join(components, "clan", "left").select("doc_id", F.coalesce("component", "clan").alias("group"))
+    linked = salted_join(blocks.select("doc_id", "clan"), components, ["clan"], hot_clans, "left")
+    return linked.select("doc_id", F.coalesce("component", "clan").alias("group"))
 
 
 def group_near_duplicates(
@@ -233,8 +235,9 @@ def group_near_duplicates(
     texts = text_rows(one_per_id(docs.select("doc_id", "text")))
     sketches = materialize(map_chunks(texts, similarity.sketches, SKETCHES))
     same_set = ["set_high", "set_low"]
-    firsts = sketches.where(F.col("n_shingles") > 0).groupBy(*same_set).agg(F.min("doc_id").alias("first"))
-    firsts = materialize_as_table(firsts)
+    # The empty set has no first document, so its documents stay apart.
+    first = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id")))
+    firsts = materialize_as_table(sketches.groupBy(*same_set).agg(first.alias("first"), F.count("*").alias("n_copies")))
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id")
 
     members, hot_buckets = _shared_buckets(distinct)
@@ -249,8 +252,9 @@ def group_near_duplicates(
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("smallest"))
     named = _spread_join(groups.toDF("first", "group"), smallest, "group")
     by_set = firsts.join(named, "first", "left")
+    hot_sets = hot_keys(firsts, same_set, weight="n_copies")
     component_id = F.coalesce("smallest", "first", "doc_id")
-    return sketches.join(by_set, same_set, "left").select(
+    return salted_join(sketches.select("doc_id", "n_shingles", *same_set), by_set, same_set, hot_sets, "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
 

@@ -119,3 +119,12 @@ def test_a_similarity_too_low_for_odd_sketches_is_refused():
 def test_the_stored_documents_equal_brute_force(spark, data_dir):
     texts = dict(rows_of(queries.read_table(spark, data_dir, "documents").select("doc_id", "text")))
     assert_rows(queries.near_duplicate_groups(spark, data_dir), brute_force.near_duplicate_groups(texts, 2, 80))
+
+
+def test_exact_copies_and_empty_texts_are_each_spread_over_several_tasks(strained_spark):
+    texts = {number: [prose("copied", 30), None, prose(number, 30)][number % 3] for number in range(600)}
+    groups = group_near_duplicates(documents(strained_spark, texts.items()))
+    found = rows_of(groups.selectExpr("doc_id", "component_id", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == [(number, number if number % 3 else 0) for number in texts]
+    for kind in (0, 1):
+        assert len({task for doc_id, _, task in found if doc_id % 3 == kind}) > 2
