@@ -32,7 +32,7 @@ from startally.llm.corpus import (
     without_ids,
 )
 from startally.llm.words import Ngrams, Words, sequence_hashes
-from startally.operators.joins import Lookup
+from startally.operators.joins import Lookup, lookup_join
 from startally.sources.scratch import materialize
 
 PART_WORDS = 64
@@ -210,7 +210,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensi
     )
     best = F.min(F.struct(-F.col("similarity"), "first_word", "end_word", "similarity"))
     return (
-        copies.join(item_parts.select("part", "item_id"), "part")
+        lookup_join(copies, item_parts.select("part", "item_id").distinct(), ["part"], costly=True)
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.similarity", "best.first_word", "best.end_word")
