@@ -1,5 +1,6 @@
 """How operators read a corpus: as UTF-8 bytes, in Arrow chunks of bounded size."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -100,13 +101,28 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which the allocators of Arrow and of the GNU C library put off."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
 ) -> DataFrame:
-    """Like ``mapInArrow``, with small batches unless the session has a setting of its own for their size."""
+    """Like ``mapInArrow``, with small batches unless the session has a setting of its own for their size.
+
+    Python workers are reused, and would each keep the peak of their greediest task. So every task cleans up.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _DEFAULT_BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_partitions(

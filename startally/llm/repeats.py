@@ -56,7 +56,7 @@ def _shard_spans(parcels: Iterable[dict], window: int, layout: Layout) -> Iterat
         if n_suffixes > limit:
             segments = Segments.concatenate(held)
             copies = segments.later_copies()
-            yield np.concatenate([*settled, segments.spans()[copies]])
+            yield np.concatenate([*settled, segments.spans(copies)])
             held, settled = [segments.take(np.flatnonzero(~copies))], []
             n_suffixes = held[0].n_windows.sum()
             limit = max(limit, 2 * n_suffixes)

@@ -87,9 +87,11 @@ class Segments:
         """The number of windows in each segment."""
         return self.field("length") - self.window + 1
 
-    def spans(self) -> np.ndarray:
-        """For each segment, its document and where it starts and ends there."""
-        return np.column_stack([self.field("doc_id"), self.field("start"), self.field("start") + self.field("length")])
+    def spans(self, chosen: np.ndarray) -> np.ndarray:
+        """For each chosen segment, its document and where it starts and ends there."""
+        headers = self.headers[chosen]
+        starts = headers["start"].astype(np.int64)
+        return np.column_stack([headers["doc_id"], starts, starts + headers["length"]])
 
     def text(self) -> bytes:
         """The bytes of all segments, end to end."""
@@ -125,7 +127,9 @@ class Segments:
         alike = alike[np.lexsort((doc_ids[alike], hashes[alike]))]
         groups = run_bounds(changes(hashes[alike]))
         first = np.repeat(alike[groups[:-1]], np.diff(groups))
-        equal = (lengths[alike] == lengths[first]) & (words[alike] == words[first]).all(axis=1)
+        equal = lengths[alike] == lengths[first]
+        for column in words.T:
+            equal &= column[alike] == column[first]
         later = np.zeros(len(self), dtype=bool)
         later[alike] = equal & (doc_ids[alike] > doc_ids[first])
         return later

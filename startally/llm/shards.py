@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, starmap
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startally.llm.arrays import changes, merged_spans, mix, run_bounds
-from startally.llm.corpus import CHUNK_BYTES, Columns, chunks_of, in_stable_order, map_partitions, texts_of
+from startally.llm.corpus import (
+    CHUNK_BYTES,
+    Columns,
+    chunks_of,
+    in_stable_order,
+    map_partitions,
+    release_memory,
+    texts_of,
+)
 from startally.llm.segments import ROUTE_SLOT_BITS, Segments, Stretch, cut_segments, route_slots, routes_of
 from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 
 _SEGMENTS_PER_LOT = 400_000
+_SEGMENTS_PER_BATCH = 25_000
 _SAMPLED_SUFFIXES_PER_SHARD = 20_000
 _PARCELS = "shard int, headers binary, text binary, settled binary"
 
@@ -77,9 +86,11 @@ def _lots(parts: Iterable[Segments], is_hot: np.ndarray | None) -> Iterator[tupl
     held, routes, n_held = [], [], 0
 
     def lot() -> tuple[Segments, np.ndarray]:
+        release_memory()
         joined = Segments.concatenate(held), np.concatenate(routes)
         held.clear()
         routes.clear()
+        release_memory()
         return joined
 
     for part in parts:
@@ -121,7 +132,7 @@ def find_hot_slots(texts: DataFrame, window: int, shard_suffixes: float) -> Broa
     return context.broadcast(slots)
 
 
-def _parcels(segments: Segments, routes: np.ndarray, n_shards: int, stride: int) -> Columns:
+def _parcels(segments: Segments, routes: np.ndarray, n_shards: int, stride: int) -> Iterator[Columns]:
     """Pack a lot by destination: one shard, the same for the whole lot, out of every ``stride``."""
     shards = (mix(routes) % np.uint64(n_shards)).astype(np.int64)
     first_of_stride = shards - shards % stride
@@ -130,9 +141,11 @@ def _parcels(segments: Segments, routes: np.ndarray, n_shards: int, stride: int)
     sent = np.flatnonzero(~copies)
     sent = sent[np.argsort(shards[sent].astype(np.min_scalar_type(n_shards)), kind="stable")]
     runs, compressor = run_bounds(changes(shards[sent])), zstandard.ZstdCompressor()
-    headers, text = zip(*(segments.take(sent[start:end]).pack(compressor) for start, end in pairwise(runs)))
-    settled = [share.tobytes() for share in np.array_split(merged_spans(segments.spans()[copies]), len(text))]
-    return {"shard": shards[sent[runs[:-1]]], "headers": headers, "text": text, "settled": settled}
+    settled = [share.tobytes() for share in np.array_split(merged_spans(segments.spans(copies)), len(runs) - 1)]
+    for first, last in pairwise(run_bounds(changes(runs[:-1] // _SEGMENTS_PER_BATCH))):
+        bounds = runs[first : last + 1]
+        headers, text = zip(*(segments.take(sent[start:end]).pack(compressor) for start, end in pairwise(bounds)))
+        yield {"shard": shards[sent[bounds[:-1]]], "headers": headers, "text": text, "settled": settled[first:last]}
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -156,10 +169,12 @@ def deal_into_shards(texts: DataFrame, window: int, layout: Layout) -> DataFrame
     n_tasks = min(n_shards, max(n_partitions, layout.fan_out))
     hot_slots = find_hot_slots(texts, window, n_bytes / n_shards)
 
+    def packed(parts: Iterable[Segments], is_hot: np.ndarray | None, stride: int) -> Iterator[Columns]:
+        return chain.from_iterable(starmap(partial(_parcels, n_shards=n_shards, stride=stride), _lots(parts, is_hot)))
+
     def send(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[Columns]:
         is_hot = _hot_table(hot_slots)
-        lots = _lots(_cut(batches, window, is_hot), is_hot)
-        return starmap(partial(_parcels, n_shards=n_shards, stride=stride), lots)
+        return packed(_cut(batches, window, is_hot), is_hot, stride)
 
     def forward(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[Columns]:
         is_hot = _hot_table(hot_slots)
@@ -167,7 +182,7 @@ def deal_into_shards(texts: DataFrame, window: int, layout: Layout) -> DataFrame
             nothing = [None] * len(batch)
             yield {"shard": batch["shard"], "headers": nothing, "text": nothing, "settled": batch["settled"]}
             parts = (Segments.unpack(window, row["headers"], row["text"]) for row in rows_in([batch]) if row["text"])
-            yield from starmap(partial(_parcels, n_shards=n_shards, stride=stride), _lots(parts, is_hot))
+            yield from packed(parts, is_hot, stride)
 
     rows, step = in_stable_order(texts), send
     for stride in layout.strides(n_shards):
