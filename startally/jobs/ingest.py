@@ -12,7 +12,6 @@ from startally.sources.delimited import (
     classify_lines,
     read_delivery,
     read_records,
-    validate,
 )
 from startally.sources.sinks import Output
 
@@ -21,11 +20,7 @@ def _ingest(
     spark: SparkSession, text_path: str, table_path: str, layout: Layout, on_malformed: OnMalformed
 ) -> DataFrame:
     output = Output(spark, table_path, [text_path])
-    records = read_records(spark, text_path, layout, on_malformed)
-    # Lines are checked as they are written, which would be too late for an earlier table.
-    if on_malformed == "fail" and output.earlier_files:
-        validate(records)
-    return output.write_table(records)
+    return output.write_table(read_records(spark, text_path, layout, on_malformed))
 
 
 def ingest_business_job(

@@ -1,13 +1,15 @@
-"""Text and table sinks that replace a job's earlier output, and nothing else."""
+"""Text and table sinks that replace a job's earlier output without deleting it."""
 
 import re
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from startally.operators.skew import TASK, gather_by
-from startally.sources.filesystem import FileSystem, escape_glob
+from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
 
 COLUMN_SEPARATOR = "\t"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -15,6 +17,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 _ROW_NUMBER_BITS = 33
 
+# The subfolder of an output that keeps what each later run has replaced. Readers pass over it.
+REPLACED = "_replaced"
+
 # Entries that a finished or stopped job leaves in its output folder.
 _JOB_OUTPUT = re.compile(r"part-.+|place=.+|_SUCCESS|_DONE-.+|_places|_temporary|\..+\.crc|\.spark-staging-.+")
 
@@ -62,22 +67,38 @@ class Output:
     """An output folder that has been checked to be safe to replace.
 
     It lies apart from every input, and it is missing, empty or holds only the files of an earlier run.
-    Under adaptive execution, Spark finishes a plan's shuffles before it replaces those files, so a job
-    that aggregates has by then read and checked all of its input.
+    Those stay in place until all new files are written, so a job that fails on its input spares them.
+    They are then kept in ``_replaced``, until their owner clears them.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str]):
         check_apart(spark, path, inputs)
         self.spark = spark
         self.path = path
-        self.earlier_files = FileSystem(spark).names_in(path)
+        self.earlier_files = self._current_files()
         foreign = [name for name in self.earlier_files if not _JOB_OUTPUT.fullmatch(name)]
         if foreign:
             raise UnsafeOutputError(f"output {path} holds {foreign[0]}, which no job wrote")
 
+    def _current_files(self) -> list[str]:
+        return [name for name in FileSystem(self.spark).names_in(self.path) if name != REPLACED]
+
     def replace_with(self, writer: DataFrameWriter) -> None:
-        """Let a writer replace the earlier files."""
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        """Put a writer's files in the place of the earlier ones.
+
+        Markers such as ``_SUCCESS`` leave first and arrive last, so a half-exchanged folder never looks finished.
+        """
+        files, earlier = FileSystem(self.spark), self._current_files()
+        if not earlier:
+            writer.mode("append").save(self.path)
+            return
+        kept = f"{self.path}/{REPLACED}/{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        staged = f"{kept}/_incoming"
+        writer.save(staged)
+        for name in sorted(earlier, key=is_hidden, reverse=True):
+            files.move(f"{self.path}/{name}", f"{kept}/{name}")
+        for name in sorted(files.names_in(staged), key=is_hidden):
+            files.move(f"{staged}/{name}", f"{self.path}/{name}")
 
     def write_lines(self, rows: DataFrame) -> None:
         """Write the column ``line`` as text in the rows' order."""

@@ -16,7 +16,7 @@ from startally.sources.delimited import (
     read_delivery,
     read_lines,
 )
-from startally.sources.sinks import Output, UnsafeOutputError, check_apart
+from startally.sources.sinks import REPLACED, Output, UnsafeOutputError, check_apart
 from tests.comparison import assert_rows, rows_of, written_lines
 from tests.made_up import frame, write_text
 
@@ -164,3 +164,12 @@ def test_writing_again_replaces_the_earlier_lines(spark, tmp_path):
     for lines in (["old", "older"], [' "new"\t ']):
         Output(spark, str(tmp_path / "out"), []).write_lines(lines_of(spark, lines))
     assert written_lines(tmp_path / "out") == [' "new"\t ']
+
+
+def test_replaced_lines_are_kept_where_no_reader_sees_them(spark, tmp_path):
+    path = str(tmp_path / "out")
+    for line in ("first", "second", "third"):
+        Output(spark, path, []).write_lines(lines_of(spark, [line]))
+    assert sorted(map(written_lines, (tmp_path / "out" / REPLACED).iterdir())) == [["first"], ["second"]]
+    for lines in (spark.read.text(path), read_lines(spark, path), read_lines(spark, f"{path}/*")):
+        assert_rows(lines, [("third",)])
