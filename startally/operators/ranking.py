@@ -11,14 +11,15 @@ from startally.operators.scans import Order, with_position
 SHORT_LIST = 10_000
 
 
-def _check_length(k: int) -> None:
+def check_length(k: int) -> None:
+    """Refuse a top list without any place."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first k rows in a total order. For a short list, each task keeps only k rows and nothing is fully sorted."""
-    _check_length(k)
+    check_length(k)
     return rows.orderBy(*order).limit(k) if k <= SHORT_LIST else ranked_top_k(rows, order, k).drop("rank")
 
 
@@ -36,7 +37,7 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     Every input partition is cut to k rows per group before groups meet, so a group of any size sends
     few rows to its task. Spark does that by itself up to a configured k; beyond it, it is done here.
     """
-    _check_length(k)
+    check_length(k)
 
     def first_rows(candidates: DataFrame, *group: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

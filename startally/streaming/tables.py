@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from startally import defaults, schemas
 from startally.operators.joins import Lookup
-from startally.operators.ranking import greatest_per_key, ranked_top_k
+from startally.operators.ranking import check_length, greatest_per_key, ranked_top_k
 from startally.operators.substrings import SubstringIndex
 from startally.plans.categories import offers
 from startally.plans.directory import LISTING
 from startally.plans.rankings import best_first
 from startally.plans.reviews import merge_versions, review_period, unusable_reason, usable_versions
 from startally.plans.timeline import change_events
-from startally.sources.scratch import materialize
+from startally.sources.scratch import materialize, materialize_measured
 from startally.store import Table
 from startally.streaming.runtime import SET_ASIDE, StreamJob, distinct_periods
 
+# The businesses that are kept in rank behind a live top list, to take the places of those that drop out.
+RESERVE = 1_000
+
 _RATING_VERSION = ["reviewed_at", "delivery_id", "business_id", "stars"]
 
 
@@ -47,6 +50,7 @@ VERSIONS = Table(
 )
 STAR_COUNTS = Table("star_counts", "business_id string, stars double, n bigint", ("business_id", "stars"), _add_counts)
 TOP_RATED = Table("top_rated", "business_id string, rank int, avg_rating double, n_reviews bigint")
+LEADERS = Table("leaders", TOP_RATED.schema)
 NEW_CATEGORIES = Table(
     "new_categories",
     "place string, category string, first_seen_at timestamp, business_id string, change_id bigint",
@@ -76,6 +80,29 @@ def _count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return _add_counts(in_force.select(F.inline(F.array(*signed))).where(F.col("stars").isNotNull()))
 
 
+def _means(counts: DataFrame) -> DataFrame:
+    mean = F.sum(F.col("stars") * F.col("n")) / F.sum("n")
+    return _add_counts(counts).groupBy("business_id").agg(mean.alias("avg_rating"), F.sum("n").alias("n_reviews"))
+
+
+def _contenders(leaders: DataFrame, counts: DataFrame, changes: DataFrame, k: int) -> DataFrame:
+    """The head of the new ranking, at least k businesses long if there are so many.
+
+    An unchanged business behind the last of the earlier leaders stays behind that mark. So only the changed ones are
+    rated anew, unless fewer than k are left at the mark or ahead of it.
+    """
+    last = leaders.orderBy(F.desc("rank")).first()
+    if last is None:
+        return _means(counts)
+    changed = Lookup.of(changes.select("business_id").distinct())
+    wins_tie = (F.col("avg_rating") == last["avg_rating"]) & (F.col("business_id") <= last["business_id"])
+    rerated = _means(changed.join_to(counts, ["business_id"], "left_semi"))
+    unchanged = changed.join_to(leaders.drop("rank"), ["business_id"], "left_anti", unique=True)
+    head = unchanged.unionByName(rerated.where((F.col("avg_rating") > last["avg_rating"]) | wins_tie))
+    head, size = materialize_measured(head, n=F.count("*"))
+    return head if size["n"] >= k else _means(counts)
+
+
 def top_rated(job: StreamJob, feed_folder: str, k: int = defaults.TOP_K) -> None:
     """Publish the k best-rated businesses after each batch, counting only each review's latest version.
 
@@ -83,6 +110,7 @@ def top_rated(job: StreamJob, feed_folder: str, k: int = defaults.TOP_K) -> None
     lookup, and the rating that an edit takes back is read from those periods alone. Totals are kept as counts per
     rating, so that taking one back is exact and no rounding error builds up.
     """
+    check_length(k)
 
     def updates(batch: DataFrame) -> dict[Table, DataFrame]:
         touched = materialize(batch)
@@ -91,12 +119,10 @@ def top_rated(job: StreamJob, feed_folder: str, k: int = defaults.TOP_K) -> None
         stored = Lookup.of(seen_before.select("review_id")).join_to(filed, ["review_id"], "left_semi", unique=True)
         arrived = touched.drop("n_deliveries", "periods")
         changes = materialize(_count_changes(stored, arrived))
-        means = (
-            _add_counts(job.store.unmerged(STAR_COUNTS).unionByName(changes))
-            .groupBy("business_id")
-            .agg((F.sum(F.col("stars") * F.col("n")) / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_reviews"))
-        )
-        return {VERSIONS: arrived, STAR_COUNTS: changes, TOP_RATED: ranked_top_k(means, best_first(), k)}
+        counts = job.store.unmerged(STAR_COUNTS).unionByName(changes)
+        contenders = _contenders(job.store.read(LEADERS), counts, changes, k)
+        leaders = materialize(ranked_top_k(contenders, best_first(), k + RESERVE))
+        return {VERSIONS: arrived, STAR_COUNTS: changes, LEADERS: leaders, TOP_RATED: leaders.where(F.col("rank") <= k)}
 
     whereabouts = F.count("*").alias("n_deliveries"), F.collect_set(review_period()).alias("periods")
     versions = usable_versions(job.watch_parquet(feed_folder, schemas.REVIEW_FEED))

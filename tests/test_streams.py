@@ -289,3 +289,23 @@ def test_a_delayed_review_joins_two_sittings_whose_files_have_been_archived(site
     sessions = site.run(windows.reviewer_sessions, site.feed).store.read_log(windows.SESSIONS)
     alone = at(minutes=90, microseconds=1)
     assert_rows(sessions, [("u", at(), at(minutes=60), 2), ("u", alone, alone, 1)])
+
+
+def test_a_batch_rates_only_its_own_businesses_until_the_reserve_runs_out(site, monkeypatch):
+    rated = []
+
+    def recording(counts, means=tables._means):
+        rated.append("".join(sorted({row["business_id"] for row in counts.collect()})))
+        return means(counts)
+
+    def top_after(day: int, **stars: float) -> list[str]:
+        rated.clear()
+        site.deliver(*((business, "u", business, value, at(days=day)) for business, value in stars.items()))
+        top = site.run(tables.top_rated, site.feed, k=2).store.read(tables.TOP_RATED)
+        return [row["business_id"] for row in top.orderBy("rank").collect()]
+
+    monkeypatch.setattr(tables, "RESERVE", 1)
+    monkeypatch.setattr(tables, "_means", recording)
+    assert top_after(0, a=5.0, b=4.0, d=3.0, e=3.0, f=1.0) == ["a", "b"]
+    assert (top_after(1, a=2.0, c=3.0, f=3.0), rated) == (["b", "c"], ["acf"])
+    assert (top_after(2, b=1.0, c=2.5), rated) == (["d", "e"], ["bc", "abcdef"])
