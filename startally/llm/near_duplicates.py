@@ -106,19 +106,34 @@ def _in_open_buckets(members: DataFrame, hot_buckets: DataFrame | None) -> DataF
     return salted_join(members, buckets.where(F.col("n_outsiders") > 0), ["bucket"], hot_buckets)
 
 
+def _crowd_shingles(crowded: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(``doc_id``, ``shingle``) for what each document adds to its model, the leader of its most crowded bucket.
+
+    What a crowd has in common is thus listed once per model, without a ``doc_id``, and not once per document.
+    """
+    model = F.max(F.struct("n_outsiders", "leader"))["leader"]
+    choices = materialize(crowded.groupBy("doc_id").agg(model.alias("model")))
+    sets = candidates.select("doc_id", "shingles")
+    models = sets.toDF("model", "common").join(choices.select("model").distinct(), "model")
+    added = sets.join(_spread_join(choices, models, "model"), "doc_id").select(
+        "doc_id", F.array_except("shingles", "common").alias("shingles")
+    )
+    listed = added.unionByName(models.select(F.col("common").alias("shingles")), allowMissingColumns=True)
+    return listed.select("doc_id", F.explode("shingles").alias("shingle"))
+
+
 def _without_hopeless(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Take out of crowded buckets the documents that provably have no partner there.
 
     Boilerplate crowds a bucket with documents that are otherwise unrelated. A document cannot share the shingles
-    that no other in any crowd has, which bounds its similarity without a single comparison.
+    that no model and no other in any crowd has, which bounds its similarity without a single comparison.
     """
     is_crowded = F.col("n_outsiders") > CROWDED_BUCKET
-    crowd = candidates.join(members.where(is_crowded).select("doc_id").distinct(), "doc_id")
     private = (
-        crowd.select("doc_id", F.explode("shingles").alias("shingle"))
+        _crowd_shingles(members.where(is_crowded), candidates)
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
-        .where(F.col("n_holders") == 1)
+        .where((F.col("n_holders") == 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_private"))
     )

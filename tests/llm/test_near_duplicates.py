@@ -74,6 +74,21 @@ def test_large_families_and_boilerplate_cost_few_visits_per_document(spark, monk
     assert counts["visits"] < 3_000 and counts["outsiders"] < 3_000
 
 
+def test_the_boilerplate_of_a_crowd_is_not_listed_for_each_document(spark, monkeypatch):
+    listed, frame_type = [], type(spark.range(0))
+
+    def counting(rows, *keys, group_by=frame_type.groupBy):
+        if keys == ("shingle",):
+            listed.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", counting)
+    texts = [f"{numbered('boilerplate', 0, 70)} {numbered(number, 0, 15)}" for number in range(300)]
+    groups = group_near_duplicates(documents(spark, enumerate([*texts, f"{texts[7]} more"])))
+    assert_rows(groups.select("doc_id", "component_id"), [*((n, n) for n in range(300)), (300, 7)])
+    assert 0 < sum(listed) < 20 * len(texts)
+
+
 def test_no_task_gets_a_whole_family_where_nothing_fits_a_broadcast(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
