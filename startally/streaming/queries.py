@@ -3,6 +3,7 @@
 The archive lands in several batches, and the job is resumed from its checkpoint for each of them.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,15 @@ def _changes(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _new_job(spark: SparkSession, replay: Replay) -> StreamJob:
-    """A job with no more state partitions than the archive fills, since each costs files in every batch."""
+    """A job with no more state partitions than the archive fills, since each costs files in every batch.
+
+    Each stateful task also reports a metric for every state partition, so the reports grow with the square of their
+    number. Once all cores have a partition, that number therefore grows only with the square root of the archive.
+    """
     filled = 2 + replay.n_rows // _ROWS_PER_STATE_PARTITION
-    return StreamJob(spark, scratch_path(spark, "stream"), state_partitions=min(filled, shuffle_partitions(spark)))
+    affordable = max(spark.sparkContext.defaultParallelism, 2 * math.isqrt(filled))
+    n_partitions = min(filled, affordable, shuffle_partitions(spark))
+    return StreamJob(spark, scratch_path(spark, "stream"), state_partitions=n_partitions)
 
 
 def _backfill(

@@ -9,6 +9,7 @@ import os
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from startally import schemas
 from startally.plans.reviews import ALLOWED_LATENESS
 from startally.sources.sinks import UnsafeOutputError
 from startally.store import Store
-from startally.streaming import routing, tables, windows
+from startally.streaming import queries, routing, tables, windows
 from startally.streaming.runtime import SET_ASIDE, StreamJob
 from tests.comparison import assert_rows
 from tests.made_up import at, frame, write_parquet, write_text
@@ -309,3 +310,14 @@ def test_a_batch_rates_only_its_own_businesses_until_the_reserve_runs_out(site,
     assert top_after(0, a=5.0, b=4.0, d=3.0, e=3.0, f=1.0) == ["a", "b"]
     assert (top_after(1, a=2.0, c=3.0, f=3.0), rated) == (["b", "c"], ["acf"])
     assert (top_after(2, b=1.0, c=2.5), rated) == (["d", "e"], ["bc", "abcdef"])
+
+
+def test_the_square_of_the_state_partitions_grows_no_faster_than_the_archive(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000000")
+    n_rows = 1_000_000 * session.sparkContext.defaultParallelism
+    tiny, small, large = (
+        queries._new_job(session, SimpleNamespace(n_rows=size))._state_partitions for size in (10, n_rows, 100 * n_rows)
+    )
+    assert tiny == 2
+    assert session.sparkContext.defaultParallelism <= small < large <= 11 * small
