@@ -65,7 +65,7 @@ def _from_community(linked: DataFrame, k: int) -> DataFrame:
         .select("user_id", "community", F.col("place").alias("position"))
     )
     keys = ["user_id", "community"]
-    free = first_free_positions(linked.select(*keys).distinct(), taken, keys, k).withColumnRenamed("position", "place")
+    free = first_free_positions(linked, taken, keys, k).withColumnRenamed("position", "place")
     return charts.join_to(free, ["community", "place"], costly=True).select("user_id", "position", "rank")
 
 

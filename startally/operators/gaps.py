@@ -2,23 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from startally.operators.ranking import top_k_per_group
+from startally.operators.ranking import check_length
+from startally.session import shuffle_partitions
+
+_MASK_BITS = 64
+
+
+def _masks(owners: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The taken positions as the bits of a ``mask``, from its ``start`` on. Every owner has one that starts at 1."""
+    position = F.col("position").cast("long")
+    offset = F.pmod(position - 1, F.lit(_MASK_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    bits = taken.select(*keys, (position - offset).alias("start"), bit.alias("bit"))
+    blank = owners.select(*keys, F.lit(1).alias("start"), F.lit(0).alias("bit"))
+    return bits.union(blank).groupBy(*keys, "start").agg(F.bit_or("bit").alias("mask"))
 
 
 def first_free_positions(owners: DataFrame, taken: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """For each owner, the k smallest values of ``position`` from 1 that it has not ``taken``.
+    """For each owner, the k smallest values of ``position`` from 1 that it has not ``taken``, with their ``rank``.
 
-    Each of them lies at most k places behind the start or behind a taken position, so the work
-    follows the number of taken positions and never the length of the ranking.
+    A free position's rank is the position less the number of taken ones before it. So only the taken positions are
+    grouped and sorted, 64 to a row, and the free ones are listed last, without being held anywhere. The work never
+    follows the length of the ranking. Rows may repeat in both tables.
     """
-    anchors = owners.select(*keys, F.lit(0).cast("long").alias("position")).union(taken.select(*keys, "position"))
-    free = (
-        anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy(*keys, (F.col("position") + F.col("step")).alias("position"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
+    check_length(k)
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    n_taken = F.sum(F.bit_count("mask")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end = F.least(F.lead("start").over(in_order) - 1, n_taken + k)
+    # A fixed number of tasks, since Spark would merge rows this small into a few, which then expand k times.
+    stretches = (
+        _masks(owners, taken, keys)
+        .repartition(shuffle_partitions(owners.sparkSession), *keys)
+        .withColumns({"n_before": n_taken - F.bit_count("mask"), "end": end})
+        .where(F.col("start") - F.col("n_before") <= k)
+    )
+    # Shifting the later bits out leaves a position's own bit as the sign.
+    n_later_bits = F.col("start") + _MASK_BITS - 1 - F.col("position")
+    so_far = F.call_function("shiftleft", F.col("mask"), F.greatest(n_later_bits, F.lit(0)).cast("int"))
+    rank = F.col("position") - F.col("n_before") - F.bit_count(so_far)
+    return (
+        stretches.withColumn("position", F.explode(F.sequence("start", "end")))
+        .where(((n_later_bits < 0) | (so_far >= 0)) & (rank <= k))
+        .select(*keys, "position", rank.cast("int").alias("rank"))
     )
-    return top_k_per_group(free.drop("step"), keys, ["position"], k)

@@ -163,6 +163,24 @@ def test_free_positions_skip_the_taken_ones(spark):
     assert_rows(first_free_positions(owners, positions, ["owner"], 3), expected)
 
 
+@pytest.mark.parametrize("k", [1, 10, 150])
+def test_free_positions_are_listed_only_after_all_grouping_and_sorting(strained_spark, capsys, k):
+    chance = random.Random(k)
+    taken = [[], [63, 64, 65, 65], [128], [2**40], *([*range(1, end)] for end in (64, 65, 66, 129, 400))]
+    taken += [chance.choices(range(1, 300), k=n_draws) for n_draws in (5, 100, 600, 1_500)]
+    owners = frame(strained_spark, "owner bigint", [(owner,) for owner in range(len(taken))] * 2)
+    rows = [(owner, at) for owner, used in enumerate(taken) for at in used]
+    free = first_free_positions(owners, frame(strained_spark, "owner bigint, position bigint", rows), ["owner"], k)
+    free.explain()
+    expected = [
+        (owner, position, rank)
+        for owner, used in enumerate(taken)
+        for rank, position in enumerate(islice((at for at in count(1) if at not in used), k), 1)
+    ]
+    assert_rows(free, expected)
+    assert not re.search("Aggregate|Sort|Exchange", capsys.readouterr().out.split("Generate")[0])
+
+
 def test_names_of_any_length_are_found_once_per_occurrence(either_spark):
     names = ["a", "ab", "aba", "é", "e", "%", "a.c", "東京都", "Long Valley", "Long Valley East", "Long Val", "absent"]
     texts = ["ababa", "abc 100%", "é", "Long Valley Eas", "in Long Valley East", "東京都東京", "", "x" * 5_000 + "é"]
