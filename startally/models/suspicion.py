@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from startally.functions.ratings import HIGHEST_STARS, LOWEST_STARS, MIDDLE_STARS, clip_to_scale
 from startally.functions.text import is_filled
 from startally.functions.times import period_number
-from startally.operators.joins import lookup_join
+from startally.operators.joins import Lookup
 from startally.operators.ranking import greatest_per_key
+from startally.operators.skew import hot_keys, with_totals
 from startally.operators.tagging import TAG, union_tagged
 from startally.plans.estimates import lookalike_reviewers
 from startally.plans.reviews import is_counted
@@ -65,19 +66,15 @@ def _scored_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
         "business_id",
         "stars",
         "reviewed_at",
-        clip_to_scale(F.col("stars")).alias("rating"),
         F.signum(F.col("stars") - MIDDLE_STARS).cast("int").alias("leaning"),
         period_number("reviewed_at", timedelta(days=1)).alias("day"),
         period_number("reviewed_at", timedelta(hours=1)).alias("hour"),
     )
 
 
-def _author_signals(current: DataFrame) -> DataFrame:
+def _rings(current: DataFrame) -> DataFrame:
     accounts = lookalike_reviewers(current).select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
-    rings = accounts.groupBy("user_id").agg(_saturating(F.count("*"), 0.5).alias("ring"))
-    extreme_share = F.count_if(F.col("rating").isin(LOWEST_STARS, HIGHEST_STARS)) / (F.count("*") + SHRINKAGE)
-    habits = current.dropna(subset="user_id").groupBy("user_id").agg(F.pow(extreme_share, 2).alias("one_sided"))
-    return habits.join(rings, "user_id", "left")
+    return accounts.groupBy("user_id").agg(_saturating(F.count("*"), 0.5).alias("ring"))
 
 
 def _hasty_hours(current: DataFrame) -> DataFrame:
@@ -100,23 +97,32 @@ def fake_review_scores(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     halved for three stars and counts in full for one or five.
     """
     current, feed_span = materialize_measured(_scored_reviews(reviews, feed), n_days=F.approx_count_distinct("day"))
-    totals = current.groupBy("business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
+    # Few reviews raise these signals, so their tables are short. No join changes which keys are hot.
     signals = current
     for table, keys in [
         (_hasty_hours(current), ["user_id", "hour"]),
         (_burst_days(current, feed_span["n_days"]), ["business_id", "leaning", "day"]),
-        (totals, ["business_id"]),
-        (_author_signals(current), ["user_id"]),
+        (_rings(current), ["user_id"]),
     ]:
-        signals = lookup_join(signals, table, keys, "left", costly=signals is not current)
+        signals = Lookup.of(table).join_to(signals, keys, "left", skewed_like=current)
+    signals = signals.drop("leaning", "day", "hour")
+
+    # Every user and business has totals. They are added up where the reviews meet, instead of being joined back.
+    rating = clip_to_scale(F.col("stars"))
+    for keys, totals in [
+        (["user_id"], {"n_written": F.count("*"), "n_extreme": F.count_if(rating.isin(LOWEST_STARS, HIGHEST_STARS))}),
+        (["business_id"], {"n": F.count("*"), "total": F.sum(rating)}),
+    ]:
+        signals = with_totals(signals, keys, hot_keys(current, keys), totals, stored=current)
 
-    rating, n_others, scale = F.col("rating"), F.col("n") - 1, HIGHEST_STARS - LOWEST_STARS
+    extreme_share = F.when(F.col("user_id").isNotNull(), F.col("n_extreme") / (F.col("n_written") + SHRINKAGE))
+    n_others, scale = F.col("n") - 1, HIGHEST_STARS - LOWEST_STARS
     outlier = F.abs(rating * n_others - (F.col("total") - rating)) / (n_others + SHRINKAGE) / scale
     innocence = math.prod(1 - weight * F.col(signal) for signal, weight in SIGNAL_WEIGHTS.items())
     motive = 0.5 + F.abs(rating - MIDDLE_STARS) / scale
     return (
-        signals.withColumn("outlier", outlier)
+        signals.withColumns({"one_sided": F.pow(extreme_share, 2), "outlier": outlier})
         .fillna(0.0, list(SIGNAL_WEIGHTS))
         .withColumn("fake_score", motive * (1 - innocence))
         .select(TAG, "review_id", "user_id", "business_id", "stars", "reviewed_at", *SIGNAL_WEIGHTS, "fake_score")

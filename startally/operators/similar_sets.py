@@ -2,13 +2,16 @@
 
 Every set is put in order from its rarest element to its most common. Two similar sets must share one of their
 first few, so only those are joined, and an element that nearly every set holds hardly ever brings two together.
+Sets that meet by chance are mostly told apart within that join, by a bitmap (Sandes, Teodoro and Melo, 2020).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from startally.operators.joins import Lookup, lookup_join
-from startally.operators.scans import with_position
+from startally.operators.scans import Fold, SortedGroups, row_count
+from startally.operators.skew import hot_keys, with_totals
+from startally.session import hot_key_rows
 from startally.sources.scratch import materialize
 
 CHUNK_ELEMENTS = 1_000
@@ -17,12 +20,39 @@ CHUNK_ELEMENTS = 1_000
 _LENIENCE = 1 - 1e-12
 
 
-def _owners(members: DataFrame, min_size: int) -> DataFrame:
-    """Each large enough ``owner`` with its ``size`` and its ``set``, which is the smallest owner of an equal one."""
+def _members(memberships: DataFrame, min_size: int) -> DataFrame:
+    """The distinct (``owner``, ``element``) rows of the large enough sets, with their ``size``."""
+    rows = memberships.toDF("owner", "element").where(F.col("owner").isNotNull())
+    hot = hot_keys(rows, ["owner"])
+    # Where every set fits a task, one shuffle serves both to drop repeats and to count.
+    distinct = rows.repartition("owner").distinct() if hot is None else materialize(rows.distinct())
+    return with_totals(distinct, ["owner"], hot, {"size": F.count("*")}).where(F.col("size") >= min_size)
+
+
+def _owners(members: DataFrame) -> DataFrame:
+    """Each ``owner`` with its ``size`` and its ``set``, which is the smallest owner of an equal one."""
     digest = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)))
-    sized = members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"))
-    owners = materialize(sized.where(F.col("size") >= min_size))
-    return lookup_join(owners, owners.groupBy("digest").agg(F.min("owner").alias("set")), ["digest"]).drop("digest")
+    owners = materialize(members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest")))
+    return with_totals(owners, ["digest"], hot_keys(owners, ["digest"]), {"set": F.min("owner")}).drop("digest")
+
+
+def _ranked(sets: DataFrame) -> DataFrame:
+    """The hashes of the elements that several sets hold, each with ``left`` and its set's ``bitmap``.
+
+    Every element flips one bit, so two sets differ in at least as many elements as their bitmaps do in bits.
+    Elements with equal hashes can only make sets seem more alike, and so lose no pair.
+    """
+    hashed = sets.withColumn("element", F.xxhash64("element"))
+    counted = with_totals(hashed, ["element"], hot_keys(hashed, ["element"]), {"n_holders": F.count("*")})
+    shared, common_first = counted.where(F.col("n_holders") > 1), [F.desc("n_holders"), "element"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("element", F.lit(64)).cast("int"))
+    if sets.where(F.col("size") > hot_key_rows(sets.sparkSession)).isEmpty():
+        whole = Window.partitionBy("set")
+        left = F.row_number().over(whole.orderBy(*common_first))
+        return shared.withColumns({"left": left, "bitmap": F.bit_xor(bit).over(whole)})
+    sliced = SortedGroups.of(shared, ["set"], common_first)
+    scanned = sliced.scan({"left": row_count()}, {"bitmap": Fold(bit, F.bit_xor, lambda a, b: a.bitwiseXOR(b))})
+    return scanned.rows.withColumn("left", F.col("left") + 1)
 
 
 def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -31,19 +61,17 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     ``left`` is how many of a set's elements are no rarer than this one, which bounds what can still be shared.
     """
     threshold *= _LENIENCE
-    holders = sets.groupBy("element").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
-    common_first = [F.desc("n_holders"), "element"]
-    ranked = with_position(lookup_join(sets, holders, ["element"]), ["set"], common_first, "left")
-    prefixes = materialize(
-        ranked.where(F.col("left") >= threshold * F.col("size")).select("element", "set", "size", "left")
-    )
+    ranked = _ranked(sets).select("element", "set", "size", "left", "bitmap")
+    prefixes = materialize(ranked.where(F.col("left") >= threshold * F.col("size")))
     # Towards sets at least as large as itself, an even shorter prefix is enough.
     indexed = prefixes.where(F.col("left") >= 2 * threshold / (1 + threshold) * F.col("size"))
     needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
     is_larger = F.struct("size", "set") > F.struct(F.col("other_size").alias("size"), F.col("other").alias("set"))
+    n_differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
+    shareable = F.least("left", "other_left", (F.col("size") + F.col("other_size") - n_differing) / 2)
     return (
-        lookup_join(prefixes, indexed.toDF("element", "other", "other_size", "other_left"), ["element"])
-        .where(is_larger & (F.least("left", "other_left") >= needed))
+        lookup_join(prefixes, indexed.toDF("element", "other", "other_size", "other_left", "other_bitmap"), ["element"])
+        .where(is_larger & (shareable >= needed))
         .select("set", "size", "other", "other_size")
     )
 
@@ -72,16 +100,19 @@ def _measured(candidates: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """From distinct (owner, element) rows, all owners ``first`` < ``second`` whose sets reach the threshold.
+    """From (owner, element) rows, all owners ``first`` < ``second`` whose sets reach the threshold.
 
     ``n_shared`` and ``jaccard`` are exact. Equal sets are searched once, and no large set is gathered into one row.
+    Rows may repeat. The input is read twice; materialize it if it is costly.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    members = materialize(memberships.toDF("owner", "element"))
-    owners = Lookup.of(_owners(members, min_size).select("set", "owner", "size"))
+    members = materialize(_members(memberships, min_size))
+    owners = Lookup.of(_owners(members).select("set", "owner", "size"))
     is_first_owner = F.col("owner") == F.col("set")
-    sets = materialize(owners.join_to(members, ["owner"]).where(is_first_owner).drop("owner"))
+    copies = Lookup.of(owners.table.where(~is_first_owner).select("owner"))
+    sets = copies.join_to(members, ["owner"], "left_anti").withColumnRenamed("owner", "set")
+    sets = sets if copies.fits_broadcast else materialize(sets)
 
     with_itself = owners.table.where(~is_first_owner).select("set", F.col("set").alias("other"), "size", F.lit(1.0))
     similar = _measured(candidate_pairs(sets, threshold), sets).where(F.col("jaccard") >= threshold)

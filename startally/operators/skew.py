@@ -1,8 +1,8 @@
 """Find the keys that hold too many rows for one task, and split them with a salt."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from startally.session import hot_key_rows, shuffle_partitions
@@ -34,10 +34,14 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], weight: str | None = None) -
     return large.where(F.col("_rows") > task_rows).select(*keys, salts.alias(_SALTS))
 
 
-def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    listed = hot.select(F.struct(*keys).alias("_hot"), _SALTS)
+def _with_hot_column(rows: DataFrame, hot: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    listed = hot.select(F.struct(*keys).alias("_hot"), column)
     same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-    return rows.join(F.broadcast(listed), same_key, "left").drop("_hot").fillna({_SALTS: 1})
+    return rows.join(F.broadcast(listed), same_key, "left").drop("_hot")
+
+
+def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _with_hot_column(rows, hot, keys, _SALTS).fillna({_SALTS: 1})
 
 
 def salt_facts(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,6 +70,34 @@ def salted_join(
     return salt_facts(facts, hot, keys).join(salt_lookup(lookup, hot, keys), [*keys, SALT], how).drop(SALT)
 
 
+def with_totals(
+    facts: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    aggregates: Mapping[str, Column],
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Add to each row named aggregates over all rows of its key, in one shuffle. Null is a key like any other.
+
+    A ``hot`` key is spread over several tasks and added up in a pass of its own. If the facts are costly, that pass
+    reads the same rows as they are ``stored``.
+    """
+
+    def within(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.withColumns({name: total.over(Window.partitionBy(*group)) for name, total in aggregates.items()})
+
+    if hot is None:
+        return within(facts, *keys)
+    hot_totals = (
+        _with_salt_count(facts if stored is None else stored, hot, keys)
+        .where(F.col(_SALTS) > 1)
+        .groupBy(*keys)
+        .agg(F.struct(*(total.alias(name) for name, total in aggregates.items())).alias("_whole"))
+    )
+    joined = _with_hot_column(within(salt_facts(facts, hot, keys), *keys, SALT), hot_totals, keys, "_whole")
+    return joined.select(*facts.columns, *(F.coalesce(F.col("_whole")[name], name).alias(name) for name in aggregates))
+
+
 def gather_by(facts: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Bring the rows of each key into one task, or those of a ``hot`` key into as many as it needs.
 

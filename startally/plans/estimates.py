@@ -11,7 +11,7 @@ from startally.plans.audience import with_place
 from startally.plans.categories import business_categories
 from startally.plans.directory import business_places, identified
 from startally.plans.ratings import mean_ratings
-from startally.plans.reviews import is_attributed, links, visits
+from startally.plans.reviews import is_attributed, visits
 
 # 2^14 registers: about 8 KB per distinct count, with a standard error of 0.8%.
 HLL_BITS = 14
@@ -96,4 +96,4 @@ def lookalike_reviewers(
     reviews: DataFrame, min_jaccard: float = LOOKALIKE_JACCARD, min_businesses: int = LOOKALIKE_MIN_BUSINESSES
 ) -> DataFrame:
     """Pairs of accounts that reviewed nearly the same businesses, as the members of a ring do."""
-    return similar_sets(links(reviews), min_jaccard, min_businesses).toDF("user_a", "user_b", "n_shared", "jaccard")
+    return similar_sets(visits(reviews), min_jaccard, min_businesses).toDF("user_a", "user_b", "n_shared", "jaccard")
