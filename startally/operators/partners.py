also_reviewed: gather each user's list once and send it as plain arrays

Symptom: also_reviewed shuffled about eleven times the bytes that it read.
Evidence: On 2.2 million reviews it wrote 570 MB of shuffle and read 579 MB; 227 MB regrouped the same links by user in five shuffles, and 186 MB were lists of structs with unused fields.
Fix: One shuffle by user drops repeats and builds the lists, single-business users stop there, lists travel as plain arrays without empty masks or flags, and the top lists get their ids back where they lie.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1497 -> 1257 s, shuffle 8.07 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 872 -> 797 MB; at 6 GB of input CPU 12952 -> 12263 s, shuffle 57.07 -> 32.53 GB, spill 46.57 -> 45.85 GB, read 6.41 -> 6.41 GB, longest task 53 -> 55 s, peak JVM execution memory of a task 2948 -> 2886 MB; with hot keys, at 1 GB of input CPU 1179 -> 1270 s, shuffle 5.31 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -18,11 +18,26 @@ from startally.sources.scratch import materialize
 # This many items with the fullest masks set a first bar, which the best partners of every other mask must reach.
 _PACE_SETTERS = 1_000
 
+_AS_PARTNER = {"item": "partner", "mask": "partner_mask"}
 
-def _meetings(askers: DataFrame, offers: DataFrame, tile_side: int) -> DataFrame:
-    """Each (``group``, ``task``, ``asker``) beside each (``group``, ``offer``), as rows that arise within that task.
 
-    Both sides travel as lists of about ``tile_side`` entries at most.
+def _whole_tiles(members: DataFrame) -> DataFrame:
+    """For each ``group`` and ``task``, its ``askers`` beside all ``offers`` of the group; none for a group of one.
+
+    Members that are partitioned by group need no shuffle for this.
+    """
+    return (
+        members.groupBy("group", "task")
+        .agg(F.collect_list("asker").alias("askers"), F.collect_list("offer").alias("offers"))
+        .withColumn("offers", F.flatten(F.collect_list("offers").over(Window.partitionBy("group"))))
+        .where(F.size("offers") > 1)
+    )
+
+
+def _chunked_tiles(askers: DataFrame, offers: DataFrame, tile_side: int) -> DataFrame:
+    """Each (``group``, ``task``, ``asker``) beside each (``group``, ``offer``), for groups of any size.
+
+    The lists of ``askers`` and ``offers`` have about ``tile_side`` entries at most.
     """
     n_tasks = shuffle_partitions(askers.sparkSession)
     sizes = groups_larger_than(askers.select("group").union(offers.select("group")), 2 * tile_side)
@@ -38,11 +53,20 @@ def _meetings(askers: DataFrame, offers: DataFrame, tile_side: int) -> DataFrame
         .agg(F.collect_list("asker").alias("askers"))
         .select("group", "task", "askers", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
     )
+    return asking.join(offered, ["group", "chunk"]).drop("chunk")
+
+
+def _meetings(tiles: DataFrame) -> DataFrame:
+    """Each of a tile's ``askers`` beside each of its ``offers``, as rows that arise within its ``task``.
+
+    The lists travel as one plain array per field, which takes about half the bytes of an array of structs.
+    """
+    asker, offer = (tiles.schema[side].dataType.elementType.names for side in ("askers", "offers"))
     return (
-        asking.join(offered, ["group", "chunk"])
-        .repartitionById(n_tasks, "task")
-        .select("task", "group", F.explode("askers").alias("asker"), "offers")
-        .select("task", "group", "asker.*", F.inline("offers"))
+        tiles.select("task", "group", *(f"askers.{name}" for name in asker), *(f"offers.{name}" for name in offer))
+        .repartitionById(shuffle_partitions(tiles.sparkSession), "task")
+        .select("task", "group", F.inline(F.arrays_zip(*asker)), *offer)
+        .select("task", "group", *asker, F.inline(F.arrays_zip(*offer)))
     )
 
 
@@ -54,25 +78,38 @@ def _in_both_masks() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
 
 
-def _best_by_ordinary_groups(members: DataFrame, k: int, tile_side: int) -> DataFrame:
+def _in_both_roles(members: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Each member of a ``group`` as an ``asker`` with its ``task``, and as an ``offer``, with its mask if any."""
+    salted = members.withColumn(SALT, F.lit(0)) if hot is None else salt_facts(members, hot, ["item"])
+    fields = [name for name in _AS_PARTNER if name in members.columns]
+    offer = F.struct(*(F.col(name).alias(_AS_PARTNER[name]) for name in fields))
+    return salted.select("group", _task(members, "item", SALT), F.struct(*fields).alias("asker"), offer.alias("offer"))
+
+
+def _best_by_ordinary_groups(short: DataFrame, long: DataFrame | None, k: int, tile_side: int) -> DataFrame:
     """Each item's k best among the partners that it shares an ordinary group with.
 
-    The groups of a hot item are dealt over several tasks, whose partial counts are all passed on.
+    One shuffle drops the repeats among the members of ``short`` groups and gathers their lists. The members of ``long``
+    groups must be distinct. The groups of a hot item are dealt over several tasks, whose partial counts are all
+    passed on.
     """
-    hot = hot_keys(members, ["item"])
+    hot = hot_keys(short if long is None else short.unionByName(long), ["item"])
+    gathered = short.repartition(shuffle_partitions(short.sparkSession), "group").distinct()
+    tiles = _whole_tiles(_in_both_roles(gathered, hot))
+    if long is not None:
+        members = _in_both_roles(long, hot)
+        tiles = tiles.unionByName(_chunked_tiles(members, members, tile_side))
+    met = _meetings(tiles).where(F.col("item") != F.col("partner"))
+    if "mask" not in met.columns:
+        met = met.withColumns({"mask": F.lit(0), "partner_mask": F.lit(0)})
+    counts = met.groupBy("task", "item", "partner", _in_both_masks().alias("n_giant")).count()
     if hot is None:
-        salted = members.withColumns({SALT: F.lit(0), "is_split": F.lit(False)})
+        counts = counts.withColumn("is_split", F.lit(False))
     else:
-        flags = F.broadcast(hot.select("item", F.lit(True).alias("is_split")))
-        salted = salt_facts(members, hot, ["item"]).join(flags, "item", "left")
-    askers = salted.select("group", _task(members, "item", SALT), F.struct("item", "mask", "is_split").alias("asker"))
-    offer = F.struct(F.col("item").alias("partner"), F.col("mask").alias("partner_mask"))
+        counts = counts.join(F.broadcast(hot.select("item", F.lit(True).alias("is_split"))), "item", "left")
     best_first = Window.partitionBy("task", "item").orderBy(F.desc(F.col("n_ordinary") + F.col("n_giant")), "partner")
     return (
-        _meetings(askers, members.select("group", offer.alias("offer")), tile_side)
-        .where(F.col("item") != F.col("partner"))
-        .groupBy("task", "item", "is_split", "partner", _in_both_masks().alias("n_giant"))
-        .agg(F.count("*").alias("n_ordinary"))
+        counts.withColumnRenamed("count", "n_ordinary")
         .where(F.col("is_split") | (F.col("n_ordinary") + F.col("n_giant") >= 2))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("is_split") | (F.col("rank") <= k))
@@ -108,7 +145,7 @@ def _best_by_giant_groups(masks: DataFrame, k: int, tile_side: int) -> DataFrame
     is_first_meeting = F.col("mask").bitwiseAND(F.col("partner_mask")).bitwiseAND(F.col("group") - 1) == 0
     best_first = Window.partitionBy("task", "mask").orderBy(F.desc("n_giant"), "partner")
     best = (
-        _meetings(askers, offers, tile_side)
+        _meetings(_chunked_tiles(askers, offers, tile_side))
         .where(is_first_meeting & (_in_both_masks() >= F.col("bar")))
         .select("task", "mask", "partner", _in_both_masks().alias("n_giant"))
         .withColumn("rank", F.row_number().over(best_first))
@@ -122,19 +159,22 @@ def _best_by_giant_groups(masks: DataFrame, k: int, tile_side: int) -> DataFrame
 
 
 def best_partners(memberships: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
-    """From distinct (group, item) rows, the k ``partner`` items that each ``item`` shares most groups with.
+    """From (group, item) rows, which may repeat, the k ``partner`` items that each ``item`` shares most groups with.
 
     Only partners with an ``n_shared`` of two or more count, and ties go to the smaller one. Counts are exact, however
     large a group is. The input is read several times; materialize it if it is costly.
     """
-    members = memberships.toDF("group", "item")
+    members = memberships.toDF("group", "item").where(F.col("group").isNotNull())
     long_groups = groups_larger_than(members, tile_side)
     if long_groups.n_rows:
-        ordinary, masks = giant_masks(members, long_groups)
-        masked = materialize(masks.join_to(ordinary, ["item"], "left").fillna({"mask": 0}))
+        short = long_groups.join_to(members, ["group"], "left_anti")
+        distinct = materialize(long_groups.join_to(members, ["group"], "left_semi").distinct())
+        # Measured again, so that repeats do not win a group one of the few bits.
+        long, masks = giant_masks(distinct, groups_larger_than(distinct, tile_side))
+        short, long = (materialize(masks.join_to(rows, ["item"], "left").fillna({"mask": 0})) for rows in (short, long))
         by_giants = _best_by_giant_groups(masks.table, k, tile_side)
-        candidates = _best_by_ordinary_groups(masked, k, tile_side).union(by_giants)
+        candidates = _best_by_ordinary_groups(short, long, k, tile_side).union(by_giants)
     else:
-        candidates = _best_by_ordinary_groups(members.withColumn("mask", F.lit(0)), k, tile_side)
+        candidates = _best_by_ordinary_groups(members, None, k, tile_side)
     counted = candidates.groupBy("item", "partner").agg((F.sum("n_ordinary") + F.max("n_giant")).alias("n_shared"))
     return top_k_per_group(counted.where(F.col("n_shared") >= 2), ["item"], [F.desc("n_shared"), "partner"], k)

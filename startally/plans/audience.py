@@ -138,8 +138,9 @@ def also_reviewed(reviews: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     visited = visits(reviews)
     in_order = visited.select("business_id").distinct().orderBy("business_id")
     numbers = Lookup.of(in_order.withColumn("item", F.monotonically_increasing_id()))
-    linked = materialize(numbers.join_to(visited, ["business_id"]).select("user_id", "item").distinct())
-    partners = numbers.join_to(best_partners(linked, k), ["item"], costly=True)
+    linked = materialize(numbers.join_to(visited, ["business_id"]).select("user_id", "item"))
+    # The partners come partitioned by item, k rows each at most, so they can be joined where they are.
+    partners = numbers.join_to(best_partners(linked, k), ["item"], unique=True)
     partners = numbers.renamed("other_id", "partner").join_to(partners, ["partner"], costly=True)
     return partners.select("business_id", "rank", "other_id", "n_shared")
 

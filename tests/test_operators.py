@@ -235,6 +235,21 @@ def test_pairs_are_counted_and_cut_in_the_stage_that_lists_them(spark, capsys):
     assert steps[steps.index("Generate inline") - 1] == "Window "
 
 
+def test_short_groups_are_gathered_in_one_shuffle_and_without_a_join(strained_spark, capsys):
+    best_partners(strained_spark.range(500).select(F.col("id") % 100, F.col("id") % 77), 3).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(group") == 1
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("tile_side", [8, 1_000])
+def test_repeated_and_null_memberships_add_nothing_to_best_partners(either_spark, tile_side):
+    members = memberships_with(4) + [(100, "i1"), (100, "i2"), (101, "i1")]
+    noise = members[::3] + [(100, "i1")] * 30 + [(None, "i1"), (None, "i2"), (0, None), (1, None)]
+    given = frame(either_spark, "group bigint, item string", members + noise).repartition(3)
+    assert_rows(best_partners(given, 3, tile_side), brute_force.best_partners(members, 3))
+
+
 def test_giant_groups_are_not_multiplied_out(spark):
     """These two groups have ten billion pairs between them."""
     members = spark.range(200_000).select(F.col("id") % 2, (F.col("id") / 2).cast("long"))
