home_place_suggestions: choose each user's home in one shuffle

Symptom: home_place_suggestions shuffled over six times the bytes that it read.
Evidence: On 2.2 million reviews it wrote 367 MB of shuffle and read 380 MB; 231 MB came from shuffling by user again and again to drop repeats, count places, pick the home and join it back.
Fix: Visits get their places first and are then shuffled by user once for all of those steps; hot users are counted beforehand and stay spread over the tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 690 -> 704 s, shuffle 3.61 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 573 MB; at 6 GB of input CPU 2913 -> 2450 s, shuffle 24.92 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 445 -> 675 MB; with hot keys, at 1 GB of input CPU 536 -> 686 s, shuffle 2.85 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 244 -> 268 MB.

@@ -1,6 +1,6 @@
 """The people who write reviews: where they go, what they like and what they might like next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from startally import defaults
@@ -13,11 +13,13 @@ from startally.operators.pairs import pair_counts
 from startally.operators.partners import best_partners
 from startally.operators.ranking import top_k_per_group
 from startally.operators.scans import SortedGroups, mean_from_parts, mean_parts, with_position
+from startally.operators.skew import hot_keys
 from startally.plans.categories import business_categories
 from startally.plans.directory import business_ids_in, business_places, in_place
 from startally.plans.rankings import best_first
 from startally.plans.ratings import mean_ratings
 from startally.plans.reviews import is_attributed, links, visits
+from startally.session import shuffle_partitions
 from startally.sources.scratch import materialize
 
 LIKED_STARS = 4
@@ -145,6 +147,36 @@ def also_reviewed(reviews: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     return partners.select("business_id", "rank", "other_id", "n_shared")
 
 
+def _homes(linked: DataFrame, *extras: Column) -> DataFrame:
+    """The ``place`` that holds most of each user's links, with their number ``n_visited`` and any extra aggregates."""
+    tallies = linked.groupBy("user_id", "place").agg(F.count("*").alias("n_visited"), *extras)
+    return top_k_per_group(tallies, ["user_id"], [F.desc("n_visited"), "place"], 1).drop("rank")
+
+
+def _within_reach(position: Column, k: int) -> Column:
+    """True as far down the ranking of a user's home as their k-th suggestion can lie."""
+    return position <= F.col("n_visited") + k
+
+
+def _taken_at_home(placed: DataFrame, k: int) -> DataFrame:
+    """Each user's home ``place`` with every ``position`` within reach that they took there; null stands for none.
+
+    One shuffle by user serves to drop repeats, count the places and choose among them, so no user may be hot.
+    A task holds these three steps at once, and therefore gets a third of the usual rows.
+    """
+    gathered = placed.repartition(3 * shuffle_partitions(placed.sparkSession), "user_id")
+    homes = _homes(links(gathered, "place", "position"), F.collect_list("position").alias("positions"))
+    taken = F.filter("positions", lambda position: _within_reach(position, k))
+    return materialize(homes.select("user_id", "place", F.explode_outer(taken).alias("position")))
+
+
+def _taken_at_home_by_hot_users(placed: DataFrame, k: int) -> DataFrame:
+    """Like ``_taken_at_home``, with the rows of each user left spread over the tasks."""
+    linked = materialize(links(placed, "place", "position").drop("business_id"))
+    taken = F.when(_within_reach(F.col("position"), k), F.col("position"))
+    return lookup_join(linked, _homes(linked), ["user_id", "place"]).select("user_id", "place", taken.alias("position"))
+
+
 def home_place_suggestions(
     reviews: DataFrame,
     businesses: DataFrame,
@@ -162,12 +194,16 @@ def home_place_suggestions(
     ranking = Lookup.of(with_position(candidates.drop("n_reviews"), ["place"], best_first(), "position"))
 
     positions = located.join(ranking.table.drop("avg_rating"), ["business_id", "place"], "left")
-    visited = materialize(lookup_join(links(reviews), positions, ["business_id"], costly=True).drop("business_id"))
-    tallies = visited.groupBy("user_id", "place").agg(F.count("*").alias("n_visited"))
-    homes = Lookup.of(top_k_per_group(tallies, ["user_id"], [F.desc("n_visited"), "place"], 1).drop("rank"))
-
-    ranked_visits = visited.where(F.col("position").isNotNull())
-    taken = homes.join_to(ranked_visits, ["user_id", "place"]).where(F.col("position") <= F.col("n_visited") + k)
-    free = first_free_positions(homes.table, taken, ["user_id", "place"], k)
+    visited = materialize(visits(reviews))
+    placed = lookup_join(visited, positions, ["business_id"])
+    hot = hot_keys(visited, ["user_id"])
+    if hot is None:
+        at_home = _taken_at_home(placed, k)
+    else:
+        placed = materialize(placed)
+        usual, heavy = (placed.join(F.broadcast(hot), "user_id", how) for how in ("left_anti", "left_semi"))
+        at_home = _taken_at_home(usual, k).union(_taken_at_home_by_hot_users(heavy, k))
+
+    free = first_free_positions(at_home, at_home.where(F.col("position").isNotNull()), ["user_id", "place"], k)
     suggested = ranking.join_to(free, ["place", "position"], costly=True)
     return suggested.select("user_id", "rank", "place", "business_id", "avg_rating")

@@ -31,14 +31,14 @@ def is_attributed() -> Column:
     return is_filled("user_id") & is_filled("business_id")
 
 
-def visits(reviews: DataFrame) -> DataFrame:
-    """The user and business of every attributed review, repeats included, whatever the stars."""
-    return reviews.where(is_attributed()).select("user_id", "business_id")
+def visits(reviews: DataFrame, *details: str) -> DataFrame:
+    """The user, business and any further columns of every attributed review, repeats included, whatever the stars."""
+    return reviews.where(is_attributed()).select("user_id", "business_id", *details)
 
 
-def links(reviews: DataFrame) -> DataFrame:
-    """The distinct pairs of a user and a business that they reviewed."""
-    return visits(reviews).distinct()
+def links(reviews: DataFrame, *details: str) -> DataFrame:
+    """The distinct pairs of a user and a business that they reviewed, once for each value of any further columns."""
+    return visits(reviews, *details).distinct()
 
 
 def rated_links(reviews: DataFrame) -> DataFrame:
