reviews_upsert: write the table and its quarantine in one pass

Symptom: reviews_upsert scanned the stored reviews and the delivery twice each, and merged the delivery both when writing and when reading it.
Evidence: For 3.4 million input rows it read 11,103,983 rows in 10 stages and shuffled 347 MB.
Fix: One write sends each row to the table or the quarantine, and a delivery is stored without a merge of its own, since every read merges it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 430 s, shuffle 3.50 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 2044 -> 1753 s, shuffle 20.97 -> 16.53 GB, spill 0.00 -> 0.00 GB, read 19.66 -> 13.46 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 475 -> 450 s, shuffle 3.33 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,5 +1,7 @@
 """Keep one row per review while raw deliveries bring new and corrected ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,23 @@ from startally.store import Store, Table
 _COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
+def _winners(candidates: DataFrame, more_keys: Sequence[str] = (), *extras: Column) -> DataFrame:
     """One row per review id: a later delivery wins, then a later file, and then the greatest values."""
     precedence = ["delivery", "file_id", "stars", "business_id", "user_id"]
-    return greatest_per_key(candidates, ["review_id"], precedence, F.min("first_delivery").alias("first_delivery"))
+    earliest = F.min("first_delivery").alias("first_delivery")
+    return greatest_per_key(candidates, ["review_id", *more_keys], precedence, earliest, *extras)
+
 
+QUARANTINE = Table("quarantine", f"{schemas.REVIEWS}, {schemas.DELIVERED_LINES}, reason string")
 
 # Deliveries are numbered as the store's updates are, so the stored reviews are delivery 0.
 REVIEWS = Table(
-    "reviews", f"{schemas.REVIEWS}, file_id bigint, delivery int, first_delivery int", ("review_id",), _winners
+    "reviews",
+    f"{schemas.REVIEWS}, file_id bigint, delivery int, first_delivery int",
+    ("review_id",),
+    _winners,
+    quarantine=QUARANTINE,
 )
-QUARANTINE = Table("quarantine", f"{schemas.REVIEWS}, {schemas.DELIVERED_LINES}, reason string")
 
 
 def _unusable_reason() -> Column:
@@ -33,9 +41,8 @@ def _unusable_reason() -> Column:
 
 
 def _commit(store: Store, checked: DataFrame) -> None:
-    usable, number = F.col("reason").isNull(), F.lit(store.n_updates)
-    candidates = checked.where(usable).withColumns({"delivery": number, "first_delivery": number})
-    store.commit({REVIEWS: candidates, QUARANTINE: checked.where(~usable)})
+    number = F.lit(store.n_updates)
+    store.commit({REVIEWS: checked.withColumns({"delivery": number, "first_delivery": number})})
 
 
 def create(store: Store, stored: DataFrame) -> None:

@@ -7,10 +7,13 @@ to a store at a time.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from startally.operators.upserts import merge_into
 from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
@@ -18,6 +21,21 @@ from startally.sources.filesystem import FileSystem, escape_glob, is_hidden
 FOLD_EVERY = 32
 
 _PERIOD = "period"
+_SET_ASIDE = "set_aside"
+_COPIES = "_copies"
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def _two_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to two folders without sorting its rows. Spark starts to sort once the limit is reached."""
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
 
 
 @dataclass(frozen=True)
@@ -27,19 +45,27 @@ class Table:
     With ``merge``, an update holds only changed rows, and ``merge`` folds the rows of any number of
     updates, in any order, into one row per value of ``keys``. Without it, an update replaces the table.
     With ``period``, rows are filed under that number, and read with ``read_periods``.
+    With ``quarantine``, the rows of an update that have a ``reason`` go to that table instead. ``merge`` must then
+    also take a list of further keys, and further aggregates.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[..., DataFrame] | None = None
     period: Callable[[], Column] | None = None
+    quarantine: "Table | None" = None
 
     @classmethod
     def filed(cls, name: str, schema: str, period: Callable[[], Column]) -> "Table":
         """A table that only grows, and is read by period."""
         return cls(name, schema, merge=lambda rows: rows, period=period)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return T.StructType.fromDDL(self.schema).names
+
 
 class Store:
     """The tables under one folder.
@@ -109,16 +135,54 @@ class Store:
         markers = self._files.glob(f"{escape_glob(self.path)}/_committed/*/[0-9]*")
         return self._scan(table, [marker.rsplit("/", 1)[-1] for marker in markers])
 
+    def _write(self, table: Table, rows: DataFrame, update: str) -> None:
+        writer = rows.withColumn(_PERIOD, table.period()).write.partitionBy(_PERIOD) if table.period else rows.write
+        writer.parquet(f"{self.path}/{update}/{table.name}")
+
+    def _write_with_quarantine(self, table: Table, rows: DataFrame, update: str) -> str:
+        """Write each row to the table or its quarantine, in one pass. Returns the quarantine's folder."""
+        folder, quarantine = (f"{self.path}/{update}/{name}" for name in (table.name, table.quarantine.name))
+        unusable = F.col("reason").isNotNull()
+        only_if_unusable = {name: F.when(unusable, F.col(name)) for name in rows.columns if name not in table.columns}
+        with _two_open_files(rows.sparkSession):
+            rows.withColumns({**only_if_unusable, _SET_ASIDE: unusable}).write.partitionBy(_SET_ASIDE).parquet(folder)
+        if self._files.exists(f"{folder}/{_SET_ASIDE}=true"):
+            self._files.move(f"{folder}/{_SET_ASIDE}=true", quarantine)
+        else:
+            self._files.make_folder(quarantine)
+        return quarantine
+
+    def _merge_with_quarantine(self, table: Table, rows: DataFrame, update: str) -> None:
+        """Like ``_write_with_quarantine``, with the usable rows merged on the way.
+
+        In the merge, an unusable row meets only its copies from the same input partition. It is written once with
+        their number, and the other copies are then added from the quarantine's own files.
+        """
+        fields = [name for name in table.quarantine.columns if name in rows.columns]
+        unusable_row = F.when(F.col("reason").isNotNull(), F.struct(*fields, F.spark_partition_id()))
+        merged = table.merge(rows.withColumn("_row", unusable_row), ["_row"], F.count("_row").alias(_COPIES))
+        restored = merged.withColumns({name: F.col("_row")[name] for name in fields if name not in merged.columns})
+        quarantine = self._write_with_quarantine(table, restored.drop("_row"), update)
+
+        counted = self.spark.read.schema(restored.select(*fields, _COPIES).schema).parquet(escape_glob(quarantine))
+        others = counted.where(F.col(_COPIES) > 1).withColumn(_COPIES, F.explode(F.sequence(F.lit(2), _COPIES)))
+        others.drop(_COPIES).write.mode("append").parquet(quarantine)
+
     def commit(self, updates: Mapping[Table, DataFrame]) -> None:
         """Apply one update to all tables of the store."""
         number = self.n_updates
         first = self._first_to_fold(number)
         name, folded = f"{number:012d}-{first}-{uuid.uuid4().hex}", self._unfolded(since=first)
         for table, rows in updates.items():
-            if table.merge is not None:
-                rows = table.merge(rows.unionByName(self._scan(table, folded), True) if folded else rows)
-            writer = rows.withColumn(_PERIOD, table.period()).write.partitionBy(_PERIOD) if table.period else rows.write
-            writer.parquet(f"{self.path}/{name}/{table.name}")
+            if table.merge is not None and folded:
+                rows = rows.unionByName(self._scan(table, folded), True)
+            if table.quarantine is None:
+                self._write(table, table.merge(rows) if table.merge else rows, name)
+            elif number == 0 or folded:
+                self._merge_with_quarantine(table, rows, name)
+            else:
+                # Reading merges all updates after the first in any case.
+                self._write_with_quarantine(table, rows, name)
         if self._marker(number):
             raise RuntimeError(f"another job has updated {self.path} in the meantime")
         self._files.create_marker(f"{self.path}/_committed/{number}/{name}")
