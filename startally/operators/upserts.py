reviews_upsert: do not gather changed ids that cannot be broadcast

Symptom: Reading the merged table scanned, shuffled and stored all delivered ids, only to find them too many to broadcast and discard them.
Evidence: That pass took 1,117,584 of 7,797,252 rows read, 2 of 8 stages and 17 MB of shuffle.
Fix: Go straight to the full merge when the size of the change files already rules out a broadcast; small updates are measured and broadcast as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 430 s, shuffle 3.50 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 2044 -> 1753 s, shuffle 20.97 -> 16.53 GB, spill 0.00 -> 0.00 GB, read 19.66 -> 13.46 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 475 -> 450 s, shuffle 3.33 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,16 +5,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from startally.operators.joins import Lookup
+from startally.session import broadcast_limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which takes no job. For Parquet it follows the compressed size, and so tends to be low."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def merge_into(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    table: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    n_updates: int = 1,
 ) -> DataFrame:
-    """Fold changes into a table that has one row per non-null key; ``merge`` reduces rows to one per key.
+    """Fold stored changes into a table that has one row per non-null key; ``merge`` reduces rows to one per key.
 
-    If the changed keys can be broadcast, only their rows are merged and all others pass through.
+    If the changed keys can be broadcast, only their rows are merged and all others pass through. The keys are not
+    even gathered if, by the size of the files, those of an average one of the ``n_updates`` are already too many.
     """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return merge(rows.unionByName(changes, allowMissingColumns=True)).select(*table.columns)
+
+    if _estimated_bytes(changes.select(*keys)) / n_updates > broadcast_limit(table.sparkSession):
+        return merged(table)
     changed = Lookup.of(changes.select(*keys).distinct())
-    touched = changed.join_to(table, keys, "left_semi") if changed.fits_broadcast else table
-    merged = merge(touched.unionByName(changes, allowMissingColumns=True)).select(*table.columns)
-    return merged.unionByName(changed.join_to(table, keys, "left_anti")) if changed.fits_broadcast else merged
+    if not changed.fits_broadcast:
+        return merged(table)
+    return merged(changed.join_to(table, keys, "left_semi")).unionByName(changed.join_to(table, keys, "left_anti"))

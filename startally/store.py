@@ -128,7 +128,8 @@ class Store:
         updates = self._unfolded()
         if table.merge is None or len(updates) < 2:
             return self._scan(table, updates[-1:])
-        return merge_into(self._scan(table, updates[:1]), self._scan(table, updates[1:]), table.keys, table.merge)
+        first, *later = updates
+        return merge_into(self._scan(table, [first]), self._scan(table, later), table.keys, table.merge, len(later))
 
     def read_log(self, table: Table) -> DataFrame:
         """The rows of all updates of a table without ``merge``, such as a quarantine."""
